@@ -19,32 +19,26 @@ AXES = ("x", "y", "z")
 CHORD_MARGIN = 1e-12
 
 
-def is_located(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
-    """Whether both coordinates are present and finite. Never null."""
-    return _is_finite(as_column(lat)) & _is_finite(as_column(lon))
+def is_located() -> Column:
+    """Whether ``lat`` and ``lon`` are both present and finite. Never null.
 
-
-def _is_finite(value: Column) -> Column:
-    """Spark sorts NaN above infinity, so two comparisons suffice, and Parquet can push them down."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    Spark sorts NaN above infinity, so plain comparisons suffice, and Parquet can push them down.
+    """
+    finite = "{0} IS NOT NULL AND {0} > double('-infinity') AND {0} < double('infinity')"
+    return F.expr(f"{finite.format('lat')} AND {finite.format('lon')}")
 
 
 def is_on_map(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
     """Whether the latitude lies in [-90, 90] and the longitude in [-180, 180]."""
-    return as_column(lat).between(-90, 90) & as_column(lon).between(-180, 180)
-
+    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
 
-def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
-    """Great-circle distance; null if any coordinate is null, and never NaN for finite ones."""
-    north = F.radians(as_column(lat2) - as_column(lat1))
-    east = F.radians(as_column(lon2) - as_column(lon1))
-    narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    half_chord = F.sqrt(F.abs(_haversine(north) + narrowing * _haversine(east)))
-    return F.when((north + east).isNotNull(), arc_km(half_chord * 2))
 
-
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance between named columns; null if any is null, and never NaN for finite ones."""
+    north, east = f"radians({lat2} - {lat1})", f"radians({lon2} - {lon1})"
+    squared = f"pow(sin({north} / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin({east} / 2), 2)"
+    distance = f"asin(least(sqrt(abs({squared})), 1d)) * {2 * EARTH_RADIUS_KM}d"
+    return F.expr(f"if({north} + {east} IS NULL, NULL, {distance})")
 
 
 def arc_km(chord: Column) -> Column:
@@ -62,10 +56,15 @@ def whole_metres(distance_km: ColumnOrName) -> Column:
     return F.floor(as_column(distance_km) * 1000 + 0.5)
 
 
-def unit_vector(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[str, Column]:
-    """The columns ``x``, ``y`` and ``z`` of a position, for ``withColumns``."""
-    north, east = F.radians(lat), F.radians(lon)
-    return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
+    """The columns ``x``, ``y`` and ``z`` of a position, for ``withColumns``; all 0 without a position.
+
+    Never being null spares the generated code its checks, and keeps Spark from copying the
+    trigonometry into the null filters that it infers for joins.
+    """
+    north, east = f"radians({lat})", f"radians({lon})"
+    parts = (f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})")
+    return {axis: F.expr(f"coalesce({part}, 0d)") for axis, part in zip(AXES, parts)}
 
 
 def direction(x: ColumnOrName = "x", y: ColumnOrName = "y", z: ColumnOrName = "z") -> tuple[Column, Column]:
@@ -75,11 +74,7 @@ def direction(x: ColumnOrName = "x", y: ColumnOrName = "y", z: ColumnOrName = "z
 
 def bounding_box(prefix: str = "") -> list[Column]:
     """Aggregates ``<prefix>x_min`` to ``<prefix>z_max`` that enclose a group's unit vectors."""
-    return [
-        extreme(axis).alias(f"{prefix}{axis}_{name}")
-        for axis in AXES
-        for name, extreme in (("min", F.min), ("max", F.max))
-    ]
+    return [F.expr(f"{end}({axis}) AS {prefix}{axis}_{end}") for axis in AXES for end in ("min", "max")]
 
 
 def chord_bounds(prefix: str, other_prefix: str) -> tuple[Column, Column]:

@@ -44,7 +44,7 @@ class Merge:
 def recorded_merges(layer: Table) -> list[Merge]:
     """All merges since the layer was last rebuilt, oldest first."""
     folder = layer.folder / _MERGES
-    return [_read_merge(layer, name.removesuffix(".json")) for name in folder.data_names() if name.endswith(".json")]
+    return [_read_merge(layer, name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
 
 
 def merge_geo_events(

@@ -28,21 +28,20 @@ def arcs_of(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``, named after an arbitrary member.
 
-    Each step merges every node into the neighbour with the lowest hash, under a fresh hash. The graph
-    shrinks by a constant factor on average, so even a long chain takes logarithmically many steps
-    (randomised contraction: Boegeholz, Brand and Todor, 2020).
+    In each step, under a fresh hash, every node picks its lowest neighbour and merges into that pick
+    or the pick's own, whichever is lower. The graph shrinks by a constant factor on average, so even
+    a long chain takes logarithmically many steps (after Boegeholz, Brand and Todor, 2020).
     """
     arcs = LoopState(arcs_of(edges), size=F.count("*"))
     merges = []
     for step in count():
-        lowest_neighbour = F.min_by("neighbour", _luck("neighbour", step))
-        leader = F.when(_luck("node", step) < F.min(_luck("neighbour", step)), F.col("node")).otherwise(lowest_neighbour)
-        leaders = arcs.rows.groupBy("node").agg(leader.alias("leader"))
-        merges.append(materialize(_follow(leaders, leaders)))
+        picks = arcs.rows.groupBy("node").agg(F.min_by("neighbour", _luck("neighbour", step)).alias("pick"))
+        lower = F.when(_luck("pick", step) < _luck("next_pick", step), F.col("pick")).otherwise(F.col("next_pick"))
+        leaders = lookup(picks, picks.toDF("pick", "next_pick"), ["pick"]).select("node", lower.alias("leader"))
+        merges.append(materialize(leaders))
         arcs.advance(_contract(arcs.rows, merges[-1]).where("node <> neighbour").distinct())
         if not arcs.totals["size"]:
-            break
-    return reduce(_follow, merges).toDF("node", "component")
+            return reduce(_follow, merges).toDF("node", "component")
 
 
 def communities(edges: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -94,8 +93,8 @@ def _luck(node: str, step: int) -> Column:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leader, where they have one."""
-    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    relabelled = (f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
+    return lookup(rows, leaders.toDF(column, "_leader"), [column], "left").selectExpr(*relabelled)
 
 
 def _contract(arcs: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partition only then.
     """
     twins = {key: f"_{key}_in_table" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 

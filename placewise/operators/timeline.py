@@ -50,48 +50,59 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str) -> Da
     return scanned.select(*probes.columns, F.greatest("_carried", "_local").alias("latest"))
 
 
-def collapse_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    totals: Mapping[str, tuple[Aggregate, ColumnOrName]],
-) -> DataFrame:
+def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *more: str) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``value``.
 
-    The result has the keys, ``run_no`` from 0, the value, the ``previous`` run's value and the
-    ``totals``. Each total is an aggregate that can be applied to its own results, such as sum, min
-    or max, and the expression to aggregate.
+    The result has the keys, ``run_no`` from 0, the value, the ``previous`` run's value, the run's
+    ``length``, and its ``first`` and ``last`` row as structs of the order and ``more`` columns.
     """
-    in_slice = _in_slice(keys, order)
-    pieces = (
-        _sliced(rows, keys, order)
-        .withColumn("_changed", change_flag(value, F.lag(value).over(in_slice)))
-        .withColumn("_position", F.sum("_changed").over(_so_far(in_slice)) + 1)
-        .groupBy(*keys, "_slice", "_position", value)
-        .agg(*(aggregate(source).alias(name) for name, (aggregate, source) in totals.items()))
-    )
-    return (
-        _number_pieces(pieces, keys, value)
-        .groupBy(*keys, "run_no", value)
+    pieces = _runs_in_slices(_sliced(rows, keys, order), keys, order, value, F.struct(*order, *more))
+    along_seams = _along_seams(keys)
+    runs_since_last_seam = F.greatest(F.col("_position") - 1, change_flag(value, "previous"))
+    stitched = (
+        pieces.withColumn("previous", F.coalesce("previous", F.lag(value).over(along_seams)))
+        .withColumn("_run", F.sum(runs_since_last_seam).over(_so_far(along_seams)))
+        .groupBy(*keys, "_interior", "_run", value)
         .agg(
-            F.max(F.nullif("previous", value)).alias("previous"),
-            *(aggregate(name).alias(name) for name, (aggregate, _) in totals.items()),
+            F.min(F.struct("_slice", "_position", "previous", "first")).alias("_start"),
+            F.max("last").alias("last"),
+            F.sum("length").alias("length"),
         )
+        .select("*", "_start.*")
     )
+    # Runs that start on a seam now have their number, and the others count from those of their slice.
+    offset = F.when(F.col("_interior").isNull(), F.col("_run") - F.col("_position"))
+    run_no = F.max(offset).over(Window.partitionBy(*keys, "_slice")) + F.col("_position")
+    return stitched.select(*keys, run_no.alias("run_no"), value, "previous", "length", "first", "last")
 
 
-def _number_pieces(pieces: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``run_no`` and ``previous`` to the runs found inside slices. A run cut by a seam gets one number."""
-    in_slice, along_seams = _in_slice(keys, ["_position"]), _along_seams(keys)
-    runs_before_in_slice = F.col("_position") - 1
-    runs_since_last_seam = F.greatest(runs_before_in_slice, change_flag(value, "previous"))
+def _runs_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, row: Column) -> DataFrame:
+    """The runs inside each slice. Only rows that begin or end one get past the first window."""
+    in_slice = _in_slice(keys, order)
+    begins, ends = (~F.col(value).eqNullSafe(F.col(neighbour)) for neighbour in ("previous", "_next"))
+    numbered = F.struct("_row_no", row.alias("row"))
     return (
-        pieces.withColumns({"_closes": _closes(in_slice), "previous": F.lag(value).over(in_slice)})
-        .withColumn("_interior", _interior())
-        .withColumn("previous", F.coalesce("previous", F.lag(value).over(along_seams)))
-        .withColumn("run_no", F.sum(runs_since_last_seam).over(_so_far(along_seams)))
-        .withColumn("run_no", F.first("run_no").over(in_slice) + runs_before_in_slice)
+        sliced.select(
+            "*",
+            F.row_number().over(in_slice).alias("_row_no"),
+            F.lag(value).over(in_slice).alias("previous"),
+            F.lead(value).over(in_slice).alias("_next"),
+        )
+        .where(begins | ends)
+        .withColumn("_end", F.when(ends, numbered).otherwise(F.lead(numbered).over(in_slice)))
+        .where(begins)
+        .withColumns(_seam_marks(in_slice))
+        .select(
+            *keys,
+            value,
+            "previous",
+            "_slice",
+            "_position",
+            _interior().alias("_interior"),
+            F.expr("_end._row_no - _row_no + 1").alias("length"),
+            row.alias("first"),
+            F.col("_end.row").alias("last"),
+        )
     )
 
 

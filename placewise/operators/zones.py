@@ -9,6 +9,7 @@ shuffled for it. How the cities reach the tasks depends on how many there are:
 * beyond that they stay a table, searched with a distributed join. Only this way cannot serve a stream.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -40,7 +41,6 @@ class Zones:
         first = cities.orderBy("id").limit(max_broadcast + 1).collect()
         self._listed = first if len(first) <= max_broadcast else None
         self._is_compiled = 0 < len(first) <= min(max_compiled, max_broadcast)
-        self._constants: dict[str, Column] = {}
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``zone_id`` to rows with a finite ``lat`` and ``lon``. Without any city there are no rows."""
@@ -68,10 +68,8 @@ class Zones:
 
     def _constant(self, column: str) -> Column:
         """One column of the city table as an array, in id order."""
-        if column not in self._constants:
-            kind = self.cities.schema[column].dataType.simpleString()
-            self._constants[column] = F.lit([city[column] for city in self._listed]).cast(f"array<{kind}>")
-        return self._constants[column]
+        values = json.dumps([city[column] for city in self._listed])
+        return F.from_json(F.lit(values), f"array<{self.cities.schema[column].dataType.simpleString()}>")
 
     def _nearest(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add one column of city ids per name, nearest first."""
@@ -80,9 +78,8 @@ class Zones:
         if not self._listed:
             return points.where(F.lit(False)).withColumns(dict.fromkeys(names, F.lit(None).cast("long")))
         centres = _unit_vectors(*np.array([(city.lat, city.lng) for city in self._listed]).T)
-        if self._is_compiled:
-            return _nearest_in_code(points, self._constant("id"), centres, names)
-        return _nearest_by_matrix(points, np.array([city.id for city in self._listed]), centres, names)
+        search = _nearest_in_code if self._is_compiled else _nearest_by_matrix
+        return search(points, np.array([city.id for city in self._listed]), centres, names)
 
 
 def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -90,23 +87,21 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
-def _nearest_in_code(points: DataFrame, ids: Column, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
-    # Values that are declared non-null need no checks in the generated code, and keep Spark from
-    # copying this whole computation into the null filter that it infers for a later join.
-    vector = {axis: F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
+def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
     products = (" + ".join(f"{axis} * {part!r}d" for axis, part in zip(AXES, centre)) for centre in centres.tolist())
-    rows = points.withColumns(vector).withColumn("_scores", F.expr(f"array({', '.join(products)})"))
-    winner = f"least(array_position(_scores, _best), if(_best - _rival < {_TIE}d, array_position(_scores, _rival), NULL))"
-    without_winner = "concat(slice(_scores, 1, _index), array(-2d), slice(_scores, _index + 2, size(_scores)))"
-    for name in names[: len(centres)]:
-        rows = (
-            rows.withColumn("_best", F.array_max("_scores"))
-            .withColumn("_rival", F.expr("array_max(array_remove(_scores, _best))"))
-            .withColumn("_index", F.expr(f"int({winner}) - 1"))
-            .withColumns({name: F.coalesce(F.get(ids, "_index"), ids[0]), "_scores": F.expr(without_winner)})
-        )
-    missing = dict.fromkeys(names[len(centres) :], F.lit(None).cast("long"))
-    return rows.withColumns(missing).select(*points.columns, *names)
+    rival = "array_max(array_remove(_scores, _best))"
+    winner = f"int(least(array_position(_scores, _best), if(_best - {rival} < {_TIE}d, array_position(_scores, {rival}), NULL)))"
+    winner_id = f"coalesce(get(array({', '.join(f'{city}L' for city in ids)}), {winner} - 1), {ids[0]}L)"
+    without_winner = "concat(slice(_scores, 1, _winner - 1), array(-2d), slice(_scores, _winner + 1, size(_scores)))"
+
+    kept = [f"`{name}`" for name in points.columns]
+    rows, scores = points.withColumns(unit_vector()), f"array({', '.join(products)})"
+    for rank, name in enumerate(names):
+        # Written twice, the scores become a common subexpression, which gets a generated method of its own.
+        rows = rows.selectExpr(*kept, f"{scores} AS _scores", f"array_max({scores}) AS _best")
+        rows = rows.selectExpr("*", f"{winner} AS _winner", f"{winner_id if rank < len(ids) else 'bigint(NULL)'} AS {name}")
+        kept, scores = [*kept, name], without_winner
+    return rows.selectExpr(*kept)
 
 
 def _nearest_by_matrix(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:

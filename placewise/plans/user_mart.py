@@ -27,11 +27,11 @@ def user_mart(messages: DataFrame, more_than_days: int = LONG_STAY_DAYS, fallbac
     Each stay carries its last message, so one aggregation over the stays yields every column.
     Messages without a sender give a row with only the current city and its time zone.
     """
-    stays = find_stays(messages, last=(F.max, F.struct(*MESSAGE_ORDER, "city_timezone")))
     is_user = F.col("user_id").isNotNull()
-    last = F.max("last")
-    return stays.groupBy("user_id").agg(
-        F.max_by("city", "trip_id").alias("act_city"),
+    last = F.max_by(F.struct("city", "city_timezone", "event_datetime"), "trip_id")
+    by_user = find_stays(messages, "event_datetime", "city_timezone").groupBy("user_id")
+    return by_user.agg(
+        last["city"].alias("act_city"),
         last["city_timezone"].alias("act_timezone"),
         F.when(is_user, resolve_home_city(more_than_days, fallback)).alias("home_city"),
         F.when(is_user, F.count("*")).alias("travel_count"),

@@ -13,8 +13,7 @@ from placewise.plans.friends import last_location
 from placewise.plans.stays import find_stays, with_sender
 from placewise.sources import schemas
 from placewise.sources.cities import read_timezones, write_city_file
-from placewise.sources.events import read_deliveries, read_events
-from placewise.sources.files import Location
+from placewise.sources.events import date_folders, read_deliveries, read_events
 from placewise.sources.lake import geo_layer
 from placewise.sources.scratch import scratch_folder
 
@@ -94,7 +93,7 @@ class Source:
     @cached_property
     def date_folders(self) -> str:
         """The path of the log in one folder per date. It is landed that way only if it does not lie so already."""
-        if any(name.startswith("date=") for name in Location(self.spark, self.events_path).names()):
+        if date_folders(self.spark, self.events_path):
             return self.events_path
         path = self.output("events")
         land_events(self.spark, self.events_path, path)

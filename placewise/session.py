@@ -15,6 +15,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark merges shuffle partitions below 1 MB. In a job that opens many files, or whose output is
+# multiplied by a later join, that leaves cores idle, so writes lower the limit while they run.
+KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 def build_session(name: str = "placewise", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing are left to ``spark-submit``."""

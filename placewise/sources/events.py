@@ -1,6 +1,6 @@
 """The raw event log and its daily deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from placewise.functions.times import utc_clock
 from placewise.sources import schemas
+from placewise.sources.files import locate
 from placewise.sources.tables import read_parquet
 
 # For each declared type, the stored types that can be converted to it.
@@ -25,14 +26,12 @@ class SchemaError(ValueError):
     """The stored events lack a needed field, or hold it in a type that cannot be used."""
 
 
-def read_events(spark: SparkSession, path: str, since: date | None = None, until: date | None = None) -> DataFrame:
-    """Read the log with its declared schema. Files outside the inclusive date range are not scanned."""
-    events = _read_declared(spark, path, schemas.EVENTS)
-    if since is not None:
-        events = events.where(F.col("date") >= since)
-    if until is not None:
-        events = events.where(F.col("date") <= until)
-    return events
+def read_events(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
+    """Read the log from one folder per date, or from plain files. Folders outside the date range are not opened."""
+    if (since, until) == (date.min, date.max):
+        return _read_declared(spark, path, schemas.EVENTS)
+    wanted = [name for name in date_folders(spark, path) if f"date={since}" <= name <= f"date={until}"]
+    return _read_declared(spark, path, schemas.EVENTS, wanted).where(f"date BETWEEN DATE '{since}' AND DATE '{until}'")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -40,20 +39,26 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, schemas.DELIVERIES)
 
 
-def _read_declared(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+def date_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of a log's date folders, oldest first; none if it consists of plain files."""
+    return [name for name in locate(spark, path).names() if name.startswith("date=")]
+
+
+def _read_declared(spark: SparkSession, path: str, declared: T.StructType, folders: Sequence[str] = ()) -> DataFrame:
     """Check the stored schema first, because Spark reads a declared field that is missing as all null."""
     try:
-        stored = read_parquet(spark, path)
+        stored = read_parquet(spark, path, folders=folders).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return read_parquet(spark, path, declared)
-    problems = list(_mismatches(stored.schema, declared))
+        stored = declared
+    problems = list(_mismatches(stored, declared))
     if problems:
         raise SchemaError(f"cannot read events from {path}: {'; '.join(problems)}")
-    return stored.select(
-        *(_convert(F.col(f.name), stored.schema[f.name].dataType, f.dataType).alias(f.name) for f in declared)
-    )
+    if all(stored[field.name].simpleString() == field.simpleString() for field in declared):
+        return read_parquet(spark, path, declared, folders)
+    converted = (_convert(F.col(f.name), stored[f.name].dataType, f.dataType).alias(f.name) for f in declared)
+    return read_parquet(spark, path, stored, folders).select(*converted)
 
 
 def _mismatches(stored: T.StructType, declared: T.StructType, prefix: str = "") -> Iterator[str]:
@@ -70,8 +75,6 @@ def _mismatches(stored: T.StructType, declared: T.StructType, prefix: str = "")
 
 
 def _convert(value: Column, stored: T.DataType, declared: T.DataType) -> Column:
-    if stored.simpleString() == declared.simpleString():
-        return value
     if isinstance(declared, T.StructType):
         return F.struct(*(_convert(value[f.name], stored[f.name].dataType, f.dataType).alias(f.name) for f in declared))
     return (utc_clock(value) if stored == schemas.INSTANT else value).try_cast(declared)

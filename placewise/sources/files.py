@@ -4,20 +4,31 @@ import json
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, uri: str) -> "Location":
+    """Resolve a path through the same Hadoop file system that Spark reads and writes it with."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(uri))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return Location(files, files.makeQualified(path))
+
+
 class Location:
-    """A file or folder, reached through the same Hadoop file system that Spark reads and writes."""
+    """A file or folder, which need not exist."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._path.toString()
+    def __init__(self, files: JavaObject, path: JavaObject):
+        self._files = files
+        self._path = path
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        return Location(self._files, self._path.suffix(f"/{name}"))
+
+    @property
+    def uri(self) -> str:
+        """The full path, with its scheme."""
+        return self._path.toString()
 
     @property
     def name(self) -> str:
@@ -27,7 +38,7 @@ class Location:
     @property
     def parent(self) -> "Location":
         """The folder that holds this path."""
-        return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())
+        return Location(self._files, self._path.getParent())
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
@@ -38,14 +49,11 @@ class Location:
         return self._files.isDirectory(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names inside this folder; none if it is a file or does not exist."""
+        """The sorted names inside this folder, without the hidden ones that start with ``_`` or ``.``."""
         if not self.is_folder():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
-
-    def data_names(self) -> list[str]:
-        """The names that Spark would read: it skips those that start with ``_`` or ``.``."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> "Location":
         """Create this folder and its parents, unless they exist."""
@@ -81,7 +89,7 @@ class TemporaryFolder(Location):
     """A folder with a fresh name that belongs to this application: the only kind it ever removes."""
 
     def __init__(self, parent: Location, label: str):
-        super().__init__(parent._spark, f"{parent.uri}/{label}-{uuid4().hex}")
+        super().__init__(parent._files, parent._path.suffix(f"/{label}-{uuid4().hex}"))
 
     def remove(self) -> None:
         """Remove the folder and its content now."""

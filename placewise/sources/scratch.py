@@ -8,7 +8,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.sources.files import Location, TemporaryFolder
+from placewise.session import KEEP_SMALL_WRITES_PARALLEL, settings
+from placewise.sources.files import Location, TemporaryFolder, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,7 +48,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        _application_folders[owner] = TemporaryFolder(Location(spark, shared), "placewise")
+        _application_folders[owner] = TemporaryFolder(locate(spark, shared), "placewise")
         _application_folders[owner].remove_on_exit()
     return _application_folders[owner]
 
@@ -87,5 +88,6 @@ class LoopState:
 
 
 def _store(rows: DataFrame, folder: Location, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.uri)
+    with settings(rows.sparkSession, KEEP_SMALL_WRITES_PARALLEL):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.uri)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.uri)

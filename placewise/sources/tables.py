@@ -17,15 +17,13 @@ from pyspark.sql.types import StructType
 
 from placewise.functions.times import month_label, utc_date
 from placewise.operators.joins import lookup
-from placewise.session import settings
+from placewise.session import KEEP_SMALL_WRITES_PARALLEL, settings
 from placewise.sources import schemas
-from placewise.sources.files import Location
+from placewise.sources.files import Location, locate
 from placewise.sources.scratch import materialize
 
 _CHANGES, _PLAN, _DONE, _PREVIOUS = "_changes", "plan.json", "done", "previous"
-
-# Opening a file costs more than filling a small one, so small writes must not shrink to one task.
-_KEEP_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -56,11 +54,13 @@ def by_hash(key: str, buckets: int) -> Layout:
     return Layout("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file or a tree of folders, listing them with one task per core instead of one per folder."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with settings(spark, listing):
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Read a path, or only some ``folders`` in it. Listing takes one task per core instead of one per folder."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders)) if folders else reader.parquet(path)
 
 
 def project_to(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -73,7 +73,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
         self.spark = spark
-        self.folder = Location(spark, path)
+        self.folder = locate(spark, path)
         self.schema = schema
         self.layout = layout
 
@@ -135,7 +135,7 @@ class Table:
         """Empty the given partitions, or all with None, and add ``rows``. Other files are not touched."""
         if self.has(change):
             return
-        superseded = self.folder.data_names()
+        superseded = self.folder.names()
         if partitions is not None:
             superseded = sorted({f"{self.layout.name}={value}" for value in partitions}.intersection(superseded))
         self._commit(change, rows, superseded)
@@ -155,14 +155,13 @@ class Table:
             self.update(change, added=rows, removed=rows.select(*keys))
 
     def _write(self, rows: DataFrame, target: Location) -> None:
-        rows = project_to(rows, self.schema)
-        if self.layout is None:
-            rows.write.parquet(target.uri)
-            return
-        # Unlike a repartition, a rebalance splits a large partition over several tasks.
-        grouped = rows.withColumn(self.layout.name, self.layout.value()).hint("rebalance", self.layout.name)
-        with settings(rows.sparkSession, _KEEP_WRITES_PARALLEL):
-            grouped.write.partitionBy(self.layout.name).parquet(target.uri)
+        rows, folders = project_to(rows, self.schema), []
+        if self.layout:
+            # Unlike a repartition, a rebalance splits a large partition over several tasks.
+            rows = rows.withColumn(self.layout.name, self.layout.value()).hint("rebalance", self.layout.name)
+            folders.append(self.layout.name)
+        with settings(rows.sparkSession, KEEP_SMALL_WRITES_PARALLEL):
+            rows.write.partitionBy(folders).parquet(target.uri)
 
     def _commit(self, change: str, rows: DataFrame, superseded: list[str]) -> None:
         record = self.folder / f"{_CHANGES}/{change}"
@@ -182,7 +181,7 @@ class Table:
 
 
 def _move_content(source: Location, target: Location) -> None:
-    for name in source.data_names():
+    for name in source.names():
         destination = target / name
         if destination.is_folder():
             _move_content(source / name, destination)

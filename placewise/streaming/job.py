@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from placewise.sources import schemas
-from placewise.sources.files import Location
+from placewise.sources.files import locate
 from placewise.sources.scratch import materialize, scratch_scope
 from placewise.sources.tables import Layout, Table
 
@@ -58,7 +58,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        source = Location(self.spark, source_path)
+        source = locate(self.spark, source_path)
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(source.uri if source.is_folder() else f"{source.parent.uri}/{{{source.name}}}")
 

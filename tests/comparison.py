@@ -1,25 +1,23 @@
 """Comparing Spark results with rows worked out another way."""
 
-import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from placewise.queries import friends, lake, marts, network, predictions, stages, streams, users, zones
 from placewise.queries.specification import specification_sql
 
 TABLES = ("social_events", "event_deliveries", "cities", "city_timezones", "city_revision_lines", "places")
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (lake, marts, users, zones, friends, network, streams, predictions, stages)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> float:
+    """The haversine distance between two positions in degrees."""
+    (lat1, lon1), (lat2, lon2) = (map(math.radians, position) for position in (one, other))
+    squared = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(abs(squared))))
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
