@@ -32,7 +32,8 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """A ``forecast`` for ``days`` days from ``start``, for each zone in the earlier ``daily`` message counts."""
     day = F.datediff("date", F.lit(start))
     totals = daily.where(day >= -_TREND_DAYS).groupBy("date").agg(F.sum("messages").alias("total"))
-    slope, first_day = totals.agg(F.regr_slope(F.log("total"), day), F.min(day)).first()
+    # Regressing on whole weeks keeps the weekly rhythm from posing as a trend.
+    slope, first_day = totals.agg(F.regr_slope(F.log("total"), F.floor(day / 7) * 7), F.min(day)).first()
     trend = F.exp(day * max(-_MAX_DAILY_GROWTH, min(slope or 0.0, _MAX_DAILY_GROWTH)))
 
     rhythm = totals.groupBy(F.weekday("date").alias("weekday")).agg(F.median(F.col("total") / trend).alias("typical"))

@@ -30,18 +30,13 @@ def with_common_count(pairs: DataFrame, left: str, right: str, members: DataFram
     sizes = members.groupBy("_owner").count()
     sized = lookup(pairs, sizes.toDF(left, "_left_size"), [left], "left")
     sized = lookup(sized, sizes.toDF(right, "_right_size"), [right], "left")
-    left_is_smaller = or_zero("_left_size") <= or_zero("_right_size")
-    oriented = materialize(
-        sized.select(
-            *pairs.columns,
-            F.when(left_is_smaller, F.col(left)).otherwise(F.col(right)).alias("_owner"),
-            F.when(left_is_smaller, F.col(right)).otherwise(F.col(left)).alias("_larger"),
-        )
-    )
-    listed = tiled_join(oriented.select("_owner", "_larger"), members, ["_owner"])
-    shared = listed.join(members.toDF("_larger", "_member"), ["_larger", "_member"], "left_semi")
-    counts = shared.groupBy("_owner", "_larger").count()
-    return oriented.join(counts, ["_owner", "_larger"], "left").select(*pairs.columns, or_zero("count").alias(name))
+    oriented = materialize(sized.select(*pairs.columns, (F.col("_left_size") <= F.col("_right_size")).alias("_left_is_smaller")))
+
+    smaller, larger = (f"if(_left_is_smaller, {one}, {other})" for one, other in ((left, right), (right, left)))
+    requests = oriented.where("_left_is_smaller IS NOT NULL").selectExpr(left, right, f"{smaller} AS _owner", "_left_is_smaller")
+    listed = tiled_join(requests, members, ["_owner"]).selectExpr(left, right, f"{larger} AS _owner", "_member")
+    counts = lookup(listed, members, ["_owner", "_member"], "left_semi").groupBy(left, right).count()
+    return oriented.join(counts, [left, right], "left").select(*pairs.columns, or_zero("count").alias(name))
 
 
 def overlapping_sets(members: DataFrame, min_common: int, popular_sets: int = POPULAR_MEMBER_SETS) -> DataFrame:

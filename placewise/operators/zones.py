@@ -126,7 +126,7 @@ def _nearest_by_join(points: DataFrame, cities: DataFrame, names: Sequence[str])
     if points.isStreaming:
         raise ValueError("the city list is too long to geocode a stream; geocode its micro-batches instead")
     targets = cities.select("id", "lat", "lng").toDF("target_id", "target_lat", "target_lon")
-    candidates = nearest_candidates(points.select("lat", "lon").distinct(), targets, len(names), measure=lambda km: km)
+    candidates = nearest_candidates(points.select("lat", "lon").distinct(), targets, len(names), lambda km: F.round(km, 9))
     ranked = top_per_key(candidates, ["lat", "lon"], ["distance", "target_id"], len(names))
     by_position = ranked.groupBy("lat", "lon").agg(
         *(F.max(F.when(F.col("rank") == rank, F.col("target_id"))).alias(name) for rank, name in enumerate(names, 1))

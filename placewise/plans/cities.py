@@ -22,13 +22,15 @@ def coordinate_problem() -> Column:
 
 
 def usable_sites(listed: DataFrame) -> DataFrame:
-    """The cities or places with a usable position, with ``lat`` and ``lng`` as numbers."""
-    return listed.withColumns({name: parse_decimal_comma(name) for name in ("lat", "lng")}).where(is_on_map("lat", "lng"))
+    """The cities or places with an id and a usable position, with ``lat`` and ``lng`` as numbers."""
+    typed = listed.withColumns({name: parse_decimal_comma(name) for name in ("lat", "lng")})
+    return typed.where(F.col("id").isNotNull() & is_on_map("lat", "lng"))
 
 
 def rejected_sites(listed: DataFrame) -> DataFrame:
     """The other cities or places, unchanged, with the ``reason``."""
-    return listed.withColumn("reason", coordinate_problem()).where(F.col("reason").isNotNull())
+    reason = F.when(F.col("id").isNull(), "bad_id").otherwise(coordinate_problem())
+    return listed.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def with_timezone(rows: DataFrame, timezones: DataFrame) -> DataFrame:

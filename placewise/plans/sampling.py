@@ -1,6 +1,6 @@
 """Samples of the raw log for trial runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.plans.events import acting_user
@@ -12,17 +12,24 @@ _LOTS = 1 << 32
 
 
 def sample_events(events: DataFrame, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
-    """Keep each row independently, whatever it holds. The same seed on the same file splits keeps the same rows."""
-    return events.sample(fraction=float(fraction), seed=seed)
+    """Keep each row of a Parquet log independently, whatever it holds.
+
+    A row is drawn by its place in its file. ``DataFrame.sample`` would draw differently whenever the
+    files are split differently, as they are on a cluster of another size.
+    """
+    place = events.metadataColumn("_metadata")
+    return events.where(_is_drawn(fraction, seed, F.col("date"), place["file_name"], place["row_index"]))
 
 
 def sample_users(events: DataFrame, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
     """Keep all events of some users, so that their stays and homes stay right. Only id and seed decide."""
+    return events.where(acting_user().isNotNull() & _is_drawn(fraction, seed, acting_user()))
+
+
+def _is_drawn(fraction: float, seed: int, *identity: Column) -> Column:
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie between 0 and 1, got {fraction}")
-    user = acting_user()
-    lot = F.pmod(F.xxhash64(F.lit(seed).cast("long"), user), F.lit(_LOTS))
-    return events.where(user.isNotNull() & (lot < fraction * _LOTS))
+    return F.pmod(F.xxhash64(F.lit(seed).cast("long"), *identity), F.lit(_LOTS)) < fraction * _LOTS
 
 
 def events_per_user(events: DataFrame) -> DataFrame:

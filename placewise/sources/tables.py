@@ -80,7 +80,7 @@ class Table:
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. A table that was never written is empty."""
         if not self.folder.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return self._no_rows()
         stored_schema = self.schema
         if self.layout and self.layout.name not in self.schema.names:
             stored_schema = schemas.struct(self.schema, **{self.layout.name: schemas.TEXT})
@@ -119,6 +119,9 @@ class Table:
         work = self.folder.parent / f"_{self.folder.name}.work/{uuid4().hex}"
         staged = work / "staged"
         self._write(rows, staged)
+        if not staged.names():
+            # A partitioned write of no rows leaves no file from which other readers could take the schema.
+            self._no_rows().write.mode("append").parquet(staged.uri)
         for change in changes:
             (staged / f"{_CHANGES}/{change}/{_DONE}").make_folder()
         if self.folder.exists():
@@ -154,6 +157,9 @@ class Table:
             rows = materialize(rows)
             self.update(change, added=rows, removed=rows.select(*keys))
 
+    def _no_rows(self) -> DataFrame:
+        return project_to(self.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None))), self.schema)
+
     def _write(self, rows: DataFrame, target: Location) -> None:
         rows, folders = project_to(rows, self.schema), []
         if self.layout:

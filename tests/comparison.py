@@ -49,11 +49,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(found) == len(wanted)
 
 
-def assert_meets_specification(result: DataFrame, folder: str, name: str) -> None:
+def assert_meets_specification(result: DataFrame, folder: str, name: str, ignore: str | None = None) -> None:
     """Compare column names and rows with the SQL specification of that name."""
     expected = run_sql(folder, specification_sql(name))
     assert result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
+    compared = [column for column in result.columns if column != ignore]
+    assert_same_rows(result.select(*compared), rows_of(expected.select(compared)))
 
 
 def _plain(value):

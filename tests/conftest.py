@@ -20,7 +20,6 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )

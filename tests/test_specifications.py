@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL specification does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from placewise.queries.catalog import QUERIES
@@ -10,9 +12,21 @@ from tests.comparison import assert_meets_specification
 MARTS = ["geo_events", "user_mart", "zone_mart", "friend_recommendations"]
 
 
+@pytest.fixture(scope="module")
+def odd_comparisons(request, spark, odd_source):
+    """The selected comparisons, run several at a time, since each spends most of its time planning."""
+
+    def compare(name):
+        assert_meets_specification(QUERIES[name](spark.newSession(), odd_source), odd_source, name)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test_on_odd_rows]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & specified_names()))
-def test_on_odd_rows(spark, odd_source, name):
-    assert_meets_specification(QUERIES[name](spark, odd_source), odd_source, name)
+def test_on_odd_rows(odd_comparisons, name):
+    odd_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", MARTS)
