@@ -1,81 +1,107 @@
 """Which nearby strangers will start writing to each other.
 
 A logistic regression learns from the past alone: it sees the strangers of an earlier date, and which
-of them had connected by the cutoff. It then scores the strangers of the cutoff itself.
+of them had connected by the cutoff. It then scores the strangers of the cutoff itself. Both dates go
+through one plan, in which every row carries the date ``as_of`` which it is known.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.columns import or_zero
-from placewise.operators.joins import lookup, with_suffix
-from placewise.operators.sets import with_common_count
+from placewise.operators.joins import lookup
+from placewise.operators.proximity import pairs_within
+from placewise.operators.ranking import first_per_key
 from placewise.operators.zones import Zones
 from placewise.plans.events import REACTION, filter_event_type
-from placewise.plans.friends import exclude_contacts, last_location, nearby_pairs
-from placewise.plans.geocoding import zoned_messages
-from placewise.plans.social import PAIR, as_pair, both_ways, contact_pairs, user_channels
+from placewise.plans.friends import RADIUS_KM, RECENCY
+from placewise.plans.geocoding import COPY_PRECEDENCE, message_copies
+from placewise.plans.social import PAIR, as_pair, both_ways, contact_pairs, subscriptions
 from placewise.plans.stays import with_sender
-from placewise.sources.scratch import LoopState, materialize
+from placewise.sources.scratch import materialize
 
 _RECENT_DAYS = 60
 _PAIR_FEATURES = ("distance_km", "shared_channels", "reactions")
 _USER_FEATURES = ("strangers_nearby", "recent_messages", "idle_days")
+_DATED_PAIR = ["as_of", *PAIR]
 
 
 def predict_new_contacts(events: DataFrame, zones: Zones, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """A ``score`` for each pair of nearby strangers before ``cutoff``, and whether they ``connected`` later."""
-    past, future = events.where(F.col("date") < cutoff), events.where(F.col("date") >= cutoff)
-    examples = _with_outcome(stranger_features(past, zones, cutoff - timedelta(days=horizon_days)), past)
-    scored = _score(examples, stranger_features(past, zones, cutoff))
-    return _with_outcome(scored.select(*PAIR, "score"), future)
+    pairs = materialize(stranger_features(events, zones, [cutoff - timedelta(days=horizon_days), cutoff]))
+    met_by_cutoff = F.when(F.col("met") < cutoff, 1.0).otherwise(0.0)
+    score = _learn_score(pairs.where(F.col("as_of") < cutoff).select("features", met_by_cutoff.alias("label")))
+    connected = F.col("met").isNotNull()
+    return pairs.where(F.col("as_of") == cutoff).select(*PAIR, score.alias("score"), connected.alias("connected"))
 
 
-def stranger_features(events: DataFrame, zones: Zones, before: date) -> DataFrame:
-    """The nearby pairs without contact in the events dated ``before`` a day, with an array of ``features``."""
-    known = events.where(F.col("date") < before)
-    messages = materialize(with_sender(zoned_messages(known, zones)))
-    strangers = materialize(exclude_contacts(nearby_pairs(last_location(messages)), contact_pairs(known)))
+def stranger_features(events: DataFrame, zones: Zones, days: Sequence[date]) -> DataFrame:
+    """The nearby pairs without contact before each day ``as_of``, with ``features`` known by then.
 
-    age = F.datediff(F.lit(before), "date")
-    habits = messages.groupBy(F.col("user_id").alias("user")).agg(
-        F.count_if(age <= _RECENT_DAYS).alias("recent_messages"), F.min(age).alias("idle_days")
-    )
-    crowds = both_ways(strangers, "user", "stranger").groupBy("user").agg(F.count("*").alias("strangers_nearby"))
-    users = materialize(crowds.join(habits, "user"))
+    ``met`` is the date of their first direct message, if they exchanged one later.
+    """
+    copies = _known_as_of(message_copies(events, zones), days)
+    messages = materialize(with_sender(first_per_key(copies, ["as_of", "message_id"], COPY_PRECEDENCE)))
+    users = materialize(_habits(messages))
+
+    nearby = pairs_within(users, "user", RADIUS_KM, same=["as_of", "zone_id"])
+    contacts = contact_pairs(events).select(*PAIR, F.col("first_date").alias("met"))
+    pairs = strangers = materialize(nearby.join(contacts, list(PAIR), "left").where("met IS NULL OR met >= as_of"))
+
+    crowds = both_ways(strangers, "user", "stranger", "as_of").groupBy("as_of", "user").count()
+    for side in ("left", "right"):
+        keys = ["as_of", f"user_{side}"]
+        pairs = lookup(pairs, crowds.toDF(*keys, f"strangers_nearby_{side}"), keys)
+    for counts in (_shared_channels(events, users, days), _reactions_between(events, messages, days)):
+        pairs = pairs.join(counts, _DATED_PAIR, "left")
 
-    pairs = with_common_count(strangers, *PAIR, user_channels(known), "shared_channels")
-    pairs = pairs.join(_reactions_between(known, messages), list(PAIR), "left")
-    for side in ("_left", "_right"):
-        pairs = lookup(pairs, with_suffix(users, side), [f"user{side}"])
     either = [pick(f"{name}_left", f"{name}_right") for name in _USER_FEATURES for pick in (F.least, F.greatest)]
     features = F.array(*(F.log1p(or_zero(value)) for value in [*_PAIR_FEATURES, *either]))
-    return pairs.select(*PAIR, features.alias("features"))
+    return pairs.select(*_DATED_PAIR, features.alias("features"), "met")
 
 
-def _reactions_between(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per pair, the messages of one that the other reacted to."""
-    reactions = filter_event_type(events, REACTION).select("event.message_id", "event.reaction_from").dropna().distinct()
-    answered = lookup(reactions, messages.select("message_id", "user_id"), ["message_id"])
-    return answered.groupBy(*as_pair("reaction_from", "user_id")).agg(F.count("*").alias("reactions"))
+def _known_as_of(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    earlier = rows.where(F.col("date") < max(days))
+    return earlier.withColumn("as_of", F.explode(F.lit(list(days)))).where("date < as_of")
+
 
+def _habits(messages: DataFrame) -> DataFrame:
+    """Each user's last position and recent activity."""
+    age = F.datediff("as_of", "date")
+    last = F.max(F.struct(*RECENCY, "lat", "lon", "zone_id"))
+    return messages.groupBy("as_of", F.col("user_id").alias("user")).agg(
+        *(last[name].alias(name) for name in ("lat", "lon", "zone_id")),
+        F.count_if(age <= _RECENT_DAYS).alias("recent_messages"),
+        F.min(age).alias("idle_days"),
+    )
+
+
+def _shared_channels(events: DataFrame, users: DataFrame, days: Sequence[date]) -> DataFrame:
+    held = _known_as_of(subscriptions(events, "date"), days).select("as_of", "user_id", "channel_id").distinct()
+    members = lookup(held.withColumnRenamed("user_id", "user"), users, ["as_of", "user"])
+    meetings = pairs_within(members, "user", RADIUS_KM, same=["as_of", "channel_id"])
+    return meetings.groupBy(*_DATED_PAIR).agg(F.count("*").alias("shared_channels"))
 
-def _with_outcome(pairs: DataFrame, events: DataFrame) -> DataFrame:
-    joined = pairs.join(contact_pairs(events), list(PAIR), "left")
-    return joined.select(*pairs.columns, F.col("first_date").isNotNull().alias("connected"))
+
+def _reactions_between(events: DataFrame, messages: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per pair, the messages of one that the other reacted to."""
+    reactions = filter_event_type(events, REACTION).select("event.message_id", "event.reaction_from", "date").dropna()
+    authors = messages.select("as_of", "message_id", "user_id")
+    answered = lookup(_known_as_of(reactions, days).drop("date").distinct(), authors, ["as_of", "message_id"])
+    return answered.groupBy("as_of", *as_pair("reaction_from", "user_id")).agg(F.count("*").alias("reactions"))
 
 
-def _score(examples: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Without examples of both outcomes there is nothing to learn, and every pair gets the base rate."""
-    training = LoopState(examples, pairs=F.count("*"), connected=F.count_if("connected"))
-    pairs, connected = training.totals["pairs"], training.totals["connected"]
+def _learn_score(examples: DataFrame) -> Column:
+    """The fitted probability as an expression. Without examples of both outcomes it is the smoothed base rate."""
+    pairs, connected = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if not 0 < connected < pairs:
-        return candidates.withColumn("score", F.lit((connected + 1) / (pairs + 2)))
-    labelled = training.rows.select(array_to_vector(F.col("features")), F.col("connected").cast("double"))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled.toDF("features", "label"))
+        return F.lit((connected + 1) / (pairs + 2))
+    vectors = examples.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
     terms = (F.get("features", index) * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
-    return candidates.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

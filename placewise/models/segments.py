@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.times import to_local_time
 from placewise.plans.stays import with_sender
-from placewise.sources.scratch import materialize_counted
+from placewise.sources.scratch import LoopState
 
 DAY_PARTS = 8
 _SEEDS = (1, 2, 3)
@@ -28,9 +28,9 @@ def hourly_profiles(geo_events: DataFrame, min_events: int = 10) -> DataFrame:
 
 def segment_users(geo_events: DataFrame, segments: int = 4) -> DataFrame:
     """Add a ``segment`` to each profile by k-means. It can end in a poor optimum, so the best of a few starts is kept."""
-    profiles, users = materialize_counted(hourly_profiles(geo_events))
-    if not users:
-        return profiles.withColumn("segment", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    profiles = LoopState(hourly_profiles(geo_events), differ=F.min("profile") != F.max("profile"))
+    if not profiles.totals["differ"]:
+        return profiles.rows.withColumn("segment", F.lit(0))
+    vectors = profiles.rows.withColumn("features", array_to_vector(F.col("profile")))
     models = [KMeans(k=segments, seed=seed, tol=0.005, predictionCol="segment").fit(vectors) for seed in _SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

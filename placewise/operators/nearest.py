@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from placewise.functions.geo import AXES, arc_km, bounding_box, chord_bounds, haversine_km, unit_vector, whole_metres
 from placewise.operators.joins import lookup
 from placewise.operators.ranking import top_per_key
+from placewise.session import shuffle_partitions
 from placewise.sources.scratch import materialize, materialize_counted
 
-# Each level divides every axis by eight, from cells of 1,600 km down to cells of a few micrometres.
-_TOP_CELLS_PER_UNIT = 4
+# Each level divides every axis by eight, from cells of 400 km down to cells of a few micrometres.
+_TOP_CELLS_PER_UNIT = 16
 _SPLIT = 8
-_LEVELS = 14
+_LEVELS = 13
 
 # A cell is settled when it has this many targets per wanted neighbour, or this many comparisons in all.
-_FEW_TARGETS = 12
-_FEW_COMPARISONS = 1024
+_FEW_TARGETS = 32
+_FEW_COMPARISONS = 2048
 
 Measure = Callable[[Column], Column]
 
@@ -55,44 +56,39 @@ def _settle_cells(points: DataFrame, targets: DataFrame, count: int, measure: Me
     settled = {}
     open_pairs = points.sparkSession.range(1).select(_cell(-1).alias("parent"), _cell(-1).alias("target_parent"))
     for level in range(_LEVELS):
-        point_cells = _summarize(points, level, "")
         target_cells = _summarize(targets, level, "target_", F.min("target_id").alias("first_id"))
-        children = lookup(lookup(open_pairs, target_cells, ["target_parent"]), point_cells, ["parent"])
+        # The next join multiplies these rows by up to a hundred, so they are spread out however few they are.
+        opened = lookup(open_pairs, target_cells, ["target_parent"])
+        opened = opened.repartition(shuffle_partitions(points.sparkSession), "parent")
+        children = opened.join(_summarize(points, level, ""), "parent")
         pruned = _prune(children, count, measure, is_last=level == _LEVELS - 1)
         pairs, open_count = materialize_counted(pruned, ~F.col("is_settled"))
         settled[level] = pairs.where("is_settled").drop("is_settled")
-        open_pairs = pairs.where("NOT is_settled").drop("is_settled").toDF("parent", "target_parent")
+        open_pairs = pairs.where("NOT is_settled").selectExpr("cell AS parent", "target_cell AS target_parent")
         if not open_count:
             break
     return settled
 
 
 def _prune(pairs: DataFrame, count: int, measure: Measure, is_last: bool) -> DataFrame:
-    """Drop each target cell whose best member loses to ``count`` targets elsewhere, for every point of the cell."""
-    shortest, longest = chord_bounds("", "target_")
-    bounded = pairs.select(
-        "cell",
-        "size",
-        "target_cell",
-        "target_size",
-        "first_id",
-        measure(arc_km(shortest)).alias("near"),
-        measure(arc_km(longest)).alias("far"),
-    )
-    in_cell = Window.partitionBy("cell")
-    nearer = in_cell.orderBy("far", "first_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bounded.withColumns({"targets_so_far": F.sum("target_size").over(nearer), "cells_so_far": F.count("*").over(nearer)})
-
-    # The second limit also compares ids, which thins out a crowd in which all distances measure the same.
-    best, assured = (F.struct(F.col(bound).alias("distance"), "first_id") for bound in ("near", "far"))
-    distance_limit = F.min(F.when(F.col("targets_so_far") >= count, F.col("far"))).over(in_cell)
-    rank_limit = F.min(F.when(F.col("cells_so_far") == count, assured)).over(in_cell)
-    beaten = F.coalesce((F.col("near") > distance_limit) | (best > rank_limit), F.lit(False))
-    survivors = ranked.withColumn("beaten", beaten).where("NOT beaten")
+    """Drop each target cell whose best member loses to ``count`` targets elsewhere, for every point of the cell.
 
-    targets_left = F.sum("target_size").over(in_cell)
-    is_settled = (targets_left <= _FEW_TARGETS * count) | (targets_left <= _FEW_COMPARISONS / F.col("size"))
-    return survivors.select("cell", "target_cell", (is_settled | F.lit(is_last)).alias("is_settled"))
+    The second limit also compares ids, which thins out a crowd in which all distances measure the same.
+    """
+    near, far = (measure(arc_km(chord)) for chord in chord_bounds("", "target_"))
+    in_cell, nearer = "(PARTITION BY cell)", "(PARTITION BY cell ORDER BY far, first_id ROWS UNBOUNDED PRECEDING)"
+    few_enough = f"greatest({_FEW_TARGETS * count}, {_FEW_COMPARISONS} / size)"
+    return (
+        pairs.select("cell", "size", "target_cell", "target_size", "first_id", near.alias("near"), far.alias("far"))
+        .selectExpr("*", f"sum(target_size) OVER {nearer} AS targets_so_far", f"count(*) OVER {nearer} AS cells_so_far")
+        .selectExpr(
+            "*",
+            f"min(if(targets_so_far >= {count}, far, NULL)) OVER {in_cell} AS far_limit",
+            f"min(if(cells_so_far = {count}, (far, first_id), NULL)) OVER {in_cell} AS rank_limit",
+        )
+        .where("(near > far_limit OR (near AS far, first_id) > rank_limit) IS NOT TRUE")
+        .selectExpr("cell", "target_cell", f"{is_last} OR sum(target_size) OVER {in_cell} <= {few_enough} AS is_settled")
+    )
 
 
 def _summarize(rows: DataFrame, level: int, prefix: str, *more: Column) -> DataFrame:
@@ -104,8 +100,8 @@ def _cell(level: int) -> Column:
     """The id of a row's cell. Level -1 is the whole Earth."""
     if level < 0:
         return F.lit(0).cast("long")
-    cells_per_unit = float(_TOP_CELLS_PER_UNIT * _SPLIT**level)
-    return F.xxhash64(F.lit(level), *(F.floor(F.col(axis) * cells_per_unit) for axis in AXES))
+    steps = ", ".join(f"floor({axis} * {_TOP_CELLS_PER_UNIT * _SPLIT**level}d)" for axis in AXES)
+    return F.expr(f"xxhash64({level}, {steps})")
 
 
 def _cells_at(levels: Sequence[int]) -> Column:

@@ -2,35 +2,32 @@
 
 ``Window.partitionBy("user_id")`` sorts everything an automated account ever sent on one core. Here
 rows are range-partitioned by key and order, which cuts a long history into *slices* no larger than
-a task, and leaves a short one whole. Windows run inside slices. Only the first and last row of each
-slice, its *seams*, then meet in a per-key window that carries results from slice to slice.
+a task, and leaves a short one whole. Windows run inside slices. Only a key's first and last row in
+each slice, its *seams*, then meet in a per-key window that carries results from slice to slice.
 
 ``order`` sorts ascending with nulls first, and must tell apart any two rows of a key that differ.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from placewise.functions.columns import ColumnOrName, change_flag, or_zero
+from placewise.functions.columns import change_flag, or_zero
+from placewise.session import shuffle_partitions
 
-Aggregate = Callable[[ColumnOrName], Column]
+Names = Sequence[str]
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null on its first."""
-    current = F.struct(*columns)
-    in_slice = _in_slice(keys, order)
-    return (
-        _sliced(rows, keys, order)
-        .withColumns({**_seam_marks(in_slice), "previous": F.lag(current).over(in_slice)})
-        .withColumn("_interior", _interior())
-        .select(*rows.columns, F.coalesce("previous", F.lag(current).over(_along_seams(keys))).alias("previous"))
-    )
+    current, in_slice = F.struct(*columns), _in_slice(keys, order)
+    local = _sliced(rows, keys, order).select("*", *_places(in_slice), F.lag(current).over(in_slice).alias("previous"))
+    previous = F.coalesce("previous", F.lag(current).over(_along_seams(keys)))
+    return _gather_seams(local, keys).select(*rows.columns, previous.alias("previous"))
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
+def with_running_total(rows: DataFrame, keys: Names, order: Names, name: str, value: Column) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each one."""
     scanned = _scan(rows, keys, order, value, F.sum, wanted=F.lit(True))
     return scanned.select(*rows.columns, (or_zero("_carried") + or_zero("_local")).alias(name))
@@ -50,7 +47,7 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str) -> Da
     return scanned.select(*probes.columns, F.greatest("_carried", "_local").alias("latest"))
 
 
-def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, *more: str) -> DataFrame:
+def collapse_runs(rows: DataFrame, keys: Names, order: Names, value: str, *more: str) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``value``.
 
     The result has the keys, ``run_no`` from 0, the value, the ``previous`` run's value, the run's
@@ -60,9 +57,10 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     along_seams = _along_seams(keys)
     runs_since_last_seam = F.greatest(F.col("_position") - 1, change_flag(value, "previous"))
     stitched = (
-        pieces.withColumn("previous", F.coalesce("previous", F.lag(value).over(along_seams)))
+        _gather_seams(pieces, keys)
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(along_seams)))
         .withColumn("_run", F.sum(runs_since_last_seam).over(_so_far(along_seams)))
-        .groupBy(*keys, "_interior", "_run", value)
+        .groupBy(*keys, "_task", "_interior", "_run", value)
         .agg(
             F.min(F.struct("_slice", "_position", "previous", "first")).alias("_start"),
             F.max("last").alias("last"),
@@ -71,16 +69,16 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .select("*", "_start.*")
     )
     # Runs that start on a seam now have their number, and the others count from those of their slice.
-    offset = F.when(F.col("_interior").isNull(), F.col("_run") - F.col("_position"))
+    offset = F.expr("if(_interior IS NULL, _run - _position, NULL)")
     run_no = F.max(offset).over(Window.partitionBy(*keys, "_slice")) + F.col("_position")
     return stitched.select(*keys, run_no.alias("run_no"), value, "previous", "length", "first", "last")
 
 
-def _runs_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, row: Column) -> DataFrame:
+def _runs_in_slices(sliced: DataFrame, keys: Names, order: Names, value: str, row: Column) -> DataFrame:
     """The runs inside each slice. Only rows that begin or end one get past the first window."""
     in_slice = _in_slice(keys, order)
-    begins, ends = (~F.col(value).eqNullSafe(F.col(neighbour)) for neighbour in ("previous", "_next"))
-    numbered = F.struct("_row_no", row.alias("row"))
+    begins, ends = (F.expr(f"NOT `{value}` <=> {neighbour}") for neighbour in ("previous", "_next"))
+    numbered = F.struct("_row_no", row.alias("last"))
     return (
         sliced.select(
             "*",
@@ -91,67 +89,74 @@ def _runs_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]
         .where(begins | ends)
         .withColumn("_end", F.when(ends, numbered).otherwise(F.lead(numbered).over(in_slice)))
         .where(begins)
-        .withColumns(_seam_marks(in_slice))
         .select(
             *keys,
             value,
             "previous",
             "_slice",
-            "_position",
-            _interior().alias("_interior"),
-            F.expr("_end._row_no - _row_no + 1").alias("length"),
+            *_places(in_slice),
+            F.expr("_end._row_no - _row_no + 1 AS length"),
             row.alias("first"),
-            F.col("_end.row").alias("last"),
+            "_end.last",
         )
     )
 
 
 def _scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, aggregate: Aggregate, wanted: Column
+    rows: DataFrame, keys: Names, order: Names, value: Column, aggregate: Callable[[Column], Column], wanted: Column
 ) -> DataFrame:
     """The ``wanted`` rows with a running aggregate in two parts: ``_local`` and, from earlier slices, ``_carried``."""
     in_slice = _in_slice(keys, order)
+    local = aggregate(value).over(_so_far(in_slice)).alias("_local")
+    needed = _sliced(rows, keys, order).select("*", *_places(in_slice), local).where(wanted | _is_seam())
     earlier_seams = _along_seams(keys).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        _sliced(rows, keys, order)
-        .withColumns({**_seam_marks(in_slice), "_local": aggregate(value).over(_so_far(in_slice))})
-        .withColumn("_interior", _interior())
-        .where(wanted | F.col("_interior").isNull())
-        .withColumn("_carried", aggregate(F.when(F.col("_closes"), F.col("_local"))).over(earlier_seams))
+        _gather_seams(needed, keys)
+        .withColumn("_carried", aggregate(F.expr("if(_closes, _local, NULL)")).over(earlier_seams))
+        .transform(_send_to, "_slice")
         .withColumn("_carried", F.first("_carried").over(_in_slice(keys, ["_position"])))
         .where(wanted)
     )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _sliced(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Add ``_slice``. Sorting by the input partition last lets even a flood of equal rows be cut."""
     return (
         rows.withColumn("_slice", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
+        .transform(_send_to, "_slice")
     )
 
 
-def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_slice").orderBy(*order)
+def _gather_seams(rows: DataFrame, keys: Names) -> DataFrame:
+    """Bring each key's seams into one task. The other rows stay with their slice, which ``_interior`` names."""
+    interior = F.when(~_is_seam(), F.col("_slice"))
+    task = F.coalesce(interior, F.hash(F.lit(0), *keys))
+    return _send_to(rows.withColumns({"_interior": interior, "_task": task}), "_task")
 
 
-def _seam_marks(in_slice: WindowSpec) -> dict[str, Column]:
-    return {"_position": F.row_number().over(in_slice), "_closes": _closes(in_slice)}
+def _send_to(rows: DataFrame, task: str) -> DataFrame:
+    """Shuffle by task number. A slice then moves in one piece, and never shares a task as hashed ones may."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), task)
 
 
-def _closes(in_slice: WindowSpec) -> Column:
-    return F.lead("_slice").over(in_slice).isNull()
+def _places(in_slice: WindowSpec) -> list[Column]:
+    """A row's ``_position`` among its key's rows in the slice, and whether it ``_closes`` them."""
+    return [F.row_number().over(in_slice).alias("_position"), F.lead("_slice").over(in_slice).isNull().alias("_closes")]
 
 
-def _interior() -> Column:
-    """A row's slice, or null on a seam."""
-    return F.when((F.col("_position") > 1) & ~F.col("_closes"), F.col("_slice"))
+def _is_seam() -> Column:
+    return F.expr("_position = 1 OR _closes")
+
+
+def _in_slice(keys: Names, order: Names) -> WindowSpec:
+    return Window.partitionBy(*keys, "_slice").orderBy(*order)
 
 
-def _along_seams(keys: Sequence[str]) -> WindowSpec:
-    """All seams of a key in order. The other rows stay apart by slice, and their results are not used."""
-    return Window.partitionBy(*keys, "_interior").orderBy("_slice", "_position")
+def _along_seams(keys: Names) -> WindowSpec:
+    """All seams of a key in order. What this window yields for interior rows is not used."""
+    return Window.partitionBy(*keys, "_task", "_interior").orderBy("_slice", "_position")
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
