@@ -130,4 +130,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is parameter.empty:
         command.add_argument(flag, dest=parameter.name, required=True, **reading)
     else:
-        command.add_argument(flag, dest=parameter.name, default=parameter.default, help="default: %(default)s", **reading)
+        reading |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(flag, dest=parameter.name, **reading)

@@ -32,7 +32,9 @@ def load_zones(spark: SparkSession, cities_path: str, timezones_path: str | None
     return Zones(load_cities(spark, cities_path, timezones_path))
 
 
-def publish_cities(spark: SparkSession, cities_path: str, output_path: str, timezones_path: str | None = None) -> DataFrame:
+def publish_cities(
+    spark: SparkSession, cities_path: str, output_path: str, timezones_path: str | None = None
+) -> DataFrame:
     """Replace the stored city table with the usable cities of a city file."""
     return city_table(spark, output_path).replace(load_cities(spark, cities_path, timezones_path))
 

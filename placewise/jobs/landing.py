@@ -17,7 +17,8 @@ def sample_events(
     spark: SparkSession, events_path: str, output_path: str, fraction: float = FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Store a seeded sample of the log's rows."""
-    return raw_layer(spark, output_path).replace(sampling.sample_events(read_events(spark, events_path), fraction, seed))
+    sample = sampling.sample_events(read_events(spark, events_path), fraction, seed)
+    return raw_layer(spark, output_path).replace(sample)
 
 
 def sample_users(

@@ -47,7 +47,7 @@ def refresh_marts(
     events, zones = read_events(spark, events_path), load_zones(spark, cities_path, timezones_path)
     stored: dict[str, DataFrame] = {}
 
-    def publish(name: str, open_table: Callable[[SparkSession, str], Table], build: Callable[[], DataFrame]) -> DataFrame:
+    def publish(name: str, open_table: Callable[..., Table], build: Callable[[], DataFrame]) -> DataFrame:
         table = open_table(spark, f"{output_path}/{name}")
         stored[name] = _with_retries(name, lambda: _replace_once(table, run, build), retries, retry_delay_seconds)
         return stored[name]
@@ -84,9 +84,13 @@ def _with_retries(name: str, attempt: Callable[[], DataFrame], retries: int, del
 
 def _control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
     def line(name: str, rows: DataFrame, row_count: Column, total: Column) -> DataFrame:
-        return rows.agg(F.lit(name).alias("output_name"), row_count.alias("row_count"), or_zero(total).alias("control_total"))
+        return rows.agg(F.lit(name), row_count, or_zero(total)).toDF("output_name", "row_count", "control_total")
 
-    totals = {"geo_events": F.count_distinct("user_id"), "user_mart": F.sum("travel_count"), "zone_mart": F.sum("week_message")}
+    totals = {
+        "geo_events": F.count_distinct("user_id"),
+        "user_mart": F.sum("travel_count"),
+        "zone_mart": F.sum("week_message"),
+    }
     lines = [line(name, stored[name], F.count("*"), total) for name, total in totals.items()]
     sides = both_ways(stored["friend_recommendations"], "user_id", "partner_id")
     lines.append(line("friend_recommendations", sides, F.expr("count(*) DIV 2"), F.count_distinct("user_id")))

@@ -32,7 +32,8 @@ def score_accounts(events: DataFrame, messages: DataFrame, threshold: float = FL
     ``automation_score`` is high for an account that both never rests and is rarely answered.
     ``spoofing_score`` is high for one that often makes hops no flight could.
     """
-    senders = with_sender(project_activity(events, kinds=(MESSAGE,))).groupBy("user_id").agg(F.count("*").alias("messages"))
+    sent = with_sender(project_activity(events, kinds=(MESSAGE,)))
+    senders = sent.groupBy("user_id").agg(F.count("*").alias("messages"))
     evidence = join_attributes(senders, "user_id", _rhythm(messages), _replies(events), _movement(messages))
     scores = {
         "automation_score": F.sqrt(F.col("restlessness") * F.col("unanswered_share")),

@@ -40,7 +40,8 @@ def recommend_channels(events: DataFrame, count: int = 10) -> DataFrame:
 def channel_companions(held: DataFrame, audiences: DataFrame) -> DataFrame:
     """Each channel's companions, with the ``affinity``: the smoothed share of its audience that has them."""
     overlaps = overlapping_sets(held.select("channel_id", "user_id"), _MIN_COMMON_USERS)
-    directed = overlaps.selectExpr("stack(2, owner_left, owner_right, owner_right, owner_left) AS (channel_id, companion)", "common")
+    either_way = "stack(2, owner_left, owner_right, owner_right, owner_left) AS (channel_id, companion)"
+    directed = overlaps.selectExpr(either_way, "common")
     closest = top_per_key(directed, ["channel_id"], [F.desc("common"), "companion"], _COMPANIONS)
     affinity = F.col("common") / (F.col("audience") + _PRIOR_USERS)
     return closest.join(audiences, "channel_id").select("channel_id", "companion", affinity.alias("affinity"))

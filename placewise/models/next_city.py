@@ -41,7 +41,8 @@ def next_city(stays: DataFrame) -> DataFrame:
 def predict_last_moves(stays: DataFrame) -> DataFrame:
     """Hide the last stay of every user with three or more, and set the prediction beside its ``actual_city``."""
     stays = materialize(stays)
-    last = last_per_key(stays.select("user_id", "trip_id", F.col("city").alias("actual_city")), ["user_id"], ["trip_id"])
+    visits = stays.select("user_id", "trip_id", F.col("city").alias("actual_city"))
+    last = last_per_key(visits, ["user_id"], ["trip_id"])
     hidden = last.where("trip_id >= 2")
     predictions = next_city(stays.join(hidden, ["user_id", "trip_id"], "left_anti"))
     return predictions.join(hidden, "user_id").select("user_id", "from_city", "actual_city", "predicted_city")

@@ -27,7 +27,7 @@ def hourly_profiles(geo_events: DataFrame, min_events: int = 10) -> DataFrame:
 
 
 def segment_users(geo_events: DataFrame, segments: int = 4) -> DataFrame:
-    """Add a ``segment`` to each profile by k-means. It can end in a poor optimum, so the best of a few starts is kept."""
+    """Add a ``segment`` to each profile by k-means, keeping the best of a few starts to avoid a poor optimum."""
     profiles = LoopState(hourly_profiles(geo_events), differ=F.min("profile") != F.max("profile"))
     if not profiles.totals["differ"]:
         return profiles.rows.withColumn("segment", F.lit(0))

@@ -72,7 +72,7 @@ def _weights_in_reach(sites: DataFrame, sources: DataFrame, radius_km: float) ->
         .where(nearest <= reach)
         .select(*_SITE, *AXES, "source_cell", (farthest <= reach).alias("is_whole"))
     )
-    members = sources.select(*_SITE, *AXES, "weight", F.col("cell").alias("source_cell"), F.lit(False).alias("is_whole"))
+    members = sources.selectExpr(*_SITE, *AXES, "weight", "cell AS source_cell", "false AS is_whole")
     totals = members.groupBy("source_cell", F.lit(True).alias("is_whole")).agg(F.sum("weight").alias("weight"))
     keys = ["source_cell", "is_whole"]
     offers = with_suffix(members.unionByName(totals, allowMissingColumns=True), "_source", keep=[*keys, "weight"])

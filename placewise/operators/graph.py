@@ -80,8 +80,10 @@ def _merge_offers(arcs: DataFrame, total: float, step: int) -> DataFrame:
 
 def _accepted_moves(offers: DataFrame, total: float) -> DataFrame:
     """Guests of one host also merge with each other. Admit the best one, and those who gain in spite of that."""
-    guests = offers.where("best IS NOT NULL").select("node", "volume", "best.gain", F.col("best.neighbour").alias("leader"))
-    queues = guests.groupBy("leader").agg(F.sum("volume").alias("queue"), F.max(F.struct("gain", "node")).alias("first"))
+    guests = offers.where("best IS NOT NULL").selectExpr("node", "volume", "best.gain", "best.neighbour AS leader")
+    queues = guests.groupBy("leader").agg(
+        F.sum("volume").alias("queue"), F.max(F.struct("gain", "node")).alias("first")
+    )
     crowding = F.col("volume") * (F.col("queue") - F.col("volume")) / total
     admitted = (F.col("gain") > crowding) | (F.col("node") == F.col("first.node"))
     return lookup(guests, queues, ["leader"]).where(admitted).select("node", "leader")
@@ -115,7 +117,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ends = arcs.selectExpr("stack(2, node, 0, 1, neighbour, 1, 0) AS (node, inward, outward)")
     degrees = ends.groupBy("node").agg(F.sum("inward").alias("in_degree"), F.sum("outward").alias("out_degree"))
     nodes, size = materialize_counted(degrees)
-    links = materialize(lookup(arcs, nodes, ["node"]).select("node", "neighbour", (damping / F.col("out_degree")).alias("share")))
+    share = damping / F.col("out_degree")
+    links = materialize(lookup(arcs, nodes, ["node"]).select("node", "neighbour", share.alias("share")))
 
     flows = LoopState(nodes.select("node", F.lit(0.0).alias("flow")), flow=or_zero(F.sum("flow")))
 
@@ -158,7 +161,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     degrees = materialize(_degrees(arcs))
     weighed = lookup(lookup(arcs, degrees, ["node"]), degrees.toDF("neighbour", "other_degree"), ["neighbour"])
     upward = materialize(
-        weighed.where("degree < other_degree OR (degree = other_degree AND node < neighbour)").select("node", "neighbour")
+        weighed.where("if(degree = other_degree, node < neighbour, degree < other_degree)").select("node", "neighbour")
     )
     wedges = tiled_join(upward.toDF("corner", "node"), upward.toDF("corner", "neighbour"), ["corner"])
     closed = wedges.where("node < neighbour").join(arcs.where("node < neighbour"), ["node", "neighbour"], "left_semi")
@@ -175,7 +178,8 @@ def approximate_reach(edges: DataFrame, hops: int) -> DataFrame:
     arcs = materialize(arcs_of(edges))
     reach = materialize(_degrees(arcs).toDF("node", "reach_1"))
     closed = arcs.union(reach.select("node", "node"))
-    sketches = materialize(closed.groupBy("node").agg(F.hll_sketch_agg("neighbour", _REACH_SKETCH_BITS).alias("sketch")))
+    surroundings = F.hll_sketch_agg("neighbour", _REACH_SKETCH_BITS)
+    sketches = materialize(closed.groupBy("node").agg(surroundings.alias("sketch")))
     for hop in range(2, hops + 1):
         merged = lookup(closed, sketches.toDF("neighbour", "sketch"), ["neighbour"])
         sketches = merged.groupBy("node").agg(F.hll_union_agg("sketch").alias("sketch"))
@@ -197,7 +201,8 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     open_arcs = LoopState(lookup(arcs_of(edges), frontier, ["node"], "left_anti"))
     reached = None
     for wave in count(1):
-        votes = lookup(open_arcs.rows, frontier.toDF("neighbour", "label"), ["neighbour"]).groupBy("node", "label").count()
+        offered = lookup(open_arcs.rows, frontier.toDF("neighbour", "label"), ["neighbour"])
+        votes = offered.groupBy("node", "label").count()
         winners = first_per_key(votes.withColumn("most_first", -F.col("count")), ["node"], ["most_first", "label"])
         labelled, size = materialize_counted(
             winners.select("node", "label", F.lit(wave).alias("wave"), F.col("count").alias("votes"))

@@ -70,7 +70,9 @@ def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_r
     )
 
 
-def _spread_over_tiles(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], chosen: str, repeated: str) -> DataFrame:
+def _spread_over_tiles(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], chosen: str, repeated: str
+) -> DataFrame:
     choices, repeats = (F.coalesce(f"{name}s", F.lit(1)) for name in (chosen, repeated))
     return lookup(rows, crowded, keys, "left").select(
         *rows.columns,

@@ -9,7 +9,7 @@ crowd with itself. This is the dual-tree search of Gray and Moore (2000), one jo
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placewise.functions.geo import AXES, arc_km, bounding_box, chord_bounds, haversine_km, unit_vector, whole_metres
@@ -87,7 +87,8 @@ def _prune(pairs: DataFrame, count: int, measure: Measure, is_last: bool) -> Dat
             f"min(if(cells_so_far = {count}, (far, first_id), NULL)) OVER {in_cell} AS rank_limit",
         )
         .where("(near > far_limit OR (near AS far, first_id) > rank_limit) IS NOT TRUE")
-        .selectExpr("cell", "target_cell", f"{is_last} OR sum(target_size) OVER {in_cell} <= {few_enough} AS is_settled")
+        .selectExpr("*", f"sum(target_size) OVER {in_cell} AS targets_left")
+        .selectExpr("cell", "target_cell", f"{is_last} OR targets_left <= {few_enough} AS is_settled")
     )
 
 

@@ -114,4 +114,5 @@ def _close_pairs(
         for name in carried
     ]
     distance = haversine_km("lat_a", "lon_a", "lat_b", "lon_b")
-    return meetings.where(counted & is_within(radius_km, "_a", "_b")).select(*same, *sides, distance.alias("distance_km"))
+    close = meetings.where(counted & is_within(radius_km, "_a", "_b"))
+    return close.select(*same, *sides, distance.alias("distance_km"))

@@ -30,10 +30,11 @@ def with_common_count(pairs: DataFrame, left: str, right: str, members: DataFram
     sizes = members.groupBy("_owner").count()
     sized = lookup(pairs, sizes.toDF(left, "_left_size"), [left], "left")
     sized = lookup(sized, sizes.toDF(right, "_right_size"), [right], "left")
-    oriented = materialize(sized.select(*pairs.columns, (F.col("_left_size") <= F.col("_right_size")).alias("_left_is_smaller")))
+    oriented = materialize(sized.selectExpr(*pairs.columns, "_left_size <= _right_size AS _left_is_smaller"))
 
     smaller, larger = (f"if(_left_is_smaller, {one}, {other})" for one, other in ((left, right), (right, left)))
-    requests = oriented.where("_left_is_smaller IS NOT NULL").selectExpr(left, right, f"{smaller} AS _owner", "_left_is_smaller")
+    neither_empty = oriented.where("_left_is_smaller IS NOT NULL")
+    requests = neither_empty.selectExpr(left, right, f"{smaller} AS _owner", "_left_is_smaller")
     listed = tiled_join(requests, members, ["_owner"]).selectExpr(left, right, f"{larger} AS _owner", "_member")
     counts = lookup(listed, members, ["_owner", "_member"], "left_semi").groupBy(left, right).count()
     return oriented.join(counts, [left, right], "left").select(*pairs.columns, or_zero("count").alias(name))
@@ -124,7 +125,8 @@ def most_overlapping(
     members, excluded = materialize(members.toDF("owner", "member")), excluded.toDF("owner", "other")
     popular, has_popular = materialize_counted(_popular(members, popular_sets))
     ordinary = lookup(members, popular, ["member"], "left_anti") if has_popular else members
-    overlaps = tiled_join(ordinary, ordinary.toDF("other", "member"), ["member"]).select("owner", "other", F.lit(1).alias("common"))
+    meetings = tiled_join(ordinary, ordinary.toDF("other", "member"), ["member"])
+    overlaps = meetings.select("owner", "other", F.lit(1).alias("common"))
     if has_popular:
         overlaps = _add_popular_overlaps(overlaps, lookup(members, popular, ["member"], "left_semi"), excluded, count)
     else:
@@ -133,7 +135,9 @@ def most_overlapping(
     return top_per_key(allowed, ["owner"], [F.desc("common"), "other"], count)
 
 
-def _add_popular_overlaps(overlaps: DataFrame, popular_members: DataFrame, excluded: DataFrame, count: int) -> DataFrame:
+def _add_popular_overlaps(
+    overlaps: DataFrame, popular_members: DataFrame, excluded: DataFrame, count: int
+) -> DataFrame:
     popular_members = materialize(popular_members)
     shortlisted = _shortlists(popular_members, excluded, count).withColumn("common", F.lit(0))
     pairs = overlaps.unionByName(shortlisted).groupBy("owner", "other").agg(F.sum("common").alias("ordinary"))

@@ -90,7 +90,8 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
     products = (" + ".join(f"{axis} * {part!r}d" for axis, part in zip(AXES, centre)) for centre in centres.tolist())
     rival = "array_max(array_remove(_scores, _best))"
-    winner = f"int(least(array_position(_scores, _best), if(_best - {rival} < {_TIE}d, array_position(_scores, {rival}), NULL)))"
+    tied_rival = f"if(_best - {rival} < {_TIE}d, array_position(_scores, {rival}), NULL)"
+    winner = f"int(least(array_position(_scores, _best), {tied_rival}))"
     winner_id = f"coalesce(get(array({', '.join(f'{city}L' for city in ids)}), {winner} - 1), {ids[0]}L)"
     without_winner = "concat(slice(_scores, 1, _winner - 1), array(-2d), slice(_scores, _winner + 1, size(_scores)))"
 
@@ -99,7 +100,8 @@ def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, na
     for rank, name in enumerate(names):
         # Written twice, the scores become a common subexpression, which gets a generated method of its own.
         rows = rows.selectExpr(*kept, f"{scores} AS _scores", f"array_max({scores}) AS _best")
-        rows = rows.selectExpr("*", f"{winner} AS _winner", f"{winner_id if rank < len(ids) else 'bigint(NULL)'} AS {name}")
+        city = winner_id if rank < len(ids) else "bigint(NULL)"
+        rows = rows.selectExpr("*", f"{winner} AS _winner", f"{city} AS {name}")
         kept, scores = [*kept, name], without_winner
     return rows.selectExpr(*kept)
 
@@ -126,7 +128,8 @@ def _nearest_by_join(points: DataFrame, cities: DataFrame, names: Sequence[str])
     if points.isStreaming:
         raise ValueError("the city list is too long to geocode a stream; geocode its micro-batches instead")
     targets = cities.select("id", "lat", "lng").toDF("target_id", "target_lat", "target_lon")
-    candidates = nearest_candidates(points.select("lat", "lon").distinct(), targets, len(names), lambda km: F.round(km, 9))
+    positions = points.select("lat", "lon").distinct()
+    candidates = nearest_candidates(positions, targets, len(names), measure=lambda km: F.round(km, 9))
     ranked = top_per_key(candidates, ["lat", "lon"], ["distance", "target_id"], len(names))
     by_position = ranked.groupBy("lat", "lon").agg(
         *(F.max(F.when(F.col("rank") == rank, F.col("target_id"))).alias(name) for rank, name in enumerate(names, 1))

@@ -12,7 +12,8 @@ from placewise.operators.joins import lookup
 from placewise.operators.ranking import top_per_key
 from placewise.operators.timeline import as_of_join
 from placewise.operators.zones import Zones
-from placewise.plans.events import REACTION, count_kinds, filter_event_type, filter_located, project_subscriptions
+from placewise.plans.events import REACTION, count_kinds, filter_event_type, filter_located
+from placewise.plans.social import subscriptions
 from placewise.plans.zone_mart import period_activity
 from placewise.sources.scratch import materialize
 
@@ -35,7 +36,9 @@ def zone_local_hours(geo_events: DataFrame) -> DataFrame:
     return hourly.withColumn("share", share).drop("events")
 
 
-def zone_activity_spikes(geo_events: DataFrame, baseline_days: int = 28, factor: float = 3, min_events: int = 10) -> DataFrame:
+def zone_activity_spikes(
+    geo_events: DataFrame, baseline_days: int = 28, factor: float = 3, min_events: int = 10
+) -> DataFrame:
     """The days on which a zone has over ``factor`` times the median events of the days before."""
     daily = materialize(
         geo_events.groupBy("date", "zone_id", "user_id")
@@ -62,10 +65,8 @@ def zone_activity_spikes(geo_events: DataFrame, baseline_days: int = 28, factor:
 
 def zone_top_channels(events: DataFrame, zones: Zones, count: int = 5) -> DataFrame:
     """The channels with most new subscribers per zone and month, with the zone's share of each."""
-    subscribed = project_subscriptions(events, "event.subscription_channel").dropna(subset=["user_id", "subscription_channel"])
-    monthly = subscribed.select(
-        "user_id", "lat", "lon", month_label("date").alias("month"), id_as_string("subscription_channel").alias("channel_id")
-    )
+    subscribed = filter_located(subscriptions(events, "lat", "lon", "date"))
+    monthly = subscribed.withColumn("month", month_label("date")).drop("date")
     joiners = materialize(zones.assign(monthly).drop("lat", "lon").distinct())
     local = joiners.groupBy("month", "zone_id", "channel_id").agg(F.count("*").alias("subscribers"))
     overall = joiners.groupBy("month", "channel_id").agg(F.count_distinct("user_id").alias("everywhere"))
@@ -125,7 +126,8 @@ def message_reach(events: DataFrame, messages: DataFrame, zones: Zones) -> DataF
     """For each message with reactions: how many, from how many users and zones, and from how far."""
     reactions = filter_event_type(events, REACTION).where("event.message_id IS NOT NULL")
     reactions = reactions.select("event.message_id", "event.reaction_from", "lat", "lon")
-    zoned = zones.assign(filter_located(reactions)).unionByName(reactions.where(~is_located()), allowMissingColumns=True)
+    located, unlocated = filter_located(reactions), reactions.where(~is_located())
+    zoned = zones.assign(located).unionByName(unlocated, allowMissingColumns=True)
     origins = messages.select("message_id", F.struct("user_id", "zone_id", "lat", "lon").alias("origin"))
     distance = F.when(is_located(), haversine_km("origin.lat", "origin.lon", "lat", "lon"))
     return (

@@ -18,7 +18,8 @@ def refit_zone_centres(messages: DataFrame, cities: DataFrame, iterations: int =
 
     origins = cities.select("id", F.col("lat").alias("first_lat"), F.col("lng").alias("first_lng"))
     shift = F.round(haversine_km("first_lat", "first_lng", "lat", "lng"), 3)
-    return centres.rows.join(origins, "id").select(F.col("id").alias("zone_id"), "lat", "lng", "messages", shift.alias("shift_km"))
+    moved = centres.rows.join(origins, "id")
+    return moved.select(F.col("id").alias("zone_id"), "lat", "lng", "messages", shift.alias("shift_km"))
 
 
 def _move_to_means(centres: DataFrame, positions: DataFrame) -> DataFrame:
@@ -29,5 +30,6 @@ def _move_to_means(centres: DataFrame, positions: DataFrame) -> DataFrame:
         .agg(*(F.avg(value).alias(axis) for axis, value in unit_vector().items()), F.count("*").alias("assigned"))
     )
     has_direction = F.greatest(*map(F.abs, AXES)) > CHORD_MARGIN
-    moved = (F.when(has_direction, new).otherwise(F.col(name)).alias(name) for name, new in zip(("lat", "lng"), direction()))
+    targets = dict(zip(("lat", "lng"), direction()))
+    moved = (F.when(has_direction, target).otherwise(F.col(name)).alias(name) for name, target in targets.items())
     return centres.join(means, "id", "left").select("id", *moved, or_zero("assigned").alias("messages"))

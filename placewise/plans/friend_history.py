@@ -84,7 +84,8 @@ def recommendation_spans(
     subscribed = history.channels.select("*", from_start).unionByName(subscriptions(delivered, "since"))
     channels = subscribed.groupBy("user_id", "channel_id").agg(F.min("since").alias("subscribed"))
     written = project_direct_messages(delivered, "since").select(*as_pair("sender", "recipient"), "since")
-    contacts = history.contacts.select("*", from_start).unionByName(written).groupBy(*PAIR).agg(F.min("since").alias("met"))
+    ever_written = history.contacts.select("*", from_start).unionByName(written)
+    contacts = ever_written.groupBy(*PAIR).agg(F.min("since").alias("met"))
 
     members = lookup(channels, positions, ["user_id"]).withColumn("since", F.greatest("since", "subscribed"))
     members = members.where("since < until").drop("subscribed").withColumnRenamed("user_id", "user")

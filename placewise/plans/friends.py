@@ -108,7 +108,9 @@ def ranked_recommendations(events: DataFrame, locations: DataFrame, count: int =
     return ranked.select("user_id", "rank", "candidate_id", *evidence)
 
 
-def recommendation_funnel(events: DataFrame, locations: DataFrame, radii_m: Sequence[int] = (250, 500, 1000)) -> DataFrame:
+def recommendation_funnel(
+    events: DataFrame, locations: DataFrame, radii_m: Sequence[int] = (250, 500, 1000)
+) -> DataFrame:
     """Per zone and radius, the pairs left after each rule. Pairs are found once, at the largest radius."""
     locations = materialize(locations)
     widest_km = max(radii_m) / 1000
@@ -121,8 +123,9 @@ def recommendation_funnel(events: DataFrame, locations: DataFrame, radii_m: Sequ
     nearby = by_radius(nearby_pairs(locations, widest_km)).groupBy(*group).agg(F.count("*").alias("nearby"))
 
     sharing = pairs_sharing_channel(locations, user_channels(events), widest_km)
-    judged = sharing.join(contact_pairs(events), list(PAIR), "left").withColumn("is_new", F.col("two_way").isNull())
-    by_user = by_radius(both_ways(judged, "user_id", "partner_id", "zone_id", "distance_km", "is_new")).groupBy(*group, "user_id")
+    checked = sharing.join(contact_pairs(events), list(PAIR), "left").withColumn("is_new", F.col("two_way").isNull())
+    sides = both_ways(checked, "user_id", "partner_id", "zone_id", "distance_km", "is_new")
+    by_user = by_radius(sides).groupBy(*group, "user_id")
     survivors = (
         by_user.agg(F.count("*").alias("sharing"), F.count_if("is_new").alias("recommended"))
         .groupBy(*group)
@@ -176,4 +179,4 @@ def nearest_users(locations: DataFrame, count: int = 5) -> DataFrame:
     candidates = nearest_candidates(users, users.toDF("target_id", "target_lat", "target_lon"), count + 1)
     others = candidates.where("user_id <> target_id").select("user_id", "target_id", "distance")
     ranked = top_per_key(others, ["user_id"], ["distance", "target_id"], count)
-    return ranked.select("user_id", "rank", F.col("target_id").alias("neighbour_id"), F.col("distance").alias("distance_m"))
+    return ranked.selectExpr("user_id", "rank", "target_id AS neighbour_id", "distance AS distance_m")

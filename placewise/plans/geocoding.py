@@ -77,7 +77,8 @@ def message_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     Both sides have one row per id and the columns of ``COPY_PRECEDENCE``. ``stored`` is scanned once.
     """
     copy = F.struct(*COPY_PRECEDENCE)
-    rivals = lookup(stored, arrived.select("message_id"), ["message_id"], "left_semi").select("message_id", copy.alias("old"))
+    contested = lookup(stored, arrived.select("message_id"), ["message_id"], "left_semi")
+    rivals = contested.select("message_id", copy.alias("old"))
     contests = lookup(arrived.select("message_id", copy.alias("new")), rivals, ["message_id"], "left")
     return (
         contests.where("old IS NULL OR new < old")
@@ -117,7 +118,7 @@ def two_nearest_cities(points: DataFrame, zones: Zones) -> DataFrame:
 def nearest_place(messages: DataFrame, places: DataFrame) -> DataFrame:
     """Give each zoned message the nearest usable place by whole metres, the lowest id on ties."""
     copied = ["message_id", "user_id", "zone_id"]
-    targets = usable_sites(places).select("id", "place", "lat", "lng").toDF("target_id", "place", "target_lat", "target_lon")
+    targets = usable_sites(places).withColumnsRenamed({"id": "target_id", "lat": "target_lat", "lng": "target_lon"})
     if targets.isEmpty():
         nearest = messages.selectExpr("*", "bigint(NULL) target_id", "string(NULL) place", "bigint(NULL) distance")
     else:

@@ -50,7 +50,8 @@ def trips_from_home(stays: DataFrame) -> DataFrame:
     stays = materialize(stays)
     is_away = F.col("city") != F.col("home_city")
     at_home = (~is_away).cast("int")
-    counted = with_running_total(lookup(stays, home_cities(stays), ["user_id"]), ["user_id"], ["trip_id"], "returns", at_home)
+    homed = lookup(stays, home_cities(stays), ["user_id"])
+    counted = with_running_total(homed, ["user_id"], ["trip_id"], "returns", at_home)
     return (
         counted.groupBy("user_id", "home_city", (F.col("returns") - at_home).alias("home_stays_before"))
         .agg(

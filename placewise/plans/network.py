@@ -17,7 +17,8 @@ _DISTANCE_BANDS_KM = ((0, 1), (1, 10), (10, 100), (100, 1000))
 
 def friends_of_friends(events: DataFrame, count: int = 10) -> DataFrame:
     """For each user, the strangers with most friends in common. Friends are contacts who both wrote."""
-    contacts = both_ways(materialize(contact_pairs(events).select(*PAIR, "two_way")), "user_id", "contact_id", "two_way")
+    pairs = materialize(contact_pairs(events).select(*PAIR, "two_way"))
+    contacts = both_ways(pairs, "user_id", "contact_id", "two_way")
     ranked = most_overlapping(contacts.where("two_way").drop("two_way"), contacts.drop("two_way"), count)
     return ranked.select("owner", "rank", "other", "common").toDF("user_id", "rank", "candidate_id", "common_friends")
 
@@ -86,7 +87,8 @@ def spread_home_city(events: DataFrame, homes: DataFrame) -> DataFrame:
     """For each user in contact with anyone but without a home, the home most common among their nearest friends."""
     contacts = materialize(contact_pairs(events).select(*PAIR, "two_way"))
     homes = materialize(homes.select("user_id", "home_city"))
-    homeless = both_ways(contacts, "user_id", "contact_id").select("user_id").distinct().join(homes, "user_id", "left_anti")
+    users = both_ways(contacts, "user_id", "contact_id").select("user_id").distinct()
+    homeless = users.join(homes, "user_id", "left_anti")
     inferred = graph.spread_labels(contacts.where("two_way").select(*PAIR), homes)
     return homeless.join(inferred.toDF("user_id", "home_city", "round_no", "votes"), "user_id", "left")
 

@@ -75,7 +75,8 @@ def zone_new_users(messages: DataFrame) -> DataFrame:
     """Users per zone and week of their very first message, with the zone's running total."""
     firsts = first_per_key(_zoned_order(messages), ["user_id"], MESSAGE_ORDER)
     weekly = firsts.groupBy(F.trunc("date", "week").alias("week_start"), "zone_id").agg(F.count("*").alias("new_users"))
-    return weekly.withColumn("total_users", F.sum("new_users").over(Window.partitionBy("zone_id").orderBy("week_start")))
+    so_far = Window.partitionBy("zone_id").orderBy("week_start")
+    return weekly.withColumn("total_users", F.sum("new_users").over(so_far))
 
 
 def zone_retention(messages: DataFrame) -> DataFrame:

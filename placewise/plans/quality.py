@@ -23,7 +23,8 @@ def with_broken_rules(events: DataFrame, repeated_ids: DataFrame) -> DataFrame:
     marked = lookup(identified, repeated_ids.withColumn("is_repeated", F.lit(True)), ["message_id"], "left")
     timed = marked.unionByName(events.where(~has_id), allowMissingColumns=True).withColumn("time", event_time())
     broken = F.array_remove(F.array(*(F.when(rule, name).otherwise("") for name, rule in _rules().items())), "")
-    return timed.select(*events.columns, F.when(is_kind(*KINDS), broken).otherwise(F.lit(["unknown_type"])).alias("rules"))
+    rules = F.when(is_kind(*KINDS), broken).otherwise(F.lit(["unknown_type"]))
+    return timed.select(*events.columns, rules.alias("rules"))
 
 
 def _rules() -> dict[str, Column]:

@@ -65,7 +65,8 @@ def friend_pairs(events: DataFrame) -> DataFrame:
 
 def conversations(events: DataFrame) -> DataFrame:
     """Contact pairs with the distinct message ids that the left user ``sent`` and ``received``."""
-    messages = project_direct_messages(events).groupBy("sender", "recipient", "message_id").agg(*_date_range("date", "date"))
+    copies = project_direct_messages(events)
+    messages = copies.groupBy("sender", "recipient", "message_id").agg(*_date_range("date", "date"))
     sent, received = F.count_if(F.col("sender") < F.col("recipient")), F.count_if(F.col("sender") > F.col("recipient"))
     return messages.groupBy(*as_pair("sender", "recipient")).agg(
         sent.alias("sent"),

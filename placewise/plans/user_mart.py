@@ -21,7 +21,9 @@ from placewise.plans.stays import (
 from placewise.sources.scratch import materialize
 
 
-def user_mart(messages: DataFrame, more_than_days: int = LONG_STAY_DAYS, fallback: Fallback = "most_messages") -> DataFrame:
+def user_mart(
+    messages: DataFrame, more_than_days: int = LONG_STAY_DAYS, fallback: Fallback = "most_messages"
+) -> DataFrame:
     """One row per sender of zoned messages.
 
     Each stay carries its last message, so one aggregation over the stays yields every column.
@@ -88,7 +90,7 @@ def _monthly_facts(sent: DataFrame, more_than_days: int) -> DataFrame:
     stays = materialize(find_stays(sent))
     ranked = F.struct("msg_count", "trip_id", "city")
     messages = sent.select("user_id", "date", F.lit(1).alias("sent"))
-    begun = stays.select("user_id", F.col("trip_start").alias("date"), F.struct("trip_id", "city", "trip_start").alias("newest"))
+    begun = stays.selectExpr("user_id", "trip_start AS date", "struct(trip_id, city, trip_start) AS newest")
     completed = stays.select(
         "user_id",
         F.col("trip_end").alias("date"),

@@ -21,7 +21,9 @@ def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
     return friends.nearest_users(Source(spark, folder).locations)
 
 
-def friend_recommendations_cross_zone(spark: SparkSession, folder: str, processed_at: datetime = PROCESSED_AT) -> DataFrame:
+def friend_recommendations_cross_zone(
+    spark: SparkSession, folder: str, processed_at: datetime = PROCESSED_AT
+) -> DataFrame:
     """Friend recommendations without the same-zone rule, so that neighbours across a border are found too."""
     source = Source(spark, folder)
     pairs = friends.recommended_pairs(source.events, source.locations, same_zone=False)

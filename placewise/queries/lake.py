@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.jobs import cities, deliveries, landing, marts, quality, rezone
+from placewise.jobs import cities, landing, marts, quality, rezone
 from placewise.plans import geocoding
 from placewise.plans.events import flatten_events
 from placewise.plans.sampling import FRACTION, SEED, events_per_user
@@ -85,7 +85,7 @@ def merge_geo_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored geocoded layer after the deliveries, late and repeated events included, were merged into it."""
     source = Source(spark, folder)
     layer_path, _ = source.store_geo_layer()
-    return deliveries.merge_geo_events(spark, source.deliveries_path, source.city_file, layer_path, source.timezones_path)
+    return source.merge_deliveries_into(layer_path)
 
 
 def sample_events(spark: SparkSession, folder: str, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
@@ -103,4 +103,6 @@ def sample_users(spark: SparkSession, folder: str, fraction: float = FRACTION, s
 def _revise_cities(source: Source, table_path: str) -> DataFrame:
     cities.publish_cities(source.spark, source.city_file, table_path, source.timezones_path)
     quarantine_path = source.output("rejected_lines")
-    return cities.merge_city_revision(source.spark, source.revision_path, table_path, quarantine_path, source.timezones_path)
+    return cities.merge_city_revision(
+        source.spark, source.revision_path, table_path, quarantine_path, source.timezones_path
+    )

@@ -49,16 +49,16 @@ def upsert_user_mart(spark: SparkSession, folder: str) -> DataFrame:
     source = Source(spark, folder)
     (layer_path, layer), mart_path = source.store_geo_layer(), source.output("user_mart")
     user_mart_table(spark, mart_path).replace(user_plan.user_mart(filter_event_type(layer, MESSAGE)))
-    deliveries.merge_geo_events(spark, source.deliveries_path, source.city_file, layer_path, source.timezones_path)
+    source.merge_deliveries_into(layer_path)
     return deliveries.upsert_user_mart(spark, layer_path, mart_path)
 
 
 def update_zone_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored zone mart after the weeks and months touched by the deliveries were restated, with each row's change."""
+    """The stored zone mart after the periods touched by the deliveries were restated, with each row's change."""
     source = Source(spark, folder)
     (layer_path, layer), mart_path = source.store_geo_layer(), source.output("zone_mart")
     zone_mart_table(spark, mart_path).replace(zone_plan.zone_mart(layer))
-    deliveries.merge_geo_events(spark, source.deliveries_path, source.city_file, layer_path, source.timezones_path)
+    source.merge_deliveries_into(layer_path)
     return deliveries.update_zone_mart(spark, layer_path, mart_path)
 
 

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placewise.jobs.deliveries import merge_geo_events
 from placewise.jobs.landing import land_events
 from placewise.operators.zones import Zones
 from placewise.plans import geocoding
@@ -104,6 +105,10 @@ class Source:
         path = self.output("geo_events")
         return path, geo_layer(self.spark, path).replace(self.geo_events)
 
+    def merge_deliveries_into(self, layer_path: str) -> DataFrame:
+        """Merge the deliveries into a stored geocoded layer, and return its rows."""
+        return merge_geo_events(self.spark, self.deliveries_path, self.city_file, layer_path, self.timezones_path)
+
     def output(self, name: str) -> str:
         """A fresh path on shared storage, which lasts as long as the application."""
         return scratch_folder(self.spark, name).uri

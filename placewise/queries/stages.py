@@ -46,7 +46,8 @@ def event_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Located messages before geocoding, every copy of an id included."""
-    return events.project_messages(Source(spark, folder).events, "event.message_from", "event.message_to", "event.message")
+    details = ("event.message_from", "event.message_to", "event.message")
+    return events.project_messages(Source(spark, folder).events, *details)
 
 
 def project_reactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,8 @@ def project_direct_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
     """Every place with its coordinates as numbers, null where they are unreadable."""
-    return Source(spark, folder).places.withColumns({name: columns.parse_decimal_comma(name) for name in ("lat", "lng")})
+    numbers = {name: columns.parse_decimal_comma(name) for name in ("lat", "lng")}
+    return Source(spark, folder).places.withColumns(numbers)
 
 
 def project_zone_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +172,8 @@ def join_user_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current city beside their home and their number of channels."""
     source = Source(spark, folder)
     channels = social.user_channel_sets(source.events).drop("channels")
-    return join_attributes(user_mart.current_city(source.messages), "user_id", stays.home_cities(source.stays), channels)
+    homes = stays.home_cities(source.stays)
+    return join_attributes(user_mart.current_city(source.messages), "user_id", homes, channels)
 
 
 def write_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,9 @@ def read_parquet(
     """Read a path, or only some ``folders`` in it. Listing takes one task per core instead of one per folder."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     with settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders)) if folders else reader.parquet(path)
+        if folders:
+            return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
+        return reader.parquet(path)
 
 
 def project_to(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -17,7 +17,14 @@ PAIRS = schemas.struct(user_left=TEXT, user_right=TEXT)
 ANNOUNCEMENTS = schemas.struct(PAIRS, load_date=DATE, zone_id=LONG)
 CHANNELS = schemas.struct(user_id=TEXT, channel_id=TEXT)
 MESSAGES = schemas.struct(
-    message_id=LONG, distance_km=DOUBLE, zone_id=LONG, date=DATE, event_datetime=INSTANT, user_id=TEXT, lat=DOUBLE, lon=DOUBLE
+    message_id=LONG,
+    distance_km=DOUBLE,
+    zone_id=LONG,
+    date=DATE,
+    event_datetime=INSTANT,
+    user_id=TEXT,
+    lat=DOUBLE,
+    lon=DOUBLE,
 )
 
 
@@ -67,7 +74,8 @@ class FriendAnnouncements(MergingJob):
         history = History(self.messages.read(), self.channels.read(), self.contacts.read())
         pairs = first_recommended(history, delivered, self.zones, len(load_dates))
         unknown = materialize(pairs.join(self.known_pairs.read(), list(PAIR), "left_anti"))
-        self.announcements.append(change, unknown.where("since > 0").withColumn("load_date", F.get(steps, F.col("since") - 1)))
+        news = unknown.where("since > 0").withColumn("load_date", F.get(steps, F.col("since") - 1))
+        self.announcements.append(change, news)
         self.known_pairs.append(change, unknown)
 
 

@@ -89,7 +89,8 @@ class DailyClosing(MergingJob):
         keys = ["date", "zone_id"]
         arrived = self.zones.assign(batch).groupBy(*keys).agg(F.count_if(~is_late), F.count_if(is_late), F.max(delay))
         stored = lookup(self.counts.read(), arrived.select(*keys), keys, "left_semi")
-        totals = stored.union(arrived).groupBy(*keys).agg(F.sum("on_time_events"), F.sum("late_events"), F.max("max_delay_days"))
+        combined = (F.sum("on_time_events"), F.sum("late_events"), F.max("max_delay_days"))
+        totals = stored.union(arrived).groupBy(*keys).agg(*combined)
         self.counts.upsert(change, totals.toDF(*DAILY_COUNTS.names), keys)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,9 @@ from placewise.streaming.job import MergingJob
 POSITIONS = schemas.struct(
     user_id=TEXT, message_id=LONG, event_datetime=INSTANT, lat=DOUBLE, lon=DOUBLE, zone_id=LONG, city=TEXT
 )
-NOTICES = schemas.struct(user_id=TEXT, load_date=DATE, from_city=TEXT, to_city=TEXT, message_id=LONG, event_datetime=INSTANT)
+NOTICES = schemas.struct(
+    user_id=TEXT, load_date=DATE, from_city=TEXT, to_city=TEXT, message_id=LONG, event_datetime=INSTANT
+)
 
 # A user's position is their greatest message in this order, whatever order the messages arrive in.
 _NEWNESS = ("event_datetime", "message_id", "lat", "lon")

@@ -34,7 +34,11 @@ class UserSessions(MergingJob):
         return (
             with_sender(project_activity(events))
             .groupBy("user_id", slot)
-            .agg(F.min("event_datetime").alias("session_start"), F.max("event_datetime").alias("session_end"), *count_kinds())
+            .agg(
+                F.min("event_datetime").alias("session_start"),
+                F.max("event_datetime").alias("session_end"),
+                *count_kinds(),
+            )
             .dropna(subset=["session_start"])
             .select(*SESSIONS.names)
         )
@@ -46,7 +50,8 @@ class UserSessions(MergingJob):
         distance = F.greatest(seconds_between("session_end", "first"), seconds_between("last", "session_start"))
         touched = lookup(self.sessions.read(), spans, ["user_id"]).where(distance <= self.gap_seconds)
         touched = materialize(touched.select(*SESSIONS.names))
-        self.sessions.update(change, added=self._unite(batch.union(touched)), removed=touched.select("user_id", "session_start"))
+        united = self._unite(batch.union(touched))
+        self.sessions.update(change, added=united, removed=touched.select("user_id", "session_start"))
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -63,7 +63,9 @@ def write_table(path: Path, rows: Iterable, schema: StructType) -> str:
     return str(path)
 
 
-def write_source(folder: Path, events, deliveries=(), cities=CITIES, timezones=TIMEZONES, places=(), revision=()) -> str:
+def write_source(
+    folder: Path, events, deliveries=(), cities=CITIES, timezones=TIMEZONES, places=(), revision=()
+) -> str:
     """Write a folder of source tables."""
     lines = list(enumerate(["id;city;lat;lng", *revision], 1))
     for name, rows, schema in (

@@ -14,7 +14,7 @@ class Crash(Exception):
 
 @contextmanager
 def crash_at_move(number: int, into: str = "") -> Iterator[None]:
-    """Let ``number - 1`` moves to paths that contain ``into`` happen, fail the next, and expect that to end the block."""
+    """Fail the n-th move to a path that contains ``into``, and expect that failure to end the block."""
     real_move, moves = Location.move_to, []
 
     def move_to(source: Location, target: Location) -> None:

@@ -69,7 +69,8 @@ def odd_events(count: int, days: list[date], chance: random.Random, first_id: in
         if roll < 0.65:
             partner = chance.choice([None] * 5 + [user, user % 40 + 1, user % 40 - 1, chance.randrange(38, 46)])
             sender = chance.choice([user] * 60 + [None])
-            row = message(chance.choice([number] * 60 + [None, 7]), sender, time, at, partner, filed, message=f"é\n{number}")
+            message_id = chance.choice([number] * 60 + [None, 7])
+            row = message(message_id, sender, time, at, partner, filed, message=f"é\n{number}")
         elif roll < 0.85 and events:
             answered = chance.choice(events)["event"]
             row = reaction(name, chance.choice([time, answered["datetime"]]), at, answered.get("message_id"), filed)
@@ -92,7 +93,8 @@ def write_odd_source(folder: Path, seed: int = 1) -> str:
         again = [_corrupt(chance.choice(events + deliveries), chance) for _ in range(40)]
         deliveries += delivered(load_date, *odd_events(80, days, chance, first_id=number * 10_000), *again)
     spots = [_position(chance.randrange(99), _DAYS[0], chance) for _ in range(150)]
-    places = [(900 - n, chance.choice(["Inn", None]), *map(_decimal_comma, at)) for n, at in enumerate(spots + spots[:9])]
+    spots += spots[:9]
+    places = [(900 - n, chance.choice(["Inn", None]), *map(_decimal_comma, at)) for n, at in enumerate(spots)]
     return write_source(folder, events, deliveries, ODD_CITIES, [*TIMEZONES, ("Twin", "UTC")], places, REVISION)
 
 

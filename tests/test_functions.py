@@ -52,13 +52,15 @@ def test_unreadable_event_times_are_null(spark):
 def test_local_time_follows_daylight_saving(spark):
     rows = [(f"2022-04-02 {hour}:30:00", zone) for zone in ("Australia/Sydney", None) for hour in (15, 16)]
     instant, schema = event_timestamp("text", "text"), "text string, zone string"
-    assert evaluate(spark, to_local_time(instant, "zone"), rows, schema) == [datetime(2022, 4, 3, 2, 30)] * 2 + [None] * 2
+    twice = datetime(2022, 4, 3, 2, 30)
+    assert evaluate(spark, to_local_time(instant, "zone"), rows, schema) == [twice, twice, None, None]
     assert evaluate(spark, to_local_time(instant, "zone", "UTC"), rows, schema)[2] == datetime(2022, 4, 2, 15, 30)
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):
     rows = [("2022-03-01 00:00:00",), ("1969-12-31 23:59:59",)]
-    assert evaluate(spark, utc_date(event_timestamp("a", "a")), rows, "a string") == [date(2022, 3, 1), date(1969, 12, 31)]
+    days = evaluate(spark, utc_date(event_timestamp("a", "a")), rows, "a string")
+    assert days == [date(2022, 3, 1), date(1969, 12, 31)]
 
 
 def test_week_labels_around_new_year(spark):

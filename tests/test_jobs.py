@@ -5,7 +5,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from placewise.jobs import cities, deliveries, landing, marts, quality, rezone
 from placewise.operators.zones import Zones
@@ -125,12 +124,14 @@ def test_an_event_sample_is_repeatable_and_fit_for_the_marts(spark, odd_source,
         return Counter(map(repr, rows_of(flatten_events(events))))
 
     first, again, other = (
-        tally(landing.sample_events(spark, source.events_path, str(tmp_path / "sample"), 0.2, seed)) for seed in (1, 1, 2)
+        tally(landing.sample_events(spark, source.events_path, str(tmp_path / "sample"), 0.2, seed))
+        for seed in (1, 1, 2)
     )
     everything = tally(source.events)
     assert first == again != other and first <= everything
     assert abs(first.total() - 0.2 * everything.total()) < 1.5 * math.sqrt(everything.total())
-    assert marts.publish_zone_mart(spark, str(tmp_path / "sample"), source.city_file, str(tmp_path / "mart")).count() > 0
+    mart = marts.publish_zone_mart(spark, str(tmp_path / "sample"), source.city_file, str(tmp_path / "mart"))
+    assert mart.count() > 0
 
 
 def test_a_user_sample_keeps_whole_histories_whatever_the_layout(spark, tables):

@@ -19,7 +19,8 @@ def sets():
     """Sets over four popular members and many rare ones, some of them equal."""
     chance = random.Random(5)
     made = {
-        owner: {member for member in range(60) if chance.random() < (0.6 if member < 4 else 0.05)} for owner in range(70)
+        owner: {member for member in range(60) if chance.random() < (0.6 if member < 4 else 0.05)}
+        for owner in range(70)
     }
     return {**made, 70: made[1], 71: {0}, 72: set(range(60))}
 
@@ -67,7 +68,8 @@ def test_change_labels_treat_null_as_a_value(spark):
 
 def test_common_counts(spark, sets):
     pairs = list(itertools.permutations([1, 2, 3, 70, 71, 72, 99], 2))
-    counted = with_common_count(frame(spark, pairs, "one long, other long"), "one", "other", members_of(spark, sets), "n")
+    asked = frame(spark, pairs, "one long, other long")
+    counted = with_common_count(asked, "one", "other", members_of(spark, sets), "common")
     assert_same_rows(counted, [(a, b, len(sets.get(a, set()) & sets.get(b, set()))) for a, b in pairs])
 
 

@@ -27,7 +27,8 @@ def test_new_contacts_are_ranked_above_other_pairs(spark, tables):
 def test_new_contact_scores_ignore_the_future(spark, odd_source):
     source, scored = Source(spark, odd_source), predictions.predict_new_contacts(spark, odd_source)
     strangers = specified(odd_source, "past_strangers")
-    assert_same_rows(scored.drop("score"), [(row["user_left"], row["user_right"], row["connected"]) for row in strangers])
+    expected = [(row["user_left"], row["user_right"], row["connected"]) for row in strangers]
+    assert_same_rows(scored.drop("score"), expected)
     blind = predict_new_contacts(source.events.where(F.col("date") < CUTOFF), source.zones, CUTOFF)
     assert_same_rows(blind.drop("connected"), scored.drop("connected"))
 
@@ -99,7 +100,8 @@ def test_the_forecast_learns_a_weekly_rhythm_and_ignores_held_out_days(spark):
 
 def test_segments_are_a_good_k_means_solution(spark, tables):
     rows = predictions.segment_users(spark, tables("0.01")).collect()
-    assert_same_rows([row[:3] for row in rows], [tuple(row.values()) for row in specified(tables("0.01"), "hourly_profiles")])
+    expected = [tuple(row.values()) for row in specified(tables("0.01"), "hourly_profiles")]
+    assert_same_rows([row[:3] for row in rows], expected)
     profiles, chance = np.array([row.profile for row in rows]), np.random.default_rng(0)
 
     def cost(labels):

@@ -59,7 +59,8 @@ def modularity(adjacent, groups) -> float:
 def test_components(events, written):
     friends = neighbours(written, two_way=True)
     groups = {user: surroundings(friends, user, hops=1000) for user in neighbours(written, two_way=False)}
-    assert_same_rows(network.contact_components(events), [(user, min(group), len(group)) for user, group in groups.items()])
+    expected = [(user, min(group), len(group)) for user, group in groups.items()]
+    assert_same_rows(network.contact_components(events), expected)
 
 
 def test_communities_come_close_to_the_planted_ones(events, written):
@@ -115,6 +116,7 @@ def test_homes_spread_in_waves(spark, events, written):
         for user in filter(votes.get, votes):
             homes[user] = min(votes[user], key=lambda city: (-votes[user][city], city))
             found[user] = (homes[user], wave, votes[user][homes[user]])
-    expected = [(user, *found.get(user, [None] * 3)) for user in neighbours(written, two_way=False) if user not in known]
+    homeless = neighbours(written, two_way=False).keys() - known.keys()
+    expected = [(user, *found.get(user, [None] * 3)) for user in homeless]
     seeds = frame(spark, known.items(), "user_id string, home_city string")
     assert_same_rows(network.spread_home_city(events, seeds), expected)

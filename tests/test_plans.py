@@ -34,7 +34,8 @@ def explain(spark, capsys):
 
 
 def test_geocoding_needs_no_join_shuffle_or_python(source, explain):
-    assert not re.search("Join|Exchange|Python", explain(source.zones.describe(geocoding.zoned_activity(source.events, source.zones))))
+    geocoded = source.zones.describe(geocoding.zoned_activity(source.events, source.zones))
+    assert not re.search("Join|Exchange|Python", explain(geocoded))
 
 
 def test_the_user_mart_reads_only_what_it_needs(source, explain):
@@ -47,7 +48,8 @@ def test_the_user_mart_reads_only_what_it_needs(source, explain):
 
 
 def test_friends_are_found_by_equi_joins(source, explain):
-    assert not re.search("Cartesian|NestedLoop|Python", explain(friends.recommended_pairs(source.events, source.locations)))
+    pairs = friends.recommended_pairs(source.events, source.locations)
+    assert not re.search("Cartesian|NestedLoop|Python", explain(pairs))
 
 
 def test_reading_some_partitions_prunes_the_others(spark, source, explain):

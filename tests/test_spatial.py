@@ -67,7 +67,8 @@ def test_pairs_within_time_includes_the_limit(spark, positions):
 def test_nearest_users(spark, positions):
     expected = []
     for user, spot in positions.items():
-        others = sorted((round(1000 * great_circle_km(spot, at)), other) for other, at in positions.items() if other != user)
+        distances = {other: round(1000 * great_circle_km(spot, at)) for other, at in positions.items()}
+        others = sorted((metres, other) for other, metres in distances.items() if other != user)
         expected += [(user, rank, other, metres) for rank, (metres, other) in enumerate(others[:5], 1)]
     assert_same_rows(nearest_users(points_of(spark, positions)), expected)
 
@@ -97,8 +98,8 @@ def test_density_clusters(spark, positions):
             labels |= dict.fromkeys(reached, first)
             reached = {other for user in reached for other in close[user] & cores if other not in labels}
     expected = [
-        (user, len(close[user]), user in cores, min((labels[core] for core in (close[user] | {user}) & cores), default=None))
-        for user in spots
+        (user, len(near), user in cores, min(map(labels.get, (near | {user}) & cores), default=None))
+        for user, near in close.items()
     ]
     assert_same_rows(density_clusters(points_of(spark, spots), "user_id", 0.3, 4), expected)
 

@@ -34,7 +34,8 @@ def test_previous_row_and_running_total(spark):
     assert_same_rows(with_previous(rows, ["key"], ["step"], ["step", "value"]), rows.withColumn("previous", previous))
     amount = F.ascii("value")
     assert_same_rows(
-        with_running_total(rows, ["key"], ["step"], "total", amount), rows.withColumn("total", F.sum(amount).over(window))
+        with_running_total(rows, ["key"], ["step"], "total", amount),
+        rows.withColumn("total", F.sum(amount).over(window)),
     )
 
 
@@ -51,7 +52,8 @@ def test_runs_are_stitched_across_slices(spark, change_rate):
 
 
 def test_as_of_join(spark):
-    facts = [("hot", 5, 1), ("hot", 5, None), ("hot", 5, 2), ("hot", 580, 3), ("hot", None, 4), (None, 1, 5), ("z", 0, 6)]
+    facts = [("hot", 5, 1), ("hot", 5, None), ("hot", 5, 2), ("hot", 580, 3), ("hot", None, 4)]
+    facts += [(None, 1, 5), ("z", 0, 6)]
     probes = history(0.5) + [("hot", 300, "copy")] * 400
 
     def latest(key, step):
@@ -60,7 +62,8 @@ def test_as_of_join(spark):
         known = [(at, fact or 0, fact) for of, at, fact in facts if of == key and at is not None and at <= step]
         return max(known)[2] if known else None
 
-    joined = as_of_join(frame(spark, probes, SCHEMA), frame(spark, facts, "key string, step int, fact int"), "key", "step")
+    known = frame(spark, facts, "key string, step int, fact int")
+    joined = as_of_join(frame(spark, probes, SCHEMA), known, "key", "step")
     assert_same_rows(joined.select("key", "step", "value", "latest.fact"), [(*row, latest(*row[:2])) for row in probes])
 
 
