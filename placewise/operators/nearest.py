@@ -54,7 +54,7 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, count: int, measur
 def _settle_cells(points: DataFrame, targets: DataFrame, count: int, measure: Measure) -> dict[int, DataFrame]:
     """By level, the pairs of a ``cell`` that settles there and each ``target_cell`` it must search."""
     settled = {}
-    open_pairs = points.sparkSession.range(1).select(_cell(-1).alias("parent"), _cell(-1).alias("target_parent"))
+    open_pairs = points.sparkSession.range(8 * 8).selectExpr("id DIV 8 AS parent", "id % 8 AS target_parent")
     for level in range(_LEVELS):
         target_cells = _summarize(targets, level, "target_", F.min("target_id").alias("first_id"))
         # The next join multiplies these rows by up to a hundred, so they are spread out however few they are.
@@ -98,9 +98,9 @@ def _summarize(rows: DataFrame, level: int, prefix: str, *more: Column) -> DataF
 
 
 def _cell(level: int) -> Column:
-    """The id of a row's cell. Level -1 is the whole Earth."""
+    """The id of a row's cell. The search starts from level -1, the Earth's eight octants."""
     if level < 0:
-        return F.lit(0).cast("long")
+        return F.expr("bigint(x < 0) * 4 + bigint(y < 0) * 2 + bigint(z < 0)")
     steps = ", ".join(f"floor({axis} * {_TOP_CELLS_PER_UNIT * _SPLIT**level}d)" for axis in AXES)
     return F.expr(f"xxhash64({level}, {steps})")
 

@@ -11,9 +11,11 @@ shuffled for it. How the cities reach the tasks depends on how many there are:
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from placewise.functions.geo import AXES, haversine_km, unit_vector
 from placewise.operators.joins import lookup
 from placewise.operators.nearest import nearest_candidates
 from placewise.operators.ranking import top_per_key
+from placewise.sources.scratch import materialize
 
 # With more cities, the generated method outgrows what the JVM is willing to compile to machine code.
 MAX_COMPILED_CITIES = 64
@@ -37,11 +40,19 @@ class Zones:
     def __init__(
         self, cities: DataFrame, max_compiled: int = MAX_COMPILED_CITIES, max_broadcast: int = MAX_BROADCAST_CITIES
     ):
-        self.cities = cities
+        self._table = cities
         first = cities.orderBy("id").limit(max_broadcast + 1).collect()
         self._listed = first if len(first) <= max_broadcast else None
         self._is_compiled = 0 < len(first) <= min(max_compiled, max_broadcast)
 
+    @cached_property
+    def cities(self) -> DataFrame:
+        """The city table, detached from whatever it was computed from."""
+        if self._listed is None:
+            return materialize(self._table)
+        columns = {name: [city[name] for city in self._listed] for name in self._table.columns}
+        return self._table.sparkSession.createDataFrame(pa.table(columns), self._table.schema)
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``zone_id`` to rows with a finite ``lat`` and ``lon``. Without any city there are no rows."""
         return self._nearest(points, ["zone_id"])
@@ -69,7 +80,7 @@ class Zones:
     def _constant(self, column: str) -> Column:
         """One column of the city table as an array, in id order."""
         values = json.dumps([city[column] for city in self._listed])
-        return F.from_json(F.lit(values), f"array<{self.cities.schema[column].dataType.simpleString()}>")
+        return F.from_json(F.lit(values), f"array<{self._table.schema[column].dataType.simpleString()}>")
 
     def _nearest(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add one column of city ids per name, nearest first."""

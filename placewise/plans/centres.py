@@ -6,30 +6,29 @@ from pyspark.sql import functions as F
 from placewise.functions.columns import or_zero
 from placewise.functions.geo import AXES, CHORD_MARGIN, direction, haversine_km, unit_vector
 from placewise.operators.zones import Zones
-from placewise.sources.scratch import LoopState, materialize
+from placewise.sources.scratch import materialize
 
 
 def refit_zone_centres(messages: DataFrame, cities: DataFrame, iterations: int = 10) -> DataFrame:
     """Spherical k-means that starts from the cities: each centre's final position, messages and shift."""
     positions = materialize(messages.select("lat", "lon"))
-    centres = LoopState(cities.select("id", "lat", "lng", F.lit(0).cast("long").alias("messages")))
+    centres = Zones(cities.select("id", "lat", "lng", F.lit(0).cast("long").alias("messages")))
     for _ in range(iterations):
-        centres.advance(_move_to_means(centres.rows, positions))
+        centres = Zones(_move_to_means(centres, positions))
 
     origins = cities.select("id", F.col("lat").alias("first_lat"), F.col("lng").alias("first_lng"))
     shift = F.round(haversine_km("first_lat", "first_lng", "lat", "lng"), 3)
-    moved = centres.rows.join(origins, "id")
+    moved = centres.cities.join(origins, "id")
     return moved.select(F.col("id").alias("zone_id"), "lat", "lng", "messages", shift.alias("shift_km"))
 
 
-def _move_to_means(centres: DataFrame, positions: DataFrame) -> DataFrame:
+def _move_to_means(centres: Zones, positions: DataFrame) -> DataFrame:
     means = (
-        Zones(centres)
-        .assign(positions)
+        centres.assign(positions)
         .groupBy(F.col("zone_id").alias("id"))
         .agg(*(F.avg(value).alias(axis) for axis, value in unit_vector().items()), F.count("*").alias("assigned"))
     )
     has_direction = F.greatest(*map(F.abs, AXES)) > CHORD_MARGIN
     targets = dict(zip(("lat", "lng"), direction()))
     moved = (F.when(has_direction, target).otherwise(F.col(name)).alias(name) for name, target in targets.items())
-    return centres.join(means, "id", "left").select("id", *moved, or_zero("assigned").alias("messages"))
+    return centres.cities.join(means, "id", "left").select("id", *moved, or_zero("assigned").alias("messages"))

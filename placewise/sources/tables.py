@@ -160,7 +160,8 @@ class Table:
             self.update(change, added=rows, removed=rows.select(*keys))
 
     def _no_rows(self) -> DataFrame:
-        return project_to(self.spark.range(0).withColumns(dict.fromkeys(self.schema.names, F.lit(None))), self.schema)
+        nulls = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
+        return project_to(nulls, self.schema).limit(0)
 
     def _write(self, rows: DataFrame, target: Location) -> None:
         rows, folders = project_to(rows, self.schema), []
