@@ -12,6 +12,7 @@ shuffled for it. How the cities reach the tasks depends on how many there are:
 import json
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.geo import AXES, haversine_km, unit_vector
+from placewise.functions.geo import haversine_km, unit_vector
 from placewise.operators.joins import lookup
 from placewise.operators.nearest import nearest_candidates
 from placewise.operators.ranking import top_per_key
 from placewise.sources.scratch import materialize
 
 # With more cities, the generated method outgrows what the JVM is willing to compile to machine code.
-MAX_COMPILED_CITIES = 64
+MAX_COMPILED_CITIES = 48
 MAX_BROADCAST_CITIES = 20_000
 
 # Dot products closer than this differ by floating-point error only.
@@ -72,15 +73,18 @@ class Zones:
 
     def _attach(self, rows: DataFrame, zone: str, attributes: Mapping[str, str]) -> DataFrame:
         if self._is_compiled:
-            index = F.array_position(self._constant("id"), F.col(zone)).cast("int") - 1
-            return rows.withColumns({name: F.get(self._constant(source), index) for name, source in attributes.items()})
+            return rows.withColumns({name: self._attribute(source, zone) for name, source in attributes.items()})
         table = self.cities.select("id", *attributes.values()).toDF(zone, *attributes)
         return lookup(rows, table, [zone], "left")
 
-    def _constant(self, column: str) -> Column:
-        """One column of the city table as an array, in id order."""
-        values = json.dumps([city[column] for city in self._listed])
-        return F.from_json(F.lit(values), f"array<{self._table.schema[column].dataType.simpleString()}>")
+    def _attribute(self, column: str, zone: str) -> Column:
+        """A column of the city whose id is in ``zone``, from a constant hash table without collisions."""
+        size = next(size for size in count(1) if len({city.id % size for city in self._listed}) == len(self._listed))
+        slots = {city.id % size: {"id": city.id, "value": city[column]} for city in self._listed}
+        kind = f"array<struct<id: long, value: {self._table.schema[column].dataType.simpleString()}>>"
+        table = F.from_json(F.lit(json.dumps(list(map(slots.get, range(size))))), kind)
+        entry = F.get(table, F.expr(f"int(pmod({zone}, {size}))"))
+        return F.when(entry["id"] == F.col(zone), entry["value"])
 
     def _nearest(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add one column of city ids per name, nearest first."""
@@ -99,22 +103,24 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 
 def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
-    products = (" + ".join(f"{axis} * {part!r}d" for axis, part in zip(AXES, centre)) for centre in centres.tolist())
-    rival = "array_max(array_remove(_scores, _best))"
-    tied_rival = f"if(_best - {rival} < {_TIE}d, array_position(_scores, {rival}), NULL)"
-    winner = f"int(least(array_position(_scores, _best), {tied_rival}))"
-    winner_id = f"coalesce(get(array({', '.join(f'{city}L' for city in ids)}), {winner} - 1), {ids[0]}L)"
-    without_winner = "concat(slice(_scores, 1, _winner - 1), array(-2d), slice(_scores, _winner + 1, size(_scores)))"
-
-    kept = [f"`{name}`" for name in points.columns]
-    rows, scores = points.withColumns(unit_vector()), f"array({', '.join(products)})"
-    for rank, name in enumerate(names):
-        # Written twice, the scores become a common subexpression, which gets a generated method of its own.
-        rows = rows.selectExpr(*kept, f"{scores} AS _scores", f"array_max({scores}) AS _best")
-        city = winner_id if rank < len(ids) else "bigint(NULL)"
-        rows = rows.selectExpr("*", f"{winner} AS _winner", f"{city} AS {name}")
-        kept, scores = [*kept, name], without_winner
-    return rows.selectExpr(*kept)
+    scores = {city: f"x * {x!r}d + y * {y!r}d + z * {z!r}d" for city, (x, y, z) in zip(ids, centres.tolist())}
+    rows = points.withColumns(unit_vector())
+    for name in names[: len(ids)]:
+        best = _in_own_method(f"greatest(-2d, {', '.join(scores.values())})")
+        cases = " ".join(f"WHEN {score} > _bar THEN {city}L" for city, score in scores.items())
+        winner = _in_own_method(f"CASE {cases} ELSE {ids[0]}L END")
+        rows = rows.withColumn("_bar", best - _TIE).withColumn("_winner", winner)
+        # Without this one-row generator, a caller's filter on the zone would be pushed down with a copy of all this.
+        rows = rows.withColumn(name, F.explode(F.array("_winner")))
+        scores = {city: f"if({name} = {city}L, -2d, {score})" for city, score in scores.items()}
+    missing = (F.lit(None).cast("long").alias(name) for name in names[len(ids) :])
+    return rows.select(*points.columns, *names[: len(ids)], *missing)
+
+
+def _in_own_method(expression: str) -> Column:
+    """Spark generates a separate method for a long expression that occurs twice, and small methods compile sooner."""
+    value = F.expr(expression)
+    return F.least(value, value)
 
 
 def _nearest_by_matrix(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:

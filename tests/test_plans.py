@@ -38,6 +38,12 @@ def test_geocoding_needs_no_join_shuffle_or_python(source, explain):
     assert not re.search("Join|Exchange|Python", explain(geocoded))
 
 
+def test_later_filters_reach_the_scan_without_copying_the_geocoding(source, explain):
+    plan = explain(source.geo_events.where("city = 'Perth' AND event_type = 'reaction' AND date > '2022-02-01'"))
+    assert "GreaterThan(date,2022-02-01)" in plan
+    assert not re.search("Condition.*COS", plan)
+
+
 def test_the_user_mart_reads_only_what_it_needs(source, explain):
     plan = explain(user_mart(source.messages))
     assert "EqualTo(event_type,message)" in plan and "IsNotNull(lat)" in plan
