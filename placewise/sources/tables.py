@@ -20,7 +20,6 @@ from placewise.operators.joins import lookup
 from placewise.session import KEEP_SMALL_WRITES_PARALLEL, settings
 from placewise.sources import schemas
 from placewise.sources.files import Location, locate
-from placewise.sources.scratch import materialize
 
 _CHANGES, _PLAN, _DONE, _PREVIOUS = "_changes", "plan.json", "done", "previous"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -146,19 +145,16 @@ class Table:
         self._commit(change, rows, superseded)
 
     def update(self, change: str, added: DataFrame, removed: DataFrame) -> None:
-        """Delete the rows that match a row of ``removed`` in all its columns, then add ``added``."""
+        """Delete the rows that match a row of ``removed`` in all its columns, then add ``added``.
+
+        With the keys of the added rows as ``removed``, this is an upsert. They must determine the partition.
+        """
         if self.has(change):
             return
         partitions = self.partitions_of(removed)
         kept = lookup(self.read(partitions), removed, removed.columns, "left_anti")
         self.rewrite(change, kept.unionByName(project_to(added, self.schema)), partitions)
 
-    def upsert(self, change: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, replacing stored ones with the same keys. The keys must determine the partition."""
-        if not self.has(change):
-            rows = materialize(rows)
-            self.update(change, added=rows, removed=rows.select(*keys))
-
     def _no_rows(self) -> DataFrame:
         nulls = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
         return project_to(nulls, self.schema).limit(0)

@@ -1,62 +1,61 @@
 """Live event counts per zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placewise.functions.geo import is_located
 from placewise.operators.joins import lookup
 from placewise.operators.zones import Zones
-from placewise.plans.events import KIND_COUNTS, KINDS, MESSAGE, count_kinds, filter_event_type, is_kind
+from placewise.plans.events import KIND_COUNTS, KINDS, MESSAGE, count_kinds, is_kind
 from placewise.plans.geocoding import zoned_activity
 from placewise.plans.stays import with_sender
-from placewise.session import settings
 from placewise.sources import schemas
-from placewise.sources.schemas import DATE, INSTANT, INT, LONG
-from placewise.sources.tables import by_month, by_utc_month
+from placewise.sources.schemas import DATE, INSTANT, INT, LONG, TEXT
+from placewise.sources.scratch import materialize
+from placewise.sources.tables import Table, by_month, by_utc_month
 from placewise.streaming.job import MergingJob
 
 HOURLY_COUNTS = schemas.struct(hour_start=INSTANT, zone_id=LONG, **dict.fromkeys(KIND_COUNTS, LONG), senders=LONG)
+HOURLY_SENDERS = schemas.struct(hour_start=INSTANT, zone_id=LONG, user_id=TEXT)
 DAILY_COUNTS = schemas.struct(date=DATE, zone_id=LONG, on_time_events=LONG, late_events=LONG, max_delay_days=INT)
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class HourlyZoneActivity(MergingJob):
     """Keep counts of events and exact distinct senders per zone and UTC hour of the event time.
 
-    Spark's state store does the counting, since its keys are small, and the hours that a
-    micro-batch changed are upserted. There is no watermark: a late row counts in the hour it states.
+    A second table remembers who has been counted as a sender. No hour is ever closed: a late row
+    counts in the hour it states.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones):
         super().__init__(spark, folder)
         self.zones = zones
         self.counts = self.table("hourly_counts", HOURLY_COUNTS, by_utc_month("hour_start"))
+        self.senders = self.table("hourly_senders", HOURLY_SENDERS, by_utc_month("hour_start"))
 
-    def start(self, source_path: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        with settings(self.spark, _STATE_ON_DISK):
-            return super().start(source_path, interval, max_files)
-
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        hourly = zoned_activity(events, self.zones).withColumn("hour", F.window("event_datetime", "1 hour"))
-        hourly = hourly.select(F.col("hour.start").alias("hour_start"), "zone_id", "event_type", "user_id")
-        first_of_sender = with_sender(filter_event_type(hourly, MESSAGE)).drop("event_type").dropDuplicates()
-        counts = (
-            hourly.drop("user_id")
-            .unionByName(first_of_sender, allowMissingColumns=True)
-            .groupBy("hour_start", "zone_id")
-            .agg(*count_kinds(), F.count("user_id").alias("senders"))
+    def reduce(self, events: DataFrame) -> DataFrame:
+        sender = F.when(is_kind(MESSAGE), F.col("user_id")).alias("user_id")
+        return (
+            zoned_activity(events, self.zones)
+            .groupBy(F.window("event_datetime", "1 hour"), "zone_id", sender)
+            .agg(*count_kinds())
+            .select(F.col("window.start").alias("hour_start"), "zone_id", "user_id", *KIND_COUNTS)
         )
-        return super().sink(counts).outputMode("update")
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        self.counts.update(change, added=batch, removed=batch.select("hour_start", "zone_id"))
+        if self.senders.has(change):
+            return
+        counted = self.senders.read(self.senders.partitions_of(batch))
+        active = with_sender(batch).select(*HOURLY_SENDERS.names)
+        newcomers = materialize(active.join(counted, HOURLY_SENDERS.names, "left_anti"))
+        increments = batch.withColumn("senders", F.lit(0)).unionByName(
+            newcomers.withColumn("senders", F.lit(1)), allowMissingColumns=True
+        )
+        sums = dict.fromkeys([*KIND_COUNTS, "senders"], F.sum)
+        _accumulate(self.counts, change, increments, ["hour_start", "zone_id"], sums)
+        self.senders.append(change, newcomers)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -86,12 +85,20 @@ class DailyClosing(MergingJob):
         is_late = delay > self.grace_days
         self.late_rows.append(change, batch.where(is_late))
 
-        keys = ["date", "zone_id"]
-        arrived = self.zones.assign(batch).groupBy(*keys).agg(F.count_if(~is_late), F.count_if(is_late), F.max(delay))
-        stored = lookup(self.counts.read(), arrived.select(*keys), keys, "left_semi")
-        combined = (F.sum("on_time_events"), F.sum("late_events"), F.max("max_delay_days"))
-        totals = stored.union(arrived).groupBy(*keys).agg(*combined)
-        self.counts.upsert(change, totals.toDF(*DAILY_COUNTS.names), keys)
+        increments = self.zones.assign(batch).withColumns(
+            {"on_time_events": (~is_late).cast("long"), "late_events": is_late.cast("long"), "max_delay_days": delay}
+        )
+        totals = {"on_time_events": F.sum, "late_events": F.sum, "max_delay_days": F.max}
+        _accumulate(self.counts, change, increments, ["date", "zone_id"], totals)
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _accumulate(
+    table: Table, change: str, increments: DataFrame, keys: Sequence[str], totals: Mapping[str, Callable[..., Column]]
+) -> None:
+    """Fold rows into the stored totals of their keys, rewriting only the partitions that they fall into."""
+    partitions = table.partitions_of(increments)
+    combined = table.read(partitions).union(increments.select(*table.schema.names)).groupBy(*keys)
+    table.rewrite(change, combined.agg(*(total(name).alias(name) for name, total in totals.items())), partitions)

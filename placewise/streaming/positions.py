@@ -1,14 +1,14 @@
 """Users' newest positions, and notices when they change city."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placewise.operators.ranking import last_per_key
 from placewise.operators.zones import Zones
 from placewise.plans.events import project_messages
 from placewise.plans.stays import with_sender
+from placewise.session import settings
 from placewise.sources import schemas
 from placewise.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT
 from placewise.sources.tables import by_hash
@@ -24,63 +24,88 @@ NOTICES = schemas.struct(
 # A user's position is their greatest message in this order, whatever order the messages arrive in.
 _NEWNESS = ("event_datetime", "message_id", "lat", "lon")
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LastLocations(MergingJob):
-    """Keep every user's newest position and zone. Only that one message per user is ever geocoded."""
+    """Keep every user's newest position and zone.
+
+    A streaming aggregation holds one message per user, and only the users that a micro-batch
+    touches are geocoded and upserted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones, buckets: int = 16):
         super().__init__(spark, folder)
         self.zones = zones
         self.positions = self.table("positions", POSITIONS, by_hash("user_id", buckets))
 
-    def reduce(self, events: DataFrame) -> DataFrame:
-        return self._newest(events, ["user_id"])
+    def start(self, source_path: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        with settings(self.spark, _STATE_ON_DISK):
+            return super().start(source_path, interval, max_files)
+
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        return super().sink(_newest(events)).outputMode("update")
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        stored = self.positions.read().select("user_id", F.struct(*_NEWNESS).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*_NEWNESS) > F.col("stored"))
-        self.positions.upsert(change, batch.join(stored, "user_id", "left").where(is_newer).drop("stored"), ["user_id"])
+        self.positions.update(change, added=_with_city(batch, self.zones), removed=batch.select("user_id"))
 
     def result(self) -> DataFrame:
         return self.positions.read()
 
-    def _newest(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        messages = with_sender(project_messages(events, *keys[1:])).select(*keys, *_NEWNESS)
-        return self.zones.describe(self.zones.assign(last_per_key(messages, keys, _NEWNESS))).drop("city_timezone")
-
 
-class CityChanges(LastLocations):
+class CityChanges(MergingJob):
     """Append a notice whenever a user's position is in another city after a delivery than before it."""
 
     source_schema = schemas.DELIVERIES
     needs_whole_deliveries = True
 
     def __init__(self, spark: SparkSession, folder: str, zones: Zones, buckets: int = 16):
-        super().__init__(spark, folder, zones, buckets)
+        super().__init__(spark, folder)
+        self.zones = zones
+        self.positions = self.table("positions", POSITIONS, by_hash("user_id", buckets))
         self.notices = self.table("notices", NOTICES)
 
     def load_history(self, events: DataFrame) -> None:
         """Take the starting positions from the log, before the first start. Doing so again changes nothing."""
-        self.positions.append("history", self._newest(events, ["user_id"]))
+        self.positions.append("history", _with_city(_newest(events), self.zones))
 
     def reduce(self, events: DataFrame) -> DataFrame:
-        return self._newest(events, ["user_id", "load_date"])
+        return _with_city(_newest(events, "load_date"), self.zones)
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        self.notices.append(change, self._changes(batch))
-        super().merge(last_per_key(batch.drop("load_date"), ["user_id"], _NEWNESS), change)
+        if self.positions.has(change):
+            return
+        stored = self.positions.read().join(batch, "user_id", "left_semi")
+        versions = batch.unionByName(stored, allowMissingColumns=True)
+        self.notices.append(change, _city_changes(versions))
+        newest = last_per_key(versions, ["user_id"], _NEWNESS)
+        self.positions.update(change, added=newest, removed=batch.select("user_id"))
 
     def result(self) -> DataFrame:
         return self.notices.read()
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """Replay the batch's deliveries in order. The stored position has no load date, and so comes first."""
-        stored = self.positions.read().join(batch, "user_id", "left_semi")
-        by_delivery = Window.partitionBy("user_id").orderBy("load_date")
-        return (
-            batch.unionByName(stored, allowMissingColumns=True)
-            .withColumn("now", F.max(F.struct(*_NEWNESS, "city")).over(by_delivery))
-            .withColumns({"from_city": F.lag("now.city").over(by_delivery), "to_city": F.col("now.city")})
-            .where("from_city <> to_city")
-            .select("user_id", "load_date", "from_city", "to_city", "now.message_id", "now.event_datetime")
-        )
+
+def _newest(events: DataFrame, *per: str) -> DataFrame:
+    """Each user's greatest located message, or one for each value of the columns ``per``."""
+    messages = with_sender(project_messages(events, *per)).select("user_id", *per, *_NEWNESS)
+    return last_per_key(messages, ["user_id", *per], _NEWNESS)
+
+
+def _with_city(positions: DataFrame, zones: Zones) -> DataFrame:
+    return zones.describe(zones.assign(positions)).drop("city_timezone")
+
+
+def _city_changes(versions: DataFrame) -> DataFrame:
+    """Replay each user's deliveries in order. The stored position has no load date, and so comes first."""
+    by_delivery = Window.partitionBy("user_id").orderBy("load_date")
+    return (
+        versions.withColumn("now", F.max(F.struct(*_NEWNESS, "city")).over(by_delivery))
+        .withColumns({"from_city": F.lag("now.city").over(by_delivery), "to_city": F.col("now.city")})
+        .where("from_city <> to_city")
+        .select("user_id", "load_date", "from_city", "to_city", "now.message_id", "now.event_datetime")
+    )

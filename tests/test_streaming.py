@@ -55,7 +55,7 @@ def run_in_pieces(job, source: Source, inbox: Path, add_piece, stop_at: list[tup
 @pytest.mark.parametrize(
     ("name", "job_type", "stop_at"),
     [
-        ("stream_zone_activity", HourlyZoneActivity, [("hourly_counts", 3)]),
+        ("stream_zone_activity", HourlyZoneActivity, [("hourly_counts", 3), ("hourly_senders", 3)]),
         ("stream_last_location", LastLocations, [("positions", 4)]),
         ("stream_user_sessions", UserSessions, [("sessions", 3)]),
         ("stream_message_reactions", MessageReactions, [("matches", 2), ("seen", 1), ("seen", 2)]),
