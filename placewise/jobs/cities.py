@@ -28,7 +28,10 @@ def load_cities(spark: SparkSession, cities_path: str, timezones_path: str | Non
 
 
 def load_zones(spark: SparkSession, cities_path: str, timezones_path: str | None = None) -> Zones:
-    """The zones of a city file."""
+    """The zones of a city file, or of a stored city table, which has its own time zones and any revisions."""
+    table = city_table(spark, cities_path)
+    if any(name.endswith(".parquet") for name in table.folder.names()):
+        return Zones(table.read())
     return Zones(load_cities(spark, cities_path, timezones_path))
 
 
@@ -49,7 +52,7 @@ def merge_city_revision(
     parsed = materialize(parse_revision(read_parquet(spark, lines_path, schemas.NUMBERED_LINES)))
     Table(spark, quarantine_path, REJECTED_LINES).replace(parsed.where(F.col("reason").isNotNull()))
 
-    table = city_table(spark, table_path)
+    table = city_table(spark, table_path).reopen()
     before = materialize(table.read())
     revised = revised_cities(parsed, read_timezones(spark, timezones_path))
     after = table.replace(before.join(revised, "id", "left_anti").unionByName(revised))

@@ -8,7 +8,6 @@ job can stop anywhere and be run again, and the weekly zone refresh can lag behi
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from placewise.sources import schemas
 from placewise.sources.events import read_deliveries
 from placewise.sources.lake import geo_layer, user_mart_table, zone_mart_table
 from placewise.sources.scratch import materialize
-from placewise.sources.tables import Table, read_parquet
+from placewise.sources.tables import Table
 
 _MERGES = "_merges"
 _CHANGED_ROWS = schemas.struct(schemas.GEO_EVENTS, is_removed=schemas.BOOLEAN)
@@ -34,11 +33,18 @@ _CHANGED_ROWS = schemas.struct(schemas.GEO_EVENTS, is_removed=schemas.BOOLEAN)
 
 @dataclass(frozen=True)
 class Merge:
-    """The record of one merge: its deliveries, and the layer rows it adds or, where ``is_removed``, removes."""
+    """The record of one merge. A folder of the same name holds the layer rows that it adds and removes."""
 
     name: str
     load_dates: list[date]
-    rows: DataFrame
+
+
+def open_layer(spark: SparkSession, layer_path: str) -> Table:
+    """The stored geocoded layer, once any merge that was stopped before it reached the layer is finished."""
+    layer = geo_layer(spark, layer_path).reopen()
+    for merge in _unseen_by(layer, recorded_merges(layer)):
+        _apply(layer, merge)
+    return layer
 
 
 def recorded_merges(layer: Table) -> list[Merge]:
@@ -54,8 +60,8 @@ def merge_geo_events(
 
     A date's folder is rewritten only if it loses a message, and gets one more file if it only gains rows.
     """
-    layer = geo_layer(spark, layer_path)
-    merges = _catch_up(layer)
+    layer = open_layer(spark, layer_path)
+    merges = recorded_merges(layer)
     merged = [load_date for merge in merges for load_date in merge.load_dates]
     pending = read_deliveries(spark, deliveries_path).where(~F.col("load_date").isin(merged))
     load_dates = sorted(load_date for (load_date,) in pending.select("load_date").distinct().collect())
@@ -77,11 +83,11 @@ def upsert_user_mart(
 
     Returns the whole mart, with the ``change`` that this call made to each row.
     """
-    layer, mart = geo_layer(spark, layer_path), user_mart_table(spark, mart_path)
-    unseen = _unseen_by(mart, _catch_up(layer))
+    layer, mart = open_layer(spark, layer_path), user_mart_table(spark, mart_path).reopen()
+    unseen = _unseen_by(mart, recorded_merges(layer))
     if not unseen:
         return mart.read().withColumn("change", F.lit("unchanged"))
-    users = materialize(filter_event_type(_rows_of(unseen), MESSAGE).select("user_id").distinct())
+    users = materialize(filter_event_type(_changed_rows(layer, unseen), MESSAGE).select("user_id").distinct())
     messages = lookup(filter_event_type(layer.read(), MESSAGE), users, ["user_id"], "left_semi")
     outdated = lookup(mart.read(), users, ["user_id"], "left_semi")
     return _swap_rows(mart, unseen[-1], outdated, user_mart(messages, more_than_days, fallback), ["user_id"])
@@ -92,11 +98,12 @@ def update_zone_mart(spark: SparkSession, layer_path: str, mart_path: str, iso_w
 
     Returns the whole mart, with the ``change`` that this call made to each row.
     """
-    layer, mart = geo_layer(spark, layer_path), zone_mart_table(spark, mart_path)
-    unseen = _unseen_by(mart, _catch_up(layer))
+    layer, mart = open_layer(spark, layer_path), zone_mart_table(spark, mart_path).reopen()
+    unseen = _unseen_by(mart, recorded_merges(layer))
     if not unseen:
         return mart.read().withColumn("change", F.lit("unchanged"))
-    outdated, fresh = restate(mart.read(), layer.read(), _rows_of(unseen), ISO_WEEK if iso_weeks else CALENDAR_WEEK)
+    weeks = ISO_WEEK if iso_weeks else CALENDAR_WEEK
+    outdated, fresh = restate(mart.read(), layer.read(), _changed_rows(layer, unseen), weeks)
     return _swap_rows(mart, unseen[-1], outdated, fresh, ["week", "zone_id"])
 
 
@@ -110,21 +117,18 @@ def _record_merge(layer: Table, number: int, load_dates: Sequence[date], changes
 
 def _read_merge(layer: Table, name: str) -> Merge:
     load_dates = (layer.folder / f"{_MERGES}/{name}.json").read_json()
-    rows = read_parquet(layer.spark, (layer.folder / f"{_MERGES}/{name}").uri, _CHANGED_ROWS)
-    return Merge(name, list(map(date.fromisoformat, load_dates)), rows)
+    return Merge(name, list(map(date.fromisoformat, load_dates)))
 
 
-def _catch_up(layer: Table) -> list[Merge]:
-    """Finish any merge that was stopped before it reached the layer, and return all merges."""
-    merges = recorded_merges(layer)
-    for merge in _unseen_by(layer, merges):
-        _apply(layer, merge)
-    return merges
+def _changed_rows(layer: Table, merges: Sequence[Merge]) -> DataFrame:
+    folders = ((layer.folder / f"{_MERGES}/{merge.name}").uri for merge in merges)
+    return layer.spark.read.schema(_CHANGED_ROWS).parquet(*folders)
 
 
 def _apply(layer: Table, merge: Merge) -> None:
-    removed = merge.rows.where("is_removed").select("date", "event_type", "message_id")
-    layer.update(merge.name, added=merge.rows.where("NOT is_removed"), removed=removed)
+    rows = _changed_rows(layer, [merge])
+    removed = rows.where("is_removed").select("date", "event_type", "message_id")
+    layer.update(merge.name, added=rows.where("NOT is_removed"), removed=removed)
 
 
 def _unseen_by(table: Table, merges: list[Merge]) -> list[Merge]:
@@ -132,10 +136,6 @@ def _unseen_by(table: Table, merges: list[Merge]) -> list[Merge]:
     return merges[seen:]
 
 
-def _rows_of(merges: Sequence[Merge]) -> DataFrame:
-    return reduce(DataFrame.union, (merge.rows for merge in merges))
-
-
 def _swap_rows(mart: Table, through: Merge, outdated: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the outdated rows by the fresh ones; an outdated key without a fresh row is thereby deleted."""
     outdated = materialize(outdated)

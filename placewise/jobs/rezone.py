@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.jobs.cities import load_zones
+from placewise.jobs.deliveries import open_layer
 from placewise.operators.zones import Zones
 from placewise.plans.geocoding import rezone
-from placewise.sources.lake import city_table, geo_layer
 from placewise.sources.tables import Table
 
 
 def rezone_geo_events(
-    spark: SparkSession, city_table_path: str, layer_path: str, backfill_name: str, dates_per_step: int = 128
+    spark: SparkSession,
+    cities_path: str,
+    layer_path: str,
+    backfill_name: str,
+    timezones_path: str | None = None,
+    dates_per_step: int = 200,
 ) -> DataFrame:
-    """Give every stored event its nearest city in the stored city table, and report the moves between zones.
+    """Give every stored event its nearest city in the new list, and report the moves between zones.
 
     Only dates in which something changes are rewritten, some at a time. Started again under the same
     ``backfill_name``, the job goes on after its last finished step. The report is stored before the
     first step, since the old zones are gone afterwards.
     """
-    cities = city_table(spark, city_table_path).read()
-    if cities.isEmpty():
-        raise ValueError(f"{city_table_path} holds no city, so rezoning would empty the layer")
-    zones, layer = Zones(cities), geo_layer(spark, layer_path)
-    layer.recover()
+    zones, layer = load_zones(spark, cities_path, timezones_path), open_layer(spark, layer_path)
+    if zones.cities.isEmpty():
+        raise ValueError(f"{cities_path} holds no usable city, so rezoning would empty the layer")
 
     moves = _zone_moves(layer.read(), zones)
     report = Table(spark, f"{layer_path}/_rezoning/{backfill_name}", moves.schema)

@@ -22,7 +22,8 @@ def forecast_held_out_days(messages: DataFrame, days: int = 28) -> DataFrame:
     """Forecast the last ``days`` from the days before, beside each day's true ``messages``."""
     daily = materialize(messages.groupBy("date", "zone_id").agg(F.count("*").alias("messages")))
     (last_date,) = daily.agg(F.max("date")).first()
-    start = (last_date or date.today()) - timedelta(days=days - 1)
+    # Without messages there are no zones to forecast, and any date serves.
+    start = (last_date or date(2000, 1, 1)) - timedelta(days=days - 1)
     forecasts = forecast(daily.where(F.col("date") < start), start, days)
     compared = forecasts.join(daily, ["date", "zone_id"], "left")
     return compared.select("date", "zone_id", or_zero("messages").alias("messages"), "forecast")

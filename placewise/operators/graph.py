@@ -2,7 +2,7 @@
 
 ``edges`` has two columns of node ids, read by position, without loops or repeats. No adjacency list
 is ever gathered: what flows to a hub is combined before the shuffle, and what flows from one goes
-through ``lookup``. Every iteration is stored on shared storage, so a lost executor costs one step.
+through ``lookup``. Iterations are stored on shared storage, so a lost executor sets none of them back.
 """
 
 from functools import reduce
@@ -18,6 +18,8 @@ from placewise.sources.scratch import LoopState, materialize, materialize_counte
 
 # 2 KB per node at most, with a standard error of 2.3%.
 _REACH_SKETCH_BITS = 11
+# Steps in one plan share one shuffle of the edges.
+_CORE_STEPS_PER_PLAN = 3
 
 
 def arcs_of(edges: DataFrame) -> DataFrame:
@@ -141,16 +143,22 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     arcs = materialize(arcs_of(edges))
     degrees = _degrees(arcs)
     cores = LoopState(degrees.toDF("node", "core"), total=F.sum("core"))
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
     while True:
-        total_before = cores.totals["total"]
-        votes = lookup(arcs, cores.rows.toDF("neighbour", "core"), ["neighbour"]).groupBy("node", "core").count()
-        supported = votes.select("node", F.least("core", at_least).alias("core"))
-        cores.advance(supported.groupBy("node").agg(F.max("core").alias("core")))
+        total_before, estimates = cores.totals["total"], cores.rows
+        for _ in range(_CORE_STEPS_PER_PLAN):
+            estimates = _h_index_of_neighbours(arcs, estimates)
+        cores.advance(estimates)
         if cores.totals["total"] == total_before:
             return degrees.join(cores.rows, "node")
 
 
+def _h_index_of_neighbours(arcs: DataFrame, cores: DataFrame) -> DataFrame:
+    votes = lookup(arcs, cores.toDF("neighbour", "core"), ["neighbour"]).groupBy("node", "core").count()
+    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    supported = votes.select("node", F.least("core", at_least).alias("core"))
+    return supported.groupBy("node").agg(F.max("core").alias("core"))
+
+
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """The ``degree`` of each ``node`` and the ``triangles`` through it.
 

@@ -103,8 +103,8 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 
 def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
-    scores = {city: f"x * {x!r}d + y * {y!r}d + z * {z!r}d" for city, (x, y, z) in zip(ids, centres.tolist())}
-    rows = points.withColumns(unit_vector())
+    scores = {city: f"_x * {x!r}d + _y * {y!r}d + _z * {z!r}d" for city, (x, y, z) in zip(ids, centres.tolist())}
+    rows = points.withColumns({f"_{axis}": value for axis, value in unit_vector().items()})
     for name in names[: len(ids)]:
         best = _in_own_method(f"greatest(-2d, {', '.join(scores.values())})")
         cases = " ".join(f"WHEN {score} > _bar THEN {city}L" for city, score in scores.items())

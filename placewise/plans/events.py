@@ -20,7 +20,8 @@ def is_kind(*kinds: str) -> Column:
 
 def acting_user(*kinds: str) -> Column:
     """The sender, reactor or subscriber of a raw event, as exact text. Null for other kinds."""
-    return F.coalesce(*(F.when(is_kind(kind), id_as_string(_USER_FIELDS[kind])) for kind in kinds or KINDS))
+    cases = " ".join(f"WHEN '{kind}' THEN string({_USER_FIELDS[kind]})" for kind in kinds or KINDS)
+    return F.expr(f"CASE event_type {cases} END")
 
 
 def event_time() -> Column:

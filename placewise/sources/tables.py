@@ -106,10 +106,13 @@ class Table:
             return True
         return False
 
-    def recover(self) -> None:
-        """Complete whatever change was stopped while moving files."""
+    def reopen(self) -> "Table":
+        """Make sure that the table exists, and complete whatever change was stopped while moving files."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"{self.folder.uri} does not exist; publish it before updating it")
         for change in (self.folder / _CHANGES).names():
             self.has(change)
+        return self
 
     def replace(self, rows: DataFrame, changes: Iterable[str] = ()) -> DataFrame:
         """Replace the whole table and return the stored rows.

@@ -74,6 +74,13 @@ def test_deliveries_one_by_one_with_stops(spark, source, layer, tmp_path):
     assert recorded == [[delivery[0]["load_date"]] for delivery in DELIVERIES]
 
 
+def test_an_update_needs_something_to_update(spark, source, layer, tmp_path):
+    with pytest.raises(FileNotFoundError, match="publish it"):
+        deliveries.merge_geo_events(spark, source.deliveries_path, source.city_file, str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError, match="publish it"):
+        deliveries.upsert_user_mart(spark, str(layer), str(tmp_path / "mistyped"))
+
+
 def test_a_stopped_backfill_resumes(spark, source, layer, tmp_path):
     table = str(tmp_path / "city_table")
     cities.publish_cities(spark, source.city_file, table)
