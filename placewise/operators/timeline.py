@@ -123,7 +123,7 @@ def _sliced(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
     """Add ``_slice``. Sorting by the input partition last lets even a flood of equal rows be cut."""
     return (
         rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_slice")
         .withColumn("_slice", F.spark_partition_id())
         .transform(_send_to, "_slice")
     )

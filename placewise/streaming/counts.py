@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.geo import is_located
-from placewise.operators.joins import lookup
 from placewise.operators.zones import Zones
 from placewise.plans.events import KIND_COUNTS, KINDS, MESSAGE, count_kinds, is_kind
 from placewise.plans.geocoding import zoned_activity

@@ -52,7 +52,7 @@ def test_spark_can_split_a_hot_key_in_a_lookup_of_an_aggregate(spark):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
-def test_each_request_takes_as_many_rows_as_it_needs(spark, uncoalesced):
+def test_each_request_takes_as_many_rows_as_it_needs(spark):
     ranking = frame(spark, [(key, place) for key in "ab" for place in range(20)], "key string, place int")
     requests = [("a", 1), ("a", 4), ("a", 7), ("b", 50), ("c", 3)]
     taken = take_leading(frame(spark, requests, "key string, needed int"), ranking, ["key"], ["place"])

@@ -11,8 +11,6 @@ from placewise.operators.timeline import as_of_join, collapse_runs, with_previou
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("uncoalesced")
-
 SCHEMA = "key string, step int, value string"
 
 
@@ -70,5 +68,5 @@ def test_as_of_join(spark):
 def test_a_single_key_is_spread_over_tasks(spark):
     lagged = with_previous(spark.range(20_000).withColumn("key", F.lit(77)), ["key"], ["id"], ["id"])
     per_task = lagged.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
-    assert len(per_task) > 3
-    assert max(rows for _, rows in per_task) < 12_000
+    assert len(per_task) == 8
+    assert max(rows for _, rows in per_task) < 4000
