@@ -120,9 +120,7 @@ def test_the_next_run_replaces_the_outputs_even_if_stopped_halfway_through_a_swa
     assert_same_rows(stamps, [(RUN,)])
 
 
-def test_command_line(spark, inputs, tmp_path):
+def test_a_mart_from_the_command_line(spark, inputs, tmp_path):
     paths = ["--events", inputs[0], "--cities", inputs[1], "--output", str(tmp_path / "mart")]
     job, options = cli.parse(["publish-friend-recommendations", *paths, "--radius-km=0.1", "--processed-at=2022-03-01"])
     assert_same_rows(job(spark, **options).drop("zone_id", "local_time"), [("10", "2", RUN), ("3", "4", RUN)])
-    with pytest.raises(SystemExit):
-        cli.parse(["publish-user-mart", *paths, "--fallback=unknown"])

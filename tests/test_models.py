@@ -118,6 +118,13 @@ def test_segments_are_a_good_k_means_solution(spark, tables):
     assert cost(np.array([row.segment for row in rows])) < 1.1 * min(cost(lloyd()) for _ in range(30))
 
 
+@pytest.mark.parametrize("users_count", [0, 1, 3])
+def test_segments_of_too_few_different_profiles(spark, tmp_path, users_count):
+    log = [message(n, n // 10, "2022-01-01 10:00:00", SYDNEY) for n in range(10 * users_count)]
+    segments = predictions.segment_users(spark, write_source(tmp_path, log))
+    assert_same_rows(segments, [(str(user), 10, [0.0] * 7 + [1.0], 0) for user in range(users_count)])
+
+
 def test_usual_locations_cover_the_messages_from_home(spark, odd_source):
     homes = {row["user_id"]: row["home_city"] for row in specified(odd_source, "resolve_home_city")}
     spots = defaultdict(list)
