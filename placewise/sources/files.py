@@ -76,10 +76,14 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Create a small JSON file, which appears complete or not at all."""
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which appears complete or not at all."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A fresh path inside the shared folder, valid until the application or the enclosing ``scratch_scope`` ends."""
-    return TemporaryFolder(_scope_folder.get() or _application_folder(spark), label)
+    return TemporaryFolder(_scope_folder.get() or application_folder(spark), label)
 
 
 @contextmanager
@@ -44,7 +44,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder, which is removed when the application ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
