@@ -1,35 +1,37 @@
 """Connected groups of ids: union-find inside every task, and path compression between tasks."""
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.llm.runtime import map_batches
+from placewise.llm.runtime import map_batches, store
 from placewise.sources.scratch import LoopState
 
-_LINKS_AT_ONCE = 1 << 20
+TASK_LINKS = 1 << 20
 
 
-def group_roots(links: DataFrame) -> DataFrame:
+def group_roots(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """From links between ``node`` and ``parent``: every ``node`` but the least of its group, and that ``root``.
 
-    Links are dealt out by their larger end, so the many links to the root of a huge group never meet in one task.
+    A task unites up to ``task_links`` links at a time, so that many are done in one step. More are dealt out by
+    their larger end, which keeps the many links to the root of a huge group from meeting in one task.
     """
-    links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    forest = LoopState(_unite(links))
-    while True:
-        lowest, disputed = F.min("parent").alias("root"), F.min("parent") != F.max("parent")
-        roots = LoopState(
-            forest.rows.groupBy("node").agg(lowest, disputed.alias("disputed")), disputed=F.count_if("disputed")
-        )
-        above = forest.rows.join(roots.rows.select(F.col("node").alias("parent"), "root"), "parent", "left")
-        compressed = LoopState(above, raised=F.count("root"))
-        if not roots.totals["disputed"] and not compressed.totals["raised"]:
+    ordered = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+    forest = LoopState(ordered, links=F.count("*"))
+    while forest.totals["links"] > task_links:
+        stars = store(_unite(forest.rows.repartition("node"), task_links))
+        lowest, disputed = F.min("parent").alias("root"), (F.min("parent") != F.max("parent")).alias("disputed")
+        roots = LoopState(stars.groupBy("node").agg(lowest, disputed), disputed=F.count_if("disputed"))
+        above = stars.join(roots.rows.select(F.col("node").alias("parent"), "root"), "parent", "left")
+        compressed = above.select("node", F.coalesce("root", "parent").alias("parent"), "root")
+        forest = LoopState(compressed, links=F.count("*"), raised=F.count("root"))
+        if not roots.totals["disputed"] and not forest.totals["raised"]:
             return roots.rows.select("node", "root")
-        forest.advance(_unite(compressed.rows.select("node", F.coalesce("root", "parent").alias("parent"))))
+    return store(_unite(forest.rows.coalesce(1), task_links).withColumnRenamed("parent", "root"))
 
 
 def least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
@@ -44,15 +46,16 @@ def least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarra
     return parent
 
 
-def _unite(links: DataFrame) -> DataFrame:
-    return map_batches(links.repartition("node"), _unite_partition, "node long, parent long")
+def _unite(links: DataFrame, task_links: int) -> DataFrame:
+    unite = partial(_unite_partition, task_links=task_links)
+    return map_batches(links.select("node", "parent"), unite, "node long, parent long")
 
 
-def _unite_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _unite_partition(batches: Iterable[pa.RecordBatch], task_links: int) -> Iterator[dict]:
     pending = []
     for batch in batches:
         pending.append(np.stack([batch["node"], batch["parent"]]))
-        if sum(links.shape[1] for links in pending) >= _LINKS_AT_ONCE:
+        if sum(links.shape[1] for links in pending) >= task_links:
             yield _stars(np.hstack(pending))
             pending = []
     if pending:
