@@ -14,14 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.arrays import GOLDEN, offsets_of, owners, ranges
+from placewise.llm.arrays import offsets_of, owners, ranges
+from placewise.llm.bloom import BloomFilter, broadcast_filter
 from placewise.llm.runtime import document_key, map_chunks, store, utf8
 from placewise.llm.texts import ALPHANUMERIC, Texts, Words
 from placewise.sources.scratch import LoopState
 
-_MAX_FILTER_WORDS = 1 << 21
-_FILTER_SHIFTS = 32, 38, 44, 50
-
 
 def find_contamination(
     documents: DataFrame, items: DataFrame, window_words: int = 10, shingle_words: int = 4, containment: float = 1.0
@@ -48,13 +46,13 @@ def find_contamination(
         longest=F.max(F.size("words")),
         shingles=F.sum(F.size("shingles")),
     )
-    widths, filter_keys = sorted(benchmark.totals["widths"]), benchmark.totals["shingles"] or 0
+    widths, n_keys = sorted(benchmark.totals["widths"]), benchmark.totals["shingles"] or 0
     reach = (benchmark.totals["longest"] or 1) - 1
     needed = F.ceil(F.round(F.size("shingles") * containment, 9)).cast("int").alias("needed")
     windows = benchmark.rows.select("words", "width", "shingles", needed).distinct()
     members = windows.select("words", "width", "needed", F.posexplode("shingles").alias("place", "shingle"))
 
-    count = partial(_count_shingles, widths=widths, wanted=_bloom_filter(members, filter_keys))
+    count = partial(_count_shingles, widths=widths, wanted=broadcast_filter(members.select("shingle"), n_keys))
     counts = map_chunks(texts.select("text"), count, "shingle long, n long")
     rarity = counts.groupBy("shingle").agg(F.sum("n").alias("frequency"))
     by_rarity = Window.partitionBy("words").orderBy(F.col("frequency").asc_nulls_first(), "shingle", "place")
@@ -62,7 +60,7 @@ def find_contamination(
     n_shingles = F.size("words") - F.col("width") + 1
     prefixes = store(ranked.where(F.col("rank") <= n_shingles - F.col("needed") + 1).drop("frequency", "rank"))
 
-    probe = partial(_probe, widths=widths, reach=reach, wanted=_bloom_filter(prefixes, filter_keys))
+    probe = partial(_probe, widths=widths, reach=reach, wanted=broadcast_filter(prefixes.select("shingle"), n_keys))
     schema = (
         "document struct<doc_id: long, text_hash: long>, n_words long, "
         "probes array<struct<shingle: long, position: long, context: array<binary>>>"
@@ -108,31 +106,18 @@ def _verify(candidates: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _bloom_filter(shingles: DataFrame, keys: int) -> Broadcast:
-    """A filter of at most 16 MB, in which each ``shingle`` sets four bits of one 64-bit word."""
-    size = min(1 << (4 * keys).bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    word = F.col("shingle").bitwiseAND(size - 1).alias("word")
-    used = shingles.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[used["word"].to_numpy()] = used["bits"].to_numpy()
-    return shingles.sparkSession.sparkContext.broadcast(words)
-
-
 def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     shingles = words.shingles(width)
-    return (shingles.hashes ^ GOLDEN >> np.uint64(width % 64)).view(np.int64), shingles.first_words
+    return shingles.hashes.view(np.int64), shingles.first_words
 
 
-def _passing(words: Words, widths: list[int], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _passing(words: Words, widths: list[int], wanted: BloomFilter) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and first words of the shingles that pass a Bloom filter."""
     found = [np.zeros((2, 0), np.int64)]
     for width in widths:
         hashes, first_words = _shingle_hashes(words, width)
-        for shift in _FILTER_SHIFTS:
-            passes = np.flatnonzero((wanted[hashes & len(wanted) - 1] >> (hashes >> shift & 63) & 1).astype(bool))
-            hashes, first_words = hashes[passes], first_words[passes]
-        found.append(np.stack([hashes, first_words]))
+        passes = wanted.passing(hashes)
+        found.append(np.stack([hashes[passes], first_words[passes]]))
     return tuple(np.hstack(found))
 
 
