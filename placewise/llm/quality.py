@@ -48,19 +48,21 @@ def trusted_documents(documents: DataFrame, labels: DataFrame, max_documents: in
 
 
 def fit_quality_model(
-    trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 18, prior_ngrams: float = 50_000, tolerance: float = 0.2
+    trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 18, added_count: float = 8, tolerance: float = 0.15
 ) -> QualityModel:
     """Count the n-grams of all of ``text`` in both tables, case and punctuation included.
 
-    The trusted counts are smoothed with ``prior_ngrams`` n-grams of the raw distribution, so without trusted text
-    all ratios are 0. A fifth of the trusted texts, by hash, stay out of the counts; the threshold lies ``tolerance``
-    below their median score, or below 0 if there are none. Null texts add nothing, and repeated rows count each time.
+    The raw counts are scaled to the trusted total and both get ``added_count`` in every bucket, so an n-gram too
+    rare to tell has a ratio near 0, as all have without trusted text. A fifth of the trusted texts, by hash, stay out
+    of the counts; the threshold lies ``tolerance`` below their median score, or below 0 if there are none. Null
+    texts add nothing, and repeated rows count each time.
     """
     texts = trusted.select(utf8("text").alias("text"))
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_EVERY)) == 0
-    raw_counts = _count(raw.select(utf8("text").alias("text")), buckets) + 1
-    target_counts = _count(texts.where(~calibrates), buckets) + prior_ngrams * raw_counts / raw_counts.sum()
-    log_ratios = np.log(target_counts / target_counts.sum()) - np.log(raw_counts / raw_counts.sum())
+    raw_counts = _count(raw.select(utf8("text").alias("text")), buckets)
+    target_counts = _count(texts.where(~calibrates), buckets)
+    expected_counts = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
+    log_ratios = np.log((target_counts + added_count) / (expected_counts + added_count))
 
     shared = raw.sparkSession.sparkContext.broadcast(log_ratios)
     scores = map_chunks(
