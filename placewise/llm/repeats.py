@@ -148,6 +148,7 @@ def _split(segments: DataFrame, min_bytes: int, windows: int) -> DataFrame:
     parts = segments.withColumn("step", F.explode(steps)).select(
         F.struct(*_SEGMENT).alias("whole"),
         F.struct("bucket", "step", F.substring("content", anchor + 1, F.lit(min_bytes - windows + 1))).alias("common"),
+        "copies",
         offset.alias("offset"),
         (anchor - offset).alias("lead"),
         F.when(offset > 0, earlier).otherwise(F.col("before")).alias("before"),
