@@ -6,15 +6,14 @@ sequence, not on the number of documents.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 
 Pattern = tuple[int, ...]
 
-_MAX_PATTERNS = 1 << 18
-_PRICED_AT_ONCE = 128
+_SHORTLIST = 2048
+_ADMITTED_PER_SHORTLIST = 32
+_UPDATES_AT_ONCE = 64
 _TOLERANCE = 1e-9
 
 
@@ -28,7 +27,7 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
     patterns = exact_patterns(partial)
     repeats = np.floor(fit_repeats(patterns, partial) + 0.5).astype(np.int64)
     planned, residual = _fill(patterns[repeats > 0], repeats[repeats > 0], partial)
-    return _best_fit(planned, residual, capacity) + Counter({(capacity,): int(histogram[capacity])})
+    return planned + _best_fit(residual, capacity) + Counter({(capacity,): int(histogram[capacity])})
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -56,26 +55,45 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     while len(patterns):
         pull, error = active.pull(), active.error()
         gains = pull[columns[0]] + pull[columns[1]] + pull[columns[2]]
-        shortlist = np.argpartition(-gains, min(len(gains) - 1, 16 * _PRICED_AT_ONCE))[: 16 * _PRICED_AT_ONCE + 1]
+        shortlist = np.argpartition(-gains, min(len(gains), _SHORTLIST) - 1)[:_SHORTLIST]
         listed = patterns[shortlist]
-        for _ in range(_PRICED_AT_ONCE):
+        for _ in range(_ADMITTED_PER_SHORTLIST):
             gains = active.pull()[listed].sum(axis=1)
             if gains.max() <= _TOLERANCE or not active.admit(shortlist[gains.argmax()]):
                 break
         if active.error() >= error * (1 - _TOLERANCE):
             break
     repeats = np.zeros(len(patterns))
-    repeats[active.members] = active.repeats * scale
+    np.add.at(repeats, active.members[active.taken], active.repeats[active.taken] * scale)
     return repeats
 
 
+class _SymmetricMatrix:
+    """A sum of outer products. They are added many at a time, which is far faster than one by one."""
+
+    def __init__(self, size: int):
+        self._matrix, self._count = np.zeros((size, size)), 0
+        self._vectors, self._factors = np.zeros((_UPDATES_AT_ONCE, size)), np.zeros(_UPDATES_AT_ONCE)
+
+    def add_outer(self, vector: np.ndarray, factor: float) -> None:
+        if self._count == _UPDATES_AT_ONCE:
+            self._matrix += (self._vectors.T * self._factors) @ self._vectors
+            self._factors[:] = self._count = 0
+        self._vectors[self._count], self._factors[self._count] = vector, factor
+        self._count += 1
+
+    def times(self, indices: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The product with a sparse vector."""
+        return values @ self._matrix[indices] + (self._vectors[:, indices] @ values * self._factors) @ self._vectors
+
+
 class _ActiveSet:
-    """The patterns with positive counts, and the inverse of their Gram matrix, which changes by rank one."""
+    """Places for the patterns with positive counts, and the inverse of their Gram matrix, which changes by rank one."""
 
     def __init__(self, patterns: np.ndarray, weights: np.ndarray, target: np.ndarray):
         self._patterns, self._weights, self._target = patterns, weights, target
-        self._inverse = np.zeros((len(target), len(target)))
-        self.members, self.repeats = np.zeros(0, np.int64), np.zeros(0)
+        self._inverse, self._lengths = _SymmetricMatrix(len(target)), np.zeros((3, len(target)), np.int64)
+        self.taken, self.members, self.repeats = (np.zeros(len(target), kind) for kind in (bool, np.int64, float))
 
     def pull(self) -> np.ndarray:
         """How much one more piece of each length would lower the error."""
@@ -87,20 +105,18 @@ class _ActiveSet:
 
     def admit(self, pattern: int) -> bool:
         """Add a pattern, unless it depends on the members, and drop those whose counts fall to zero."""
-        size, lengths = len(self.members), self._patterns[pattern]
+        place, lengths = self.taken.argmin(), self._patterns[pattern]
         column = np.bincount(lengths, minlength=len(self._target)) * self._weights
-        overlaps = column[self._patterns[self.members]].sum(axis=1)
+        overlaps = column[self._lengths].sum(axis=0) * self.taken
         touching = np.flatnonzero(overlaps)
-        direction = np.append(-overlaps[touching] @ self._inverse[touching, :size], 1)
-        novelty = column[lengths].sum() + overlaps @ direction[:-1]
+        direction = self._inverse.times(touching, -overlaps[touching]) * self.taken
+        novelty = column[lengths].sum() + overlaps @ direction
         if novelty <= _TOLERANCE:
             return False
-        step = self.pull()[lengths].sum() / novelty
-        self.members, self.repeats = np.append(self.members, pattern), np.append(self.repeats, 0)
-        self._inverse[size, : size + 1] = self._inverse[: size + 1, size] = 0
-        self._add_outer(direction, 1 / novelty)
-        optimum = self.repeats + step * direction
-        while len(falling := np.flatnonzero(optimum <= 0)):
+        direction[place], self.taken[place], self.members[place], self._lengths[:, place] = 1, True, pattern, lengths
+        self._inverse.add_outer(direction, 1 / novelty)
+        optimum = self.repeats + self.pull()[lengths].sum() / novelty * direction
+        while len(falling := np.flatnonzero(self.taken & (optimum <= 0))):
             shares = self.repeats[falling] / np.maximum(self.repeats[falling] - optimum[falling], _TOLERANCE**2)
             self.repeats += shares.min() * (optimum - self.repeats)
             optimum = self._drop(falling[shares.argmin()], optimum)
@@ -108,46 +124,29 @@ class _ActiveSet:
         return True
 
     def _residual(self) -> np.ndarray:
-        used = np.bincount(self._patterns[self.members].ravel(), np.repeat(self.repeats, 3), len(self._target))
-        return self._target - used
-
-    def _add_outer(self, vector: np.ndarray, factor: float) -> None:
-        rows = np.flatnonzero(vector)
-        self._inverse[rows, : len(vector)] += np.outer(vector[rows] * factor, vector)
+        return self._target - sum(np.bincount(lengths, self.repeats, len(self._target)) for lengths in self._lengths)
 
-    def _drop(self, index: int, optimum: np.ndarray) -> np.ndarray:
-        last = len(self.members) - 1
-        row = self._inverse[index, : last + 1].copy()
-        self._add_outer(row, -1 / row[index])
-        optimum = optimum - row * (optimum[index] / row[index])
-        for values in (self._inverse, self._inverse.T, self.members, self.repeats, optimum):
-            values[index] = values[last]
-        self.members, self.repeats = self.members[:last], self.repeats[:last]
-        return optimum[:last]
+    def _drop(self, place: int, optimum: np.ndarray) -> np.ndarray:
+        row = self._inverse.times(np.array([place]), np.ones(1))
+        self._inverse.add_outer(row, -1 / row[place])
+        self.taken[place] = False
+        return (optimum - row * (optimum[place] / row[place])) * self.taken
 
 
 def _fill(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[Counter[Pattern], np.ndarray]:
-    """Put pieces into the rounded patterns. Where a length runs out, its place stays free for the residual pieces."""
+    """The rounded patterns, each as often as there are pieces for it, and the histogram of the pieces left."""
     planned, left = Counter(), histogram.copy()
     for pattern, count in zip(patterns.tolist(), repeats.tolist()):
-        supplies = []
-        for length in filter(None, pattern):
-            supplies.append((length, min(count, int(left[length]))))
-            left[length] -= supplies[-1][1]
-        for fewer, more in pairwise(sorted({0, *(supply for _, supply in supplies)})):
-            planned[tuple(length for length, supply in supplies if supply >= more)] += more - fewer
+        needed = Counter(filter(None, pattern))
+        if count := min(count, *(int(left[length]) // each for length, each in needed.items())):
+            planned[tuple(needed.elements())] = count
+            np.subtract.at(left, list(needed.elements()), count)
     return planned, left
 
 
-def _best_fit(planned: Counter[Pattern], residual: np.ndarray, capacity: int) -> Counter[Pattern]:
+def _best_fit(residual: np.ndarray, capacity: int) -> Counter[Pattern]:
     """Place the residual pieces, longest first, where they leave least room, for many equal sequences at a time."""
-    residual = residual.copy()
-    by_room = []
-    for pattern, count in sorted(planned.items()):
-        if sum(pattern) == capacity:
-            by_room.append((0, pattern, count))
-        else:
-            np.add.at(residual, list(pattern), count)
+    by_room: list[tuple[int, Pattern, int]] = []
     for length in np.flatnonzero(residual)[::-1].tolist():
         left = int(residual[length])
         while left:
