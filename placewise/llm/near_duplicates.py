@@ -12,11 +12,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from placewise.llm.arrays import GOLDEN, mix, offsets_of, row_sums, sorted_distinct
+from placewise.llm.bloom import broadcast_filter
 from placewise.llm.runtime import map_chunks, map_groups, store, texts_by_id
 from placewise.llm.superminhash import signatures
 from placewise.llm.texts import Texts
@@ -55,26 +57,22 @@ def near_duplicate_groups(
     sketch = partial(_sketch, width=shingle_words, bands=bands, band_size=band_size)
     sketches = store(map_chunks(texts, sketch, "doc_id long, n_shingles long, set_hash binary, buckets array<long>"))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    representative = F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
+    representative = F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
     classes = store(linkable.groupBy("set_hash").agg(*representative))
-    copies = linkable.join(classes.select("set_hash", F.col("node").alias("parent")), "set_hash")
-    copies = copies.where(F.col("doc_id") != F.col("parent")).select(F.col("doc_id").alias("node"), "parent")
-
-    circles = store(_circles(classes))
-    members = texts.join(circles, F.col("doc_id") == F.col("node"), "left_semi")
-    sets = map_chunks(members, partial(_listed_sets, width=shingle_words), "node long, set_hash binary, set binary")
-    sets = sets.dropDuplicates(["node", "set_hash"])
-    sets = store(sets.withColumn("weight", (F.length("set") / 8).cast("long") + _MEMBER_SHINGLES))
-
-    least = Fraction(threshold).limit_denominator(10_000)
-    sizes = store(circles.join(sets, "node").groupBy("leader").agg(_blocks(F.sum("weight"), tile_shingles)))
-    roots = group_roots(copies.union(_link_within_blocks(circles.join(sizes, "leader"), sets, least)))
-    large = sizes.where(F.col("blocks") > 1)
+    copied = store(classes.where("copies > 1").select("set_hash", F.col("node").alias("parent")))
+    copies = linkable.join(copied, "set_hash").select(F.col("doc_id").alias("node"), "parent")
+
+    members, least = store(_members(texts, classes, shingle_words)), Fraction(threshold).limit_denominator(10_000)
+    seats = members.withColumn("leader", F.explode("leaders"))
+    large = store(seats.groupBy("leader").agg(_blocks(F.sum("weight"), tile_shingles)).where("blocks > 1"))
+    roots = group_roots(copies.union(_link_within_blocks(seats.join(large, "leader", "left"), least)))
     if not large.isEmpty():
-        unsettled = store(_unsettled(circles.join(large, "leader", "left_semi"), sets, roots, least))
+        crowd = seats.join(large, "leader", "left_semi").join(roots, "node", "left")
+        crowd = store(crowd.select("leader", "node", "weight", F.coalesce("root", "node").alias("label")))
+        unsettled = store(_unsettled(crowd, members, least))
         if not unsettled.isEmpty():
             known = roots.withColumnRenamed("root", "parent")
-            roots = group_roots(known.union(_link_across_blocks(unsettled, sets, least, tile_shingles)))
+            roots = group_roots(known.union(_link_across_blocks(unsettled, members, least, tile_shingles)))
 
     component = F.coalesce("root", "doc_id")
     return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
@@ -82,48 +80,50 @@ def near_duplicate_groups(
     )
 
 
-def _circles(classes: DataFrame) -> DataFrame:
+def _members(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """Each ``node`` that shares a bucket, with the ``leaders`` of its buckets, its full ``set`` and its ``weight``."""
     banded = classes.select("node", F.explode("buckets").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    leaders = store(leaders.where(F.col("members") > 1).select("bucket", "leader"))
-    return banded.join(leaders, "bucket").select("leader", "node").distinct()
+    leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    led = banded.join(store(leaders.where("size > 1").drop("size")), "bucket")
+    led = store(led.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+    # Most documents share no bucket, and the filter keeps them out of the shuffle.
+    list_sets = partial(_listed_sets, width=width, wanted=broadcast_filter(led.select(F.xxhash64("node")), led.count()))
+    sets = map_chunks(texts.withColumn("id_hash", F.xxhash64("doc_id")), list_sets, "node long, set binary")
+    weight = (F.length("set") / 8).cast("long") + _MEMBER_SHINGLES
+    members = sets.join(led, "node").withColumns({"weight": weight, "set_hash": F.xxhash64("set")})
+    return members.dropDuplicates(["node", "set_hash"]).drop("set_hash")
 
 
 def _blocks(weight: Column, tile_shingles: int, name: str = "blocks") -> Column:
     return F.coalesce(F.ceil(weight / tile_shingles), F.lit(0)).alias(name)
 
 
-def _link_within_blocks(circles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _link_within_blocks(seats: DataFrame, least: Fraction) -> DataFrame:
     """Confirm links inside each block of a circle. The leader joins every block, which unites a crowd of copies."""
-    own_block = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")))
-    tiles = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    placed = circles.select("leader", F.explode(tiles).alias("tile"), "node", F.col("node").alias("label"))
-    return map_groups(placed.join(sets, "node"), ["leader", "tile"], partial(_confirm, least=least), _LINKS)
+    blocks = F.coalesce("blocks", F.lit(1))
+    own_block = F.array(F.pmod(F.xxhash64("node"), blocks))
+    tiles = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own_block)
+    placed = seats.select("leader", F.explode(tiles).alias("tile"), F.col("node").alias("label"), "set")
+    return map_groups(placed, ["leader", "tile"], partial(_confirm, least=least), _LINKS)
 
 
-def _unsettled(circles: DataFrame, sets: DataFrame, roots: DataFrame, least: Fraction) -> DataFrame:
-    """The members of large circles that could still link with another group, and the ``label`` of their own.
+def _unsettled(crowd: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """Those in large circles that could still link with a group other than their own, which ``label`` names.
 
     To do so, the share ``least`` of a member's shingles has to occur outside its group. This exact bound spares
     a crowd that merely shares a passage from being compared pair by pair.
     """
-    label = F.coalesce("root", "node").alias("label")
-    labelled = store(circles.join(roots, "node", "left").select("leader", "node", label))
-    divided = labelled.groupBy("leader").agg((F.min("label") != F.max("label")).alias("divided")).where("divided")
-    labelled = store(labelled.join(store(divided), "leader", "left_semi"))
-    if labelled.isEmpty():
-        return labelled
-    members = sets.join(labelled.select("node", "label").distinct(), "node").withColumnRenamed("set", "text")
-    shingles = store(map_chunks(members, _shingle_rows, "node long, label long, size long, shingle long"))
+    sets = members.select("node", F.col("set").alias("text")).join(crowd.select("node", "label").distinct(), "node")
+    shingles = store(map_chunks(sets, _shingle_rows, "node long, label long, size long, shingle long"))
     crossing = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("crosses")).where("crosses")
-    outside = shingles.join(store(crossing), "shingle", "left_semi").groupBy("node", "size").count()
-    hopeful = outside.where(F.col("count") * least.denominator >= F.col("size") * least.numerator)
-    return labelled.join(hopeful, "node", "left_semi")
+    outside = shingles.join(store(crossing), "shingle", "left_semi")
+    is_enough = F.count("*") * least.denominator >= F.min("size") * least.numerator
+    return crowd.join(outside.groupBy("node").agg(is_enough.alias("hopeful")).where("hopeful"), "node", "left_semi")
 
 
-def _link_across_blocks(members: DataFrame, sets: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
+def _link_across_blocks(crowd: DataFrame, members: DataFrame, least: Fraction, tile_shingles: int) -> DataFrame:
     """Confirm the remaining links, for two blocks at a time. Blocks of a circle's largest group never meet."""
-    groups = members.join(sets, "node").groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
+    groups = crowd.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
     layout = groups.groupBy("leader").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         _blocks(F.max("weight"), tile_shingles, "inner"),
@@ -132,9 +132,9 @@ def _link_across_blocks(members: DataFrame, sets: DataFrame, least: Fraction, ti
     inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("label") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    placed = members.join(store(layout.where(outer > 0)), "leader").withColumn("partner", F.explode(partners))
+    placed = crowd.join(store(layout.where(outer > 0)), "leader").withColumn("partner", F.explode(partners))
     tile = F.least(block, F.col("partner")).alias("low"), F.greatest(block, F.col("partner")).alias("high")
-    placed = placed.select("leader", *tile, "node", "label").join(sets, "node")
+    placed = placed.select("leader", *tile, "node", "label").join(members.select("node", "set"), "node")
     return map_groups(placed, ["leader", "low", "high"], partial(_confirm, least=least), _LINKS)
 
 
@@ -162,9 +162,9 @@ def _sketch(rows: pa.RecordBatch, width: int, bands: int, band_size: int) -> dic
     }
 
 
-def _listed_sets(rows: pa.RecordBatch, width: int) -> dict:
-    sets = [shingles.tobytes() for shingles in _shingle_sets(rows["text"], width)]
-    return {"node": rows["doc_id"], "set_hash": [xxh3_128_digest(shingles) for shingles in sets], "set": sets}
+def _listed_sets(rows: pa.RecordBatch, width: int, wanted: Broadcast) -> dict:
+    rows = rows.take(wanted.value.passing(rows["id_hash"].to_numpy()))
+    return {"node": rows["doc_id"], "set": [shingles.tobytes() for shingles in _shingle_sets(rows["text"], width)]}
 
 
 def _shingle_rows(rows: pa.RecordBatch) -> dict:
