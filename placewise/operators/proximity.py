@@ -36,6 +36,30 @@ def pairs_within(points: DataFrame, owner: str, radius_km: float, same: Sequence
     return _close_pairs(meetings, owner, radius_km, carried, same)
 
 
+def pairs_involving(
+    points: DataFrame, others: DataFrame, owner: str, radius_km: float, same: Sequence[str] = ()
+) -> DataFrame:
+    """As ``pairs_within`` on both tables together, without the pairs of two ``others``. Only ``points`` visit."""
+    points, reaches = materialize(points), _space_reaches(radius_km)
+    guests = _visits(points, reaches, _SPACE_CUBE_WIDTH, everywhere=True).drop("_at_home")
+    marked = points.withColumn("_visits_back", F.lit(True)).unionByName(
+        materialize(others).withColumn("_visits_back", F.lit(False))
+    )
+    hosts = marked.withColumns(unit_vector()).withColumn("_cube", _home(reaches, _SPACE_CUBE_WIDTH))
+    keys = [*same, "_cube"]
+    meetings = tiled_join(with_suffix(guests, "_a", keys), with_suffix(hosts, "_b", keys), keys)
+    carried = [name for name in points.columns if name not in same]
+    return _close_pairs(meetings, owner, radius_km, carried, same, meet_twice="_visits_back_b")
+
+
+def points_around(centres: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """The ``points`` in the cubes around some centres: all within the radius of one, and none far from all."""
+    reaches = _space_reaches(radius_km)
+    cubes = materialize(_visits(centres, reaches, _SPACE_CUBE_WIDTH, everywhere=True).select("_cube").distinct())
+    placed = points.withColumns(unit_vector()).withColumn("_cube", _home(reaches, _SPACE_CUBE_WIDTH))
+    return lookup(placed, cubes, ["_cube"], "left_semi").select(*points.columns)
+
+
 def pairs_within_time(points: DataFrame, owner: str, radius_km: float, time: str, seconds: float) -> DataFrame:
     """Every pair of points of different owners at most ``radius_km`` and ``seconds`` apart.
 
@@ -72,7 +96,7 @@ def _space_reaches(radius_km: float) -> dict[str, float]:
     return dict.fromkeys(AXES, chord_of(radius_km) + CHORD_MARGIN)
 
 
-def _visits(points: DataFrame, reaches: Mapping[str, float], width: int) -> DataFrame:
+def _visits(points: DataFrame, reaches: Mapping[str, float], width: int, everywhere: bool = False) -> DataFrame:
     """One row per point and ``_cube`` that it visits, with its unit vector and whether it is ``_at_home``."""
     visits = points.withColumns(unit_vector())
     columns = visits.columns
@@ -80,8 +104,13 @@ def _visits(points: DataFrame, reaches: Mapping[str, float], width: int) -> Data
         first, last = (F.floor((F.col(axis) + offset) / (width * reach)) for offset in (-reach, reach))
         visits = visits.withColumn(f"_step_{axis}", F.explode(F.sequence(first, last)))
     cube = F.xxhash64(*(f"_step_{axis}" for axis in reaches))
-    home = F.xxhash64(*(F.floor(F.col(axis) / (width * reach)) for axis, reach in reaches.items()))
-    return visits.where(cube >= home).select(*columns, cube.alias("_cube"), (cube == home).alias("_at_home"))
+    home = _home(reaches, width)
+    wanted = visits if everywhere else visits.where(cube >= home)
+    return wanted.select(*columns, cube.alias("_cube"), (cube == home).alias("_at_home"))
+
+
+def _home(reaches: Mapping[str, float], width: int) -> Column:
+    return F.xxhash64(*(F.floor(F.col(axis) / (width * reach)) for axis, reach in reaches.items()))
 
 
 def _visits_with_company(visits: DataFrame, owner: str) -> DataFrame:
@@ -102,12 +131,17 @@ def _visits_with_company(visits: DataFrame, owner: str) -> DataFrame:
 
 
 def _close_pairs(
-    meetings: DataFrame, owner: str, radius_km: float, carried: Sequence[str], same: Sequence[str]
+    meetings: DataFrame,
+    owner: str,
+    radius_km: float,
+    carried: Sequence[str],
+    same: Sequence[str],
+    meet_twice: str = "_at_home_a",
 ) -> DataFrame:
-    """Filter meetings of a guest ``_a`` with a host ``_b``. Points that share a home meet twice and count once."""
+    """Filter meetings of a guest ``_a`` with a host ``_b``. Two points that ``meet_twice`` count once."""
     guest, host = F.col(f"{owner}_a"), F.col(f"{owner}_b")
     in_order = guest < host
-    counted = in_order | (~F.col("_at_home_a") & (guest > host))
+    counted = in_order | (~F.col(meet_twice) & (guest > host))
     sides = [
         F.when(in_order, F.col(name + first)).otherwise(F.col(name + second)).alias(name + side)
         for side, first, second in (("_left", "_a", "_b"), ("_right", "_b", "_a"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.operators.joins import lookup
-from placewise.operators.proximity import pairs_within
+from placewise.operators.proximity import pairs_involving, pairs_within
 from placewise.operators.ranking import first_per_key, last_per_key
 from placewise.operators.zones import Zones
 from placewise.plans.events import project_direct_messages
@@ -43,9 +43,9 @@ class History:
         return cls(messages, user_channels(events), contact_pairs(events).select(*PAIR))
 
 
-def position_spans(history: History, delivered: DataFrame, zones: Zones, steps: int) -> DataFrame:
+def position_spans(messages: DataFrame, delivered: DataFrame, zones: Zones, steps: int) -> DataFrame:
     """Each user's last position over steps 0 to ``steps``. Delivered raw events carry their step as ``since``."""
-    versions = _message_spans(history.messages, message_copies(delivered, zones, "since"), steps)
+    versions = _message_spans(messages, message_copies(delivered, zones, "since"), steps)
     at_each_step = with_sender(versions).select(
         *_POSITION, *RECENCY, F.explode(F.sequence("since", F.col("until") - 1)).alias("step")
     )
@@ -77,9 +77,12 @@ def _message_spans(stored: DataFrame, copies: DataFrame, steps: int) -> DataFram
 
 
 def recommendation_spans(
-    history: History, delivered: DataFrame, positions: DataFrame, radius_km: float = RADIUS_KM
+    history: History, delivered: DataFrame, positions: DataFrame, resting: DataFrame | None = None
 ) -> DataFrame:
-    """The spans in which pairs are recommended, with their zone and the step of first contact, ``met``, if any."""
+    """The spans in which pairs are recommended, with their zone and the step of first contact, ``met``, if any.
+
+    The users of ``positions`` are paired with each other and with those of ``resting``, who form no pairs of their own.
+    """
     from_start = F.lit(0).alias("since")
     subscribed = history.channels.select("*", from_start).unionByName(subscriptions(delivered, "since"))
     channels = subscribed.groupBy("user_id", "channel_id").agg(F.min("since").alias("subscribed"))
@@ -87,9 +90,16 @@ def recommendation_spans(
     ever_written = history.contacts.select("*", from_start).unionByName(written)
     contacts = ever_written.groupBy(*PAIR).agg(F.min("since").alias("met"))
 
-    members = lookup(channels, positions, ["user_id"]).withColumn("since", F.greatest("since", "subscribed"))
-    members = members.where("since < until").drop("subscribed").withColumnRenamed("user_id", "user")
-    together = pairs_within(members, "user", radius_km, same=["zone_id", "channel_id"]).select(
+    def members(spans: DataFrame) -> DataFrame:
+        joined = lookup(channels, spans, ["user_id"]).withColumn("since", F.greatest("since", "subscribed"))
+        return joined.where("since < until").drop("subscribed").withColumnRenamed("user_id", "user")
+
+    rule = "user", RADIUS_KM, ["zone_id", "channel_id"]
+    if resting is None:
+        meetings = pairs_within(members(positions), *rule)
+    else:
+        meetings = pairs_involving(members(positions), members(resting), *rule)
+    together = meetings.select(
         *PAIR,
         "zone_id",
         F.greatest("since_left", "since_right").alias("since"),
@@ -99,16 +109,16 @@ def recommendation_spans(
     return strangers.withColumn("until", F.least("until", "met")).where("since < until")
 
 
-def first_recommended(history: History, delivered: DataFrame, zones: Zones, steps: int) -> DataFrame:
+def first_recommended(history: History, delivered: DataFrame, positions: DataFrame, resting: DataFrame) -> DataFrame:
     """Each pair that is recommended at some step, with the first such step as ``since`` and its zone then."""
-    spans = recommendation_spans(history, delivered, position_spans(history, delivered, zones, steps))
+    spans = recommendation_spans(history, delivered, positions, resting)
     return first_per_key(spans.select(*PAIR, "since", "zone_id"), PAIR, ["since"])
 
 
 def recommendation_changes(history: History, deliveries: DataFrame, zones: Zones) -> DataFrame:
     """The pairs that all ``deliveries`` together add or withdraw, with the reason."""
     delivered = deliveries.withColumn("since", F.lit(1))
-    positions = materialize(position_spans(history, delivered, zones, steps=1))
+    positions = materialize(position_spans(history.messages, delivered, zones, steps=1))
     changed = (
         recommendation_spans(history, delivered, positions)
         .groupBy(*PAIR)

@@ -55,6 +55,10 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_folder(self) -> "Location":
         """Create this folder and its parents, unless they exist."""
         if not self._files.mkdirs(self._path):

@@ -23,7 +23,7 @@ def geo_layer(spark: SparkSession, path: str) -> Table:
 
 def user_mart_table(spark: SparkSession, path: str) -> Table:
     """One row per user."""
-    return Table(spark, path, schemas.USER_MART)
+    return Table(spark, path, schemas.USER_MART, keys=["user_id"])
 
 
 def zone_mart_table(spark: SparkSession, path: str) -> Table:

@@ -7,8 +7,10 @@ a plain Parquet folder. Nothing is deleted: superseded files are kept in a hidde
 folder, from which they can be restored. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,11 @@ from placewise.session import KEEP_SMALL_WRITES_PARALLEL, settings
 from placewise.sources import schemas
 from placewise.sources.files import Location, locate
 
-_CHANGES, _PLAN, _DONE, _PREVIOUS = "_changes", "plan.json", "done", "previous"
+MAX_PUSHED_KEYS = 10_000
+
+_CHANGES, _PLAN, _DONE, _PREVIOUS, _STAGED = "_changes", "plan.json", "done", "previous", "staged"
+_BLOOM_FILTER = ("enabled", "true"), ("fpp", "0.00001"), ("candidates.number", "10")
+_SIZE_BLOOM_FILTERS_TO_FIT = {"parquet.bloom.filter.adaptive.enabled": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -48,9 +54,9 @@ def by_utc_month(instant: str) -> Layout:
     return Layout("month", lambda: month_label(utc_date(instant)))
 
 
-def by_hash(key: str, buckets: int) -> Layout:
-    """A fixed number of folders, so that a change to a few keys rewrites a part of the table only."""
-    return Layout("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+def by_utc_day(instant: str) -> Layout:
+    """One folder per UTC day of a timestamp column."""
+    return Layout("day", lambda: utc_date(instant))
 
 
 def read_parquet(
@@ -70,25 +76,38 @@ def project_to(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A Parquet folder with a declared schema. Every partial write names its ``change`` and happens once."""
+    """A Parquet folder with a declared schema. Every partial write names its ``change`` and happens once.
+
+    Files are sorted by the first of ``keys`` and carry a Bloom filter for each, so that ``rows_with`` can skip them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout | None = None, keys: Sequence[str] = ()
+    ):
         self.spark = spark
         self.folder = locate(spark, path)
         self.schema = schema
         self.layout = layout
+        self.keys = keys
+        self._work = self.folder.parent / f"_{self.folder.name}.work"
+
+    def current_folder(self) -> Location:
+        """Where the rows lie: in the table's folder, or beside it if a replacement stopped between its two moves."""
+        records = [] if self.folder.exists() else self._swap_records()
+        swap = self._work / (self._work / records[-1]).read_json() if records else None
+        return swap / _PREVIOUS if swap and (swap / _STAGED).exists() else self.folder
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. A table that was never written is empty."""
-        if not self.folder.exists():
-            return self._no_rows()
-        stored_schema = self.schema
-        if self.layout and self.layout.name not in self.schema.names:
-            stored_schema = schemas.struct(self.schema, **{self.layout.name: schemas.TEXT})
-        rows = read_parquet(self.spark, self.folder.uri, stored_schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self.layout.name).cast("string").isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        """The current rows, or those of some partitions. A table that was never written is empty; a lost one fails."""
+        return self._scan(partitions).select(*self.schema.names)
+
+    def rows_with(self, wanted: DataFrame, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows that match a row of ``wanted`` in all its columns. Null matches null.
+
+        Up to ``MAX_PUSHED_KEYS`` values of a key go to the Parquet reader, which skips the row groups and
+        pages without them. More would touch most pages anyway, and are only joined.
+        """
+        return self._matches(wanted, partitions).drop("_file")
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` belong to: one short text per folder. None without a layout."""
@@ -98,6 +117,7 @@ class Table:
 
     def has(self, change: str) -> bool:
         """Whether a change is in the table. One that was stopped while moving files is completed first."""
+        self._undo_stopped_swap()
         record = self.folder / f"{_CHANGES}/{change}"
         if (record / _DONE).exists():
             return True
@@ -106,32 +126,50 @@ class Table:
             return True
         return False
 
+    def unfinished(self) -> list[str]:
+        """The changes that were stopped while moving files."""
+        records = [self.folder / f"{_CHANGES}/{change}" for change in (self.folder / _CHANGES).names()]
+        return [record.name for record in records if not (record / _DONE).exists() and (record / _PLAN).exists()]
+
     def reopen(self) -> "Table":
-        """Make sure that the table exists, and complete whatever change was stopped while moving files."""
+        """Make sure that the table exists, undo a stopped replacement, and complete any other stopped change."""
+        self._undo_stopped_swap()
         if not self.folder.exists():
             raise FileNotFoundError(f"{self.folder.uri} does not exist; publish it before updating it")
-        for change in (self.folder / _CHANGES).names():
+        for change in self.unfinished():
             self.has(change)
         return self
 
     def replace(self, rows: DataFrame, changes: Iterable[str] = ()) -> DataFrame:
         """Replace the whole table and return the stored rows.
 
-        The old table stays readable until the new one is complete. Its record of changes goes with
+        The old table stays readable until the new one is in place. Its record of changes goes with
         it; the new table starts with ``changes``.
         """
-        work = self.folder.parent / f"_{self.folder.name}.work/{uuid4().hex}"
-        staged = work / "staged"
-        self._write(rows, staged)
+        with self.replacement() as staged:
+            self._write(rows, staged)
+            for change in changes:
+                (staged / f"{_CHANGES}/{change}/{_DONE}").make_folder()
+        return self.read()
+
+    @contextmanager
+    def replacement(self) -> Iterator[Location]:
+        """A new path beside the table, whose content replaces the table if the block ends without an error."""
+        swap = (self._work / uuid4().hex).make_folder()
+        staged = swap / _STAGED
+        yield staged
         if not staged.names():
             # A partitioned write of no rows leaves no file from which other readers could take the schema.
             self._no_rows().write.mode("append").parquet(staged.uri)
-        for change in changes:
-            (staged / f"{_CHANGES}/{change}/{_DONE}").make_folder()
-        if self.folder.exists():
-            self.folder.move_to(work / _PREVIOUS)
-        staged.move_to(self.folder)
-        return self.read()
+        self._undo_stopped_swap()
+        number = max((int(name.removeprefix("swap-")) for name in self._swap_records()), default=0) + 1
+        (self._work / f"swap-{number:010d}").write_json(swap.name)
+        try:
+            if self.folder.exists():
+                self.folder.move_to(swap / _PREVIOUS)
+            staged.move_to(self.folder)
+        finally:
+            self._undo_stopped_swap()
 
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows."""
@@ -151,12 +189,50 @@ class Table:
         """Delete the rows that match a row of ``removed`` in all its columns, then add ``added``.
 
         With the keys of the added rows as ``removed``, this is an upsert. They must determine the partition.
+        Only the files that lose a row are rewritten.
         """
         if self.has(change):
             return
-        partitions = self.partitions_of(removed)
-        kept = lookup(self.read(partitions), removed, removed.columns, "left_anti")
-        self.rewrite(change, kept.unionByName(project_to(added, self.schema)), partitions)
+        files, rows = self._files_with(removed), project_to(added, self.schema)
+        if files:
+            touched = read_parquet(self.spark, self.folder.uri, self.schema, files).select(*self.schema.names)
+            rows = lookup(touched, removed, removed.columns, "left_anti").unionByName(rows)
+        self._commit(change, rows, files)
+
+    def _scan(self, partitions: Sequence[str] | None) -> DataFrame:
+        folder = self.current_folder()
+        if not folder.exists():
+            if folder is self.folder and self._swap_records():
+                raise FileNotFoundError(f"{folder.uri} was published but is gone; see {self._work.uri} for older rows")
+            return self._no_rows().withColumn("_file", F.lit(""))
+        stored_schema = self.schema
+        if self.layout and self.layout.name not in self.schema.names:
+            stored_schema = schemas.struct(self.schema, **{self.layout.name: schemas.TEXT})
+        rows = read_parquet(self.spark, folder.uri, stored_schema)
+        if partitions is not None:
+            rows = rows.where(F.col(self.layout.name).cast("string").isin(list(partitions)))
+        return rows.select(*self.schema.names, F.col("_metadata.file_path").alias("_file"))
+
+    def _matches(self, wanted: DataFrame, partitions: Sequence[str] | None) -> DataFrame:
+        rows = self._scan(partitions)
+        for key in set(self.keys).intersection(wanted.columns):
+            values = [value for (value,) in wanted.select(key).distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
+            if len(values) <= MAX_PUSHED_KEYS:
+                listed = F.col(key).isin([value for value in values if value is not None])
+                rows = rows.where(listed | F.col(key).isNull() if None in values else listed)
+        return lookup(rows, wanted, wanted.columns, "left_semi")
+
+    def _files_with(self, wanted: DataFrame) -> list[str]:
+        """The paths, inside the table, of the files with a row that matches."""
+        paths = self._matches(wanted, self.partitions_of(wanted)).select("_file").distinct().collect()
+        return sorted(unquote("/".join(path.split("/")[-2 if self.layout else -1 :])) for (path,) in paths)
+
+    def _swap_records(self) -> list[str]:
+        return [name for name in self._work.names() if name.startswith("swap-")]
+
+    def _undo_stopped_swap(self) -> None:
+        if (folder := self.current_folder()) is not self.folder and folder.exists():
+            folder.move_to(self.folder)
 
     def _no_rows(self) -> DataFrame:
         nulls = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
@@ -168,8 +244,11 @@ class Table:
             # Unlike a repartition, a rebalance splits a large partition over several tasks.
             rows = rows.withColumn(self.layout.name, self.layout.value()).hint("rebalance", self.layout.name)
             folders.append(self.layout.name)
+        if self.keys:
+            rows = rows.sortWithinPartitions(*folders, self.keys[0])
+        filters = {f"parquet.bloom.filter.{name}#{key}": value for key in self.keys for name, value in _BLOOM_FILTER}
         with settings(rows.sparkSession, KEEP_SMALL_WRITES_PARALLEL):
-            rows.write.partitionBy(folders).parquet(target.uri)
+            rows.write.options(**filters, **_SIZE_BLOOM_FILTERS_TO_FIT).partitionBy(folders).parquet(target.uri)
 
     def _commit(self, change: str, rows: DataFrame, superseded: list[str]) -> None:
         record = self.folder / f"{_CHANGES}/{change}"
@@ -181,9 +260,10 @@ class Table:
     def _carry_out(self, record: Location) -> None:
         """Move the files that a plan names. Safe to repeat from any point."""
         plan = (record / _PLAN).read_json()
-        previous = (record / _PREVIOUS).make_folder()
-        for name in sorted(set(plan["superseded"]).difference(previous.names())):
-            (self.folder / name).move_to(previous / name)
+        for name in plan["superseded"]:
+            if not (kept := record / f"{_PREVIOUS}/{name}").exists():
+                kept.parent.make_folder()
+                (self.folder / name).move_to(kept)
         _move_content(record / plan["staged"], self.folder)
         (record / _DONE).make_folder()
 

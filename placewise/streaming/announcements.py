@@ -1,17 +1,24 @@
 """Friend recommendations as they come true."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placewise.operators.joins import lookup
+from placewise.operators.proximity import points_around
+from placewise.operators.ranking import last_per_key
 from placewise.operators.zones import Zones
-from placewise.plans.friend_history import History, first_recommended
-from placewise.plans.geocoding import message_changes
-from placewise.plans.social import PAIR
+from placewise.plans.friend_history import History, first_recommended, position_spans
+from placewise.plans.friends import RADIUS_KM, RECENCY, exclude_contacts, pairs_sharing_channel
+from placewise.plans.geocoding import message_changes, message_copies
+from placewise.plans.social import PAIR, subscriptions
+from placewise.plans.stays import with_sender
 from placewise.sources import schemas
 from placewise.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT
 from placewise.sources.scratch import materialize
 from placewise.sources.tables import Table, by_month
-from placewise.streaming.job import MergingJob
+from placewise.streaming.job import StreamJob
 
 PAIRS = schemas.struct(user_left=TEXT, user_right=TEXT)
 ANNOUNCEMENTS = schemas.struct(PAIRS, load_date=DATE, zone_id=LONG)
@@ -28,10 +35,11 @@ MESSAGES = schemas.struct(
 )
 
 
-class FriendAnnouncements(MergingJob):
+class FriendAnnouncements(StreamJob):
     """Announce a pair after the first delivery that makes it a recommendation, and never again.
 
-    Pairs that the history alone recommends are not announced.
+    Pairs that the history alone recommends are not announced. A new pair needs a user who moved or
+    subscribed, so only those are paired with their neighbours.
     """
 
     source_schema = schemas.DELIVERIES
@@ -41,43 +49,80 @@ class FriendAnnouncements(MergingJob):
         super().__init__(spark, folder)
         self.zones = zones
         self.announcements = self.table("announcements", ANNOUNCEMENTS)
-        self.known_pairs = self.table("known_pairs", PAIRS)
-        self.messages = self.table("messages", MESSAGES, by_month("date"))
-        self.channels = self.table("channels", CHANNELS)
-        self.contacts = self.table("contacts", PAIRS)
+        self.known_pairs = self.table("known_pairs", PAIRS, keys=["user_left"])
+        self.positions = self.table("positions", MESSAGES, keys=["user_id", "message_id"])
+        self.messages = self.table("messages", MESSAGES, by_month("date"), keys=["message_id", "user_id"])
+        self.channels = self.table("channels", CHANNELS, keys=["user_id"])
+        self.contacts = self.table("contacts", PAIRS, keys=["user_left"])
 
     def load_history(self, events: DataFrame) -> None:
-        """Take messages, channels and contacts from the log, before the first start. Doing so again changes nothing."""
+        """Take the starting state from the log, before the first start. Doing so again changes nothing."""
+        if self.known_pairs.has("history"):
+            return
         history = History.of(events, self.zones)
         self.messages.append("history", history.messages)
         self.channels.append("history", history.channels)
         self.contacts.append("history", history.contacts)
+        self.positions.append("history", _latest(self.messages.read()))
+        sharing = pairs_sharing_channel(self.zones.describe(self.positions.read()), self.channels.read())
+        self.known_pairs.append("history", exclude_contacts(sharing, self.contacts.read()))
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        if not self.known_pairs.has(change):
-            self._announce(batch, change)
         arrived = History.of(batch, self.zones)
         if not self.messages.has(change):
-            changes = materialize(message_changes(self.messages.read(), materialize(arrived.messages)))
-            displaced = changes.where("is_removed").select("date", "message_id")
-            self.messages.update(change, added=changes.where("NOT is_removed"), removed=displaced)
+            is_placed = self.positions.has(change)
+            messages = materialize(arrived.messages)
+            contested = materialize(self.messages.rows_with(messages.select("message_id")))
+            changes = materialize(message_changes(contested, messages))
+            winners, displaced = (changes.where(f"is_removed = {side}").drop("is_removed") for side in (False, True))
+            if not is_placed:
+                users, stored = self._affected(batch, contested)
+                if not self.known_pairs.has(change):
+                    self._announce(batch, users, stored, change)
+                standing = lookup(stored, displaced.select("message_id"), ["message_id"], "left_anti")
+                latest = lookup(_latest(standing.unionByName(winners)), users, ["user_id"], "left_semi")
+                self.positions.update(change, added=latest, removed=users)
+            self.messages.update(change, added=winners, removed=displaced.select("date", "message_id"))
         _add_missing(self.channels, change, arrived.channels)
         _add_missing(self.contacts, change, arrived.contacts)
 
     def result(self) -> DataFrame:
         return self.announcements.read()
 
-    def _announce(self, batch: DataFrame, change: str) -> None:
+    def _affected(self, batch: DataFrame, contested: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The users who may move or gain a channel, and the stored messages that can decide where they are.
+
+        Older messages matter only to a user whose latest one may lose to another copy of its id.
+        """
+        unsure = materialize(self.positions.rows_with(contested.select("message_id")).select("user_id"))
+        active = (rows.select("user_id") for rows in (message_copies(batch, self.zones), subscriptions(batch)))
+        users = materialize(with_sender(reduce(DataFrame.union, active, unsure)).distinct())
+        stored = contested.union(self.positions.rows_with(users)).union(self.messages.rows_with(unsure))
+        return users, materialize(stored.distinct())
+
+    def _announce(self, batch: DataFrame, users: DataFrame, stored: DataFrame, change: str) -> None:
         load_dates = sorted(load_date for (load_date,) in batch.select("load_date").distinct().collect())
         steps = F.lit(load_dates).cast("array<date>")
         delivered = batch.withColumn("since", F.array_position(steps, F.col("load_date")).cast("int"))
-        history = History(self.messages.read(), self.channels.read(), self.contacts.read())
-        pairs = first_recommended(history, delivered, self.zones, len(load_dates))
-        unknown = materialize(pairs.join(self.known_pairs.read(), list(PAIR), "left_anti"))
-        news = unknown.where("since > 0").withColumn("load_date", F.get(steps, F.col("since") - 1))
-        self.announcements.append(change, news)
-        self.known_pairs.append(change, unknown)
+        spans = position_spans(stored, delivered, self.zones, len(load_dates))
+        moving = materialize(lookup(spans, users, ["user_id"], "left_semi"))
+        others = lookup(points_around(moving, self.positions.read(), RADIUS_KM), users, ["user_id"], "left_anti")
+        throughout = {"since": F.lit(0), "until": F.lit(len(load_dates) + 1)}
+        resting = materialize(others.withColumns(throughout).select(*moving.columns))
+
+        involved = users.union(resting.select("user_id"))
+        history = History(stored, self.channels.rows_with(involved), self.contacts.rows_with(involved.toDF("user_left")))
+        pairs = materialize(first_recommended(history, delivered, moving, resting).where("since > 0"))
+        news = materialize(pairs.join(self.known_pairs.rows_with(pairs.select(*PAIR)), list(PAIR), "left_anti"))
+        self.announcements.append(change, news.withColumn("load_date", F.get(steps, F.col("since") - 1)))
+        self.known_pairs.append(change, news)
+
+
+def _latest(messages: DataFrame) -> DataFrame:
+    return last_per_key(with_sender(messages), ["user_id"], RECENCY)
 
 
 def _add_missing(table: Table, change: str, rows: DataFrame) -> None:
-    table.append(change, rows.join(table.read(), rows.columns, "left_anti"))
+    if not table.has(change):
+        rows = materialize(rows)
+        table.append(change, rows.join(table.rows_with(rows), rows.columns, "left_anti"))

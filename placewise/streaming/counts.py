@@ -13,15 +13,15 @@ from placewise.plans.stays import with_sender
 from placewise.sources import schemas
 from placewise.sources.schemas import DATE, INSTANT, INT, LONG, TEXT
 from placewise.sources.scratch import materialize
-from placewise.sources.tables import Table, by_month, by_utc_month
-from placewise.streaming.job import MergingJob
+from placewise.sources.tables import Table, by_month, by_utc_day, by_utc_month
+from placewise.streaming.job import StreamJob
 
 HOURLY_COUNTS = schemas.struct(hour_start=INSTANT, zone_id=LONG, **dict.fromkeys(KIND_COUNTS, LONG), senders=LONG)
 HOURLY_SENDERS = schemas.struct(hour_start=INSTANT, zone_id=LONG, user_id=TEXT)
 DAILY_COUNTS = schemas.struct(date=DATE, zone_id=LONG, on_time_events=LONG, late_events=LONG, max_delay_days=INT)
 
 
-class HourlyZoneActivity(MergingJob):
+class HourlyZoneActivity(StreamJob):
     """Keep counts of events and exact distinct senders per zone and UTC hour of the event time.
 
     A second table remembers who has been counted as a sender. No hour is ever closed: a late row
@@ -32,7 +32,7 @@ class HourlyZoneActivity(MergingJob):
         super().__init__(spark, folder)
         self.zones = zones
         self.counts = self.table("hourly_counts", HOURLY_COUNTS, by_utc_month("hour_start"))
-        self.senders = self.table("hourly_senders", HOURLY_SENDERS, by_utc_month("hour_start"))
+        self.senders = self.table("hourly_senders", HOURLY_SENDERS, by_utc_day("hour_start"))
 
     def reduce(self, events: DataFrame) -> DataFrame:
         sender = F.when(is_kind(MESSAGE), F.col("user_id")).alias("user_id")
@@ -60,7 +60,7 @@ class HourlyZoneActivity(MergingJob):
         return self.counts.read()
 
 
-class DailyClosing(MergingJob):
+class DailyClosing(StreamJob):
     """Close each date's zone counts ``grace_days`` after it, and divert located events that arrive later.
 
     Lateness is a row's ``load_date`` minus its ``date``. Unlike a watermark, that does not depend on

@@ -1,8 +1,10 @@
 """What all streaming jobs share: a file source, a checkpoint, and micro-batches that count once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,30 +14,48 @@ from placewise.sources.scratch import materialize, scratch_scope
 from placewise.sources.tables import Layout, Table
 
 
+class DeliveryOrderError(RuntimeError):
+    """A delivery came after a later one, or in parts, to a job whose output depends on their order."""
+
+
 class StreamJob(ABC):
-    """A query over arriving Parquet files. Its checkpoint, state and output all live in ``folder``.
+    """A query that merges micro-batches of arriving Parquet files into tables.
+
+    Its checkpoint, state and output all live in ``folder``, and started again there it resumes where it stopped.
 
-    A job that is started again on the same folder resumes where it stopped.
+    Where events may be arbitrarily late, no watermark could ever evict state, and Spark's state
+    store keeps all rows of a key in one task. Tables hold such state instead, where the batch
+    operators can spread hot keys. Each table takes a micro-batch once, so replaying one is harmless,
+    provided that ``merge`` writes a table before any table it is computed from.
     """
 
     source_schema: StructType = schemas.EVENTS
 
-    # Set by jobs whose output describes the state between deliveries. Each delivery must then
-    # appear in the source at once, for example by renaming its folder.
+    # Set by jobs whose output depends on the order of deliveries. A micro-batch then takes all files that are
+    # there, whatever their times, and fails unless its load dates are later than all before. So each delivery
+    # must appear in the source at once, for example by renaming its folder.
     needs_whole_deliveries = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def reduce(self, events: DataFrame) -> DataFrame:
+        """Shrink a micro-batch to what ``merge`` needs."""
+        return events
+
     @abstractmethod
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        """What to do with the stream of raw events."""
+    def merge(self, batch: DataFrame, change: str) -> None:
+        """Write a reduced micro-batch to the job's tables, under the name ``change``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The output stored so far."""
 
+    def sink(self, events: DataFrame) -> DataStreamWriter:
+        """What to do with the stream of raw events."""
+        return events.writeStream.foreachBatch(self._on_batch)
+
     def start(self, source_path: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as "5 minutes"; without one, stop when none is left."""
         writer = self.sink(self._read(source_path, max_files)).option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -46,9 +66,9 @@ class StreamJob(ABC):
         self.start(source_path, max_files=max_files).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, layout: Layout | None = None) -> Table:
+    def table(self, name: str, schema: StructType, layout: Layout | None = None, keys: Sequence[str] = ()) -> Table:
         """A table inside the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, layout)
+        return Table(self.spark, f"{self.folder}/{name}", schema, layout, keys)
 
     def _read(self, source_path: str, max_files: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(self.source_schema)
@@ -62,28 +82,21 @@ class StreamJob(ABC):
         # The file source wants a folder or a pattern, so a single file is named by a pattern.
         return reader.parquet(source.uri if source.is_folder() else f"{source.parent.uri}/{{{source.name}}}")
 
-
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into tables.
-
-    Where events may be arbitrarily late, no watermark could ever evict state, and Spark's state
-    store keeps all rows of a key in one task. Tables hold such state instead, where the batch
-    operators can spread hot keys. Each table takes a micro-batch once, so replaying one is harmless,
-    provided that ``merge`` writes a table before any table it is computed from.
-    """
-
-    def reduce(self, events: DataFrame) -> DataFrame:
-        """Shrink a micro-batch to what ``merge`` needs."""
-        return events
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, change: str) -> None:
-        """Write a reduced micro-batch to the job's tables, under the name ``change``."""
-
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        return events.writeStream.foreachBatch(self._on_batch)
-
     def _on_batch(self, events: DataFrame, batch_id: int) -> None:
+        change = f"batch-{batch_id:010d}"
+        if self.needs_whole_deliveries:
+            self._check_order(events, change)
         with scratch_scope(self.spark):
             # Handed over to the job's own session, since a stream's session may have adaptive execution off.
-            self.merge(materialize(self.reduce(events), reader=self.spark), f"batch-{batch_id:010d}")
+            self.merge(materialize(self.reduce(events), reader=self.spark), change)
+
+    def _check_order(self, batch: DataFrame, change: str) -> None:
+        applied = locate(self.spark, f"{self.folder}/load_dates").make_folder()
+        first, last = batch.agg(F.min("load_date").cast("string"), F.max("load_date").cast("string")).first()
+        if first is None or (applied / change).exists():
+            return
+        if (earlier := applied.names()) and first <= (latest := (applied / earlier[-1]).read_json()):
+            raise DeliveryOrderError(
+                f"rows of {first} came after the delivery of {latest} was applied; replay all into a new folder"
+            )
+        (applied / change).write_json(last)

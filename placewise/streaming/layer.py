@@ -1,18 +1,20 @@
 """The live geocoded layer."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from placewise.operators.zones import Zones
-from placewise.plans.geocoding import zoned_activity
+from placewise.plans.events import filter_located, project_activity
 from placewise.sources import schemas
+from placewise.sources.tables import by_column
 from placewise.streaming.job import StreamJob
 
+LIVE_EVENTS = schemas.struct(schemas.GEO_EVENTS, load_date=schemas.DATE)
+
 
 class LiveGeoEvents(StreamJob):
     """Geocode delivered events as they arrive and append them by date. Nothing is collapsed or dropped as late.
 
-    The job has no state, and the log of Spark's file sink makes each row visible exactly once.
+    Each micro-batch is geocoded as a table, so the city list may have any length.
     """
 
     source_schema = schemas.DELIVERIES
@@ -20,11 +22,13 @@ class LiveGeoEvents(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, zones: Zones):
         super().__init__(spark, folder)
         self.zones = zones
-        self.layer = self.table("geo_events", schemas.struct(schemas.GEO_EVENTS, load_date=schemas.DATE))
+        self.layer = self.table("geo_events", LIVE_EVENTS, by_column("date"))
+
+    def reduce(self, events: DataFrame) -> DataFrame:
+        return project_activity(filter_located(events), "load_date")
 
-    def sink(self, events: DataFrame) -> DataStreamWriter:
-        located = self.zones.describe(zoned_activity(events, self.zones, "load_date"))
-        return located.writeStream.format("parquet").partitionBy("date").option("path", self.layer.folder.uri)
+    def merge(self, batch: DataFrame, change: str) -> None:
+        self.layer.append(change, self.zones.describe(self.zones.assign(batch)))
 
     def result(self) -> DataFrame:
         return self.layer.read()

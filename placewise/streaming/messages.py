@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.times import MICROS_PER_SECOND
-from placewise.operators.joins import lookup, tiled_join
+from placewise.operators.joins import tiled_join
 from placewise.operators.ranking import first_per_key
 from placewise.plans.events import MESSAGE, REACTION, acting_user, event_time, filter_event_type
 from placewise.sources import schemas
 from placewise.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT
 from placewise.sources.scratch import materialize
 from placewise.sources.tables import by_column
-from placewise.streaming.job import MergingJob
+from placewise.streaming.job import StreamJob
 
 UNIQUE_MESSAGES = schemas.struct(
     message_id=LONG, load_date=DATE, message_from=LONG, message_to=LONG, message=TEXT, lat=DOUBLE, lon=DOUBLE, date=DATE
@@ -20,7 +20,7 @@ SIGHTINGS = schemas.struct(event_type=TEXT, message_id=LONG, user_id=TEXT, time=
 MATCHES = schemas.struct(message_id=LONG, author_id=TEXT, message_time=INSTANT, reactor_id=TEXT, reaction_time=INSTANT)
 
 
-class UniqueMessages(MergingJob):
+class UniqueMessages(StreamJob):
     """Pass on each delivered message id once, from the day it first arrived.
 
     The output is its own memory of seen ids. ``dropDuplicates`` would not do: of the copies in one
@@ -28,32 +28,32 @@ class UniqueMessages(MergingJob):
     """
 
     source_schema = schemas.DELIVERIES
+    needs_whole_deliveries = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.messages = self.table("messages", UNIQUE_MESSAGES, by_column("load_date"))
+        self.messages = self.table("messages", UNIQUE_MESSAGES, by_column("load_date"), keys=["message_id"])
 
     def reduce(self, events: DataFrame) -> DataFrame:
         copies = filter_event_type(events, MESSAGE).select("*", "event.*").select(*UNIQUE_MESSAGES.names)
         return first_per_key(copies.dropna(subset=["message_id"]), ["message_id"], ["load_date"])
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        # The semi join can broadcast a small batch, so that the stored ids are scanned but not shuffled.
-        seen = self.messages.read().select("message_id").join(batch, "message_id", "left_semi")
+        seen = self.messages.rows_with(batch.select("message_id"))
         self.messages.append(change, batch.join(seen, "message_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.messages.read()
 
 
-class MessageReactions(MergingJob):
+class MessageReactions(StreamJob):
     """Match reactions to the messages they answer within ``hours``, once each, whichever arrives first."""
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24):
         super().__init__(spark, folder)
         self.window_micros = hours * 3600 * MICROS_PER_SECOND
         self.matches = self.table("matches", MATCHES)
-        self.seen = self.table("seen", SIGHTINGS)
+        self.seen = self.table("seen", SIGHTINGS, keys=["message_id"])
 
     def reduce(self, events: DataFrame) -> DataFrame:
         relevant = filter_event_type(events, MESSAGE, REACTION)
@@ -63,7 +63,7 @@ class MessageReactions(MergingJob):
         if self.seen.has(change):
             return
         arrived = batch.dropna()
-        earlier = lookup(self.seen.read(), arrived.select("message_id").distinct(), ["message_id"], "left_semi")
+        earlier = self.seen.rows_with(arrived.select("message_id").distinct())
         sightings = materialize(
             arrived.withColumn("is_new", F.lit(True))
             .union(earlier.withColumn("is_new", F.lit(False)))

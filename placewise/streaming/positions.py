@@ -11,8 +11,9 @@ from placewise.plans.stays import with_sender
 from placewise.session import settings
 from placewise.sources import schemas
 from placewise.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT
-from placewise.sources.tables import by_hash
-from placewise.streaming.job import MergingJob
+from placewise.sources.scratch import materialize
+from placewise.sources.tables import Table, by_column
+from placewise.streaming.job import StreamJob
 
 POSITIONS = schemas.struct(
     user_id=TEXT, message_id=LONG, event_datetime=INSTANT, lat=DOUBLE, lon=DOUBLE, zone_id=LONG, city=TEXT
@@ -32,17 +33,38 @@ _STATE_ON_DISK = {
 }
 
 
-class LastLocations(MergingJob):
+class PositionLog:
+    """Users' positions as a compacted part and the rows appended since, of which each user's greatest counts."""
+
+    def __init__(self, job: StreamJob):
+        self.table: Table = job.table("positions", schemas.struct(POSITIONS, part=TEXT), by_column("part"), ["user_id"])
+
+    def add(self, change: str, positions: DataFrame) -> None:
+        """Append, or compact if the appended part has outgrown the other, so a row is rewritten only a few times."""
+        if self.table.has(change):
+            return
+        if (self.table.folder / "part=appended").size() < (self.table.folder / "part=compacted").size():
+            self.table.append(change, positions.withColumn("part", F.lit("appended")))
+        else:
+            newest = _greatest(self.table.read().unionByName(positions, allowMissingColumns=True))
+            self.table.rewrite(change, newest.withColumn("part", F.lit("compacted")), None)
+
+    def read(self, users: DataFrame | None = None) -> DataFrame:
+        """The position of every user, or of each ``user_id`` given."""
+        return _greatest(self.table.read() if users is None else self.table.rows_with(users.select("user_id")))
+
+
+class LastLocations(StreamJob):
     """Keep every user's newest position and zone.
 
     A streaming aggregation holds one message per user, and only the users that a micro-batch
-    touches are geocoded and upserted.
+    touches are geocoded and stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, zones: Zones, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, zones: Zones):
         super().__init__(spark, folder)
         self.zones = zones
-        self.positions = self.table("positions", POSITIONS, by_hash("user_id", buckets))
+        self.positions = PositionLog(self)
 
     def start(self, source_path: str, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
         with settings(self.spark, _STATE_ON_DISK):
@@ -52,39 +74,38 @@ class LastLocations(MergingJob):
         return super().sink(_newest(events)).outputMode("update")
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        self.positions.update(change, added=_with_city(batch, self.zones), removed=batch.select("user_id"))
+        self.positions.add(change, _with_city(batch, self.zones))
 
     def result(self) -> DataFrame:
         return self.positions.read()
 
 
-class CityChanges(MergingJob):
+class CityChanges(StreamJob):
     """Append a notice whenever a user's position is in another city after a delivery than before it."""
 
     source_schema = schemas.DELIVERIES
     needs_whole_deliveries = True
 
-    def __init__(self, spark: SparkSession, folder: str, zones: Zones, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, zones: Zones):
         super().__init__(spark, folder)
         self.zones = zones
-        self.positions = self.table("positions", POSITIONS, by_hash("user_id", buckets))
+        self.positions = PositionLog(self)
         self.notices = self.table("notices", NOTICES)
 
     def load_history(self, events: DataFrame) -> None:
         """Take the starting positions from the log, before the first start. Doing so again changes nothing."""
-        self.positions.append("history", _with_city(_newest(events), self.zones))
+        self.positions.add("history", _with_city(_newest(events), self.zones))
 
     def reduce(self, events: DataFrame) -> DataFrame:
-        return _with_city(_newest(events, "load_date"), self.zones)
+        return _newest(events, "load_date")
 
     def merge(self, batch: DataFrame, change: str) -> None:
-        if self.positions.has(change):
+        if self.positions.table.has(change):
             return
-        stored = self.positions.read().join(batch, "user_id", "left_semi")
-        versions = batch.unionByName(stored, allowMissingColumns=True)
+        arrived = materialize(_with_city(batch, self.zones))
+        versions = arrived.unionByName(self.positions.read(batch), allowMissingColumns=True)
         self.notices.append(change, _city_changes(versions))
-        newest = last_per_key(versions, ["user_id"], _NEWNESS)
-        self.positions.update(change, added=newest, removed=batch.select("user_id"))
+        self.positions.add(change, _greatest(arrived))
 
     def result(self) -> DataFrame:
         return self.notices.read()
@@ -96,6 +117,10 @@ def _newest(events: DataFrame, *per: str) -> DataFrame:
     return last_per_key(messages, ["user_id", *per], _NEWNESS)
 
 
+def _greatest(positions: DataFrame) -> DataFrame:
+    return last_per_key(positions.select(*POSITIONS.names), ["user_id"], _NEWNESS).select(*POSITIONS.names)
+
+
 def _with_city(positions: DataFrame, zones: Zones) -> DataFrame:
     return zones.describe(zones.assign(positions)).drop("city_timezone")
 

@@ -11,12 +11,12 @@ from placewise.sources import schemas
 from placewise.sources.schemas import INSTANT, LONG, TEXT
 from placewise.sources.scratch import materialize
 from placewise.sources.tables import by_utc_month
-from placewise.streaming.job import MergingJob
+from placewise.streaming.job import StreamJob
 
 SESSIONS = schemas.struct(user_id=TEXT, session_start=INSTANT, session_end=INSTANT, **dict.fromkeys(KIND_COUNTS, LONG))
 
 
-class UserSessions(MergingJob):
+class UserSessions(StreamJob):
     """Keep all sessions, open ones included. A gap of more than ``gap_minutes`` starts a new one.
 
     Events are first counted in slots as long as the gap, inside which no session can end. An account
@@ -27,7 +27,7 @@ class UserSessions(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_seconds = gap_minutes * 60
-        self.sessions = self.table("sessions", SESSIONS, by_utc_month("session_start"))
+        self.sessions = self.table("sessions", SESSIONS, by_utc_month("session_start"), keys=["user_id"])
 
     def reduce(self, events: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_micros("event_datetime") / (self.gap_seconds * MICROS_PER_SECOND))
@@ -47,8 +47,16 @@ class UserSessions(MergingJob):
         if self.sessions.has(change):
             return
         spans = batch.groupBy("user_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+        earliest, latest = spans.agg(F.unix_micros(F.min("first")), F.unix_micros(F.max("last"))).first()
+        if earliest is None:
+            return
+        # As constants, these limits let the Parquet reader skip the files of other times.
+        gap = self.gap_seconds * MICROS_PER_SECOND
+        since, until = (F.timestamp_micros(F.lit(micros)) for micros in (earliest - gap, latest + gap))
+        stored = self.sessions.rows_with(spans.select("user_id"))
+        stored = stored.where((F.col("session_end") >= since) & (F.col("session_start") <= until))
         distance = F.greatest(seconds_between("session_end", "first"), seconds_between("last", "session_start"))
-        touched = lookup(self.sessions.read(), spans, ["user_id"]).where(distance <= self.gap_seconds)
+        touched = lookup(stored, spans, ["user_id"]).where(distance <= self.gap_seconds)
         touched = materialize(touched.select(*SESSIONS.names))
         united = self._unite(batch.union(touched))
         self.sessions.update(change, added=united, removed=touched.select("user_id", "session_start"))

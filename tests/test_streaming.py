@@ -1,20 +1,26 @@
 """Streams give the same result when their input comes in pieces and the job is lost along the way."""
 
+import os
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from placewise.functions.geo import is_located
+from placewise.operators.zones import Zones
+from placewise.plans import friend_history
 from placewise.plans.events import KINDS, is_kind
 from placewise.queries.source import Source
+from placewise.sources import schemas
 from placewise.streaming.announcements import FriendAnnouncements
 from placewise.streaming.counts import DailyClosing, HourlyZoneActivity
 from placewise.streaming.layer import LiveGeoEvents
 from placewise.streaming.messages import MessageReactions, UniqueMessages
 from placewise.streaming.positions import CityChanges, LastLocations
 from placewise.streaming.sessions import UserSessions
+from tests.builders import PERTH, SYDNEY, delivered, frame, message, subscription, write_table
 from tests.comparison import assert_meets_specification, assert_same_rows
 from tests.crashes import crash_at_move
 
@@ -56,7 +62,7 @@ def run_in_pieces(job, source: Source, inbox: Path, add_piece, stop_at: list[tup
     ("name", "job_type", "stop_at"),
     [
         ("stream_zone_activity", HourlyZoneActivity, [("hourly_counts", 3), ("hourly_senders", 3)]),
-        ("stream_last_location", LastLocations, [("positions", 4)]),
+        ("stream_last_location", LastLocations, [("positions", 2)]),
         ("stream_user_sessions", UserSessions, [("sessions", 3)]),
         ("stream_message_reactions", MessageReactions, [("matches", 2), ("seen", 1), ("seen", 2)]),
     ],
@@ -70,7 +76,7 @@ def test_streams_of_the_log(spark, source, odd_source, tmp_path, name, job_type,
 @pytest.mark.parametrize(
     ("name", "job_type", "stop_at"),
     [
-        ("stream_city_changes", CityChanges, [("notices", 2), ("positions", 3)]),
+        ("stream_city_changes", CityChanges, [("notices", 2), ("positions", 2)]),
         ("stream_friend_recommendations", FriendAnnouncements, [("known_pairs", 1), ("messages", 3)]),
     ],
 )
@@ -107,3 +113,76 @@ def test_the_live_layer_survives_a_replayed_batch(spark, source, odd_source, tmp
     for name in ("3", ".3.crc"):
         (tmp_path / "job/checkpoint/commits" / name).unlink()
     assert_meets_specification(job.catch_up(str(tmp_path / "inbox")), odd_source, "stream_geo_events")
+
+
+@pytest.mark.parametrize("limits", [(0, 100), (0, 0)], ids=["matrix", "join"])
+def test_the_live_layer_takes_a_city_list_of_any_length(spark, source, odd_source, tmp_path, limits):
+    job = LiveGeoEvents(spark, str(tmp_path / "job"), Zones(source.zones.cities, *limits))
+    assert_meets_specification(job.catch_up(source.deliveries_path), odd_source, "stream_geo_events")
+
+
+def test_deliveries_count_by_load_date_and_an_older_one_is_refused(spark, tmp_path):
+    def deliver(load_date, modified):
+        rows = delivered(load_date, message(1, 1, "2022-12-01 10:00:00"))
+        os.utime(write_table(tmp_path / f"inbox/{load_date}.parquet", rows, schemas.DELIVERIES), (modified, modified))
+
+    job, inbox = UniqueMessages(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    deliver("2022-12-31", modified=1000)
+    deliver("2022-12-30", modified=2000)
+    with pytest.raises(ValueError, match="split a delivery"):
+        job.start(inbox, max_files=1)
+    assert_same_rows(job.catch_up(inbox).selectExpr("string(load_date)"), [("2022-12-30",)])
+    deliver("2022-12-29", modified=3000)
+    with pytest.raises(Exception, match="2022-12-29 came after the delivery of 2022-12-31"):
+        job.catch_up(inbox)
+
+
+def test_only_changed_users_look_for_new_friends(spark, source, tmp_path, monkeypatch):
+    spots = {user: (SYDNEY[0] + user // 4 * 0.05, SYDNEY[1]) for user in range(400)}
+    history = [message(user, user, "2022-01-01 10:00:00", spot) for user, spot in spots.items()]
+    history += [subscription(str(user), 7, "2022-01-01 10:00:00") for user in spots]
+    moved = delivered("2022-12-30", message(1000, 0, "2022-12-29 10:00:00", spots[200]))
+    sides, pairs_involving = [], friend_history.pairs_involving
+
+    def watched(points, others, *rule):
+        sides.append(({row.user for row in points.collect()}, others.count()))
+        return pairs_involving(points, others, *rule)
+
+    monkeypatch.setattr(friend_history, "pairs_involving", watched)
+    job = FriendAnnouncements(spark, str(tmp_path / "job"), source.zones)
+    job.load_history(frame(spark, history, schemas.EVENTS))
+    result = job.catch_up(write_table(tmp_path / "delivery.parquet", moved, schemas.DELIVERIES))
+    assert_same_rows(result.select("user_left", "user_right"), [("0", str(user)) for user in range(200, 204)])
+    old_and_new_neighbours = 3 + 4
+    assert sides == [({"0"}, old_and_new_neighbours)]
+
+
+def bytes_read(spark) -> int:
+    """All that the session has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
+@pytest.mark.parametrize(
+    "job_type", [LastLocations, CityChanges, HourlyZoneActivity, UniqueMessages, MessageReactions, UserSessions]
+)
+def test_a_small_batch_reads_and_rewrites_little_of_the_state(spark, source, tmp_path, job_type):
+    def stored() -> dict[Path, int]:
+        return {path: path.stat().st_size for path in tmp_path.glob("job/**/*.parquet") if "_changes" not in path.parts}
+
+    zones = [source.zones] if job_type in (LastLocations, CityChanges, HourlyZoneActivity) else []
+    job, inbox = job_type(spark, str(tmp_path / "job"), *zones), tmp_path / "inbox"
+    time = F.expr("string(TIMESTAMP_NTZ '2022-01-01 00:00:00' + make_dt_interval(int(id % 12 * 30), 0, 0, id % 80000))")
+    event = F.col("event").withField("message_id", F.xxhash64("id")).withField("message_from", F.xxhash64("id"))
+    template = frame(spark, delivered("2022-12-30", message(0, 0, "2022-01-01", SYDNEY)), schemas.DELIVERIES)
+    many = template.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(200_000))))
+    many.withColumn("event", event.withField("datetime", time)).drop("id").write.parquet(str(inbox))
+    job.catch_up(str(inbox))
+
+    known = spark.read.parquet(str(inbox)).first().event
+    late = message(known.message_id, known.message_from, known.datetime, PERTH)
+    write_table(inbox / "small.parquet", delivered("2022-12-31", late), schemas.DELIVERIES)
+    before, read_before = stored(), bytes_read(spark)
+    job.start(str(inbox)).awaitTermination()
+    read, written = bytes_read(spark) - read_before, sum(size for path, size in stored().items() if path not in before)
+    assert max(read, written) < sum(before.values()) / 2
