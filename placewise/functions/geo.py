@@ -35,10 +35,15 @@ def is_on_map(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> Column:
 
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance between named columns; null if any is null, and never NaN for finite ones."""
+    return F.expr(haversine_sql(lat1, lon1, lat2, lon2))
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """The same as SQL text, for use inside a lambda."""
     north, east = f"radians({lat2} - {lat1})", f"radians({lon2} - {lon1})"
     squared = f"pow(sin({north} / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin({east} / 2), 2)"
     distance = f"asin(least(sqrt(abs({squared})), 1d)) * {2 * EARTH_RADIUS_KM}d"
-    return F.expr(f"if({north} + {east} IS NULL, NULL, {distance})")
+    return f"if({north} + {east} IS NULL, NULL, {distance})"
 
 
 def arc_km(chord: Column) -> Column:

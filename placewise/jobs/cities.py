@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.operators.joins import label_changes
 from placewise.operators.zones import Zones
-from placewise.plans.cities import city_dimension, parse_revision, rejected_sites, revised_cities
+from placewise.plans.cities import city_dimension, parse_revision, revised_cities, with_rejection
 from placewise.sources import schemas
 from placewise.sources.cities import read_city_file, read_timezones
 from placewise.sources.lake import city_table
@@ -21,16 +21,16 @@ REJECTED_LINES = schemas.struct(schemas.NUMBERED_LINES, reason=schemas.TEXT)
 
 def load_cities(spark: SparkSession, cities_path: str, timezones_path: str | None = None) -> DataFrame:
     """The usable cities of a city file. Each of the others is logged and does not stop the job."""
-    listed = read_city_file(spark, cities_path)
-    for city in rejected_sites(listed).toLocalIterator():
+    listed = with_rejection(read_city_file(spark, cities_path))
+    for city in listed.where("reason IS NOT NULL").toLocalIterator():
         log.warning("left out city %s %r at (%r, %r): %s", city.id, city.city, city.lat, city.lng, city.reason)
-    return city_dimension(listed, read_timezones(spark, timezones_path))
+    return city_dimension(listed.where("reason IS NULL"), read_timezones(spark, timezones_path))
 
 
 def load_zones(spark: SparkSession, cities_path: str, timezones_path: str | None = None) -> Zones:
     """The zones of a city file, or of a stored city table, which has its own time zones and any revisions."""
     table = city_table(spark, cities_path)
-    if any(name.endswith(".parquet") for name in table.folder.names()):
+    if any(name.endswith(".parquet") for name in table.current_folder().names()):
         return Zones(table.read())
     return Zones(load_cities(spark, cities_path, timezones_path))
 

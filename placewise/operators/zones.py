@@ -1,26 +1,25 @@
-"""Zones: every position belongs to its nearest city, however far, and to the lowest id on ties.
+"""Zones: every position belongs to its nearest city, however far.
 
-The nearest city is the one whose unit vector has the greatest dot product with the position's.
-That takes a few multiplications per city and no trigonometry, and no event is multiplied or
-shuffled for it. How the cities reach the tasks depends on how many there are:
+One rule decides, however many cities there are: the least haversine distance, to the micrometre,
+and then the lowest id. It is applied to a shortlist that is certain to hold the winner, and only
+the way to that shortlist depends on the length of the city list:
 
-* up to ``MAX_COMPILED_CITIES``, as constants in the generated code;
-* up to ``MAX_BROADCAST_CITIES``, as a matrix that Arrow batches are multiplied with;
-* beyond that they stay a table, searched with a distributed join. Only this way cannot serve a stream.
+* up to ``MAX_COMPILED_CITIES``, dot products of unit vectors as column expressions;
+* up to ``MAX_BROADCAST_CITIES``, the same dot products as a matrix product per Arrow batch;
+* beyond that, a distributed search of the city table.
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from placewise.functions.geo import haversine_km, unit_vector
+from placewise.functions.geo import haversine_km, haversine_sql, unit_vector
 from placewise.operators.joins import lookup
 from placewise.operators.nearest import nearest_candidates
 from placewise.operators.ranking import top_per_key
@@ -30,19 +29,22 @@ from placewise.sources.scratch import materialize
 MAX_COMPILED_CITIES = 48
 MAX_BROADCAST_CITIES = 20_000
 
-# Dot products closer than this differ by floating-point error only.
-_TIE = 1e-15
+_MICROMETRES_PER_KM = 1e9
+# Cities whose dot products differ by more than this are several micrometres apart in distance.
+_SHORTLIST_MARGIN = 1e-12
 _PRODUCTS_PER_BLOCK = 1 << 22
 
 
 class Zones:
-    """The zones of a city table with the columns ``id``, ``city``, ``lat``, ``lng`` and ``timezone``."""
+    """The zones of a city table with a unique ``id`` and the columns ``city``, ``lat``, ``lng`` and ``timezone``."""
 
     def __init__(
         self, cities: DataFrame, max_compiled: int = MAX_COMPILED_CITIES, max_broadcast: int = MAX_BROADCAST_CITIES
     ):
         self._table = cities
         first = cities.orderBy("id").limit(max_broadcast + 1).collect()
+        if repeated := [city for city, rows in Counter(city.id for city in first).items() if rows > 1]:
+            raise ValueError(f"the city table repeats the ids {repeated}")
         self._listed = first if len(first) <= max_broadcast else None
         self._is_compiled = 0 < len(first) <= min(max_compiled, max_broadcast)
 
@@ -73,18 +75,18 @@ class Zones:
 
     def _attach(self, rows: DataFrame, zone: str, attributes: Mapping[str, str]) -> DataFrame:
         if self._is_compiled:
-            return rows.withColumns({name: self._attribute(source, zone) for name, source in attributes.items()})
+            return rows.withColumns({name: self._by_id(source)[F.col(zone)] for name, source in attributes.items()})
         table = self.cities.select("id", *attributes.values()).toDF(zone, *attributes)
         return lookup(rows, table, [zone], "left")
 
-    def _attribute(self, column: str, zone: str) -> Column:
-        """A column of the city whose id is in ``zone``, from a constant hash table without collisions."""
-        size = next(size for size in count(1) if len({city.id % size for city in self._listed}) == len(self._listed))
-        slots = {city.id % size: {"id": city.id, "value": city[column]} for city in self._listed}
-        kind = f"array<struct<id: long, value: {self._table.schema[column].dataType.simpleString()}>>"
-        table = F.from_json(F.lit(json.dumps(list(map(slots.get, range(size))))), kind)
-        entry = F.get(table, F.expr(f"int(pmod({zone}, {size}))"))
-        return F.when(entry["id"] == F.col(zone), entry["value"])
+    def _by_id(self, column: str) -> Column:
+        return F.map_from_entries(self._constant(self._listed, "id", column))
+
+    def _constant(self, cities: Sequence[Row], *columns: str) -> Column:
+        """Some columns of some cities as a literal array of structs, which crosses to the JVM in one call."""
+        fields = ", ".join(self._table.schema[name].simpleString() for name in columns)
+        values = json.dumps([{name: city[name] for name in columns} for city in cities])
+        return F.from_json(F.lit(values), f"array<struct<{fields}>>")
 
     def _nearest(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add one column of city ids per name, nearest first."""
@@ -92,9 +94,27 @@ class Zones:
             return _nearest_by_join(points, self.cities, names)
         if not self._listed:
             return points.where(F.lit(False)).withColumns(dict.fromkeys(names, F.lit(None).cast("long")))
-        centres = _unit_vectors(*np.array([(city.lat, city.lng) for city in self._listed]).T)
-        search = _nearest_in_code if self._is_compiled else _nearest_by_matrix
-        return search(points, np.array([city.id for city in self._listed]), centres, names)
+        contenders = _first_per_centre(self._listed, len(names))
+        centres = _unit_vectors(*np.array([(city.lat, city.lng) for city in contenders]).T)
+        shortlist = _shortlist_in_code if self._is_compiled else _shortlist_by_matrix
+        rows = shortlist(points, centres, len(names)).withColumn("_cities", self._constant(contenders, "id", "lat", "lng"))
+
+        distance = f"rint({haversine_sql('lat', 'lon', '_city.lat', '_city.lng')} * {_MICROMETRES_PER_KM}d)"
+        ranked = f"sort_array(transform(transform(_shortlist, _at -> _cities[_at]), _city -> ({distance}, _city.id))).id"
+        ids = F.expr(f"if(size(_shortlist) = 1, array(_cities[_shortlist[0]].id), {ranked})")
+        # Without this one-row generator, a caller's filter on the zone would be pushed down with a copy of all this.
+        rows = rows.select(*points.columns, ids.alias("_ids")).withColumn("_ids", F.explode(F.array("_ids")))
+        return rows.select(*points.columns, *(F.get("_ids", rank).alias(name) for rank, name in enumerate(names)))
+
+
+def _first_per_centre(cities: Sequence[Row], count: int) -> list[Row]:
+    """Of cities in order of id, those that are among the first ``count`` on their spot; no other can win."""
+    seen, first = Counter(), []
+    for city in cities:
+        seen[city.lat, city.lng] += 1
+        if seen[city.lat, city.lng] <= count:
+            first.append(city)
+    return first
 
 
 def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -102,51 +122,40 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
-def _nearest_in_code(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
-    scores = {city: f"_x * {x!r}d + _y * {y!r}d + _z * {z!r}d" for city, (x, y, z) in zip(ids, centres.tolist())}
-    rows = points.withColumns({f"_{axis}": value for axis, value in unit_vector().items()})
-    for name in names[: len(ids)]:
-        best = _in_own_method(f"greatest(-2d, {', '.join(scores.values())})")
-        cases = " ".join(f"WHEN {score} > _bar THEN {city}L" for city, score in scores.items())
-        winner = _in_own_method(f"CASE {cases} ELSE {ids[0]}L END")
-        rows = rows.withColumn("_bar", best - _TIE).withColumn("_winner", winner)
-        # Without this one-row generator, a caller's filter on the zone would be pushed down with a copy of all this.
-        rows = rows.withColumn(name, F.explode(F.array("_winner")))
-        scores = {city: f"if({name} = {city}L, -2d, {score})" for city, score in scores.items()}
-    missing = (F.lit(None).cast("long").alias(name) for name in names[len(ids) :])
-    return rows.select(*points.columns, *names[: len(ids)], *missing)
-
-
-def _in_own_method(expression: str) -> Column:
-    """Spark generates a separate method for a long expression that occurs twice, and small methods compile sooner."""
-    value = F.expr(expression)
-    return F.least(value, value)
+def _shortlist_in_code(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Add ``_shortlist``: the indices of the centres that may be nearest or, with a ``count`` of 2, second."""
+    scores = F.expr(f"array({', '.join(f'_x * {x!r}d + _y * {y!r}d + _z * {z!r}d' for x, y, z in centres.tolist())})")
+    bar = f"{'_best' if count == 1 else '_second'} - {_SHORTLIST_MARGIN}d"
+    is_clear = f"size(_others) = {len(centres) - 1} AND _second < {bar}"
+    close = f"filter(sequence(0, {len(centres) - 1}), _at -> _scores[_at] >= {bar})"
+    return (
+        points.withColumns({f"_{axis}": value for axis, value in unit_vector().items()})
+        .withColumns({"_scores": scores, "_best": F.array_max(scores)})
+        .selectExpr("*", "array_remove(_scores, _best) AS _others", "coalesce(array_max(_others), -2d) AS _second")
+        .selectExpr("*", f"if({is_clear}, array(int(array_position(_scores, _best)) - 1), {close}) AS _shortlist")
+    )
 
 
-def _nearest_by_matrix(points: DataFrame, ids: np.ndarray, centres: np.ndarray, names: Sequence[str]) -> DataFrame:
-    tie, block_rows, vector = _TIE, _PRODUCTS_PER_BLOCK // len(ids), unit_vector()
+def _shortlist_by_matrix(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    margin, block_rows, rank = _SHORTLIST_MARGIN, _PRODUCTS_PER_BLOCK // len(centres), min(count, len(centres))
 
-    @F.pandas_udf(", ".join(f"{name} long" for name in names))
-    def nearest(x: pd.Series, y: pd.Series, z: pd.Series) -> pd.DataFrame:
-        vectors = np.column_stack([x, y, z])
-        found = {name: pd.array([None] * len(x), dtype="Int64") for name in names}
+    @F.arrow_udf("array<int>")
+    def shortlist(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+        vectors, blocks = np.column_stack([x, y, z]), []
         for start in range(0, len(vectors), block_rows):
             scores = vectors[start : start + block_rows] @ centres.T
-            for name in names[: len(ids)]:
-                winners = (scores > scores.max(axis=1, keepdims=True) - tie).argmax(axis=1)
-                found[name][start : start + block_rows] = ids[winners]
-                scores[np.arange(len(scores)), winners] = -np.inf
-        return pd.DataFrame(found)
+            bar = scores.max(axis=1) if rank == 1 else np.partition(scores, -rank)[:, -rank]
+            row, index = np.nonzero(scores >= bar[:, None] - margin)
+            blocks.append(pa.ListArray.from_arrays(np.searchsorted(row, range(len(bar) + 1)), index.astype(np.int32)))
+        return pa.concat_arrays(blocks)
 
-    return points.withColumn("_nearest", nearest(*vector.values())).select(*points.columns, "_nearest.*")
+    return points.withColumn("_shortlist", shortlist(*unit_vector().values()))
 
 
 def _nearest_by_join(points: DataFrame, cities: DataFrame, names: Sequence[str]) -> DataFrame:
-    if points.isStreaming:
-        raise ValueError("the city list is too long to geocode a stream; geocode its micro-batches instead")
     targets = cities.select("id", "lat", "lng").toDF("target_id", "target_lat", "target_lon")
     positions = points.select("lat", "lon").distinct()
-    candidates = nearest_candidates(positions, targets, len(names), measure=lambda km: F.round(km, 9))
+    candidates = nearest_candidates(positions, targets, len(names), lambda km: F.rint(km * _MICROMETRES_PER_KM))
     ranked = top_per_key(candidates, ["lat", "lon"], ["distance", "target_id"], len(names))
     by_position = ranked.groupBy("lat", "lon").agg(
         *(F.max(F.when(F.col("rank") == rank, F.col("target_id"))).alias(name) for rank, name in enumerate(names, 1))

@@ -1,6 +1,6 @@
 """From the city file and its revisions to the typed city table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.columns import parse_decimal_comma
@@ -27,10 +27,13 @@ def usable_sites(listed: DataFrame) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & is_on_map("lat", "lng"))
 
 
-def rejected_sites(listed: DataFrame) -> DataFrame:
-    """The other cities or places, unchanged, with the ``reason``."""
-    reason = F.when(F.col("id").isNull(), "bad_id").otherwise(coordinate_problem())
-    return listed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+def with_rejection(listed: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a listed city cannot be a zone centre, or null. Of a repeated id, the first row counts."""
+    problem = F.when(F.col("id").isNull(), "bad_id").otherwise(coordinate_problem())
+    numbered = listed.withColumns({"_problem": problem, "_row": F.monotonically_increasing_id()})
+    is_repeat = F.row_number().over(Window.partitionBy("id", "_problem").orderBy("_row")) > 1
+    reason = F.coalesce("_problem", F.when(is_repeat, "repeated_id"))
+    return numbered.withColumn("reason", reason).sortWithinPartitions("_row").drop("_problem", "_row")
 
 
 def with_timezone(rows: DataFrame, timezones: DataFrame) -> DataFrame:

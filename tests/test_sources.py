@@ -57,12 +57,12 @@ def test_convertible_types_are_read_as_declared(spark, tmp_path):
 
 def test_city_file_with_built_in_time_zones(spark, tmp_path, caplog):
     lines = ["id;city;lat;lng", "1;Hobart;-42,88;147,33", "2;Darwin; -12.4;130,8", "3;Lost;;1", "4;Far;95;1"]
-    (tmp_path / "cities.csv").write_text("\n".join([*lines, "x;Unnumbered;1;1"]))
+    (tmp_path / "cities.csv").write_text("\n".join([*lines, "x;Unnumbered;1;1", "1;Hobart again;1;1"]))
     with caplog.at_level(logging.WARNING, "placewise"):
         cities = load_cities(spark, str(tmp_path / "cities.csv"))
     assert_same_rows(cities, [(1, "Hobart", -42.88, 147.33, "Australia/Sydney"), (2, "Darwin", -12.4, 130.8, None)])
     reasons = [record.getMessage().rpartition(" ")[2] for record in caplog.records]
-    assert reasons == ["unreadable_coordinates", "coordinates_out_of_range", "bad_id"]
+    assert reasons == ["unreadable_coordinates", "coordinates_out_of_range", "bad_id", "repeated_id"]
 
 
 def test_settings_are_put_back(spark):
@@ -116,6 +116,23 @@ def test_a_failed_write_leaves_the_table_readable(spark, stocked):
     assert not table.has("more")
 
 
+@pytest.mark.parametrize("move", [1, 2, 3])
+def test_a_replacement_that_is_stopped_at_any_move_leaves_the_previous_rows(spark, stocked, move):
+    table, rows = stocked(), frame(spark, [("c", 4)], ITEMS)
+    with crash_at_move(move):
+        table.replace(rows)
+    assert table.read().count() == 3
+    assert spark.read.parquet(table.reopen().folder.uri).count() == 3
+    assert_same_rows(table.replace(rows), [("c", 4)])
+
+
+def test_a_lost_table_is_not_taken_for_an_empty_one(stocked):
+    table = stocked()
+    table.folder.move_to(table.folder.parent / "elsewhere")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        table.read()
+
+
 def test_a_change_happens_once(spark, stocked):
     table = stocked()
     for _ in range(2):
