@@ -1,13 +1,15 @@
 """Keeping the geocoded layer and the marts current from daily deliveries, without rebuilding them.
 
-A merge first writes down which deliveries it covers and which rows the layer gains and loses. The
+A merge first writes down which delivered files it covers and which rows the layer gains and loses. The
 layer and each mart then catch up with that record on their own, and remember how far they got. So a
 job can stop anywhere and be run again, and the weekly zone refresh can lag behind the daily ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from placewise.functions.times import CALENDAR_WEEK, ISO_WEEK
 from placewise.jobs.cities import load_zones
 from placewise.operators.joins import label_changes, lookup
+from placewise.operators.ranking import first_per_key
 from placewise.plans.events import MESSAGE, filter_event_type
 from placewise.plans.geocoding import geo_events, layer_changes
 from placewise.plans.stays import LONG_STAY_DAYS, Fallback
@@ -25,18 +28,36 @@ from placewise.sources import schemas
 from placewise.sources.events import read_deliveries
 from placewise.sources.lake import geo_layer, user_mart_table, zone_mart_table
 from placewise.sources.scratch import materialize
-from placewise.sources.tables import Table
+from placewise.sources.tables import Table, project_to
 
 _MERGES = "_merges"
 _CHANGED_ROWS = schemas.struct(schemas.GEO_EVENTS, is_removed=schemas.BOOLEAN)
 
 
+class DeliveredFile(NamedTuple):
+    """The rows of one load date in one file. Their ``checksum`` adds up over files, whatever the order of the rows."""
+
+    load_date: str
+    path: str
+    size: int
+    checksum: int
+
+
 @dataclass(frozen=True)
 class Merge:
-    """The record of one merge. A folder of the same name holds the layer rows that it adds and removes."""
+    """The record of one merge. A folder of the same name holds the layer rows that it adds and removes.
+
+    It stems either from delivered ``files`` or from a ``correction`` of stored rows, such as a step of a rezoning.
+    """
 
     name: str
-    load_dates: list[date]
+    files: list[DeliveredFile]
+    correction: str | None
+
+    @property
+    def load_dates(self) -> list[date]:
+        """The deliveries that the merge took rows from."""
+        return sorted({date.fromisoformat(file.load_date) for file in self.files})
 
 
 def open_layer(spark: SparkSession, layer_path: str) -> Table:
@@ -56,22 +77,34 @@ def recorded_merges(layer: Table) -> list[Merge]:
 def merge_geo_events(
     spark: SparkSession, deliveries_path: str, cities_path: str, layer_path: str, timezones_path: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries that the stored geocoded layer does not hold yet, and return the layer.
+    """Merge the delivered files that the stored geocoded layer does not hold yet, and return the layer.
 
-    A date's folder is rewritten only if it loses a message, and gets one more file if it only gains rows.
+    A delivery may come in several files, at different times. Rows that were merged before are known by
+    their checksum, also under another path; a merged file that has changed in place is an error.
     """
-    layer = open_layer(spark, layer_path)
-    merges = recorded_merges(layer)
-    merged = [load_date for merge in merges for load_date in merge.load_dates]
-    pending = read_deliveries(spark, deliveries_path).where(~F.col("load_date").isin(merged))
-    load_dates = sorted(load_date for (load_date,) in pending.select("load_date").distinct().collect())
-    if load_dates:
+    layer, delivered = open_layer(spark, layer_path), read_deliveries(spark, deliveries_path)
+    if files := _new_files(delivered, [file for merge in recorded_merges(layer) for file in merge.files]):
+        origin = F.concat_ws(" ", "load_date", "_metadata.file_path")
+        pending = delivered.where(F.col("_metadata.file_path").isin([file.path for file in files]))
+        pending = pending.where(origin.isin([f"{file.load_date} {file.path}" for file in files]))
         zones = load_zones(spark, cities_path, timezones_path)
-        changes = layer_changes(layer.read(), materialize(geo_events(pending, zones)), zones)
-        _apply(layer, _record_merge(layer, len(merges), load_dates, changes))
+        merge_changes(layer, layer_changes(layer.read(), materialize(geo_events(pending, zones)), zones), files)
     return layer.read()
 
 
+def merge_changes(
+    layer: Table, changes: DataFrame, files: Sequence[DeliveredFile] = (), correction: str | None = None
+) -> None:
+    """Record the rows that the layer gains and, where ``is_removed``, loses, and apply them to it.
+
+    The rows are written first; the merge exists once the file that names its origin does.
+    """
+    merge = Merge(f"merge-{len(recorded_merges(layer)):08d}-{uuid4().hex[:8]}", list(files), correction)
+    changes.write.parquet((layer.folder / f"{_MERGES}/{merge.name}").uri)
+    (layer.folder / f"{_MERGES}/{merge.name}.json").write_json({"files": merge.files, "correction": correction})
+    _apply(layer, merge)
+
+
 def upsert_user_mart(
     spark: SparkSession,
     layer_path: str,
@@ -81,43 +114,49 @@ def upsert_user_mart(
 ) -> DataFrame:
     """Recompute the users who gained or lost a message in merges that the stored user mart has not seen.
 
-    Returns the whole mart, with the ``change`` that this call made to each row.
+    Returns the whole mart, with the ``change`` that this call, or the stopped one it finishes, made to each row.
     """
-    layer, mart = open_layer(spark, layer_path), user_mart_table(spark, mart_path).reopen()
-    unseen = _unseen_by(mart, recorded_merges(layer))
-    if not unseen:
-        return mart.read().withColumn("change", F.lit("unchanged"))
-    users = materialize(filter_event_type(_changed_rows(layer, unseen), MESSAGE).select("user_id").distinct())
-    messages = lookup(filter_event_type(layer.read(), MESSAGE), users, ["user_id"], "left_semi")
-    outdated = lookup(mart.read(), users, ["user_id"], "left_semi")
-    return _swap_rows(mart, unseen[-1], outdated, user_mart(messages, more_than_days, fallback), ["user_id"])
+    layer, mart = open_layer(spark, layer_path), user_mart_table(spark, mart_path)
+
+    def recompute(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        users = materialize(filter_event_type(changed, MESSAGE).select("user_id").distinct())
+        messages = lookup(filter_event_type(layer.read(), MESSAGE), users, ["user_id"], "left_semi")
+        return mart.rows_with(users), user_mart(messages, more_than_days, fallback)
+
+    return _catch_up(mart, layer, ["user_id"], recompute)
 
 
 def update_zone_mart(spark: SparkSession, layer_path: str, mart_path: str, iso_weeks: bool = False) -> DataFrame:
     """Recompute the weeks and months touched by merges that the stored zone mart has not seen.
 
-    Returns the whole mart, with the ``change`` that this call made to each row.
+    Returns the whole mart, with the ``change`` that this call, or the stopped one it finishes, made to each row.
     """
-    layer, mart = open_layer(spark, layer_path), zone_mart_table(spark, mart_path).reopen()
-    unseen = _unseen_by(mart, recorded_merges(layer))
-    if not unseen:
-        return mart.read().withColumn("change", F.lit("unchanged"))
+    layer, mart = open_layer(spark, layer_path), zone_mart_table(spark, mart_path)
     weeks = ISO_WEEK if iso_weeks else CALENDAR_WEEK
-    outdated, fresh = restate(mart.read(), layer.read(), _changed_rows(layer, unseen), weeks)
-    return _swap_rows(mart, unseen[-1], outdated, fresh, ["week", "zone_id"])
-
-
-def _record_merge(layer: Table, number: int, load_dates: Sequence[date], changes: DataFrame) -> Merge:
-    """The rows are written first; the merge exists once the file that lists its deliveries does."""
-    name = f"merge-{number:08d}-{uuid4().hex[:8]}"
-    changes.write.parquet((layer.folder / f"{_MERGES}/{name}").uri)
-    (layer.folder / f"{_MERGES}/{name}.json").write_json([load_date.isoformat() for load_date in load_dates])
-    return _read_merge(layer, name)
+    return _catch_up(mart, layer, ["week", "zone_id"], lambda rows: restate(mart.read(), layer.read(), rows, weeks))
+
+
+def _new_files(delivered: DataFrame, merged: list[DeliveredFile]) -> list[DeliveredFile]:
+    """Files that are recorded with their path and size are not opened. One row per other file is collected."""
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    unlisted = delivered.where(~F.concat_ws(" ", path, size).isin([f"{file.path} {file.size}" for file in merged]))
+    checksum = F.sum(F.xxhash64(*schemas.EVENTS.names).cast("decimal(20)"))
+    totals = unlisted.groupBy(F.col("load_date").cast("string"), path, size).agg(checksum).collect()
+    found, new = sorted(DeliveredFile(*row[:-1], int(row[-1])) for row in totals), []
+    for load_date in sorted({file.load_date for file in found}):
+        known = {file.path: file.checksum for file in merged if file.load_date == load_date}
+        files = [file for file in found if file.load_date == load_date and file.checksum not in known.values()]
+        if known and sum(file.checksum for file in files) == sum(known.values()):
+            continue
+        if changed := [file.path for file in files if file.path in known]:
+            raise ValueError(f"the delivery of {load_date} has changed in {changed[0]} since it was merged")
+        new += files
+    return new
 
 
 def _read_merge(layer: Table, name: str) -> Merge:
-    load_dates = (layer.folder / f"{_MERGES}/{name}.json").read_json()
-    return Merge(name, list(map(date.fromisoformat, load_dates)))
+    record = (layer.folder / f"{_MERGES}/{name}.json").read_json()
+    return Merge(name, [DeliveredFile(*file) for file in record["files"]], record["correction"])
 
 
 def _changed_rows(layer: Table, merges: Sequence[Merge]) -> DataFrame:
@@ -127,7 +166,8 @@ def _changed_rows(layer: Table, merges: Sequence[Merge]) -> DataFrame:
 
 def _apply(layer: Table, merge: Merge) -> None:
     rows = _changed_rows(layer, [merge])
-    removed = rows.where("is_removed").select("date", "event_type", "message_id")
+    identity = schemas.GEO_EVENTS.names if merge.correction else ["date", "event_type", "message_id"]
+    removed = rows.where("is_removed").select(*identity)
     layer.update(merge.name, added=rows.where("NOT is_removed"), removed=removed)
 
 
@@ -136,9 +176,28 @@ def _unseen_by(table: Table, merges: list[Merge]) -> list[Merge]:
     return merges[seen:]
 
 
-def _swap_rows(mart: Table, through: Merge, outdated: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace the outdated rows by the fresh ones; an outdated key without a fresh row is thereby deleted."""
-    outdated = materialize(outdated)
-    labelled = materialize(label_changes(fresh, outdated, keys))
-    mart.update(through.name, added=labelled, removed=outdated.select(*keys))
+def _catch_up(
+    mart: Table, layer: Table, keys: list[str], recompute: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+) -> DataFrame:
+    """Replace the outdated rows by the fresh ones, both from ``recompute``; an outdated key without a fresh row goes.
+
+    What each changed key held before is stored first, so a call that finishes a stopped one still knows it.
+    """
+    changes = mart.unfinished()
+    if unseen := _unseen_by(mart.reopen(), recorded_merges(layer)):
+        changes.append(unseen[-1].name)
+        outdated, fresh = (materialize(project_to(rows, mart.schema)) for rows in recompute(_changed_rows(layer, unseen)))
+        absent = lookup(fresh, outdated.select(*keys), keys, "left_anti").withColumn("existed", F.lit(False))
+        _earlier_rows(mart, changes[-1]).append("rows", outdated.withColumn("existed", F.lit(True)).union(absent))
+        mart.update(changes[-1], added=fresh, removed=outdated.select(*keys))
+    if not changes:
+        return mart.read().withColumn("change", F.lit("unchanged"))
+    versions = (_earlier_rows(mart, change).read().withColumn("before", F.lit(change)) for change in changes)
+    starting = first_per_key(reduce(DataFrame.union, versions), keys, ["before"])
+    labelled = label_changes(lookup(mart.read(), starting, keys, "left_semi"), starting.where("existed"), keys)
     return lookup(mart.read(), labelled.select(*keys, "change"), keys, "left").fillna({"change": "unchanged"})
+
+
+def _earlier_rows(mart: Table, change: str) -> Table:
+    path = (mart.folder / f"_before/{change}").uri
+    return Table(mart.spark, path, schemas.struct(mart.schema, existed=schemas.BOOLEAN))

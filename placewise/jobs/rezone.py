@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.jobs.cities import load_zones
-from placewise.jobs.deliveries import open_layer
+from placewise.jobs.deliveries import merge_changes, open_layer, recorded_merges
 from placewise.operators.zones import Zones
 from placewise.plans.geocoding import rezone
+from placewise.sources import schemas
 from placewise.sources.tables import Table
 
+_PLACEMENT = ("zone_id", "city", "city_timezone")
+
 
 def rezone_geo_events(
     spark: SparkSession,
@@ -20,7 +23,8 @@ def rezone_geo_events(
 ) -> DataFrame:
     """Give every stored event its nearest city in the new list, and report the moves between zones.
 
-    Only dates in which something changes are rewritten, some at a time. Started again under the same
+    Only dates in which something changes are rewritten, some at a time. Each step is recorded as a merge,
+    which the stored marts catch up with at their next update. Started again under the same
     ``backfill_name``, the job goes on after its last finished step. The report is stored before the
     first step, since the old zones are gone afterwards.
     """
@@ -33,14 +37,24 @@ def rezone_geo_events(
     report.append("report", moves)
 
     dates = layer.partitions_of(report.read().select(F.explode("changed_dates").alias("date")))
+    finished = {merge.correction for merge in recorded_merges(layer)}
     for start in range(0, len(dates), dates_per_step):
         step = dates[start : start + dates_per_step]
-        layer.rewrite(f"rezone-{backfill_name}-{step[0]}-{step[-1]}", rezone(layer.read(step), zones), step)
+        if (name := f"rezone-{backfill_name}-{step[0]}-{step[-1]}") not in finished:
+            merge_changes(layer, _changed_placements(layer.read(step), zones), correction=name)
     return report.read().drop("changed_dates")
 
 
+def _changed_placements(layer: DataFrame, zones: Zones) -> DataFrame:
+    """Each row whose zone, city or time zone changes, as it will be and, with ``is_removed``, as it was."""
+    placement = F.struct(*_PLACEMENT)
+    moved = rezone(layer.withColumn("old_placement", placement), zones).where(F.col("old_placement") != placement)
+    both = moved.select("*", F.posexplode(F.array(placement, "old_placement")).alias("side", "placed")).drop(*_PLACEMENT)
+    return both.select("*", "placed.*").select(*schemas.GEO_EVENTS.names, (F.col("side") == 1).alias("is_removed"))
+
+
 def _zone_moves(layer: DataFrame, zones: Zones) -> DataFrame:
-    placement = F.struct("zone_id", "city", "city_timezone")
+    placement = F.struct(*_PLACEMENT)
     return (
         rezone(layer.withColumn("old_placement", placement), zones)
         .groupBy("old_zone_id", F.col("zone_id").alias("new_zone_id"))

@@ -64,7 +64,8 @@ def test_deliveries_one_by_one_with_stops(spark, source, layer, tmp_path):
         with crash_at_move(3, into=mart):
             job(spark, str(layer), mart)
         updated = job(spark, str(layer), mart)
-        assert_meets_specification(updated, str(tmp_path / "source"), job.__name__, ignore="change")
+        assert_meets_specification(updated, str(tmp_path / "source"), job.__name__)
+        assert job(spark, str(layer), mart).where("change <> 'unchanged'").isEmpty()
 
     before = files_in(layer)
     merged = deliveries.merge_geo_events(spark, inbox, source.city_file, str(layer))
@@ -74,6 +75,51 @@ def test_deliveries_one_by_one_with_stops(spark, source, layer, tmp_path):
     assert recorded == [[delivery[0]["load_date"]] for delivery in DELIVERIES]
 
 
+def test_a_second_file_of_a_merged_delivery_is_merged_and_a_copy_is_not(spark, source, layer, tmp_path):
+    def merge(inbox, **files):
+        for name, rows in files.items():
+            write_table(tmp_path / inbox / f"{name}.parquet", rows, schemas.DELIVERIES)
+        return deliveries.merge_geo_events(spark, str(tmp_path / inbox), source.city_file, str(layer))
+
+    merge("the inbox", first=DELIVERIES[0] + DELIVERIES[1][:1])
+    assert_meets_specification(merge("the inbox", late=DELIVERIES[1][1:]), str(tmp_path / "source"), "merge_geo_events")
+    before = files_in(layer)
+    merge("moved", renamed=DELIVERIES[1][1:])
+    merge("exported again", whole=DELIVERIES[1] + DELIVERIES[0])
+    assert files_in(layer) == before
+    with pytest.raises(ValueError, match="2022-12-31 has changed"):
+        merge("the inbox", late=DELIVERIES[1] * 2)
+
+
+def test_the_marts_catch_up_with_a_rezoning(spark, source, layer, tmp_path):
+    table, users, zones = (str(tmp_path / name) for name in ("city_table", "users", "zones"))
+    marts.publish_user_mart(spark, source.events_path, source.city_file, users)
+    marts.publish_zone_mart(spark, source.events_path, source.city_file, zones)
+    cities.publish_cities(spark, source.city_file, table)
+    cities.merge_city_revision(spark, source.revision_path, table, str(tmp_path / "rejected"))
+    rezone.rezone_geo_events(spark, table, str(layer), "bondi")
+    for update, rebuild, mart in (
+        (deliveries.upsert_user_mart, marts.publish_user_mart, users),
+        (deliveries.update_zone_mart, marts.publish_zone_mart, zones),
+    ):
+        updated = update(spark, str(layer), mart)
+        assert not updated.where("change <> 'unchanged'").isEmpty()
+        assert_same_rows(updated.drop("change"), rebuild(spark, source.events_path, table, f"{mart}_rebuilt"))
+
+
+@pytest.mark.parametrize("move", [2, 3])
+def test_a_stopped_city_revision_keeps_the_earlier_ones(spark, source, tmp_path, move):
+    table, rejected = str(tmp_path / "city_table"), str(tmp_path / "rejected")
+    cities.publish_cities(spark, source.city_file, table)
+    cities.merge_city_revision(spark, source.revision_path, table, rejected)
+    later = write_table(tmp_path / "later.parquet", [(1, "6;Darwin;-12,4;130,8")], schemas.NUMBERED_LINES)
+    with crash_at_move(move, into="city_table"):
+        cities.merge_city_revision(spark, later, table, rejected)
+    assert cities.load_zones(spark, table).cities.count() == 5
+    names = ["Sydney", "Perth", "New Adelaide", "Outpost", "Bondi", "Darwin"]
+    assert_same_rows(cities.merge_city_revision(spark, later, table, rejected).select("id", "city"), enumerate(names, 1))
+
+
 def test_an_update_needs_something_to_update(spark, source, layer, tmp_path):
     with pytest.raises(FileNotFoundError, match="publish it"):
         deliveries.merge_geo_events(spark, source.deliveries_path, source.city_file, str(tmp_path / "mistyped"))
