@@ -7,14 +7,18 @@ from pyspark.sql.types import ArrayType
 from placewise.jobs.cities import load_zones
 from placewise.plans.geocoding import zoned_messages
 from placewise.plans.quality import reconciliation, repeated_message_ids, rule_report, with_broken_rules
+from placewise.session import KEEP_SMALL_WRITES_PARALLEL, settings
 from placewise.sources import schemas
 from placewise.sources.events import read_events
+from placewise.sources.files import TemporaryFolder
 from placewise.sources.lake import geo_layer, raw_layer
 from placewise.sources.scratch import materialize
-from placewise.sources.tables import Table
+from placewise.sources.tables import Table, project_to, read_parquet
 
 QUARANTINED_EVENTS = schemas.struct(schemas.EVENTS, rules=ArrayType(schemas.TEXT))
 
+_SOUND = "sound"
+
 
 class ReconciliationError(RuntimeError):
     """The stored geocoded layer does not account for the raw events."""
@@ -23,13 +27,21 @@ class ReconciliationError(RuntimeError):
 def validate_events(spark: SparkSession, events_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Split the log into sound rows, unchanged and by date, and the others with all the rules they break.
 
-    Returns the offending rows per date and rule.
+    The log is written once, in folders named after the broken rules. That of the sound rows becomes the
+    clean table, and only the others are read again. Returns the offending rows per date and rule.
     """
     events = read_events(spark, events_path)
-    checked = materialize(with_broken_rules(events, materialize(repeated_message_ids(events))))
-    is_sound = F.size("rules") == 0
-    quarantined = Table(spark, quarantine_path, QUARANTINED_EVENTS).replace(checked.where(~is_sound))
-    raw_layer(spark, clean_path).replace(checked.where(is_sound))
+    checked = with_broken_rules(project_to(events, schemas.EVENTS), materialize(repeated_message_ids(events)))
+    verdict = F.when(F.size("rules") == 0, _SOUND).otherwise(F.array_join("rules", "-"))
+    rows = checked.select(*schemas.EVENTS.names, verdict.alias("verdict"))
+    with raw_layer(spark, clean_path).replacement() as clean:
+        split = TemporaryFolder(clean.parent, "split")
+        with settings(spark, KEEP_SMALL_WRITES_PARALLEL):
+            rows.hint("rebalance", "date").write.partitionBy("verdict", "date").parquet(split.uri)
+        (split / f"verdict={_SOUND}").make_folder().move_to(clean)
+        offending = read_parquet(spark, split.uri, rows.schema).withColumn("rules", F.split("verdict", "-"))
+        quarantined = Table(spark, quarantine_path, QUARANTINED_EVENTS).replace(offending)
+        split.remove()
     return rule_report(events, quarantined)
 
 
