@@ -113,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("placewise").setLevel(logging.INFO)
-    function(build_session(f"placewise {function.__name__}"), **options).show(truncate=60)
+    function(build_session(f"placewise {function.__name__}"), **options).show(truncate=False)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

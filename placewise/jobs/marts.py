@@ -23,8 +23,6 @@ from placewise.sources.tables import Table, by_column
 
 log = logging.getLogger(__name__)
 
-_PREVIEW_CELL_CHARACTERS = 200
-
 
 def publish_geo_events(
     spark: SparkSession, events_path: str, cities_path: str, output_path: str, timezones_path: str | None = None
@@ -97,6 +95,6 @@ def publish_sender_sketches(spark: SparkSession, events_path: str, cities_path:
 def log_preview(title: str, stored: DataFrame, order: Sequence[str]) -> None:
     """Log the first 20 rows. They are read back from storage, so they cannot differ from what was saved."""
     cells = (F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in stored.columns)
-    line = F.concat_ws(" | ", *(F.substring(cell, 1, _PREVIEW_CELL_CHARACTERS) for cell in cells))
+    line = F.concat_ws(" | ", *cells)
     lines = [text for (text,) in preview(stored, order).select(line).collect()]
     log.info("%s\n%s", title, "\n".join([" | ".join(stored.columns), *lines]))

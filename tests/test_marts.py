@@ -8,6 +8,7 @@ import pytest
 from placewise import cli
 from placewise.jobs import marts, refresh
 from placewise.queries.source import Source
+from placewise.sources.lake import user_mart_table
 from tests.builders import ADELAIDE, NOWHERE, OUTPOST, PERTH, SYDNEY, message, reaction, subscription, write_source
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_at_move
@@ -113,13 +114,20 @@ def test_a_mart_that_keeps_failing_stops_the_run_and_a_restart_finishes_it(spark
 
 def test_the_next_run_replaces_the_outputs_even_if_stopped_halfway_through_a_swap(spark, inputs, tmp_path):
     refresh.refresh_marts(spark, *inputs, str(tmp_path), datetime(2022, 2, 28))
-    with crash_at_move(2, into="user_mart"):
+    with crash_at_move(3, into="user_mart"):
         refresh.refresh_marts(spark, *inputs, str(tmp_path), RUN, retries=0)
+    assert user_mart_table(spark, str(tmp_path / "user_mart")).read().count() > 0
     assert_same_rows(refresh.refresh_marts(spark, *inputs, str(tmp_path), RUN), CONTROL_TOTALS)
     stamps = spark.read.parquet(str(tmp_path / "friend_recommendations")).select("processed_dttm").distinct()
     assert_same_rows(stamps, [(RUN,)])
 
 
+def test_a_preview_shows_whole_cells(spark, caplog):
+    with caplog.at_level("INFO", "placewise"):
+        marts.log_preview("routes", spark.range(1).selectExpr("id", "repeat('Perth ', 100) AS route"), ["id"])
+    assert "Perth " * 100 in caplog.text
+
+
 def test_a_mart_from_the_command_line(spark, inputs, tmp_path):
     paths = ["--events", inputs[0], "--cities", inputs[1], "--output", str(tmp_path / "mart")]
     job, options = cli.parse(["publish-friend-recommendations", *paths, "--radius-km=0.1", "--processed-at=2022-03-01"])
