@@ -1,8 +1,9 @@
 """Channel suggestions by item-based collaborative filtering (Deshpande and Karypis, 2004).
 
-The model is each channel's closest *companions*: the channels that its subscribers most often have
-too. A user is offered the companions of their channels, and the most popular channels where those
-run out, so no user is ever scored against the whole catalogue.
+The model is each channel's *companions*: the channels that its subscribers have too. A channel's
+score for a user is its best affinity with one of their channels, plus a little for its popularity.
+Since the best one counts, a user's list can hold only the leading companions of each of their
+channels and the most popular channels, so no user is ever scored against the whole catalogue.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,8 @@ from placewise.operators.sets import overlapping_sets
 from placewise.plans.social import user_channels
 from placewise.sources.scratch import materialize
 
-_COMPANIONS = 20
-_MIN_COMMON_USERS = 2
-# Added to a channel's audience, so that a coincidence among few subscribers does not look like a rule.
+# Taken from the common users and added to the audience, so that a coincidence does not look like a rule.
+_DISCOUNTED_USERS = 1
 _PRIOR_USERS = 20
 _POPULARITY_WEIGHT = 0.05
 
@@ -25,12 +25,16 @@ def recommend_channels(events: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best channels that each subscriber lacks, or all they lack if there are fewer."""
     held = materialize(user_channels(events))
     audiences = materialize(held.groupBy("channel_id").agg(F.count("*").alias("audience")))
-    suggested = lookup(held, channel_companions(held, audiences), ["channel_id"])
-    votes = suggested.select("user_id", F.col("companion").alias("channel_id"), "affinity")
+    largest = audiences.select(F.max("audience")).scalar()
+    audiences = audiences.withColumn("popularity", F.col("audience") / largest * _POPULARITY_WEIGHT)
+    # Of any ranking, so many leave ``count`` even if the user holds all the rest. No later one can beat those.
+    requests = held.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
+    companions = _leading(lookup(held, requests, ["user_id"]), channel_companions(held, audiences), ["channel_id"])
+    popular = _leading(requests, audiences.selectExpr("channel_id AS companion", "popularity AS score"), [])
     scores = (
-        votes.union(_popular_votes(held, audiences, count))
+        companions.union(popular)
         .groupBy("user_id", "channel_id")
-        .agg(F.round(F.sum("affinity"), 12).alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(held, ["user_id", "channel_id"], "left_anti")
     )
     best = top_per_key(scores, ["user_id"], [F.desc("score"), "channel_id"], count)
@@ -38,19 +42,16 @@ def recommend_channels(events: DataFrame, count: int = 10) -> DataFrame:
 
 
 def channel_companions(held: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each channel's companions, with the ``affinity``: the smoothed share of its audience that has them."""
-    overlaps = overlapping_sets(held.select("channel_id", "user_id"), _MIN_COMMON_USERS)
+    """Every companion with any affinity, which is the smoothed share of a channel's audience that has it too."""
+    overlaps = overlapping_sets(held.select("channel_id", "user_id"), _DISCOUNTED_USERS + 1)
     either_way = "stack(2, owner_left, owner_right, owner_right, owner_left) AS (channel_id, companion)"
-    directed = overlaps.selectExpr(either_way, "common")
-    closest = top_per_key(directed, ["channel_id"], [F.desc("common"), "companion"], _COMPANIONS)
-    affinity = F.col("common") / (F.col("audience") + _PRIOR_USERS)
-    return closest.join(audiences, "channel_id").select("channel_id", "companion", affinity.alias("affinity"))
+    directed = lookup(overlaps.selectExpr(either_way, "common"), audiences.drop("popularity"), ["channel_id"])
+    rated = lookup(directed, audiences.selectExpr("channel_id AS companion", "popularity"), ["companion"])
+    affinity = (F.col("common") - _DISCOUNTED_USERS) / (F.col("audience") + _PRIOR_USERS)
+    return rated.select("channel_id", "companion", (affinity + F.col("popularity")).alias("score"))
 
 
-def _popular_votes(held: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
-    """A weak vote for so many of the largest channels that ``count`` remain even if the user holds the rest."""
-    requests = held.groupBy("user_id").agg((F.count("*") + count).alias("needed"))
-    largest_first = audiences.withColumn("largest_first", -F.col("audience"))
-    share = F.col("audience") / audiences.select(F.max("audience")).scalar()
-    leading = take_leading(requests, largest_first, [], ["largest_first", "channel_id"])
-    return leading.select("user_id", "channel_id", share * _POPULARITY_WEIGHT)
+def _leading(requests: DataFrame, scored: DataFrame, keys: list[str]) -> DataFrame:
+    best_first = scored.withColumn("best_first", -F.col("score"))
+    leading = take_leading(materialize(requests), best_first, keys, ["best_first", "companion"])
+    return leading.selectExpr("user_id", "companion AS channel_id", "score")

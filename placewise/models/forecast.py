@@ -2,20 +2,23 @@
 
 Small zones are too noisy to show a trend or a weekly rhythm of their own, so both are learned from
 all zones together. A zone adds only its level: a median, which ignores one-day spikes and minimises
-the absolute error.
+the absolute error. All earlier days count, with weights that fade, and the trend flattens as it is
+carried forward.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.columns import or_zero
 from placewise.sources.scratch import materialize
 
-_TREND_DAYS = 26 * 7
-_LEVEL_DAYS = 8 * 7
-_MAX_DAILY_GROWTH = 0.005
+# The days in which a day's weight halves.
+_TREND_HALF_LIFE = 91
+_LEVEL_HALF_LIFE = 42
+# The part of one day's growth that is left on the next.
+_DAMPING = 0.98
 
 
 def forecast_held_out_days(messages: DataFrame, days: int = 28) -> DataFrame:
@@ -32,27 +35,45 @@ def forecast_held_out_days(messages: DataFrame, days: int = 28) -> DataFrame:
 def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
     """A ``forecast`` for ``days`` days from ``start``, for each zone in the earlier ``daily`` message counts."""
     day = F.datediff("date", F.lit(start))
-    totals = daily.where(day >= -_TREND_DAYS).groupBy("date").agg(F.sum("messages").alias("total"))
+    totals = daily.groupBy("date").agg(F.sum("messages").alias("total"))
     # Regressing on whole weeks keeps the weekly rhythm from posing as a trend.
-    slope, first_day = totals.agg(F.regr_slope(F.log("total"), F.floor(day / 7) * 7), F.min(day)).first()
-    trend = F.exp(day * max(-_MAX_DAILY_GROWTH, min(slope or 0.0, _MAX_DAILY_GROWTH)))
+    week = F.floor(day / 7) * 7
+    fading = F.pow(2, week / _TREND_HALF_LIFE)
+    slope, first_day = totals.agg(_weighted_slope(F.log("total"), week, fading), F.min(day)).first()
+    damped_day = F.when(day < 0, day).otherwise((1 - F.pow(_DAMPING, day)) / (1 - _DAMPING))
+    trend = F.exp(damped_day * (slope or 0.0))
 
-    rhythm = totals.groupBy(F.weekday("date").alias("weekday")).agg(F.median(F.col("total") / trend).alias("typical"))
-    first_level_day = max(first_day or -1, -_LEVEL_DAYS)
+    by_weekday = totals.withColumn("weekday", F.weekday("date"))
+    rhythm = _weighted_medians(by_weekday, "weekday", F.col("total") / trend, fading).toDF("weekday", "typical")
     calendar = materialize(
         daily.select("zone_id")
         .distinct()
-        .withColumn("date", _each_day(start, first_level_day, days - 1))
+        .withColumn("date", _each_day(start, first_day or -1, days - 1))
         .withColumn("weekday", F.weekday("date"))
         .join(rhythm, "weekday", "left")
         .join(daily, ["date", "zone_id"], "left")
         .select("date", "zone_id", "messages", (F.col("typical") * trend).alias("expected_total"))
     )
     share = or_zero("messages") / F.col("expected_total")
-    levels = calendar.where(day < 0).groupBy("zone_id").agg(F.median(share).alias("level"))
+    past = calendar.where((day < 0) & share.isNotNull())
+    levels = _weighted_medians(past, "zone_id", share, F.pow(2, day / _LEVEL_HALF_LIFE)).toDF("zone_id", "level")
     predicted = or_zero(F.col("level") * F.col("expected_total"))
     return calendar.where(day >= 0).join(levels, "zone_id").select("date", "zone_id", predicted.alias("forecast"))
 
 
+def _weighted_slope(y: Column, x: Column, weight: Column) -> Column:
+    """Aggregate: the slope by weighted least squares. Adding a week's spread to that of x tames a short history."""
+    mean_x, mean_y, mean_xx, mean_xy = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (x, y, x * x, x * y))
+    return (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7 * 7)
+
+
+def _weighted_medians(rows: DataFrame, key: str, value: Column, weight: Column) -> DataFrame:
+    """Per key, the least value that has half of the weight at or below it. A key has one row per day."""
+    weighed = rows.select(key, value.alias("value"), weight.alias("weight"))
+    by_key = Window.partitionBy(key)
+    is_upper_half = 2 * F.sum("weight").over(by_key.orderBy("value")) >= F.sum("weight").over(by_key)
+    return weighed.withColumn("is_upper_half", is_upper_half).where("is_upper_half").groupBy(key).agg(F.min("value"))
+
+
 def _each_day(start: date, first: int, last: int) -> Column:
     return F.explode(F.sequence(*(F.lit(start + timedelta(days=offset)) for offset in (first, last))))

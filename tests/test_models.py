@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.models.forecast import forecast_held_out_days
+from placewise.models.forecast import forecast, forecast_held_out_days
 from placewise.models.new_contacts import predict_new_contacts
 from placewise.models.next_city import predict_last_moves
 from placewise.queries import predictions, users
@@ -52,6 +52,24 @@ def test_channel_suggestions_beat_the_most_popular_channels(spark, tables):
     assert len({(row.user_id, row.channel_id) for row in rows} & later) > 1.4 * len(popular & later)
 
 
+def test_suggestions_equal_those_from_scoring_the_whole_catalogue(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    held = {str(user): {"0", *map(str, chance.integers(1, 60, 1 + user % 25))} for user in range(90)}
+    audiences = {channel: {user for user in held if channel in held[user]} for channel in set().union(*held.values())}
+    expected = []
+    for user, own in held.items():
+        scores = {
+            channel: max(max(len(users & audiences[had]) - 1, 0) / (len(audiences[had]) + 20) for had in own)
+            + len(users) / len(held) * 0.05
+            for channel, users in audiences.items()
+            if channel not in own
+        }
+        best = sorted(scores, key=lambda channel: (-scores[channel], channel))[:10]
+        expected += [(user, rank, channel, scores[channel]) for rank, channel in enumerate(best, 1)]
+    log = [subscription(user, int(channel), "2022-01-01 10:00:00") for user in held for channel in held[user]]
+    assert_same_rows(predictions.recommend_channels(spark, write_source(tmp_path, log)), expected)
+
+
 def test_a_small_catalogue_is_suggested_in_full(spark, tmp_path):
     held = [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 3), ("c", None), (None, 4)]
     source = write_source(tmp_path, [subscription(user, channel, "2022-01-01 10:00:00") for user, channel in held])
@@ -83,10 +101,10 @@ def test_the_forecast_beats_recent_means_and_last_week(spark, tables):
     rows = predictions.forecast_zone_activity(spark, tables("0.01")).collect()
     assert len(rows) == 28 * len({zone for zone, day in counts if day < start})
     errors = np.zeros(3)
-    for day, zone, messages, forecast in rows:
-        assert messages == counts[zone, day] and 0 <= forecast < math.inf
+    for day, zone, messages, predicted in rows:
+        assert messages == counts[zone, day] and 0 <= predicted < math.inf
         before = [counts[zone, start - timedelta(back)] for back in range(28, 0, -1)]
-        errors += np.abs(np.array([forecast, np.mean(before), before[-7:][(day - start).days % 7]]) - messages)
+        errors += np.abs(np.array([predicted, np.mean(before), before[-7:][(day - start).days % 7]]) - messages)
     assert errors[0] < errors[1:].min()
 
 
@@ -98,6 +116,14 @@ def test_the_forecast_learns_a_weekly_rhythm_and_ignores_held_out_days(spark):
     assert {row.date: row.forecast for row in result} == pytest.approx({day: usual[day] for day in days[56:]}, rel=0.02)
 
 
+def test_the_forecast_learns_from_the_oldest_days_too(spark):
+    def first_forecast(oldest_count):
+        days = [(date(2022, 1, 1) + timedelta(age), 1, oldest_count if age < 100 else 100) for age in range(365)]
+        return forecast(frame(spark, days, "date date, zone_id long, messages long"), date(2023, 1, 1), 1).first().forecast
+
+    assert first_forecast(10) > first_forecast(100) == pytest.approx(100)
+
+
 def test_segments_are_a_good_k_means_solution(spark, tables):
     rows = predictions.segment_users(spark, tables("0.01")).collect()
     expected = [tuple(row.values()) for row in specified(tables("0.01"), "hourly_profiles")]
