@@ -1,24 +1,21 @@
 """Exact density clustering (DBSCAN) of points on the sphere.
 
 Points are binned in cells so small that any two in one cell are close. Clusters are then connected
-components of cells, not of points, and a cell that lies wholly within reach of a point is counted
-without looking at its members. No pair of points is ever shuffled.
+components of cells, not of points, and neighbours are counted by the box, not one by one. No pair of
+points is ever shuffled.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placewise.functions.geo import AXES, CHORD_MARGIN, bounding_box, chord_bounds, chord_of, unit_vector
+from placewise.functions.geo import AXES, CHORD_MARGIN, chord_of
+from placewise.operators.crowds import SITE, weighted_sites, weights_in_reach
 from placewise.operators.graph import connected_components
-from placewise.operators.joins import lookup, tiled_join, with_suffix
-from placewise.operators.proximity import is_within
+from placewise.operators.joins import lookup
 from placewise.sources.scratch import materialize
 
-_SITE = ("lat", "lon")
-_PLACED_SITE = (*_SITE, *AXES, "cell")
-
 
 def density_clusters(points: DataFrame, owner: str, radius_km: float, min_neighbours: int) -> DataFrame:
     """For each ``owner``: its ``neighbours`` within the radius, whether it ``is_core``, and its ``cluster``.
@@ -26,24 +23,22 @@ def density_clusters(points: DataFrame, owner: str, radius_km: float, min_neighb
     Core points linked by a chain of close core points form a cluster, named after its smallest
     owner. Any other point takes the smallest cluster among the core points close to it, or null.
     """
-    points = materialize(points.select(owner, *_SITE))
+    points = materialize(points.select(owner, *SITE))
     cell_side = (chord_of(radius_km) - CHORD_MARGIN) / math.sqrt(3)
-    sites = materialize(
-        points.groupBy(*_SITE)
-        .agg(F.count("*").alias("weight"), F.min(owner).alias("first_owner"))
-        .withColumns(unit_vector())
-        .withColumn("cell", _cube(cell_side))
-    )
-    crowding = _weights_in_reach(sites, sites, radius_km).groupBy(*_SITE).agg((F.sum("weight") - 1).alias("neighbours"))
-    sites = materialize(sites.join(crowding, list(_SITE)).withColumn("is_core", F.col("neighbours") >= min_neighbours))
+    cell = F.xxhash64(*(F.floor(F.col(axis) / cell_side) for axis in AXES))
+    sites = materialize(weighted_sites(points, F.min(owner).alias("first_owner")).withColumn("cell", cell))
+    neighbours = (F.sum("source_weight") - 1).alias("neighbours")
+    crowding = weights_in_reach(sites, sites, "cell", [radius_km]).groupBy(*SITE).agg(neighbours)
+    sites = materialize(sites.join(crowding, list(SITE)).withColumn("is_core", F.col("neighbours") >= min_neighbours))
     cores = sites.where("is_core")
 
-    reached = materialize(_weights_in_reach(sites, cores, radius_km).select(*_SITE, "source_cell").distinct())
-    bridges = reached.join(cores, list(_SITE)).where("cell < source_cell").select("cell", "source_cell").distinct()
+    in_reach = weights_in_reach(sites, cores, "cell", [radius_km])
+    reached = materialize(in_reach.select(*SITE, F.col("source_group").alias("source_cell")).distinct())
+    bridges = reached.join(cores, list(SITE)).where("cell < source_cell").select("cell", "source_cell").distinct()
     names = _name_clusters(cores, connected_components(bridges).toDF("cell", "component"))
     clusters = reached.join(names.toDF("source_cell", "cluster"), "source_cell")
-    labelled = sites.join(clusters.groupBy(*_SITE).agg(F.min("cluster").alias("cluster")), list(_SITE), "left")
-    return lookup(points, labelled, _SITE).select(owner, "neighbours", "is_core", "cluster")
+    labelled = sites.join(clusters.groupBy(*SITE).agg(F.min("cluster").alias("cluster")), list(SITE), "left")
+    return lookup(points, labelled, SITE).select(owner, "neighbours", "is_core", "cluster")
 
 
 def _name_clusters(cores: DataFrame, components: DataFrame) -> DataFrame:
@@ -52,32 +47,3 @@ def _name_clusters(cores: DataFrame, components: DataFrame) -> DataFrame:
     cells = materialize(cells.withColumn("component", F.coalesce("component", "cell")))
     names = cells.groupBy("component").agg(F.min("first_owner").alias("cluster"))
     return lookup(cells, names, ["component"]).select("cell", "cluster")
-
-
-def _weights_in_reach(sites: DataFrame, sources: DataFrame, radius_km: float) -> DataFrame:
-    """Rows of a site, a ``source_cell`` and a ``weight``, which add up to the sources' weight within the radius."""
-    reach = chord_of(radius_km)
-    boxes = sources.groupBy(F.col("cell").alias("source_cell")).agg(*bounding_box("box_"))
-    for axis in AXES:
-        first = F.floor((F.col(f"box_{axis}_min") - reach - CHORD_MARGIN) / reach)
-        last = F.floor((F.col(f"box_{axis}_max") + reach + CHORD_MARGIN) / reach)
-        boxes = boxes.withColumn(axis, F.explode(F.sequence(first, last)))
-    boxes = boxes.withColumn("cube", F.xxhash64(*AXES)).drop(*AXES)
-
-    as_box = {f"{axis}_{end}": F.col(axis) for axis in AXES for end in ("min", "max")}
-    nearest, farthest = chord_bounds("", "box_")
-    requests = materialize(
-        lookup(sites.select(*_PLACED_SITE, _cube(reach).alias("cube")), boxes, ["cube"])
-        .withColumns(as_box)
-        .where(nearest <= reach)
-        .select(*_SITE, *AXES, "source_cell", (farthest <= reach).alias("is_whole"))
-    )
-    members = sources.selectExpr(*_SITE, *AXES, "weight", "cell AS source_cell", "false AS is_whole")
-    totals = members.groupBy("source_cell", F.lit(True).alias("is_whole")).agg(F.sum("weight").alias("weight"))
-    keys = ["source_cell", "is_whole"]
-    offers = with_suffix(members.unionByName(totals, allowMissingColumns=True), "_source", keep=[*keys, "weight"])
-    return tiled_join(requests, offers, keys).where(F.col("is_whole") | is_within(radius_km, "", "_source"))
-
-
-def _cube(side: float) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) / side) for axis in AXES))

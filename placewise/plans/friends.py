@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from placewise.functions.columns import or_zero, zero_fill
 from placewise.functions.geo import haversine_km, whole_metres
 from placewise.functions.times import processing_time, to_local_time
+from placewise.operators.crowds import weighted_sites, weights_in_reach
 from placewise.operators.joins import lookup, with_suffix
 from placewise.operators.nearest import nearest_candidates
 from placewise.operators.proximity import pairs_within
 from placewise.operators.ranking import last_per_key, top_per_key
-from placewise.operators.sets import with_common_count
 from placewise.plans.social import PAIR, both_ways, contact_pairs, user_channels
 from placewise.plans.stays import with_sender
 from placewise.sources import schemas
@@ -36,6 +36,24 @@ def nearby_pairs(locations: DataFrame, radius_km: float = RADIUS_KM) -> DataFram
     return pairs_within(users, "user", radius_km, same=["zone_id"]).select(*PAIR, "zone_id", "distance_km")
 
 
+def nearby_counts(locations: DataFrame, radii_km: Sequence[float] = (RADIUS_KM,)) -> DataFrame:
+    """Per zone and ``radius_km``: its ``users`` and the number of their ``nearby`` pairs, which are never listed."""
+    sites = materialize(weighted_sites(locations, by=["zone_id"]))
+    users = sites.groupBy("zone_id").agg(F.sum("weight").alias("users"))
+    reached = weights_in_reach(sites, sites, "zone_id", radii_km).where("zone_id = source_group")
+    ordered_pairs = reached.groupBy("zone_id", "radius_km").agg(F.expr("sum(weight * source_weight) AS with_self"))
+    counts = lookup(ordered_pairs, users, ["zone_id"])
+    return counts.selectExpr("zone_id", "radius_km", "users", "(with_self - users) DIV 2 AS nearby")
+
+
+def with_channel_overlap(locations: DataFrame, channel_sets: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Every nearby pair, and whether its users ``share_channel``. The pairs are neither stored nor shuffled."""
+    users = locations.join(channel_sets, "user_id", "left").withColumnRenamed("user_id", "user")
+    pairs = pairs_within(users.select("user", "lat", "lon", "zone_id", "channels"), "user", radius_km, ["zone_id"])
+    overlap = F.coalesce(F.arrays_overlap("channels_left", "channels_right"), F.lit(False))
+    return pairs.select(*PAIR, overlap.alias("share_channel"))
+
+
 def pairs_sharing_channel(
     locations: DataFrame, channels: DataFrame, radius_km: float = RADIUS_KM, same_zone: bool = True
 ) -> DataFrame:
@@ -48,7 +66,8 @@ def pairs_sharing_channel(
     meetings = pairs_within(members.withColumnRenamed("user_id", "user"), "user", radius_km, same=["channel_id"])
     if same_zone:
         meetings = meetings.where(F.col("zone_id_left") == F.col("zone_id_right"))
-    return meetings.groupBy(*PAIR, F.col("city_timezone_left").alias("city_timezone")).agg(
+    # Shuffled by the pair alone, the result can be joined with other pairs where it lies.
+    return meetings.repartition(*PAIR).groupBy(*PAIR, F.col("city_timezone_left").alias("city_timezone")).agg(
         F.min("zone_id_left").alias("zone_id"),
         F.min("zone_id_right").alias("right_zone_id"),
         F.min("distance_km").alias("distance_km"),
@@ -97,11 +116,21 @@ def are_neighbours(radius_km: float = RADIUS_KM) -> Column:
 
 
 def ranked_recommendations(events: DataFrame, locations: DataFrame, count: int = 10) -> DataFrame:
-    """Each user's best candidates: by common contacts, then shared channels, then distance."""
+    """Each user's best candidates: by common contacts, then shared channels, then distance.
+
+    Neighbours meet once for every channel and every contact that they share, so one aggregation counts both.
+    """
     contacts = materialize(contact_pairs(events).select(*PAIR))
-    pairs = exclude_contacts(pairs_sharing_channel(locations, user_channels(events)), contacts)
-    measured = pairs.select(*PAIR, "shared_channels", whole_metres("distance_km").alias("distance_m"))
-    counted = with_common_count(measured, *PAIR, both_ways(contacts, "user_id", "contact_id"), "common_contacts")
+    channels = user_channels(events).select("user_id", F.lit(True).alias("is_channel"), F.col("channel_id").alias("tie"))
+    ties = channels.union(both_ways(contacts, "user_id", "tie").select("user_id", F.lit(False), "tie"))
+    members = lookup(ties, locations.select("user_id", "lat", "lon", "zone_id"), ["user_id"])
+    meetings = pairs_within(members.withColumnRenamed("user_id", "user"), "user", RADIUS_KM, ["zone_id", "is_channel", "tie"])
+    pairs = meetings.groupBy(*PAIR).agg(
+        F.count_if(~F.col("is_channel")).alias("common_contacts"),
+        F.count_if("is_channel").alias("shared_channels"),
+        whole_metres(F.min("distance_km")).alias("distance_m"),
+    )
+    counted = exclude_contacts(pairs.where("shared_channels > 0"), contacts)
     evidence = ["common_contacts", "shared_channels", "distance_m"]
     best_first = [F.desc("common_contacts"), F.desc("shared_channels"), "distance_m", "candidate_id"]
     ranked = top_per_key(both_ways(counted, "user_id", "candidate_id", *evidence), ["user_id"], best_first, count)
@@ -111,7 +140,7 @@ def ranked_recommendations(events: DataFrame, locations: DataFrame, count: int =
 def recommendation_funnel(
     events: DataFrame, locations: DataFrame, radii_m: Sequence[int] = (250, 500, 1000)
 ) -> DataFrame:
-    """Per zone and radius, the pairs left after each rule. Pairs are found once, at the largest radius."""
+    """Per zone and radius, the pairs left after each rule. Only those that share a channel are ever listed."""
     locations = materialize(locations)
     widest_km = max(radii_m) / 1000
     group = ["zone_id", "radius_m"]
@@ -119,8 +148,8 @@ def recommendation_funnel(
     def by_radius(rows: DataFrame) -> DataFrame:
         return rows.withColumn("radius_m", F.explode(F.lit(list(radii_m)))).where("distance_km <= radius_m / 1000")
 
-    users = by_radius(locations.withColumn("distance_km", F.lit(0.0))).groupBy(*group).agg(F.count("*").alias("users"))
-    nearby = by_radius(nearby_pairs(locations, widest_km)).groupBy(*group).agg(F.count("*").alias("nearby"))
+    counts = nearby_counts(locations, [radius_m / 1000 for radius_m in radii_m])
+    nearby = counts.select("zone_id", whole_metres("radius_km").cast("int").alias("radius_m"), "users", "nearby")
 
     sharing = pairs_sharing_channel(locations, user_channels(events), widest_km)
     checked = sharing.join(contact_pairs(events), list(PAIR), "left").withColumn("is_new", F.col("two_way").isNull())
@@ -134,19 +163,19 @@ def recommendation_funnel(
             F.count_if(F.col("recommended") > 0).alias("users_served"),
         )
     )
-    funnel = users.join(nearby, group, "left").join(survivors, group, "left")
+    funnel = nearby.join(survivors, group, "left")
     return funnel.withColumns(zero_fill("nearby", "sharing", "recommended", "users_served"))
 
 
 def recommendation_backtest(events: DataFrame, past_locations: DataFrame, cutoff: date) -> DataFrame:
     """Per zone, how often nearby strangers wrote to each other from ``cutoff`` on, recommended or not.
 
-    Neighbours who were not recommended are by far the most. They are only counted where they are
-    found, and the counts of the smaller groups are subtracted, so they are never shuffled.
+    Neighbours who were not recommended are by far the most. All neighbours are counted without
+    being listed, and the counts of the smaller groups are subtracted.
     """
     locations, contacts = materialize(past_locations), materialize(contact_pairs(events))
     is_later = F.col("first_date") >= cutoff
-    nearby = nearby_pairs(locations).groupBy("zone_id").agg(F.count("*").alias("nearby"))
+    nearby = nearby_counts(locations)
     in_contact = (
         with_pair_positions(contacts, locations)
         .where(are_neighbours())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from placewise.functions import columns, times
 from placewise.operators import ranking
 from placewise.operators.joins import join_attributes
-from placewise.operators.sets import with_common_count
 from placewise.plans import cities, events, friends, social, stays, user_mart, zone_mart
 from placewise.queries.source import PROCESSED_AT, Source
 from placewise.sources import schemas
@@ -253,9 +252,7 @@ def distinct_edges(spark: SparkSession, folder: str) -> DataFrame:
 def channels_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Every nearby pair, and whether the two users share a channel."""
     source = Source(spark, folder)
-    pairs = friends.nearby_pairs(source.locations).select(*social.PAIR)
-    counted = with_common_count(pairs, *social.PAIR, social.user_channels(source.events), "shared")
-    return counted.select(*social.PAIR, (F.col("shared") > 0).alias("share_channel"))
+    return friends.with_channel_overlap(source.locations, social.user_channel_sets(source.events))
 
 
 def pairs_sharing_channel(spark: SparkSession, folder: str) -> DataFrame:
