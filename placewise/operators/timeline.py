@@ -1,9 +1,12 @@
 """Ordered computations per key that never put a key's whole history into one task.
 
 ``Window.partitionBy("user_id")`` sorts everything an automated account ever sent on one core. Here
-rows are range-partitioned by key and order, which cuts a long history into *slices* no larger than
-a task, and leaves a short one whole. Windows run inside slices. Only a key's first and last row in
-each slice, its *seams*, then meet in a per-key window that carries results from slice to slice.
+a history is cut into *slices*, and windows run inside slices. Only a key's first and last row in each
+slice, its *seams*, then meet in a per-key window that carries results from slice to slice.
+
+Where ``order`` starts with a time, callers give a ``period``: a number that never falls along the
+order, such as ``period_of(date)``. Each period is then a slice, and one shuffle makes them. Without
+one, rows are first range-partitioned into slices no larger than a task.
 
 ``order`` sorts ascending with nulls first, and must tell apart any two rows of a key that differ.
 """
@@ -12,24 +15,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from placewise.functions.columns import change_flag, or_zero
+from placewise.functions.columns import ColumnOrName, change_flag, or_zero
+from placewise.functions.times import utc_date
 from placewise.session import shuffle_partitions
 
 Names = Sequence[str]
 
+_PERIOD_DAYS = 7
+
+
+def period_of(date: ColumnOrName) -> Column:
+    """The number of a date's period, and a lower one than any for null."""
+    return F.coalesce(F.floor(F.unix_date(date) / _PERIOD_DAYS), F.lit(-(1 << 40)))
+
 
-def with_previous(rows: DataFrame, keys: Names, order: Names, columns: Names) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Names, order: Names, columns: Names, period: Column | None = None
+) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null on its first."""
     current, in_slice = F.struct(*columns), _in_slice(keys, order)
-    local = _sliced(rows, keys, order).select("*", *_places(in_slice), F.lag(current).over(in_slice).alias("previous"))
+    lagged = F.lag(current).over(in_slice).alias("previous")
+    local = _sliced(rows, keys, order, period).select("*", *_places(in_slice), lagged)
     previous = F.coalesce("previous", F.lag(current).over(_along_seams(keys)))
     return _gather_seams(local, keys).select(*rows.columns, previous.alias("previous"))
 
 
-def with_running_total(rows: DataFrame, keys: Names, order: Names, name: str, value: Column) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Names, order: Names, name: str, value: Column, period: Column | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each one."""
-    scanned = _scan(rows, keys, order, value, F.sum, wanted=F.lit(True))
+    scanned = _scan(_sliced(rows, keys, order, period), keys, order, value, F.sum, wanted=F.lit(True))
     return scanned.select(*rows.columns, (or_zero("_carried") + or_zero("_local")).alias(name))
 
 
@@ -43,17 +60,21 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str) -> Da
     known = history.dropna(subset=[key, time]).select(key, time, F.struct(time, *facts).alias("_fact"))
     merged = known.unionByName(probes, allowMissingColumns=True)
     merged = merged.withColumns({"_is_probe": F.col("_fact").isNull(), "_tie": F.xxhash64(*merged.columns)})
-    scanned = _scan(merged, [key], [time, "_is_probe", "_tie"], F.col("_fact"), F.max, wanted=F.col("_is_probe"))
+    order = [time, "_is_probe", "_tie"]
+    sliced = _sliced(merged, [key], order, period_of(utc_date(time)) if _is_instant(merged, time) else None)
+    scanned = _scan(sliced, [key], order, F.col("_fact"), F.max, wanted=F.col("_is_probe"))
     return scanned.select(*probes.columns, F.greatest("_carried", "_local").alias("latest"))
 
 
-def collapse_runs(rows: DataFrame, keys: Names, order: Names, value: str, *more: str) -> DataFrame:
+def collapse_runs(
+    rows: DataFrame, keys: Names, order: Names, value: str, *more: str, period: Column | None = None
+) -> DataFrame:
     """One row per maximal run of consecutive rows with the same non-null ``value``.
 
     The result has the keys, ``run_no`` from 0, the value, the ``previous`` run's value, the run's
     ``length``, and its ``first`` and ``last`` row as structs of the order and ``more`` columns.
     """
-    pieces = _runs_in_slices(_sliced(rows, keys, order), keys, order, value, F.struct(*order, *more))
+    pieces = _runs_in_slices(_sliced(rows, keys, order, period), keys, order, value, F.struct(*order, *more))
     along_seams = _along_seams(keys)
     runs_since_last_seam = F.greatest(F.col("_position") - 1, change_flag(value, "previous"))
     stitched = (
@@ -94,6 +115,7 @@ def _runs_in_slices(sliced: DataFrame, keys: Names, order: Names, value: str, ro
             value,
             "previous",
             "_slice",
+            "_home",
             *_places(in_slice),
             F.expr("_end._row_no - _row_no + 1 AS length"),
             row.alias("first"),
@@ -103,41 +125,51 @@ def _runs_in_slices(sliced: DataFrame, keys: Names, order: Names, value: str, ro
 
 
 def _scan(
-    rows: DataFrame, keys: Names, order: Names, value: Column, aggregate: Callable[[Column], Column], wanted: Column
+    sliced: DataFrame, keys: Names, order: Names, value: Column, aggregate: Callable[[Column], Column], wanted: Column
 ) -> DataFrame:
     """The ``wanted`` rows with a running aggregate in two parts: ``_local`` and, from earlier slices, ``_carried``."""
     in_slice = _in_slice(keys, order)
     local = aggregate(value).over(_so_far(in_slice)).alias("_local")
-    needed = _sliced(rows, keys, order).select("*", *_places(in_slice), local).where(wanted | _is_seam())
+    needed = sliced.select("*", *_places(in_slice), local).where(wanted | _is_seam())
     earlier_seams = _along_seams(keys).rowsBetween(Window.unboundedPreceding, -1)
     return (
         _gather_seams(needed, keys)
         .withColumn("_carried", aggregate(F.expr("if(_closes, _local, NULL)")).over(earlier_seams))
-        .transform(_send_to, "_slice")
+        .transform(_send_to, "_home")
         .withColumn("_carried", F.first("_carried").over(_in_slice(keys, ["_position"])))
         .where(wanted)
     )
 
 
-def _sliced(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
-    """Add ``_slice``. Sorting by the input partition last lets even a flood of equal rows be cut."""
-    return (
-        rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
-        .transform(_send_to, "_slice")
-    )
+def _is_instant(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampType)
+
+
+def _sliced(rows: DataFrame, keys: Names, order: Names, period: Column | None) -> DataFrame:
+    """Add ``_slice`` and send it to its task, ``_home``. A key's slices go to consecutive tasks."""
+    if period is None:
+        # Sorting by the input partition last lets even a flood of equal rows be cut.
+        period = F.spark_partition_id()
+        tasks = shuffle_partitions(rows.sparkSession)
+        rows = rows.withColumn("_slice", period).repartitionByRange(tasks, *keys, *order, "_slice")
+    rows = rows.withColumn("_slice", period)
+    return _send_to(rows.withColumn("_home", _task_of(rows, keys, F.col("_slice"))), "_home")
 
 
 def _gather_seams(rows: DataFrame, keys: Names) -> DataFrame:
     """Bring each key's seams into one task. The other rows stay with their slice, which ``_interior`` names."""
     interior = F.when(~_is_seam(), F.col("_slice"))
-    task = F.coalesce(interior, F.hash(F.lit(0), *keys))
+    task = F.when(_is_seam(), _task_of(rows, keys, F.lit(0))).otherwise(F.col("_home"))
     return _send_to(rows.withColumns({"_interior": interior, "_task": task}), "_task")
 
 
+def _task_of(rows: DataFrame, keys: Names, offset: Column) -> Column:
+    tasks = F.lit(shuffle_partitions(rows.sparkSession))
+    return F.pmod(F.hash(F.lit(0), *keys).cast("long") + offset, tasks).cast("int")
+
+
 def _send_to(rows: DataFrame, task: str) -> DataFrame:
-    """Shuffle by task number. A slice then moves in one piece, and never shares a task as hashed ones may."""
+    """Shuffle by task number. A key's slices then spread evenly, where hashed ones would collide."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), task)
 
 
@@ -151,7 +183,7 @@ def _is_seam() -> Column:
 
 
 def _in_slice(keys: Names, order: Names) -> WindowSpec:
-    return Window.partitionBy(*keys, "_slice").orderBy(*order)
+    return Window.partitionBy(*keys, "_slice", "_home").orderBy(*order)
 
 
 def _along_seams(keys: Names) -> WindowSpec:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placewise.functions.columns import or_zero
 from placewise.functions.geo import AXES, direction, haversine_km, unit_vector
-from placewise.functions.times import month_label, seconds_between
+from placewise.functions.times import month_label, seconds_between, utc_date
 from placewise.operators.joins import lookup
-from placewise.operators.timeline import with_previous, with_running_total
+from placewise.operators.timeline import period_of, with_previous, with_running_total
 from placewise.plans.friends import RECENCY
 from placewise.plans.stays import MESSAGE_ORDER, home_cities, travel_route, with_earlier_cities, with_sender
 from placewise.sources.scratch import materialize
@@ -80,7 +80,8 @@ def trips_from_home(stays: DataFrame) -> DataFrame:
 def timed_hops(messages: DataFrame) -> DataFrame:
     """Timed messages with the ``previous`` one of their user, and the ``distance_km`` and ``seconds`` since it."""
     timed = messages.dropna(subset=["user_id", "event_datetime"])
-    return with_previous(timed, ["user_id"], RECENCY, [*RECENCY, "lat", "lon", "zone_id"]).withColumns(
+    period = period_of(utc_date("event_datetime"))
+    return with_previous(timed, ["user_id"], RECENCY, [*RECENCY, "lat", "lon", "zone_id"], period).withColumns(
         {"distance_km": _hop_km(), "seconds": seconds_between("previous.event_datetime", "event_datetime")}
     )
 
@@ -117,7 +118,8 @@ def user_travel_range(messages: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(centre_lat.alias("centre_lat"), centre_lon.alias("centre_lon"), F.count_distinct("zone_id").alias("zones"))
     )
-    steps = lookup(with_previous(sent, ["user_id"], MESSAGE_ORDER, ["lat", "lon"]), centres, ["user_id"]).select(
+    lagged = with_previous(sent, ["user_id"], MESSAGE_ORDER, ["lat", "lon"], period_of("date"))
+    steps = lookup(lagged, centres, ["user_id"]).select(
         "user_id",
         "zones",
         or_zero(_hop_km()).alias("hop_km"),

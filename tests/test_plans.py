@@ -26,7 +26,7 @@ def source(spark, odd_source) -> Source:
 @pytest.fixture
 def explain(spark, capsys):
     def plan_of(rows, mode="formatted") -> str:
-        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
             rows.select("*").explain(mode)
         return capsys.readouterr().out
 
@@ -53,6 +53,18 @@ def test_the_user_mart_reads_only_what_it_needs(source, explain):
     assert "Join" not in plan
 
 
+def test_messages_are_shuffled_once_between_deduplication_and_stays(source, explain):
+    lines = explain(user_mart(source.messages), "simple").splitlines()
+    first_window = max(number for number, line in enumerate(lines) if "Window" in line)
+    by_slice, by_id = (line for line in lines[first_window:] if "Exchange" in line)
+    assert "_home" in by_slice and "hashpartitioning(message_id" in by_id
+
+
+def test_pairs_are_shuffled_once(source, explain):
+    plan = explain(friends.recommended_pairs(source.events, source.locations), "simple")
+    assert plan[: plan.index("_cube")].count("Exchange") == 1
+
+
 def test_friends_are_found_by_equi_joins(source, explain):
     pairs = friends.recommended_pairs(source.events, source.locations)
     assert not re.search("Cartesian|NestedLoop|Python", explain(pairs))

@@ -25,20 +25,26 @@ def history(change_rate: float) -> list[tuple]:
     return rows
 
 
-def test_previous_row_and_running_total(spark):
+@pytest.fixture(params=["ranges", "periods"])
+def period(request, spark):
+    return F.coalesce(F.floor(F.col("step") / 50), F.lit(-1)) if request.param == "periods" else None
+
+
+def test_previous_row_and_running_total(spark, period):
     rows = frame(spark, history(0.5), SCHEMA)
     window = Window.partitionBy("key").orderBy("step")
     previous = F.lag(F.struct("step", "value")).over(window)
-    assert_same_rows(with_previous(rows, ["key"], ["step"], ["step", "value"]), rows.withColumn("previous", previous))
+    lagged = with_previous(rows, ["key"], ["step"], ["step", "value"], period)
+    assert_same_rows(lagged, rows.withColumn("previous", previous))
     amount = F.ascii("value")
     assert_same_rows(
-        with_running_total(rows, ["key"], ["step"], "total", amount),
+        with_running_total(rows, ["key"], ["step"], "total", amount, period),
         rows.withColumn("total", F.sum(amount).over(window)),
     )
 
 
 @pytest.mark.parametrize("change_rate", [0, 0.01, 0.05, 1])
-def test_runs_are_stitched_across_slices(spark, change_rate):
+def test_runs_are_stitched_across_slices(spark, change_rate, period):
     rows, expected = history(change_rate), []
     for key, of_key in itertools.groupby(rows, lambda row: row[0]):
         previous = None
@@ -46,7 +52,8 @@ def test_runs_are_stitched_across_slices(spark, change_rate):
             steps = [step for _, step, _ in run]
             expected.append((key, number, value, previous, len(steps), {"step": steps[0]}, {"step": steps[-1]}))
             previous = value
-    assert_same_rows(collapse_runs(frame(spark, rows[::-1], SCHEMA), ["key"], ["step"], "value"), expected)
+    runs = collapse_runs(frame(spark, rows[::-1], SCHEMA), ["key"], ["step"], "value", period=period)
+    assert_same_rows(runs, expected)
 
 
 def test_as_of_join(spark):
@@ -65,8 +72,9 @@ def test_as_of_join(spark):
     assert_same_rows(joined.select("key", "step", "value", "latest.fact"), [(*row, latest(*row[:2])) for row in probes])
 
 
-def test_a_single_key_is_spread_over_tasks(spark):
-    lagged = with_previous(spark.range(20_000).withColumn("key", F.lit(77)), ["key"], ["id"], ["id"])
+def test_a_single_key_is_spread_over_tasks(spark, period):
+    rows = spark.range(20_000).selectExpr("77 AS key", "id AS step")
+    lagged = with_previous(rows, ["key"], ["step"], ["step"], period)
     per_task = lagged.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
     assert len(per_task) == 8
     assert max(rows for _, rows in per_task) < 4000
