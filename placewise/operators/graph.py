@@ -18,8 +18,6 @@ from placewise.sources.scratch import LoopState, materialize, materialize_counte
 
 # 2 KB per node at most, with a standard error of 2.3%.
 _REACH_SKETCH_BITS = 11
-# Steps in one plan share one shuffle of the edges.
-_CORE_STEPS_PER_PLAN = 3
 
 
 def arcs_of(edges: DataFrame) -> DataFrame:
@@ -138,18 +136,31 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Starting from the degrees, each node repeatedly takes the h-index of its neighbours' values, which
     falls to the core number (Lu, Zhou, Zhang and Stanley, 2016). Neighbours are counted per value
-    first, so a hub's window holds its neighbours' distinct values only.
+    first, so a hub's window holds its neighbours' distinct values only. After the first step, a node is
+    looked at again only if a neighbour's value has just fallen below its own.
     """
     arcs = materialize(arcs_of(edges))
-    degrees = _degrees(arcs)
-    cores = LoopState(degrees.toDF("node", "core"), total=F.sum("core"))
+    degrees = materialize(_degrees(arcs))
+    cores = LoopState(degrees.selectExpr("node", "degree AS core", "degree AS before"), fallen=F.count_if(_fell()))
+    open_arcs = arcs
     while True:
-        total_before, estimates = cores.totals["total"], cores.rows
-        for _ in range(_CORE_STEPS_PER_PLAN):
-            estimates = _h_index_of_neighbours(arcs, estimates)
-        cores.advance(estimates)
-        if cores.totals["total"] == total_before:
-            return degrees.join(cores.rows, "node")
+        lowered = _h_index_of_neighbours(open_arcs, cores.rows.select("node", "core")).toDF("node", "lowered")
+        updated = cores.rows.join(lowered, "node", "left")
+        cores.advance(updated.selectExpr("node", "coalesce(lowered, core) AS core", "core AS before"))
+        if not cores.totals["fallen"]:
+            return degrees.join(cores.rows.drop("before"), "node")
+        open_arcs = lookup(arcs, materialize(_undercut_nodes(arcs, cores.rows)), ["node"], "left_semi")
+
+
+def _fell() -> Column:
+    return F.col("core") < F.col("before")
+
+
+def _undercut_nodes(arcs: DataFrame, cores: DataFrame) -> DataFrame:
+    """Stored, the few fallen nodes have a known size, so Spark can find their arcs without shuffling the others."""
+    fallen = materialize(cores.where(_fell()).toDF("neighbour", "fell_to", "fell_from"))
+    touched = lookup(lookup(arcs, fallen, ["neighbour"]), cores, ["node"])
+    return touched.where("fell_to < core AND core <= fell_from").select("node").distinct()
 
 
 def _h_index_of_neighbours(arcs: DataFrame, cores: DataFrame) -> DataFrame:

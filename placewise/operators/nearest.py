@@ -6,7 +6,7 @@ keeps only the cells of targets that can still hold a nearest target of one of i
 crowd with itself. This is the dual-tree search of Gray and Moore (2000), one join per level.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,19 +41,13 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, count: int, measur
     contenders = top_per_key(targets, ["target_lat", "target_lon"], ["target_id"], count).drop("rank")
     stored_targets = materialize(contenders.withColumns(unit_vector("target_lat", "target_lon")))
 
-    settled = _settle_cells(stored_points, stored_targets, count, measure)
-    cell_pairs = reduce(DataFrame.union, settled.values())
-    placed_targets = stored_targets.select(*targets.columns, _cells_at(list(settled)).alias("target_cell"))
-    shortlists = materialize(lookup(cell_pairs, placed_targets, ["target_cell"]).drop("target_cell"))
-
-    placed_points = stored_points.select(*points.columns, _cells_at(list(settled)).alias("cell"))
     distance = measure(haversine_km("lat", "lon", "target_lat", "target_lon"))
-    return lookup(placed_points, shortlists, ["cell"]).drop("cell").withColumn("distance", distance)
+    pairs = reduce(DataFrame.union, _settle(stored_points, stored_targets, count, measure))
+    return pairs.select(*points.columns, *targets.columns, distance.alias("distance"))
 
 
-def _settle_cells(points: DataFrame, targets: DataFrame, count: int, measure: Measure) -> dict[int, DataFrame]:
-    """By level, the pairs of a ``cell`` that settles there and each ``target_cell`` it must search."""
-    settled = {}
+def _settle(points: DataFrame, targets: DataFrame, count: int, measure: Measure) -> Iterator[DataFrame]:
+    """For each level, the points that settle there beside their candidates. Only the others go on to the next."""
     open_pairs = points.sparkSession.range(8 * 8).selectExpr("id DIV 8 AS parent", "id % 8 AS target_parent")
     for level in range(_LEVELS):
         target_cells = _summarize(targets, level, "target_", F.min("target_id").alias("first_id"))
@@ -63,11 +57,15 @@ def _settle_cells(points: DataFrame, targets: DataFrame, count: int, measure: Me
         children = opened.join(_summarize(points, level, ""), "parent")
         pruned = _prune(children, count, measure, is_last=level == _LEVELS - 1)
         pairs, open_count = materialize_counted(pruned, ~F.col("is_settled"))
-        settled[level] = pairs.where("is_settled").drop("is_settled")
-        open_pairs = pairs.where("NOT is_settled").selectExpr("cell AS parent", "target_cell AS target_parent")
+
+        points, targets = points.withColumn("cell", _cell(level)), targets.withColumn("target_cell", _cell(level))
+        yield lookup(points, lookup(pairs.where("is_settled"), targets.drop(*AXES), ["target_cell"]), ["cell"])
         if not open_count:
-            break
-    return settled
+            return
+        unsettled = pairs.where("NOT is_settled")
+        points = materialize(lookup(points, unsettled.select("cell"), ["cell"], "left_semi"))
+        targets = materialize(lookup(targets, unsettled.select("target_cell"), ["target_cell"], "left_semi"))
+        open_pairs = unsettled.selectExpr("cell AS parent", "target_cell AS target_parent")
 
 
 def _prune(pairs: DataFrame, count: int, measure: Measure, is_last: bool) -> DataFrame:
@@ -103,7 +101,3 @@ def _cell(level: int) -> Column:
         return F.expr("bigint(x < 0) * 4 + bigint(y < 0) * 2 + bigint(z < 0)")
     steps = ", ".join(f"floor({axis} * {_TOP_CELLS_PER_UNIT * _SPLIT**level}d)" for axis in AXES)
     return F.expr(f"xxhash64({level}, {steps})")
-
-
-def _cells_at(levels: Sequence[int]) -> Column:
-    return F.explode(F.array(*map(_cell, levels)))
