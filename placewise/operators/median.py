@@ -4,7 +4,8 @@ A key may have any number of points, so they are first merged into weighted cell
 their distance from a rough centre, which leaves a bounded number. Tasks solve many such small
 problems at once. Merging points can only lower a mean distance, so the cells also give a lower
 bound on the true optimum. One pass over the points measures the answer against that bound, and the
-keys that miss the tolerance are solved again on finer cells.
+keys that miss the tolerance are solved again on finer cells, with more steps. No answer is returned
+unless it has passed.
 """
 
 from collections.abc import Iterator
@@ -20,30 +21,34 @@ from placewise.operators.joins import lookup
 from placewise.sources import schemas
 from placewise.sources.scratch import materialize, materialize_counted
 
-# A cell's side as a part of its distance from the centre, for each attempt.
-_CELL_RATIOS = (1 / 32, 1 / 64, 1 / 128)
+# For each attempt: a cell's side as a part of its distance from the centre, and the steps of the solver.
+_ATTEMPTS = tuple((1 / (32 << attempt), 2000 << attempt) for attempt in range(6))
 _SMALLEST_CELL = 1e-4 / EARTH_RADIUS_KM
 
-_RELATIVE_TOLERANCE = 0.005
+_RELATIVE_TOLERANCE = 0.007
 _ABSOLUTE_TOLERANCE_KM = 0.0005
 
 
+class MedianNotFound(RuntimeError):
+    """The median of some keys could not be shown to lie within the tolerance."""
+
+
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per ``key``: its number of ``points``, their median ``lat`` and ``lon``, and their ``mean_km`` from it."""
     unsolved = materialize(points.select(key, "lat", "lon").withColumns(unit_vector()))
     centres = unsolved.groupBy(key).agg(*(F.percentile_approx(axis, 0.5, 50).alias(axis) for axis in AXES))
     solved = []
-    for ratio in _CELL_RATIOS:
-        medians = _solve(_merge_into_cells(unsolved, centres, key, ratio), key)
-        is_off = F.col("mean_km") > F.col("lower_bound_km") * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE_KM
-        retry = is_off & F.lit(ratio != _CELL_RATIOS[-1])
-        measured, retries = materialize_counted(_measure(unsolved, medians, key), retry)
-        solved.append(measured.where(~retry).drop("lower_bound_km"))
-        if not retries:
-            break
-        centres = measured.where(retry).withColumns(unit_vector()).select(key, *AXES)
+    is_off = ~(F.col("mean_km") <= F.col("lower_bound_km") * (1 + _RELATIVE_TOLERANCE) + _ABSOLUTE_TOLERANCE_KM)
+    for ratio, steps in _ATTEMPTS:
+        medians = _solve(_merge_into_cells(unsolved, centres, key, ratio), key, steps)
+        measured, missed = materialize_counted(_measure(unsolved, medians, key), is_off)
+        solved.append(measured.where(~is_off).drop("lower_bound_km"))
+        if not missed:
+            return reduce(DataFrame.union, solved)
+        centres = measured.where(is_off).withColumns(unit_vector()).select(key, *AXES)
         unsolved = lookup(unsolved, centres.select(key), [key], "left_semi")
-    return reduce(DataFrame.union, solved)
+    examples = [value for (value,) in centres.select(key).orderBy(key).take(20)]
+    raise MedianNotFound(f"no median within the tolerance for {missed} values of {key}, among them {examples}")
 
 
 def _merge_into_cells(points: DataFrame, centres: DataFrame, key: str, ratio: float) -> DataFrame:
@@ -77,13 +82,14 @@ def _measure(points: DataFrame, medians: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _solve(cells: DataFrame, key: str) -> DataFrame:
+def _solve(cells: DataFrame, key: str, steps: int) -> DataFrame:
     """Weiszfeld's iteration on the sphere, for all keys of an Arrow batch at once.
 
     Distances are smoothed by a few centimetres, so the iteration cannot stick to a point. A key is
-    done when the slope of its mean distance is so flat that under 0.2% is left to gain.
+    done when the slope of its mean distance is so flat that under 0.2% is left to gain. The optimum
+    is at most twice the mean distance away, so the slope gives a lower bound even if the steps run out.
     """
-    radius_km, smoothing, flat_slope, max_iterations = EARTH_RADIUS_KM, _SMALLEST_CELL, 1e-3, 2000
+    radius_km, smoothing, flat_slope = EARTH_RADIUS_KM, _SMALLEST_CELL, 1e-3
 
     def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,8 +98,8 @@ def _solve(cells: DataFrame, key: str) -> DataFrame:
             owners = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
             weights = weights / np.bincount(owners, weights)[owners]
             medians = np.stack([np.bincount(owners, weights * axis) for axis in vectors]) + 1e-15
-            means = np.zeros(len(batch))
-            for _ in range(max_iterations):
+            bounds = np.zeros(len(batch))
+            for _ in range(steps):
                 medians /= np.linalg.norm(medians, axis=0)
                 here = medians[:, owners]
                 cosines = (vectors * here).sum(axis=0)
@@ -101,13 +107,15 @@ def _solve(cells: DataFrame, key: str) -> DataFrame:
                 sines = np.linalg.norm(tangents, axis=0)
                 pulls = weights / np.hypot(sines, smoothing)
                 slopes = np.stack([np.bincount(owners, pulls * axis, len(batch)) for axis in tangents])
-                means[owners] = np.bincount(owners, weights * np.arctan2(sines, cosines))[owners]
-                moving = np.linalg.norm(slopes, axis=0) > flat_slope
+                means = np.bincount(owners, weights * np.arctan2(sines, cosines), len(batch))
+                steepness = np.linalg.norm(slopes, axis=0)
+                bounds[owners] = (means * np.maximum(1 - 2 * steepness, 0))[owners]
+                moving = steepness > flat_slope
                 if not moving.any():
                     break
                 medians[:, moving] += slopes[:, moving] / np.bincount(owners, pulls, len(batch))[moving]
                 vectors, weights, owners = vectors[:, moving[owners]], weights[moving[owners]], owners[moving[owners]]
-            yield pa.record_batch([batch[key], *medians, means * radius_km], [key, "x", "y", "z", "lower_bound_km"])
+            yield pa.record_batch([batch[key], *medians, bounds * radius_km], [key, "x", "y", "z", "lower_bound_km"])
 
     solution = dict.fromkeys([*AXES, "lower_bound_km"], schemas.DOUBLE)
     return cells.mapInArrow(solve_batches, schemas.struct(**{key: cells.schema[key].dataType}, **solution))

@@ -8,12 +8,13 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 import pytest
 
+from placewise.operators import crowds, median
 from placewise.operators.density import density_clusters
 from placewise.operators.median import geometric_medians
-from placewise.operators.proximity import pairs_within, pairs_within_time
+from placewise.operators.proximity import pairs_involving, pairs_within, pairs_within_time
 from placewise.operators.zones import Zones
 from placewise.plans.centres import refit_zone_centres
-from placewise.plans.friends import nearest_users
+from placewise.plans.friends import nearby_counts, nearest_users
 from placewise.sources import schemas
 from tests.builders import frame
 from tests.comparison import assert_same_rows, great_circle_km
@@ -77,7 +78,8 @@ def test_nearest_users(spark, positions):
 def test_every_way_to_find_zones_agrees(spark, positions, limits):
     centres = {9: (10.0, 19.0), 8: (10.0, 21.0), 7: (-33.9, 151.21), 6: (-33.9, 151.19), 5: (-33.9, 151.21)}
     centres |= {4: (0.0, -179.99), 3: (89.0, 0.0), 2: (-40.0, 134.0), 12: (-40.0, 136.0)}
-    points = {**positions, "tie": (10.0, 20.0), "another tie": (-41.0, 135.0)}
+    centres |= {20: (-27.0, 153.0), 21: (-27.0, 153.000002), 22: (-27.0, 153.0000021)}
+    points = {**positions, "tie": (10.0, 20.0), "another tie": (-41.0, 135.0), "a step apart": centres[21]}
     expected = []
     for user, spot in points.items():
         first, second, *_ = sorted(centres, key=lambda city: (round(great_circle_km(spot, centres[city]), 9), city))
@@ -86,6 +88,43 @@ def test_every_way_to_find_zones_agrees(spark, positions, limits):
     assert_same_rows(zones.describe(zones.measure(zones.assign_two(points_of(spark, points)))), expected)
 
 
+def test_a_repeated_city_id_is_refused(spark):
+    with pytest.raises(ValueError, match=r"repeats the ids \[1\]"):
+        Zones(frame(spark, [(1, "a", 0.0, 0.0, None), (1, "b", 1.0, 1.0, None)], schemas.CITIES))
+
+
+def test_pairs_involving_some_points(spark, positions):
+    some = {user: spot for user, spot in positions.items() if int(user) % 5 == 0}
+    others = {user: spot for user, spot in positions.items() if user not in some}
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(positions), 2) if a in some or b in some]
+    found = pairs_involving(points_of(spark, some), points_of(spark, others), "user_id", 1)
+    expected = [(a, b) for a, b in pairs if great_circle_km(positions[a], positions[b]) <= 1]
+    assert_same_rows(found.select("user_id_left", "user_id_right"), expected)
+
+
+def test_counts_of_nearby_pairs_over_several_levels(spark, positions, monkeypatch):
+    monkeypatch.setattr(crowds, "_FEW_COMPARISONS", 2)
+    expected = []
+    for zone, radius_km in itertools.product((0, 1), (0.25, 1.0)):
+        spots = [spot for user, spot in positions.items() if int(user) % 2 == zone]
+        nearby = sum(great_circle_km(*pair) <= radius_km for pair in itertools.combinations(spots, 2))
+        expected.append((zone, radius_km, len(spots), nearby))
+    located = points_of(spark, positions).selectExpr("*", "int(user_id) % 2 AS zone_id")
+    assert_same_rows(nearby_counts(located, [0.25, 1]), expected)
+
+
+def test_a_crowd_is_counted_without_its_five_billion_pairs(spark):
+    crowd = spark.range(100_000).selectExpr("1 AS zone_id", "-33.9 + id * 1e-8 AS lat", "151.2d AS lon")
+    assert_same_rows(nearby_counts(crowd), [(1, 1.0, 100_000, math.comb(100_000, 2))])
+
+
+def test_a_median_that_cannot_be_verified_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(median, "_ATTEMPTS", [(1 / 32, 1)])
+    points = frame(spark, [("hard", 0.0, 0.0)] * 3 + [("hard", 0.0, 40.0), ("easy", 1.0, 1.0)], POINTS)
+    with pytest.raises(median.MedianNotFound, match=r"\['hard'\]"):
+        geometric_medians(points, "user_id")
+
+
 def test_density_clusters(spark, positions):
     chain = {f"chain {step}": (10 + step // 2 * 0.002, 10.0) for step in range(120)}
     spots = positions | chain
