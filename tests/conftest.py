@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the generated tables at a scale, such as ``tables("0.01")``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 
