@@ -8,7 +8,7 @@ bucket has company. Copies are recognized by two 64-bit hashes, and everything e
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 
@@ -28,6 +28,8 @@ from placewise.llm.texts import Texts
 MIN_BYTES = 400
 BUCKET_SEGMENTS = 20_000
 
+# Longer than a line of boilerplate, so that one alone brings no segments together.
+_ANCHOR_BYTES = 80
 _ANCHOR_CHUNK_BYTES = 1 << 18
 _SPLIT_PARTS = 4
 _SEGMENT = ["bucket", "digest"]
@@ -39,6 +41,7 @@ def remove_repeats(
     documents: DataFrame,
     min_bytes: int = MIN_BYTES,
     whole_characters: bool = False,
+    worth_cutting: Callable[[bytes], bool] = bool,
     bucket_segments: int = BUCKET_SEGMENTS,
 ) -> DataFrame:
     """Cut every byte of ``text`` that lies in a repeat of at least ``min_bytes`` UTF-8 bytes, in all its occurrences.
@@ -46,6 +49,7 @@ def remove_repeats(
     Gives one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (the removed runs as byte offsets, ``stop``
     excluded), ``kept`` (the remaining bytes) and the input ``row`` as a struct. Repeats may overlap or lie in one
     document, but never cross documents. A cut can split a character; ``whole_characters`` removes the rest of it.
+    A run whose bytes are not ``worth_cutting`` stays.
 
     A null text is empty. Repeated rows repeat each other, and ids may be null or shared. Texts may have any length,
     other columns any name, and no rows give no rows. A bucket with more than ``bucket_segments`` distinct segments
@@ -56,8 +60,8 @@ def remove_repeats(
 
     @F.arrow_udf(cut_type)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [_cut(text.as_py(), found.as_py() or (), whole_characters) for text, found in zip(texts, spans)]
-        return pa.array(rows, to_arrow_type(cut_type))
+        rows = ((text.as_py(), found.as_py() or ()) for text, found in zip(texts, spans))
+        return pa.array([_cut(*row, whole_characters, worth_cutting) for row in rows], to_arrow_type(cut_type))
 
     joined = _keyed_texts(documents, F.struct("*").alias("row")).join(covered, "document", "left")
     return joined.select("document.doc_id", cut("text", "spans").alias("cut"), "row").select("doc_id", "cut.*", "row")
@@ -172,7 +176,7 @@ def _spans_by_document(located: DataFrame) -> DataFrame:
 
 def _segments(rows: pa.RecordBatch, min_bytes: int) -> dict:
     """The segments of some texts. Copies within a text, of which a periodic one has many, share a row."""
-    texts, anchor_bytes = Texts.of(rows["text"]), max(1, min_bytes // 5)
+    texts, anchor_bytes = Texts.of(rows["text"]), min(_ANCHOR_BYTES, (min_bytes + 2) // 3)
     anchors = _anchors(texts.data, anchor_bytes, choices=min_bytes - anchor_bytes + 1)
     cuts = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, texts.offsets)
     row = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
@@ -265,13 +269,16 @@ def _merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(text: bytes, found: Iterable[dict], whole_characters: bool) -> tuple[int, list, bytes]:
+def _cut(
+    text: bytes, found: Iterable[dict], whole_characters: bool, worth_cutting: Callable[[bytes], bool]
+) -> tuple[int, list, bytes]:
     def boundary(position: int, step: int) -> int:
         while whole_characters and 0 < position < len(text) and text[position] & 0xC0 == 0x80:
             position += step
         return position
 
     spans = _merge((boundary(span["start"], -1), boundary(span["stop"], 1)) for span in found)
+    spans = [(start, stop) for start, stop in spans if worth_cutting(text[start:stop])]
     gaps = pairwise([(0, 0), *spans, (len(text), 0)])
     return len(text), spans, b"".join(text[start:stop] for (_, start), (stop, _) in gaps)
 

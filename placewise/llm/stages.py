@@ -9,6 +9,10 @@ from placewise.llm.near_duplicates import near_duplicate_groups
 from placewise.llm.repeats import MIN_BYTES, remove_repeats
 from placewise.llm.runtime import document_key, store
 
+# A repeat is cut from MIN_BYTES on, and already from _SHORTEST_BYTES on if it has more than _FEW_WORDS words.
+_SHORTEST_BYTES = 250
+_FEW_WORDS = 50
+
 
 def drop_unidentified(documents: DataFrame) -> DataFrame:
     """Drop the documents that models trained on the corpus's own ``lang`` labels reject.
@@ -31,17 +35,18 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     return keyed.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
-def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Cut all occurrences of repeated passages out of ``text``, and bring ``n_chars``, if there is one, up to date.
+def cut_repeats(documents: DataFrame) -> DataFrame:
+    """Cut all occurrences of repeated passages of 400 bytes or over 50 words out of ``text``.
 
-    A character that a cut splits goes with it, and a document of which nothing is left goes too, as repeated rows of
-    that length do. Rows without repeats, null and empty texts among them, pass unchanged. No rows give no rows.
+    ``n_chars``, if there is one, follows. A character that a cut splits goes with it, and a document of which nothing
+    is left goes too, as repeated rows of that length do. Rows without such repeats, null and empty texts among them,
+    pass unchanged. No rows give no rows.
     """
     was_cut, kept = F.size("spans") > 0, F.col("kept").cast("string")
     edited = F.col("row").withField("text", kept)
     if "n_chars" in documents.columns:
         edited = edited.withField("n_chars", F.length(kept).cast(documents.schema["n_chars"].dataType))
-    remaining = remove_repeats(documents, min_bytes, whole_characters=True)
+    remaining = remove_repeats(documents, _SHORTEST_BYTES, whole_characters=True, worth_cutting=_is_long)
     # As a filter, this condition would make Spark cut every text twice.
     rows = F.when(~was_cut, F.array("row")).when(F.length("kept") > 0, F.array(edited))
     return remaining.select(F.inline(rows))
@@ -56,3 +61,7 @@ def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     dropped = store(find_contamination(documents, items).where("contaminated").select("document"))
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return keyed.join(dropped, "document", "left_anti").select("row.*")
+
+
+def _is_long(passage: bytes) -> bool:
+    return len(passage) >= MIN_BYTES or len(passage.split()) > _FEW_WORDS

@@ -26,7 +26,10 @@ def folder(tmp_path):
 
 
 def test_every_stage_acts_on_its_case_and_leaves_the_rest_alone(spark, folder):
+    fifty, over_fifty = (" ".join(word + "ka" for word in prose(words, words).split()) for words in (50, 51))
+    assert 250 < len(fifty.encode()) < 400 > len(over_fifty.encode())
     clean = {doc_id: prose(doc_id, 100) for doc_id in range(60)}
+    clean |= {60: f"{prose(60, 100)}<{fifty}>", 61: f"{prose(61, 100)}[{fifty}]"}
     planted = {
         100: prose(100, 80, "при вет мир да"),
         101: clean[1],
@@ -35,6 +38,8 @@ def test_every_stage_acts_on_its_case_and_leaves_the_rest_alone(spark, folder):
         104: f"{prose(104, 150)} ũ{PASSAGE}!",
         105: f"{prose(105, 100)} {ITEM}",
         106: PASSAGE,
+        107: f"{prose(107, 100)}<{over_fifty}>",
+        108: f"{prose(108, 100)}[{over_fifty}]",
     }
     rows = [(doc_id, text, "aa", None, len(text)) for doc_id, text in clean.items()]
     rows += [(doc_id, text, None, "web", None) for doc_id, text in [*planted.items(), *odd_rows()]]
@@ -50,6 +55,7 @@ def test_every_stage_acts_on_its_case_and_leaves_the_rest_alone(spark, folder):
     assert {(*row, *CLASHING_NAMES) for row in rows[: len(clean)]} <= set(kept)
     cut = {doc_id: (text, n_chars) for doc_id, text, _, _, n_chars, *_ in kept if doc_id in planted}
     remains = {103: f"{prose(103, 150)} .", 104: f"{prose(104, 150)} !"}
+    remains |= {107: f"{prose(107, 100)}<>", 108: f"{prose(108, 100)}[]"}
     assert cut == {doc_id: (text, len(text)) for doc_id, text in remains.items()}
     assert Counter(doc_id for doc_id, *_ in kept) >= Counter({9007: 1, 9020: 1, 9021: 2, None: 2})
 
