@@ -1,8 +1,9 @@
 """Corpus-wide counts of word n-grams, brought to every token without a row per token or a broadcast of the counts.
 
 The corpus is stored as *chunks* of tokens. Each chunk sends its distinct n-grams, with its own counts, to the
-*shards* that own their hashes. A shard adds them up and answers every chunk in the order it asked. However frequent an
-n-gram is, its shard hears of it once per chunk. N-grams are identified by 64-bit hashes.
+*shards* that own their hashes. A shard adds them up and answers every chunk in the order it asked. With very many
+shards, questions pass through *relays* that merge those of several chunks, so each message stays large and no task
+hears from more than about ``FAN_OUT`` others, however frequent an n-gram is. N-grams are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property, partial
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placewise.llm.arrays import GOLDEN, mix, offsets_of
-from placewise.llm.runtime import map_chunks, map_groups, map_rows
+from placewise.llm.runtime import map_chunks, map_groups, map_rows, store
 from placewise.llm.texts import Texts
 
+FAN_OUT = 256
+
 _START, _END = np.uint64(1), np.uint64(2)
+_QUESTIONS = "shard long, chunk long, keys binary, counts binary"
+_ANSWERS = "chunk long, shard long, counts binary, n_types long"
 
 
 class Role(IntEnum):
@@ -40,10 +46,21 @@ def token_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
 def count_ngrams(chunks: DataFrame, order: int, shards: int) -> DataFrame:
     """The answers of all shards to all chunks. ``n_types`` adds up to the distinct n-grams of the training text."""
-    ask = partial(_ask, order=order, shards=shards)
-    questions = map_rows(chunks, ask, "shard long, chunk long, keys binary, counts binary")
-    answers = map_groups(questions, ["shard"], _answer, "chunk long, shard long, counts binary, n_types long")
-    return answers.withColumn("order", F.lit(order))
+    reached = min(shards, FAN_OUT)
+    questions = map_rows(chunks, partial(_ask_for_chunks, order=order, shards=reached), _QUESTIONS)
+    return _answers(questions, reached, shards).withColumn("order", F.lit(order))
+
+
+def _answers(questions: DataFrame, reached: int, shards: int) -> DataFrame:
+    """Answer questions that are cut into ``reached`` ranges of hashes. A relay asks in turn as if it were a chunk."""
+    if reached == shards:
+        return map_groups(questions, ["shard"], _answer, _ANSWERS)
+    per_range, finer = -(-shards // reached), min(shards, reached * FAN_OUT)
+    relay = F.col("shard") * per_range + F.pmod(F.xxhash64("chunk"), F.lit(per_range))
+    questions = store(questions.withColumn("relay", relay))
+    forwarded = map_groups(questions, ["relay"], partial(_ask_for_relay, shards=finer), _QUESTIONS)
+    replies = store(_answers(forwarded, finer, shards)).withColumnRenamed("chunk", "relay")
+    return map_groups(questions.unionByName(replies, allowMissingColumns=True), ["relay"], _answer, _ANSWERS)
 
 
 @dataclass
@@ -84,8 +101,7 @@ class Chunk:
 
     def counts(self, order: int, answers: Iterable[tuple]) -> np.ndarray:
         """Two rows: how often the n-gram that ends at each token occurs in all training text, and in tuning text."""
-        parts = sorted((answer.shard, answer.counts) for answer in answers if answer.order == order)
-        return np.hstack([_unpack(counts).reshape(2, -1) for _, counts in parts]).take(self.ngrams(order)[1], axis=1)
+        return _join_answers(answer for answer in answers if answer.order == order).take(self.ngrams(order)[1], axis=1)
 
 
 def doc_ids_of(row: tuple) -> list[int | None]:
@@ -126,27 +142,49 @@ def _tokenize(rows: pa.RecordBatch) -> dict:
     }
 
 
-def _ask(rows: Iterable[tuple], order: int, shards: int) -> Iterator[tuple]:
+def _ask_for_chunks(rows: Iterable[tuple], order: int, shards: int) -> Iterator[tuple]:
     for row in rows:
         chunk = Chunk.of(row)
         keys, codes = chunk.ngrams(order)
         roles = np.repeat(chunk.roles, chunk.lengths)
         counted = roles != Role.SCORED_ONLY, roles == Role.TUNING
         counts = np.stack([np.bincount(codes[tokens], minlength=len(keys)) for tokens in counted])
-        owner = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        steps = np.diff(keys, prepend=np.uint64(0))
-        steps[starts] = keys[starts]
-        for start, stop in pairwise([*starts.tolist(), len(keys)]):
-            yield owner[start], row.chunk, _pack(steps[start:stop]), _pack(counts[:, start:stop])
-
-
-def _answer(questions: list[tuple]) -> Iterator[tuple]:
-    keys = [_unpack(question.keys).cumsum() for question in questions]
-    offsets = offsets_of([len(asked) for asked in keys])
-    _, codes = np.unique(np.concatenate(keys), return_inverse=True)
+        yield from _ask(row.chunk, keys, counts, shards)
+
+
+def _ask_for_relay(questions: list[tuple], shards: int) -> Iterator[tuple]:
+    keys, totals, _ = _add_up(questions)
+    return _ask(questions[0].relay, keys, totals, shards)
+
+
+def _ask(asker: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple]:
+    """One question per range of the sorted hashes, which travel as their differences."""
+    owner = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    steps = np.diff(keys, prepend=np.uint64(0))
+    steps[starts] = keys[starts]
+    for start, stop in pairwise([*starts.tolist(), len(keys)]):
+        yield owner[start], asker, _pack(steps[start:stop]), _pack(counts[:, start:stop])
+
+
+def _add_up(questions: list[tuple]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The sorted distinct hashes of some questions, their total counts, and where each question's lie among them."""
+    asked = [_unpack(question.keys).view(np.uint64).cumsum() for question in questions]
+    keys, codes = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.hstack([_unpack(question.counts).reshape(2, -1) for question in questions])
     totals = np.stack([np.bincount(codes, row) for row in counts]).astype(np.int64)
-    n_types = np.count_nonzero(totals[0])
-    for question, (start, stop) in zip(questions, pairwise(offsets.tolist())):
-        yield question.chunk, question.shard, _pack(totals.take(codes[start:stop], axis=1)), 0 if start else n_types
+    return keys, totals, np.split(codes, offsets_of([len(hashes) for hashes in asked])[1:-1])
+
+
+def _answer(rows: list[tuple]) -> Iterator[tuple]:
+    """Answer from the questions' own sums or, in a relay, from the replies, which are the rows without hashes."""
+    questions, replies = [row for row in rows if row.keys], [row for row in rows if not row.keys]
+    _, totals, places = _add_up(questions)
+    n_types = sum(reply.n_types for reply in replies) if replies else np.count_nonzero(totals[0])
+    totals = _join_answers(replies) if replies else totals
+    for index, (question, own) in enumerate(zip(questions, places)):
+        yield question.chunk, question.shard, _pack(totals.take(own, axis=1)), 0 if index else n_types
+
+
+def _join_answers(answers: Iterable[tuple]) -> np.ndarray:
+    return np.hstack([_unpack(answer.counts).reshape(2, -1) for answer in sorted(answers, key=attrgetter("shard"))])

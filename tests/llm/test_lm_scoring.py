@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.llm import lm_scoring
+from placewise.llm import lm_scoring, ngram_counts
 from placewise.llm.lm_scoring import mixture_weights, score_documents
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import fetch, frame, lower, odd_rows, prose, split
@@ -33,14 +33,16 @@ def scores_with_equal_weights(rows):
         yield doc_id, doc_id is None or doc_id % 4 == 0, len(events(text)), known, len(training), base, score
 
 
-def test_counts_reach_every_token_across_chunks_and_shards(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [256, 2])
+def test_counts_reach_every_token_across_chunks_shards_and_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(lm_scoring, "_learn_weights", lambda *_: {})
     rows = [(seed, prose(seed, seed, "a B c é")) for seed in range(100)] + odd_rows()
     found = score_documents(frame(spark, rows), F.col("doc_id") % 4 != 0, chunk_bytes=4000, shard_tokens=5000)
     assert_same_rows(found.drop("perplexity"), scores_with_equal_weights(rows))
 
 
-def test_the_learned_model_is_a_distribution_and_beats_unigrams(spark):
+def test_the_learned_model_beats_unigrams_on_held_out_texts_and_notices_word_order(spark):
     phrases = "one_two_three_ two_one_four_ three_two_one_"
     training = [(seed, prose(seed, 10, phrases).replace("_", " ")) for seed in range(400)]
     vocabulary = ["one", "two", "three", "four", "unknown"]
