@@ -186,7 +186,8 @@ def _catch_up(
     changes = mart.unfinished()
     if unseen := _unseen_by(mart.reopen(), recorded_merges(layer)):
         changes.append(unseen[-1].name)
-        outdated, fresh = (materialize(project_to(rows, mart.schema)) for rows in recompute(_changed_rows(layer, unseen)))
+        recomputed = recompute(_changed_rows(layer, unseen))
+        outdated, fresh = (materialize(project_to(rows, mart.schema)) for rows in recomputed)
         absent = lookup(fresh, outdated.select(*keys), keys, "left_anti").withColumn("existed", F.lit(False))
         _earlier_rows(mart, changes[-1]).append("rows", outdated.withColumn("existed", F.lit(True)).union(absent))
         mart.update(changes[-1], added=fresh, removed=outdated.select(*keys))

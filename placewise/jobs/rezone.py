@@ -49,8 +49,9 @@ def _changed_placements(layer: DataFrame, zones: Zones) -> DataFrame:
     """Each row whose zone, city or time zone changes, as it will be and, with ``is_removed``, as it was."""
     placement = F.struct(*_PLACEMENT)
     moved = rezone(layer.withColumn("old_placement", placement), zones).where(F.col("old_placement") != placement)
-    both = moved.select("*", F.posexplode(F.array(placement, "old_placement")).alias("side", "placed")).drop(*_PLACEMENT)
-    return both.select("*", "placed.*").select(*schemas.GEO_EVENTS.names, (F.col("side") == 1).alias("is_removed"))
+    sides = moved.select("*", F.posexplode(F.array(placement, "old_placement")).alias("side", "placed"))
+    rows = sides.drop(*_PLACEMENT).select("*", "placed.*")
+    return rows.select(*schemas.GEO_EVENTS.names, (F.col("side") == 1).alias("is_removed"))
 
 
 def _zone_moves(layer: DataFrame, zones: Zones) -> DataFrame:

@@ -63,7 +63,8 @@ def forecast(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 def _weighted_slope(y: Column, x: Column, weight: Column) -> Column:
     """Aggregate: the slope by weighted least squares. Adding a week's spread to that of x tames a short history."""
-    mean_x, mean_y, mean_xx, mean_xy = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in (x, y, x * x, x * y))
+    terms = x, y, x * x, x * y
+    mean_x, mean_y, mean_xx, mean_xy = (F.try_divide(F.sum(weight * term), F.sum(weight)) for term in terms)
     return (mean_xy - mean_x * mean_y) / (mean_xx - mean_x * mean_x + 7 * 7)
 
 

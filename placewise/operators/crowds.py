@@ -50,7 +50,7 @@ def _descend(sites: DataFrame, sources: DataFrame, radii_km: Sequence[float]) ->
 
         whole = pairs.where("state = 'whole'").groupBy("_cell", "radius_km", "source_group")
         yield lookup(sites, whole.agg(F.sum("source_weight").alias("source_weight")), ["_cell"]).select(*result)
-        few = pairs.where("state = 'few'").selectExpr("_cell", "radius_km", "source_group", "source_cell AS cell_source")
+        few = pairs.where("state = 'few'").drop("source_weight").withColumnRenamed("source_cell", "cell_source")
         members = with_suffix(sources.select("cell", *SITE, "weight"), "_source")
         compared = lookup(sites, lookup(few, members, ["cell_source"]), ["_cell"])
         close = compared.where(haversine_km("lat", "lon", "lat_source", "lon_source") <= F.col("radius_km"))
@@ -74,14 +74,15 @@ def _neighbouring_cells(sources: DataFrame, side: float, radii_km: Sequence[floa
     cells = cells.withColumn("parent", F.xxhash64(*AXES, "group"))
     for axis in AXES:
         cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    radii = F.array(*(F.struct(F.lit(float(km)).alias("radius_km"), F.lit(chord_of(km)).alias("reach")) for km in radii_km))
-    return cells.select(F.xxhash64(*AXES).alias("_parent"), "parent", F.inline(radii))
+    radii = [F.struct(F.lit(float(km)).alias("radius_km"), F.lit(chord_of(km)).alias("reach")) for km in radii_km]
+    return cells.select(F.xxhash64(*AXES).alias("_parent"), "parent", F.inline(F.array(*radii)))
 
 
 def _children(open_pairs: DataFrame, sites: DataFrame, sources: DataFrame, is_last: bool) -> DataFrame:
     """The pairs of cells inside the open pairs that are in reach, with their ``state``: whole, few or open."""
     cells = sites.groupBy("_parent", "_cell").agg(F.count("*").alias("size"), *bounding_box())
-    source_cells = sources.groupBy("parent", F.col("cell").alias("source_cell"), F.col("group").alias("source_group")).agg(
+    by_cell = sources.groupBy("parent", F.col("cell").alias("source_cell"), F.col("group").alias("source_group"))
+    source_cells = by_cell.agg(
         F.count("*").alias("source_size"), F.sum("weight").alias("source_weight"), *bounding_box("source_")
     )
     # The next join multiplies these rows, so they are spread out however few they are.

@@ -97,10 +97,12 @@ class Zones:
         contenders = _first_per_centre(self._listed, len(names))
         centres = _unit_vectors(*np.array([(city.lat, city.lng) for city in contenders]).T)
         shortlist = _shortlist_in_code if self._is_compiled else _shortlist_by_matrix
-        rows = shortlist(points, centres, len(names)).withColumn("_cities", self._constant(contenders, "id", "lat", "lng"))
+        cities = self._constant(contenders, "id", "lat", "lng")
+        rows = shortlist(points, centres, len(names)).withColumn("_cities", cities)
 
         distance = f"rint({haversine_sql('lat', 'lon', '_city.lat', '_city.lng')} * {_MICROMETRES_PER_KM}d)"
-        ranked = f"sort_array(transform(transform(_shortlist, _at -> _cities[_at]), _city -> ({distance}, _city.id))).id"
+        listed = "transform(_shortlist, _at -> _cities[_at])"
+        ranked = f"sort_array(transform({listed}, _city -> ({distance}, _city.id))).id"
         ids = F.expr(f"if(size(_shortlist) = 1, array(_cities[_shortlist[0]].id), {ranked})")
         # Without this one-row generator, a caller's filter on the zone would be pushed down with a copy of all this.
         rows = rows.select(*points.columns, ids.alias("_ids")).withColumn("_ids", F.explode(F.array("_ids")))

@@ -121,10 +121,11 @@ def ranked_recommendations(events: DataFrame, locations: DataFrame, count: int =
     Neighbours meet once for every channel and every contact that they share, so one aggregation counts both.
     """
     contacts = materialize(contact_pairs(events).select(*PAIR))
-    channels = user_channels(events).select("user_id", F.lit(True).alias("is_channel"), F.col("channel_id").alias("tie"))
+    channels = user_channels(events).selectExpr("user_id", "true AS is_channel", "channel_id AS tie")
     ties = channels.union(both_ways(contacts, "user_id", "tie").select("user_id", F.lit(False), "tie"))
     members = lookup(ties, locations.select("user_id", "lat", "lon", "zone_id"), ["user_id"])
-    meetings = pairs_within(members.withColumnRenamed("user_id", "user"), "user", RADIUS_KM, ["zone_id", "is_channel", "tie"])
+    same = ["zone_id", "is_channel", "tie"]
+    meetings = pairs_within(members.withColumnRenamed("user_id", "user"), "user", RADIUS_KM, same)
     pairs = meetings.groupBy(*PAIR).agg(
         F.count_if(~F.col("is_channel")).alias("common_contacts"),
         F.count_if("is_channel").alias("shared_channels"),

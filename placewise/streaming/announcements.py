@@ -111,7 +111,8 @@ class FriendAnnouncements(StreamJob):
         resting = materialize(others.withColumns(throughout).select(*moving.columns))
 
         involved = users.union(resting.select("user_id"))
-        history = History(stored, self.channels.rows_with(involved), self.contacts.rows_with(involved.toDF("user_left")))
+        contacts = self.contacts.rows_with(involved.toDF("user_left"))
+        history = History(stored, self.channels.rows_with(involved), contacts)
         pairs = materialize(first_recommended(history, delivered, moving, resting).where("since > 0"))
         news = materialize(pairs.join(self.known_pairs.rows_with(pairs.select(*PAIR)), list(PAIR), "left_anti"))
         self.announcements.append(change, news.withColumn("load_date", F.get(steps, F.col("since") - 1)))

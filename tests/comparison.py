@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,8 +11,6 @@ from pyspark.sql import DataFrame
 
 from placewise.queries.specification import specification_sql
 
-TABLES = ("social_events", "event_deliveries", "cities", "city_timezones", "city_revision_lines", "places")
-
 
 def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> float:
     """The haversine distance between two positions in degrees."""
@@ -23,8 +22,8 @@ def great_circle_km(one: tuple[float, float], other: tuple[float, float]) -> flo
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -57,7 +57,7 @@ def east(km: float) -> tuple[float, float]:
 
 CASES = {
     "city_flows": Case(
-        sent(1, A, 1) + sent(1, B, 2) + sent(1, A, 3) + sent(1, B, 4) + sent(2, A, 30) + sent(2, C, 31) + sent(2, A, 32),
+        sent(1, A, 1, 3) + sent(1, B, 2, 4) + sent(2, A, 30, 32) + sent(2, C, 31),
         [
             ("2022-01", "A", "B", 2, 1, 2 / 3, 1),
             ("2022-01", "A", "C", 1, 1, 1 / 3, 1),
@@ -120,8 +120,10 @@ CASES = {
     "zone_activity_rollup": Case(
         sent(1, A, 1) + [reaction("1", noon(3), B)],
         [
-            *((*period, zone, 1, 0, 0, 1, 1) for period in (("day", "2022-01-01"), ("week", "2021-W52")) for zone in (1, None)),
-            *((*period, zone, 0, 1, 0, 0, 1) for period in (("day", "2022-01-03"), ("week", "2022-W01")) for zone in (2, None)),
+            *(("day", "2022-01-01", zone, 1, 0, 0, 1, 1) for zone in (1, None)),
+            *(("week", "2021-W52", zone, 1, 0, 0, 1, 1) for zone in (1, None)),
+            *(("day", "2022-01-03", zone, 0, 1, 0, 0, 1) for zone in (2, None)),
+            *(("week", "2022-W01", zone, 0, 1, 0, 0, 1) for zone in (2, None)),
             *(
                 (*period, *counts)
                 for period in (("month", "2022-01"), ("all", "all"))
@@ -248,10 +250,13 @@ CASES = {
         [("1", 3, 1, 1 / 3), ("2", 2, 1, 1.0), ("3", 2, 1, 1.0), ("4", 1, 0, 0.0)],
     ),
     "contact_distances": Case(
-        [row for user, km in enumerate((0, 0.999, 1.001, 9.999, 100.001, 1000.001), 1) for row in sent(user, east(km), 2)]
+        [sent(user, east(km), 2)[0] for user, km in enumerate((0, 0.999, 1.001, 9.999, 100.001, 1000.001), 1)]
         + wrote(*((1, other) for other in range(2, 8)), (3, 1))
         + [*holds(1, 7, 8), *holds(4, 7, 8), *holds(7, 7)],
-        [("0-1", 1, 0, 0, 1), ("1-10", 2, 1, 1, 3), ("100-1000", 1, 0, 0, 1), ("1000+", 1, 0, 0, 1), ("unknown", 1, 0, 1, 1)],
+        [
+            *(("0-1", 1, 0, 0, 1), ("1-10", 2, 1, 1, 3), ("100-1000", 1, 0, 0, 1)),
+            *(("1000+", 1, 0, 0, 1), ("unknown", 1, 0, 1, 1)),
+        ],
     ),
     "similar_subscribers": Case(
         [*holds(9, 1, 2, 3, 4, 5, 6), *holds(10, 3, 4, 5, 6, 7, 8), *holds(11, 1, 2, 3, 4, 20, 21, 22)]

@@ -11,6 +11,7 @@ from placewise.operators.zones import Zones
 from placewise.plans import geocoding, sampling
 from placewise.plans.events import flatten_events, with_row_id
 from placewise.queries.source import Source
+from placewise.session import settings
 from placewise.sources import schemas
 from placewise.sources.lake import geo_layer
 from tests.builders import ADELAIDE, PERTH, SYDNEY, delivered, message, reaction, write_source, write_table
@@ -117,7 +118,21 @@ def test_a_stopped_city_revision_keeps_the_earlier_ones(spark, source, tmp_path,
         cities.merge_city_revision(spark, later, table, rejected)
     assert cities.load_zones(spark, table).cities.count() == 5
     names = ["Sydney", "Perth", "New Adelaide", "Outpost", "Bondi", "Darwin"]
-    assert_same_rows(cities.merge_city_revision(spark, later, table, rejected).select("id", "city"), enumerate(names, 1))
+    revised = cities.merge_city_revision(spark, later, table, rejected)
+    assert_same_rows(revised.select("id", "city"), enumerate(names, 1))
+
+
+def test_a_small_delivery_rewrites_one_file_of_the_user_mart(spark, tmp_path):
+    log = [message(user, user, "2022-01-01 10:00:00", SYDNEY) for user in range(200)]
+    source = Source(spark, write_source(tmp_path, log, delivered("2022-12-30", message(900, 1, "2022-12-29", PERTH))))
+    layer, users = source.store_geo_layer()[0], tmp_path / "users"
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "20"}):
+        marts.publish_user_mart(spark, source.events_path, source.city_file, str(users))
+    before = files_in(users, ".")
+    source.merge_deliveries_into(layer)
+    changed = deliveries.upsert_user_mart(spark, layer, str(users)).where("change <> 'unchanged'")
+    assert_same_rows(changed.select("user_id", "act_city", "change"), [("1", "Perth", "updated")])
+    assert len(before) >= 10 and len(before - files_in(users, ".")) == 1
 
 
 def test_an_update_needs_something_to_update(spark, source, layer, tmp_path):
