@@ -131,10 +131,11 @@ def _cut_windows(rows: pa.RecordBatch, window_words: int, shingle_words: int) ->
     item, firsts = owners(offsets_of(per_item)), ranges(words.offsets[:-1], per_item)
     lengths = np.minimum(words.counts[item], window_words)
     widths = np.minimum(lengths, shingle_words)
-    hash_at, width_at = np.zeros(len(words.starts), np.int64), np.minimum(words.counts, min(window_words, shingle_words))
+    hash_at = np.zeros(len(words.starts), np.int64)
+    width_at = np.repeat(np.minimum(words.counts, min(window_words, shingle_words)), words.counts)
     for width in set(widths.tolist()):
         hashes, first_words = _shingle_hashes(words, width)
-        applies = np.repeat(width_at, words.counts)[first_words] == width
+        applies = width_at[first_words] == width
         hash_at[first_words[applies]] = hashes[applies]
     n_shingles = lengths - widths + 1
     return {

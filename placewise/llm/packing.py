@@ -59,10 +59,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """From packed pieces: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    )
+    listed = (F.col(f"parts.{name}").alias(f"{name}s") for name in ("doc_id", "offset"))
+    return pieces.groupBy("sequence_id").agg(parts).select("sequence_id", joined.alias("ids"), *listed)
 
 
 def _cut_pieces(rows: pa.RecordBatch, vocabulary: str, end_id: int, capacity: int) -> dict:

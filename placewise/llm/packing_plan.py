@@ -1,7 +1,7 @@
 """How often to repeat which combination of lengths, so that a histogram of lengths fills few sequences.
 
-This is histogram packing by non-negative least squares (Krell et al., 2021). Its work depends on the capacity of a
-sequence, not on the number of documents.
+This is histogram packing by non-negative least squares (Krell et al., 2021). Its work does not depend on the number
+of documents, but its memory grows with the square of a sequence's capacity, and its time faster still.
 """
 
 from bisect import bisect_left, insort

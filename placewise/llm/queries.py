@@ -1,5 +1,7 @@
 """Ready-made queries that apply each corpus operator, with its production settings, to a folder of source tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def specifications() -> dict[str, str]:
+    """Plain DuckDB statements of the queries whose result SQL can state, by the name of their function."""
+    return {path.name.removesuffix(".sql"): path.read_text() for path in (files(__package__) / "sql").iterdir()}
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's payload size, digest and record type, as read back from web archives written for all pages."""
     archives = scratch_folder(spark, "archives").uri

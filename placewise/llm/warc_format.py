@@ -42,7 +42,8 @@ class _Damage(Exception):
 
 def format_record(fields: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
     """A record with its length and block digest, as a gzip member if asked. Fields without a value are left out."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = "".join(f"\r\n{name}: {value}" for name, value in fields.items() if value is not None)
     record = b"".join([b"WARC/1.1", lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return zlib.compress(record, wbits=_GZIP_WINDOW) if compress else record

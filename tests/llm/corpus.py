@@ -37,7 +37,8 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     twice = (first_id + 20, prose(first_id + 1, 90))
     shared_id = [(first_id + 21, prose(first_id + seed, 70)) for seed in (2, 3)]
     without_id = [(None, prose(first_id + 4, 80)), (None, prose(first_id + 5, 60)), (None, None)]
-    return [*enumerate(texts, first_id), twice, twice, *shared_id, *without_id, (-(2**63), "least id"), (2**63 - 1, "z")]
+    extreme_ids = [(-(2**63), "least id"), (2**63 - 1, "z")]
+    return [*enumerate(texts, first_id), twice, twice, *shared_id, *without_id, *extreme_ids]
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) -> DataFrame:

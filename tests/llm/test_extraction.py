@@ -17,7 +17,9 @@ LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(3, 6).spli
 NOISE, RANT = prose(4, 15) + ".", f"<p>{prose(5, 400)}.</p>"
 LAYOUTS = {
     "landmarks": f"<header>{NOISE}</header><nav><ul>{LINKS}</ul></nav><article>{BODY}</article><aside>{RANT}</aside>",
-    "class names": f"<div id=topNav>{NOISE}</div><div class='post has-comments'>{BODY}</div><div class=comments>{RANT}</div>",
+    "class names": (
+        f"<div id=topNav>{NOISE}</div><div class='post has-comments'>{BODY}</div><div class=comments>{RANT}</div>"
+    ),
     "no names": f"<div><ul>{LINKS}</ul></div><div><p>{NOISE}</p></div><div>{BODY}</div><div><p>© {NOISE}</p></div>",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{NOISE}</table>",
     "inserts": f"<main>{BODY.replace('<p>Yes', f'<div class=ad>{NOISE}</div><form>{NOISE}</form><p>Yes')}</main>",

@@ -33,7 +33,9 @@ def kneser_ney(counts, gram):
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(count) + 1 for count in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following) if following else lower
+    if not following:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
 def test_probabilities_follow_the_definition_and_sum_to_one():

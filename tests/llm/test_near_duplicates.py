@@ -64,7 +64,8 @@ def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
 def test_groups_at_the_threshold_and_on_odd_rows(spark):
     words = [f"w{number}" for number in range(300)]
     rows = [
-        *((1, " ".join(words[:44])), (2, " ".join(words[:34])), (3, " ".join(words[50:94])), (4, " ".join(words[50:83]))),
+        *((1, " ".join(words[:44])), (2, " ".join(words[:34]))),
+        *((3, " ".join(words[50:94])), (4, " ".join(words[50:83]))),
         *((10 + step, " ".join(words[100 + 10 * step : 200 + 10 * step])) for step in range(8)),
         *((20, "Two Words"), (21, " two\twords\n"), (22, "words two"), (23, "É x"), (24, "é x"), (25, "a b " * 50)),
         *((26, "b a b a b a"), (None, "two words"), (27, ""), (28, None)),
@@ -88,7 +89,8 @@ def test_union_find_follows_chains_across_partitions(spark):
     nodes = random.Random(3).sample(range(-500, 500), 120)
     chains = nodes[:100], nodes[100:]
     links = [link for chain in chains for link in zip(chain, chain[1:])]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+    three_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, three_tasks):
         found = fetch(group_roots(spark.createDataFrame([*links, (900, 900)], "node long, parent long"), task_links=20))
     assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 

@@ -1,8 +1,5 @@
-"""The pipeline on a corpus with planted cases, and the ready-made queries on generated tables."""
+"""The pipeline on a corpus with planted cases."""
 
-import hashlib
-import html
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -10,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from placewise.llm import queries
 from placewise.llm.runtime import store_stage
 from tests.llm.corpus import CLASHING_NAMES, bag, fetch, frame, odd_rows, prose
 from tests.llm.test_tokens import ids_of, unpacked
@@ -73,30 +69,3 @@ def test_later_stages_pass_null_and_empty_texts_on(spark, folder):
 def test_no_documents(spark, folder):
     pq.write_table(pa.schema(COLUMNS).empty_table(), f"{folder}/documents.parquet")
     assert fetch(corpus_pipeline.run(spark, folder)) == []
-
-
-def test_languages_of_held_out_documents(spark, tables):
-    documents = queries.read_table(spark, tables("0.01"), "documents")
-    found = queries.document_languages(spark, tables("0.01")).where("held_out").join(documents, "doc_id")
-    outcomes = bag(found, found.lang == found.lang_pred, "rejected")
-    assert outcomes[True, False] > 0.95 * outcomes.total() > 100
-
-
-def test_quality_verdicts_agree_with_labels_that_were_not_trusted(spark, tables):
-    labels = queries.read_table(spark, tables("0.01"), "labels").where("quality = 0 OR toxic = 1")
-    found = queries.document_quality(spark, tables("0.01")).where("NOT base_failed").join(labels, "doc_id")
-    outcomes = bag(found, "quality", "kept")
-    assert outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 5 * outcomes[0, True]
-
-
-def test_articles_and_archives_of_generated_pages(spark, tables):
-    pages = dict(fetch(queries.read_table(spark, tables("0.01"), "pages"), "page_id", "html"))
-    for page_id, _, text, n_chars in fetch(queries.main_texts(spark, tables("0.01"))):
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", pages[page_id], re.DOTALL)[1])
-        assert text == "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
-        assert n_chars == len(text)
-    payloads = {page_id: page.encode() for page_id, page in pages.items()}
-    assert bag(queries.archived_pages(spark, tables("0.01"))) == Counter(
-        (page_id, len(payload), hashlib.sha256(payload).hexdigest(), "response", None)
-        for page_id, payload in payloads.items()
-    )

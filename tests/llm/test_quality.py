@@ -29,7 +29,7 @@ def ngrams(text):
 
 def test_measures_at_their_limits_and_on_odd_rows(spark):
     words = [f"w{number}" for number in range(60)]
-    texts = [" ".join(words[:49]), " ".join(words[:50]), " ".join(words[:45] + words[:15]), " ".join(words[:44] + words[:15])]
+    texts = [" ".join(chosen) for chosen in (words[:49], words[:50], words[:45] + words[:15], words[:44] + words[:15])]
     texts += ["a b\n\n \n\na b\na b \na b\r\n \n#*$%&|<>@", "la la la la", "One two three one two three"]
     rows = [*enumerate(texts), *odd_rows()]
     assert [measures(text)[-1] for text in texts[:4]] == [False, True, True, False]
@@ -57,9 +57,11 @@ def test_unlabelled_prose_is_kept_and_junk_is_not(spark):
     spoil = [lambda text: text.upper(), lambda text: text.replace(" ", "$$$ "), lambda text: text.replace(" ", " | ")]
     rows = [(seed, prose(seed, 200)) for seed in range(900)]
     rows += [(seed, spoil[seed % 3](prose(seed, 200))) for seed in range(900, 1050)]
-    labels = [(seed, 1, None) for seed in range(500)] + [(900, 1, 0), (900, 0, 0), (901, 1, 1), (902, None, 0), (None, 1, 0)]
+    labels = [(seed, 1, None) for seed in range(500)]
+    labels += [(900, 1, 0), (900, 0, 0), (901, 1, 1), (902, None, 0), (None, 1, 0)]
     documents = frame(spark, rows)
-    trusted = trusted_documents(documents, frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()))
+    labelled = frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32())
+    trusted = trusted_documents(documents, labelled)
     assert sorted(fetch(trusted, "doc_id")) == [(seed,) for seed in range(500)]
     found = assess_quality(documents, fit_quality_model(trusted, documents))
     assert sorted(fetch(found.where("kept"), "doc_id")) == [(seed,) for seed in range(900)]

@@ -75,7 +75,8 @@ def test_maximal_repeats_come_whole_with_all_occurrences(spark, bucket_segments)
         for start in range(len(text)):
             for stop in range(start + 12, len(text) + 1):
                 edge = (doc_id, start)
-                places[text[start:stop]].append((edge, text[start - 1] if start else edge, text[stop : stop + 1] or edge))
+                before, after = text[start - 1] if start else edge, text[stop : stop + 1] or edge
+                places[text[start:stop]].append((edge, before, after))
     expected = {
         (len(repeat), frozenset(place for place, _, _ in found))
         for repeat, found in places.items()

@@ -139,4 +139,5 @@ def test_packed_sequences_are_gapless_nearly_full_and_hold_every_document(spark)
     assert found == expected
     assert max(map(len, sequences.values())) == 128
     assert len(sequences) <= 1.01 * sum(map(len, sequences.values())) / 128
-    assert {number: unpacked(ids) for number, ids in fetch(assemble_sequences(packed), "sequence_id", "ids")} == sequences
+    assembled = fetch(assemble_sequences(packed), "sequence_id", "ids")
+    assert {number: unpacked(ids) for number, ids in assembled} == sequences

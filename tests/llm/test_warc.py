@@ -72,12 +72,14 @@ def test_foreign_digests_folded_fields_and_size_limits():
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, compress):
     rows = [(page_id, "http://example.com/é", html) for page_id, html in odd_rows()]
-    rows += [(page_id, None, "é" * 50) for page_id in (7, 3, 3, 5, None)] + [(n, "http://a.example/", "x" * 99) for n in (1, 2)]
+    rows += [(page_id, None, "é" * 50) for page_id in (7, 3, 3, 5, None)]
+    rows += [(n, "http://a.example/", "x" * 99) for n in (1, 2)]
     write_archives(pages(spark, rows), str(tmp_path / "a crawl"), compress=compress)
     scanned = scan_archives(spark, str(tmp_path / "a crawl"))
     records = sound_records(scanned).withColumn("page_id", F.try_element_at("fields", F.lit("page-id")).cast("long"))
     resolved = resolve_revisits(records, "page_id", "payload")
-    found = bag(resolved, "page_id", "url", F.coalesce("original.payload", "payload"), "record_type", "original.page_id")
+    payload = F.coalesce("original.payload", "payload")
+    found = bag(resolved, "page_id", "url", payload, "record_type", "original.page_id")
     kinds = {True: ("revisit", 3), False: ("response", None)}
     assert found == Counter((n, url, (html or "").encode(), *kinds[url is None and n != 3]) for n, url, html in rows)
     assert fetch(quarantined_gaps(scanned)) == []
