@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of source tables. The
 functions that they call state what becomes of null, empty and repeated rows.
+
+    python corpus_pipeline.py --folder /data/extract --output /data/packed
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.llm import stages
@@ -11,6 +15,7 @@ from placewise.llm.packing import pack_documents
 from placewise.llm.queries import END_ID, SEQUENCE_TOKENS, VOCABULARY, read_table
 from placewise.llm.runtime import store_stage
 from placewise.llm.tokens import tokenizer_file
+from placewise.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_stage(spark, stage, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write the packed pieces to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--folder", required=True, help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a path that does not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
