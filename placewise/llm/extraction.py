@@ -36,7 +36,9 @@ class Features(NamedTuple):
 PRIOR_WEIGHTS = Features(-3.5, 0.7, -4.0, 0.5, 1.0, 3.0)
 
 _PRIOR_STRENGTH = 0.05
-_LANDMARK_LOG_ODDS = {Landmark.CONTENT: 2.5, Landmark.BOILERPLATE: -20.0, None: 0.0}
+_INSIDE_LOG_ODDS, _BESIDE_LOG_ODDS, _BOILERPLATE_LOG_ODDS = 2.5, -2.0, -20.0
+# A title speaks for its element as much as this many characters of text.
+_TITLE_CHARS = 500
 _SIBLING_WEIGHT, _COUSIN_WEIGHT, _NEIGHBOUR_WEIGHT = 1.0, 0.5, 0.1
 _CAPACITY_STEPS = 100
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -84,8 +86,8 @@ def main_text(html: str, weights: Features = PRIOR_WEIGHTS) -> str:
     page = Page(html)
     landmarks = _landmarks(page)
     log_odds = [
-        sum(map(mul, weights, features)) + _LANDMARK_LOG_ODDS[landmark]
-        for features, landmark in zip(_features(page, landmarks), landmarks)
+        sum(map(mul, weights, features)) + evidence
+        for features, evidence in zip(_features(page, landmarks), _landmark_evidence(page.blocks, landmarks))
     ]
     edges = [(one, other, round(weight * _CAPACITY_STEPS)) for one, other, weight in _smoothness_edges(page.blocks)]
     is_content = source_side([round(odds * _CAPACITY_STEPS) for odds in log_odds], edges)
@@ -96,7 +98,11 @@ def _plain_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _landmarks(page: Page) -> list[Landmark | None]:
+def _weight(block: Block) -> float:
+    return _plain_chars(block) + (block.element.tag == "h1") * _TITLE_CHARS * (1 - block.link_share)
+
+
+def _landmarks(page: Page) -> list[Landmark]:
     """The landmark that holds for each block. Boilerplate stays boilerplate inside, with two exceptions.
 
     A form or division with the title and most of the text only wraps the page, and an article's header has its title.
@@ -108,20 +114,35 @@ def _landmarks(page: Page) -> list[Landmark | None]:
         chars[element.holder] += chars[element]
         if element in titled:
             titled.add(element.holder)
-    inherited, article_headers = {None: None}, set()
+    inherited, article_headers = {None: Landmark.NONE}, {}
     for element in page.elements:
         around, own = inherited[element.holder], element.landmark
-        if element.tag in ("div", "form", "main") and element in titled and chars[element] > chars[None] / 2:
-            own = own if own is Landmark.CONTENT else None
-        if element.holder in article_headers or element.tag == "header" and around is Landmark.CONTENT:
-            article_headers.add(element)
-        inherited[element] = around if around is Landmark.BOILERPLATE else own or around
+        wraps = element.tag in ("div", "form", "main") and element in titled and chars[element] > chars[None] / 2
+        inherited[element] = around if wraps and own is Landmark.BOILERPLATE else max(around, own)
+        if element.holder in article_headers or element.tag == "header" and around:
+            article_headers[element] = article_headers.get(element.holder, around)
         if element in article_headers and element.tag in _HEADINGS:
-            inherited[element] = Landmark.CONTENT
+            inherited[element] = article_headers[element]
     return [inherited[block.element] for block in page.blocks]
 
 
-def _features(page: Page, landmarks: Sequence[Landmark | None]) -> Iterator[Features]:
+def _landmark_evidence(blocks: Sequence[Block], landmarks: Sequence[Landmark]) -> Iterator[float]:
+    """Log-odds for each block. The narrowest kind of landmark with a third of the text marks the main text."""
+    weights = Counter()
+    for block, landmark in zip(blocks, landmarks):
+        weights[landmark] += _weight(block)
+    third = (weights.total() - weights[Landmark.BOILERPLATE]) / 3
+    marking = next((kind for kind in (Landmark.ARTICLE, Landmark.CONTENT) if weights[kind] > third), Landmark.NONE)
+    for block, landmark in zip(blocks, landmarks):
+        if landmark is Landmark.BOILERPLATE:
+            yield _BOILERPLATE_LOG_ODDS
+        elif landmark < marking and block.element.tag != "h1":
+            yield _BESIDE_LOG_ODDS
+        else:
+            yield _INSIDE_LOG_ODDS if landmark else 0.0
+
+
+def _features(page: Page, landmarks: Sequence[Landmark]) -> Iterator[Features]:
     densest = _densest_elements(page, landmarks)
     for block in page.blocks:
         log_words = math.log(min(block.text.count(" ") + 1, 100))
@@ -129,7 +150,7 @@ def _features(page: Page, landmarks: Sequence[Landmark | None]) -> Iterator[Feat
         yield Features(1.0, log_words, block.link_share, ends_sentence, is_heading, block.element in densest)
 
 
-def _densest_elements(page: Page, landmarks: Sequence[Landmark | None]) -> set[Element]:
+def _densest_elements(page: Page, landmarks: Sequence[Landmark]) -> set[Element]:
     """The element whose own paragraphs have most text outside links and boilerplate, and all elements inside it."""
     parents, container = {element.holder for element in page.elements}, {}
     for element in page.elements:
@@ -138,7 +159,7 @@ def _densest_elements(page: Page, landmarks: Sequence[Landmark | None]) -> set[E
     chars = Counter()
     for block, landmark in zip(page.blocks, landmarks):
         if landmark is not Landmark.BOILERPLATE:
-            chars[container[block.element]] += _plain_chars(block)
+            chars[container[block.element]] += _weight(block)
     inside = {element for element, _ in chars.most_common(1)}
     for element in page.elements:
         if element.holder in inside:
@@ -168,10 +189,9 @@ def _labelled_blocks(rows: Iterable[tuple]) -> Iterator[tuple]:
     for (html,) in rows:
         page = Page(html.decode(errors="replace"))
         landmarks = _landmarks(page)
-        # The features must not give the label away, so they are taken as if the page had no landmarks.
-        for index, (features, landmark) in enumerate(zip(_features(page, [None] * len(landmarks)), landmarks)):
+        for index, (features, landmark) in enumerate(zip(_features(page, landmarks), landmarks)):
             if landmark:
-                yield len(html) + index, float(landmark is Landmark.CONTENT), list(map(float, features))
+                yield len(html) + index, float(landmark is not Landmark.BOILERPLATE), list(map(float, features))
 
 
 def _extract(rows: Iterable[tuple], weights: Features) -> Iterator[tuple]:

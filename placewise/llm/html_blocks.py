@@ -3,16 +3,18 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 
 
-class Landmark(Enum):
-    """What the markup says about an element."""
+class Landmark(IntEnum):
+    """What the markup says about an element. Of nested landmarks, the greatest holds."""
 
+    NONE = 0
     CONTENT = 1
-    BOILERPLATE = 2
+    ARTICLE = 2
+    BOILERPLATE = 3
 
 
 # Tag names of the HTML standard, by what they mean for the text.
@@ -25,7 +27,6 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_CONTENT_TAGS = frozenset("article main".split())
 # The open elements that a start tag ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -49,6 +50,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,7 +61,7 @@ class Element:
 
     tag: str
     holder: "Element | None" = None
-    landmark: Landmark | None = None
+    landmark: Landmark = Landmark.NONE
     unseen: bool = False
     linked: bool = False
 
@@ -104,7 +107,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._open[-1].unseen:
-            self._parts.append(unescape(re.sub(r"(?<=&#)0*([0-9]{1,8})[0-9]*", r"\1", raw)) if "&" in raw else raw)
+            self._parts.append(unescape(_DECIMAL_REFERENCE.sub(r"\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._parts[-1].strip()) if self._open[-1].linked else 0
 
     def _end_block(self) -> None:
@@ -145,7 +148,7 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def _read_tag(tag: str, attributes: str) -> tuple[Landmark | None, bool]:
+def _read_tag(tag: str, attributes: str) -> tuple[Landmark, bool]:
     """An element's own landmark, and whether it is hidden from readers."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = tag in _UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -156,4 +159,6 @@ def _read_tag(tag: str, attributes: str) -> tuple[Landmark | None, bool]:
             words.update(parts)
     if tag in _BOILERPLATE_TAGS or not words.isdisjoint(_BOILERPLATE_WORDS):
         return Landmark.BOILERPLATE, hidden
-    return (Landmark.CONTENT if tag in _CONTENT_TAGS or not words.isdisjoint(_CONTENT_WORDS) else None), hidden
+    if tag == "article":
+        return Landmark.ARTICLE, hidden
+    return (Landmark.CONTENT if tag == "main" or not words.isdisjoint(_CONTENT_WORDS) else Landmark.NONE), hidden

@@ -25,6 +25,8 @@ LAYOUTS = {
     "inserts": f"<main>{BODY.replace('<p>Yes', f'<div class=ad>{NOISE}</div><form>{NOISE}</form><p>Yes')}</main>",
     "wrappers": f"<form><div class=sidebar-layout><div>{BODY}</div><div class=sidebar>{NOISE}</div></div></form>",
     "comments": f"<article>{BODY}<section id=comments><article class=content>{RANT}</article></section></article>",
+    "unnamed comments": f"<main><article>{BODY}</article><div><div><p>{LINES[1]}</p></div></div></main>",
+    "title outside": f"<main>{BODY.replace('</h1>', '</h1><article><div class=entry-content>')}</div></article></main>",
     "own header": f"<article><header>{BODY.replace('</h1>', '</h1><p>By someone</p></header>')}</article>",
     "unclosed": f"<article>{BODY.replace('</p>', '<br>').replace('<p>', '<P><b>')}</article><footer>{NOISE}",
     "unseen": (
