@@ -15,6 +15,7 @@ _SHORTLIST = 2048
 _ADMITTED_PER_SHORTLIST = 32
 _UPDATES_AT_ONCE = 64
 _TOLERANCE = 1e-9
+_ROUNDING_SLACK = 1e-6
 
 
 def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
@@ -25,9 +26,13 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
     capacity = len(histogram) - 1
     partial = np.concatenate([[0], histogram[1:-1], [0]]).astype(np.int64)
     patterns = exact_patterns(partial)
-    repeats = np.floor(fit_repeats(patterns, partial) + 0.5).astype(np.int64)
-    planned, residual = _fill(patterns[repeats > 0], repeats[repeats > 0], partial)
-    return planned + _best_fit(residual, capacity) + Counter({(capacity,): int(histogram[capacity])})
+    fitted, plans = fit_repeats(patterns, partial), []
+    # Rounding down leaves more to the residual packing, which does better on a sparse histogram.
+    for rounding in (np.rint, np.floor):
+        repeats = rounding(fitted + _ROUNDING_SLACK).astype(np.int64)
+        planned, residual = _fill(patterns[repeats > 0], repeats[repeats > 0], partial)
+        plans.append(planned + _best_fit(residual, capacity))
+    return min(plans, key=Counter.total) + Counter({(capacity,): int(histogram[capacity])})
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
