@@ -55,7 +55,7 @@ def remove_repeats(
     other columns any name, and no rows give no rows. A bucket with more than ``bucket_segments`` distinct segments
     is split, which changes the plan but not the result.
     """
-    covered = store(_spans_by_document(_locate(documents, min_bytes, bucket_segments)))
+    covered = store(_spans_by_document(_locate(documents, min_bytes, bucket_segments), min_bytes))
     cut_type = StructType.fromDDL(f"n_bytes long, spans {_SPANS}, kept binary")
 
     @F.arrow_udf(cut_type)
@@ -73,15 +73,17 @@ def maximal_repeats(
     """Every occurrence of every maximal repeat: ``repeat_id`` (a hash of it), ``length``, ``doc_id`` and ``start``.
 
     A repeat is maximal if one more byte on either side would lose an occurrence. The suffixes at which a bucket
-    finds one opening are extended beyond their segments and scanned again, so lengths are not limited. Many near
-    copies of one text have very many maximal repeats; ``remove_repeats`` needs only the longest at each position.
+    finds one opening are extended beyond their segments and scanned again, so lengths are not limited; a task then
+    holds the distinct repeated continuations of one window. Many near copies of one text have very many maximal
+    repeats, of which ``remove_repeats`` needs only the longest at each position.
 
     Input is treated as in ``remove_repeats``. An occurrence in a repeated row is listed once.
     """
     located = store(_locate(documents, min_bytes, bucket_segments))
     shifted = F.transform("openings", lambda offset: offset + F.col("start"))
-    openings = located.groupBy("document").agg(F.flatten(F.collect_set(shifted)).alias("openings"))
-    texts = _keyed_texts(documents).join(openings, "document").join(_spans_by_document(located), "document")
+    by_document = located.withColumn("start", F.explode("starts")).groupBy("document")
+    openings = by_document.agg(F.flatten(F.collect_set(shifted)).alias("openings"))
+    texts = _keyed_texts(documents).join(openings, "document").join(_spans_by_document(located, min_bytes), "document")
     schema = "doc_id long, text_hash long, start long, before int, content binary"
     suffixes = map_rows(texts, _whole_suffixes, schema)
     suffixes = store(suffixes.withColumns(_identify(F.substring("content", 1, min_bytes))))
@@ -97,7 +99,7 @@ def _keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
 
 
 def _locate(documents: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    """Each place of a segment with repeats: ``document``, ``start``, and from there ``covered`` and ``openings``."""
+    """Each segment with repeats: a ``document``, its ``starts`` there, and from those ``covered`` and ``openings``."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = _keyed_texts(documents)
@@ -115,7 +117,7 @@ def _locate(documents: DataFrame, min_bytes: int, bucket_segments: int) -> DataF
     segments = map_rows(texts.join(wanted, "document"), _fetch, schema)
 
     found = store(_scan(store(segments), min_bytes, bucket_segments, windows=min_bytes))
-    return places.join(found, _SEGMENT).select("document", F.explode("starts").alias("start"), "covered", "openings")
+    return places.join(found, _SEGMENT).select("document", "starts", "covered", "openings")
 
 
 def _scan(segments: DataFrame, min_bytes: int, bucket_segments: int, windows: int) -> DataFrame:
@@ -169,8 +171,11 @@ def _shift_spans(spans: str, by: str) -> Column:
     return F.transform(spans, lambda span: F.struct(*((span[end] + F.col(by)).alias(end) for end in ("start", "stop"))))
 
 
-def _spans_by_document(located: DataFrame) -> DataFrame:
-    spans = located.select("document", F.explode(_shift_spans("covered", "start")).alias("span"))
+def _spans_by_document(located: DataFrame, min_bytes: int) -> DataFrame:
+    # A segment with several starts is covered whole, so of those in one stretch the first and last cover the rest.
+    surrounded = f"get(starts, at - 1) DIV {min_bytes} = get(starts, at + 1) DIV {min_bytes}"
+    placed = located.withColumn("start", F.explode(F.expr(f"filter(starts, (_, at) -> ({surrounded}) IS NOT TRUE)")))
+    spans = placed.select("document", F.explode(_shift_spans("covered", "start")).alias("span"))
     return spans.groupBy("document").agg(F.collect_set("span").alias("spans"))
 
 
