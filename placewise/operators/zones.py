@@ -13,6 +13,8 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,15 @@ _SHORTLIST_MARGIN = 1e-12
 _PRODUCTS_PER_BLOCK = 1 << 22
 
 
+class _Shortlist(NamedTuple):
+    """SQL over ``rows``: the ``indices`` of the cities that may win and, if it ``is_clear``, of the ``winners``."""
+
+    rows: DataFrame
+    indices: str
+    is_clear: str
+    winners: list[str]
+
+
 class Zones:
     """The zones of a city table with a unique ``id`` and the columns ``city``, ``lat``, ``lng`` and ``timezone``."""
 
@@ -80,13 +91,9 @@ class Zones:
         return lookup(rows, table, [zone], "left")
 
     def _by_id(self, column: str) -> Column:
-        return F.map_from_entries(self._constant(self._listed, "id", column))
-
-    def _constant(self, cities: Sequence[Row], *columns: str) -> Column:
-        """Some columns of some cities as a literal array of structs, which crosses to the JVM in one call."""
-        fields = ", ".join(self._table.schema[name].simpleString() for name in columns)
-        values = json.dumps([{name: city[name] for name in columns} for city in cities])
-        return F.from_json(F.lit(values), f"array<struct<{fields}>>")
+        entries = json.dumps([{"id": city.id, "value": city[column]} for city in self._listed])
+        kind = f"array<struct<id: long, value: {self._table.schema[column].dataType.simpleString()}>>"
+        return F.map_from_entries(F.from_json(F.lit(entries), kind))
 
     def _nearest(self, points: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add one column of city ids per name, nearest first."""
@@ -96,16 +103,11 @@ class Zones:
             return points.where(F.lit(False)).withColumns(dict.fromkeys(names, F.lit(None).cast("long")))
         contenders = _first_per_centre(self._listed, len(names))
         centres = _unit_vectors(*np.array([(city.lat, city.lng) for city in contenders]).T)
-        shortlist = _shortlist_in_code if self._is_compiled else _shortlist_by_matrix
-        cities = self._constant(contenders, "id", "lat", "lng")
-        rows = shortlist(points, centres, len(names)).withColumn("_cities", cities)
-
-        distance = f"rint({haversine_sql('lat', 'lon', '_city.lat', '_city.lng')} * {_MICROMETRES_PER_KM}d)"
-        listed = "transform(_shortlist, _at -> _cities[_at])"
-        ranked = f"sort_array(transform({listed}, _city -> ({distance}, _city.id))).id"
-        ids = F.expr(f"if(size(_shortlist) = 1, array(_cities[_shortlist[0]].id), {ranked})")
+        search = _shortlist_in_code if self._is_compiled else _shortlist_by_matrix
+        shortlist = search(points, centres, len(names))
+        rows = shortlist.rows.select(*points.columns, _decide(contenders, shortlist).alias("_ids"))
         # Without this one-row generator, a caller's filter on the zone would be pushed down with a copy of all this.
-        rows = rows.select(*points.columns, ids.alias("_ids")).withColumn("_ids", F.explode(F.array("_ids")))
+        rows = rows.withColumn("_ids", F.explode(F.array("_ids")))
         return rows.select(*points.columns, *(F.get("_ids", rank).alias(name) for rank, name in enumerate(names)))
 
 
@@ -124,21 +126,40 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
-def _shortlist_in_code(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``_shortlist``: the indices of the centres that may be nearest or, with a ``count`` of 2, second."""
-    scores = F.expr(f"array({', '.join(f'_x * {x!r}d + _y * {y!r}d + _z * {z!r}d' for x, y, z in centres.tolist())})")
-    bar = f"{'_best' if count == 1 else '_second'} - {_SHORTLIST_MARGIN}d"
-    is_clear = f"size(_others) = {len(centres) - 1} AND _second < {bar}"
-    close = f"filter(sequence(0, {len(centres) - 1}), _at -> _scores[_at] >= {bar})"
-    return (
-        points.withColumns({f"_{axis}": value for axis, value in unit_vector().items()})
-        .withColumns({"_scores": scores, "_best": F.array_max(scores)})
-        .selectExpr("*", "array_remove(_scores, _best) AS _others", "coalesce(array_max(_others), -2d) AS _second")
-        .selectExpr("*", f"if({is_clear}, array(int(array_position(_scores, _best)) - 1), {close}) AS _shortlist")
-    )
-
-
-def _shortlist_by_matrix(points: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+def _decide(cities: Sequence[Row], shortlist: _Shortlist) -> Column:
+    """The ids of the shortlisted cities in the order of the rule. Distances are measured only in close cases."""
+    listed = json.dumps([{"id": city.id, "lat": city.lat, "lng": city.lng} for city in cities])
+    table = f"from_json('{listed}', 'array<struct<id: long, lat: double, lng: double>>')"
+    distance = f"rint({haversine_sql('lat', 'lon', '_city.lat', '_city.lng')} * {_MICROMETRES_PER_KM}d)"
+    contenders = f"transform({shortlist.indices}, _at -> {table}[_at])"
+    ranked = f"sort_array(transform({contenders}, _city -> ({distance}, _city.id))).id"
+    winners = ", ".join(f"{table}[{index}].id" for index in shortlist.winners)
+    return F.expr(f"if({shortlist.is_clear}, array({winners}), {ranked})")
+
+
+def _shortlist_in_code(points: DataFrame, centres: np.ndarray, count: int) -> _Shortlist:
+    """For one or two ranks. Each marks, with a bit per city, those that may hold it or the rank before."""
+    scores = [f"_x * {x!r}d + _y * {y!r}d + _z * {z!r}d" for x, y, z in centres.tolist()]
+    rows = points.withColumns({f"_{axis}": value for axis, value in unit_vector().items()})
+    bits = " | ".join(f"if({score} >= _bar, {1 << index}L, 0L)" for index, score in enumerate(scores))
+    marks, rivals = ["0L"], scores
+    for rank in range(1, count + 1):
+        marks.append(f"_marks_{rank}")
+        bar = _in_own_method(f"greatest(-2d, {', '.join(rivals)})") - rank * _SHORTLIST_MARGIN
+        rows = rows.withColumn("_bar", bar).withColumn(marks[-1], _in_own_method(bits))
+        rivals = [f"if({marks[-1]} = {1 << index}L, -2d, {score})" for index, score in enumerate(scores)]
+    indices = f"filter(sequence(0, {len(centres) - 1}), _at -> bit_get({marks[-1]}, _at) = 1)"
+    is_clear = " AND ".join(f"bit_count({name}) = {rank}" for rank, name in enumerate(marks))
+    return _Shortlist(rows, indices, is_clear, [f"bit_count({now} - {before} - 1)" for before, now in pairwise(marks)])
+
+
+def _in_own_method(expression: str) -> Column:
+    """Spark generates a separate method for a long expression that occurs twice, and small methods compile sooner."""
+    value = F.expr(expression)
+    return F.least(value, value)
+
+
+def _shortlist_by_matrix(points: DataFrame, centres: np.ndarray, count: int) -> _Shortlist:
     margin, block_rows, rank = _SHORTLIST_MARGIN, _PRODUCTS_PER_BLOCK // len(centres), min(count, len(centres))
 
     @F.arrow_udf("array<int>")
@@ -151,7 +172,8 @@ def _shortlist_by_matrix(points: DataFrame, centres: np.ndarray, count: int) ->
             blocks.append(pa.ListArray.from_arrays(np.searchsorted(row, range(len(bar) + 1)), index.astype(np.int32)))
         return pa.concat_arrays(blocks)
 
-    return points.withColumn("_shortlist", shortlist(*unit_vector().values()))
+    rows = points.withColumn("_shortlist", shortlist(*unit_vector().values()))
+    return _Shortlist(rows, "_shortlist", "size(_shortlist) = 1", ["_shortlist[0]"])
 
 
 def _nearest_by_join(points: DataFrame, cities: DataFrame, names: Sequence[str]) -> DataFrame:
