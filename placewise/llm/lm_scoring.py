@@ -105,7 +105,7 @@ def _learn_weights(answered: DataFrame, corpus: _Corpus, order: int) -> dict[int
     pooled = map_groups(answered, ["chunk"], partial(_pool_tuning_tokens, corpus=corpus, order=order), schema)
     cells = pooled.groupBy("bucket", "cell").agg(*(F.sum(name).alias(name) for name in ("n", *sums)))
     fitted = map_groups(cells, ["bucket"], partial(_fit_bucket, order=order), "bucket long, weights array<double>")
-    return dict(fitted.collect())
+    return dict(store(fitted).collect())
 
 
 def _estimates(rows: list[tuple], corpus: _Corpus, order: int, tuning: bool) -> tuple:
