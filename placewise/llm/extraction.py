@@ -33,7 +33,7 @@ class Features(NamedTuple):
 
 
 # Where training starts, and what it falls back on as far as the pages give no evidence.
-PRIOR_WEIGHTS = Features(-3.5, 0.7, -4.0, 0.5, 1.0, 3.0)
+PRIOR_WEIGHTS = Features(-3.5, 0.7, -4.0, 0.5, 1.0, 3.6)
 
 _PRIOR_STRENGTH = 0.05
 _INSIDE_LOG_ODDS, _BESIDE_LOG_ODDS, _BOILERPLATE_LOG_ODDS = 2.5, -2.0, -20.0
@@ -41,6 +41,8 @@ _INSIDE_LOG_ODDS, _BESIDE_LOG_ODDS, _BOILERPLATE_LOG_ODDS = 2.5, -2.0, -20.0
 _TITLE_CHARS = 500
 _SIBLING_WEIGHT, _COUSIN_WEIGHT, _NEIGHBOUR_WEIGHT = 1.0, 0.5, 0.1
 _CAPACITY_STEPS = 100
+# What a block of mere symbols counts as, and the length from which more words say nothing new.
+_SEPARATOR_WORDS, _MANY_WORDS = 0.1, 100
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre section ul".split())
 _SENTENCE_ENDS = tuple(".!?…。\"'”»)")
@@ -145,7 +147,8 @@ def _landmark_evidence(blocks: Sequence[Block], landmarks: Sequence[Landmark]) -
 def _features(page: Page, landmarks: Sequence[Landmark]) -> Iterator[Features]:
     densest = _densest_elements(page, landmarks)
     for block in page.blocks:
-        log_words = math.log(min(block.text.count(" ") + 1, 100))
+        words = block.text.count(" ") + 1 if any(map(str.isalnum, block.text)) else _SEPARATOR_WORDS
+        log_words = math.log(min(words, _MANY_WORDS))
         ends_sentence, is_heading = block.text.endswith(_SENTENCE_ENDS), block.element.tag in _HEADINGS
         yield Features(1.0, log_words, block.link_share, ends_sentence, is_heading, block.element in densest)
 

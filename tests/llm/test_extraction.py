@@ -64,6 +64,11 @@ def test_a_doubtful_block_follows_its_neighbours():
     assert main_text(f"<div>{doubtful}</div>") == ""
 
 
+def test_the_only_word_of_a_page_is_its_text_but_a_separator_is_not():
+    assert [main_text(html) for html in ("<p>Hello</p>", "hello", "<p>* * *</p>")] == ["Hello", "hello", ""]
+    assert main_text(f"<p>{LINES[1]}<p>* * *<p>{LINES[3]}").split("\n")[1] == "* * *"
+
+
 def test_references_and_white_space():
     html = f"<article><p title='a > b'> A &amp;amp; b&nbsp;&lt;c&gt;\n\t<i>d</i>e &#x1F600; 1 < 2 &#{'9' * 5000};</p>"
     assert main_text(html) == "A &amp; b <c> de 😀 1 < 2 �"
