@@ -119,7 +119,8 @@ def test_the_forecast_learns_a_weekly_rhythm_and_ignores_held_out_days(spark):
 def test_the_forecast_learns_from_the_oldest_days_too(spark):
     def first_forecast(oldest_count):
         days = [(date(2022, 1, 1) + timedelta(age), 1, oldest_count if age < 100 else 100) for age in range(365)]
-        return forecast(frame(spark, days, "date date, zone_id long, messages long"), date(2023, 1, 1), 1).first().forecast
+        daily = frame(spark, days, "date date, zone_id long, messages long")
+        return forecast(daily, date(2023, 1, 1), 1).first().forecast
 
     assert first_forecast(10) > first_forecast(100) == pytest.approx(100)
 
