@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from placewise.llm.arrays import GOLDEN, LOW_BYTES, eight_bytes
-from placewise.llm.runtime import document_key, map_chunks, map_groups, map_rows, store, utf8
+from placewise.llm.runtime import document_key, map_chunks, map_groups, map_rows, store, store_stage, utf8
 from placewise.llm.suffix_array import TEXT_START, EnhancedSuffixArray, Suffix, common_prefix
 from placewise.llm.texts import Texts
 
@@ -55,7 +55,9 @@ def remove_repeats(
     other columns any name, and no rows give no rows. A bucket with more than ``bucket_segments`` distinct segments
     is split, which changes the plan but not the result.
     """
-    covered = store(_spans_by_document(_locate(documents, min_bytes, bucket_segments), min_bytes))
+    covered = store_stage(
+        documents.sparkSession, lambda _: _spans_by_document(_locate(documents, min_bytes, bucket_segments), min_bytes)
+    )
     cut_type = StructType.fromDDL(f"n_bytes long, spans {_SPANS}, kept binary")
 
     @F.arrow_udf(cut_type)

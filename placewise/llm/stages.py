@@ -7,7 +7,7 @@ from placewise.llm.decontamination import find_contamination
 from placewise.llm.language import fit_language_identifier, identify_language
 from placewise.llm.near_duplicates import near_duplicate_groups
 from placewise.llm.repeats import MIN_BYTES, remove_repeats
-from placewise.llm.runtime import document_key, store
+from placewise.llm.runtime import document_key, store_stage
 
 # A repeat is cut from MIN_BYTES on, and already from _SHORTEST_BYTES on if it has more than _FEW_WORDS words.
 _SHORTEST_BYTES = 250
@@ -30,7 +30,9 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Of rows with the same id and text, one stays. Rows without an id or without words are in no group and stay.
     Columns pass unchanged, and no rows give no rows.
     """
-    dropped = store(near_duplicate_groups(documents).where(~F.col("kept")).select("doc_id").distinct())
+    dropped = store_stage(
+        documents.sparkSession, lambda _: near_duplicate_groups(documents).where("NOT kept").select("doc_id")
+    )
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
     return keyed.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
@@ -58,7 +60,9 @@ def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     Each row is judged by its own text, whatever its id. Null, empty and repeated rows pass unchanged if they are
     clean, and no rows give no rows.
     """
-    dropped = store(find_contamination(documents, items).where("contaminated").select("document"))
+    dropped = store_stage(
+        documents.sparkSession, lambda _: find_contamination(documents, items).where("contaminated").select("document")
+    )
     keyed = documents.select(document_key().alias("document"), F.struct("*").alias("row"))
     return keyed.join(dropped, "document", "left_anti").select("row.*")
 
