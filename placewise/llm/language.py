@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from placewise.llm.arrays import offsets_of, row_sums, window_hashes
 from placewise.llm.kneser_ney import CharacterModel, Grams
-from placewise.llm.runtime import chunk_slices, chunks, map_batches, map_chunks, store, supply_library, utf8
+from placewise.llm.runtime import chunk_slices, chunks, map_batches, map_chunks, prepare_workers, store, utf8
 from placewise.llm.texts import Texts
 
 UNDETERMINED = "und"
 
-_SCORING_CHUNK_BYTES = 2 << 20
 _CALIBRATION_EVERY = 5
 # What a document costs the sample besides its characters, which also bounds the documents in it.
 _DOCUMENT_CHARS = 200
@@ -83,12 +82,12 @@ def identify_language(spark: SparkSession, identifier: LanguageIdentifier, text:
     A text that is null or has no letter is ``und`` with score 0, and is rejected. An identifier that had nothing to
     learn from calls every other text ``und`` too, but does not reject it. No other column plays a part.
     """
-    supply_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(identifier)
 
     @F.arrow_udf("lang string, score double, cross_entropy double, rejected boolean")
     def identify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
-        parts = chunk_slices(texts, _SCORING_CHUNK_BYTES)
+        parts = chunk_slices(texts)
         return pa.concat_arrays([_identify(shared.value, texts[rows], has_letter[rows]) for rows in parts])
 
     return identify(utf8(text), F.coalesce(F.col(text).rlike(_LETTER), F.lit(False)))
@@ -144,7 +143,7 @@ def _distinct_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[dict]:
-    for rows in chunks(batches, _SCORING_CHUNK_BYTES):
+    for rows in chunks(batches):
         for language in rows["lang"].unique():
             grams, codes, _ = _distinct_grams(rows["text"].filter(pc.equal(rows["lang"], language)), order)
             packed = Texts(grams.astype("<u4").tobytes(), np.arange(len(grams) + 1) * 4 * order)

@@ -23,6 +23,7 @@ CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 256
 _OUTPUT_BYTES = 4 << 20
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 _supplied_applications: set[str] = set()
 
@@ -58,9 +59,10 @@ def store_stage(spark: SparkSession, stage: Callable[..., DataFrame], *arguments
 
 
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
-    """Consecutive rows that hold at most ``chunk_bytes`` and one more text."""
+    """Consecutive rows in even chunks of about ``chunk_bytes``, or of one longer text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    chunk = (np.cumsum(sizes) - sizes) // chunk_bytes
+    total = max(sizes.sum(), 1)
+    chunk = (np.cumsum(sizes) - sizes) * round(total / chunk_bytes) // total
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
 
@@ -76,7 +78,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], schema: str
 ) -> DataFrame:
     """Run ``function`` on the batches of each partition. It yields columns by name, which are cast to ``schema``."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -114,7 +116,14 @@ def map_groups(
     return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and keep their batches small unless the session says otherwise."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, unless it was submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _supplied_applications or not package.is_dir():

@@ -14,7 +14,7 @@ from placewise.llm.texts import Texts, byte_class
 ID_TYPE = np.dtype("<u4")
 TOKENIZER_CHUNK_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 256
 
