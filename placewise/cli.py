@@ -5,11 +5,22 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.jobs import cities, deliveries, landing, marts, quality, refresh, rezone
+from placewise.jobs import (
+    cities,
+    deliveries,
+    friend_updates,
+    landing,
+    marts,
+    quality,
+    refresh,
+    restatement,
+    retention,
+    rezone,
+)
 from placewise.queries.catalog import QUERIES
 from placewise.session import build_session
 from placewise.sources.events import read_events
@@ -77,9 +88,12 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     deliveries.merge_geo_events,
     deliveries.upsert_user_mart,
     deliveries.update_zone_mart,
+    friend_updates.update_friend_mart,
     cities.publish_cities,
     cities.merge_city_revision,
     rezone.rezone_geo_events,
+    restatement.restate_marts,
+    retention.erase_dormant_users,
     quality.validate_events,
     quality.reconcile_geo_events,
     landing.land_events,
@@ -126,7 +140,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"choices": variants}
     else:
         kind = variants[0] if variants else kind
-        reading = {"type": datetime.fromisoformat if kind is datetime else kind}
+        reading = {"type": kind.fromisoformat if kind in (date, datetime) else kind}
     if parameter.default is parameter.empty:
         command.add_argument(flag, dest=parameter.name, required=True, **reading)
     else:

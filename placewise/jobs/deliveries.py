@@ -8,7 +8,6 @@ job can stop anywhere and be run again, and the weekly zone refresh can lag behi
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,10 +16,11 @@ from pyspark.sql import functions as F
 
 from placewise.functions.times import CALENDAR_WEEK, ISO_WEEK
 from placewise.jobs.cities import load_zones
-from placewise.operators.joins import label_changes, lookup
-from placewise.operators.ranking import first_per_key
+from placewise.jobs.mart_history import remember_rows, with_changes
+from placewise.operators.joins import lookup
 from placewise.plans.events import MESSAGE, filter_event_type
 from placewise.plans.geocoding import geo_events, layer_changes
+from placewise.plans.social import social_ties
 from placewise.plans.stays import LONG_STAY_DAYS, Fallback
 from placewise.plans.user_mart import user_mart
 from placewise.plans.zone_mart import restate
@@ -63,7 +63,7 @@ class Merge:
 def open_layer(spark: SparkSession, layer_path: str) -> Table:
     """The stored geocoded layer, once any merge that was stopped before it reached the layer is finished."""
     layer = geo_layer(spark, layer_path).reopen()
-    for merge in _unseen_by(layer, recorded_merges(layer)):
+    for merge in unseen_by(layer, recorded_merges(layer)):
         _apply(layer, merge)
     return layer
 
@@ -74,6 +74,24 @@ def recorded_merges(layer: Table) -> list[Merge]:
     return [_read_merge(layer, name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
 
 
+def unseen_by(table: Table, merges: list[Merge]) -> list[Merge]:
+    """The merges after the last one that a table has taken."""
+    seen = next((count for count in range(len(merges), 0, -1) if table.has(merges[count - 1].name)), 0)
+    return merges[seen:]
+
+
+def changed_rows(layer: Table, merges: Sequence[Merge]) -> DataFrame:
+    """The rows that the layer gained and, where ``is_removed``, lost by some merges."""
+    folders = ((layer.folder / f"{_MERGES}/{merge.name}").uri for merge in merges)
+    return layer.spark.read.schema(_CHANGED_ROWS).parquet(*folders)
+
+
+def delivered_ties(layer: Table, merges: Sequence[Merge]) -> DataFrame:
+    """The channels and contacts in some merges of delivered files, which the layer itself does not hold."""
+    folders = ((layer.folder / f"{_MERGES}/{merge.name}-ties").uri for merge in merges)
+    return layer.spark.read.schema(schemas.TIES).parquet(*folders)
+
+
 def merge_geo_events(
     spark: SparkSession, deliveries_path: str, cities_path: str, layer_path: str, timezones_path: str | None = None
 ) -> DataFrame:
@@ -88,19 +106,27 @@ def merge_geo_events(
         pending = delivered.where(F.col("_metadata.file_path").isin([file.path for file in files]))
         pending = pending.where(origin.isin([f"{file.load_date} {file.path}" for file in files]))
         zones = load_zones(spark, cities_path, timezones_path)
-        merge_changes(layer, layer_changes(layer.read(), materialize(geo_events(pending, zones)), zones), files)
+        changes = layer_changes(layer.read(), materialize(geo_events(pending, zones)), zones)
+        merge_changes(layer, changes, files, social_ties(pending))
     return layer.read()
 
 
 def merge_changes(
-    layer: Table, changes: DataFrame, files: Sequence[DeliveredFile] = (), correction: str | None = None
+    layer: Table,
+    changes: DataFrame,
+    files: Sequence[DeliveredFile] = (),
+    ties: DataFrame | None = None,
+    correction: str | None = None,
 ) -> None:
     """Record the rows that the layer gains and, where ``is_removed``, loses, and apply them to it.
 
-    The rows are written first; the merge exists once the file that names its origin does.
+    The rows, and the ``ties`` in delivered files, are written first; the merge exists once the file that names its
+    origin does.
     """
     merge = Merge(f"merge-{len(recorded_merges(layer)):08d}-{uuid4().hex[:8]}", list(files), correction)
     changes.write.parquet((layer.folder / f"{_MERGES}/{merge.name}").uri)
+    if ties is not None:
+        ties.write.parquet((layer.folder / f"{_MERGES}/{merge.name}-ties").uri)
     (layer.folder / f"{_MERGES}/{merge.name}.json").write_json({"files": merge.files, "correction": correction})
     _apply(layer, merge)
 
@@ -159,46 +185,22 @@ def _read_merge(layer: Table, name: str) -> Merge:
     return Merge(name, [DeliveredFile(*file) for file in record["files"]], record["correction"])
 
 
-def _changed_rows(layer: Table, merges: Sequence[Merge]) -> DataFrame:
-    folders = ((layer.folder / f"{_MERGES}/{merge.name}").uri for merge in merges)
-    return layer.spark.read.schema(_CHANGED_ROWS).parquet(*folders)
-
-
 def _apply(layer: Table, merge: Merge) -> None:
-    rows = _changed_rows(layer, [merge])
+    rows = changed_rows(layer, [merge])
     identity = schemas.GEO_EVENTS.names if merge.correction else ["date", "event_type", "message_id"]
     removed = rows.where("is_removed").select(*identity)
     layer.update(merge.name, added=rows.where("NOT is_removed"), removed=removed)
 
 
-def _unseen_by(table: Table, merges: list[Merge]) -> list[Merge]:
-    seen = next((count for count in range(len(merges), 0, -1) if table.has(merges[count - 1].name)), 0)
-    return merges[seen:]
-
-
 def _catch_up(
     mart: Table, layer: Table, keys: list[str], recompute: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 ) -> DataFrame:
-    """Replace the outdated rows by the fresh ones, both from ``recompute``; an outdated key without a fresh row goes.
-
-    What each changed key held before is stored first, so a call that finishes a stopped one still knows it.
-    """
+    """Replace outdated rows by fresh ones, both from ``recompute``; an outdated key without a fresh row goes."""
     changes = mart.unfinished()
-    if unseen := _unseen_by(mart.reopen(), recorded_merges(layer)):
+    if unseen := unseen_by(mart.reopen(), recorded_merges(layer)):
         changes.append(unseen[-1].name)
-        recomputed = recompute(_changed_rows(layer, unseen))
+        recomputed = recompute(changed_rows(layer, unseen))
         outdated, fresh = (materialize(project_to(rows, mart.schema)) for rows in recomputed)
-        absent = lookup(fresh, outdated.select(*keys), keys, "left_anti").withColumn("existed", F.lit(False))
-        _earlier_rows(mart, changes[-1]).append("rows", outdated.withColumn("existed", F.lit(True)).union(absent))
+        remember_rows(mart, changes[-1], keys, outdated, fresh)
         mart.update(changes[-1], added=fresh, removed=outdated.select(*keys))
-    if not changes:
-        return mart.read().withColumn("change", F.lit("unchanged"))
-    versions = (_earlier_rows(mart, change).read().withColumn("before", F.lit(change)) for change in changes)
-    starting = first_per_key(reduce(DataFrame.union, versions), keys, ["before"])
-    labelled = label_changes(lookup(mart.read(), starting, keys, "left_semi"), starting.where("existed"), keys)
-    return lookup(mart.read(), labelled.select(*keys, "change"), keys, "left").fillna({"change": "unchanged"})
-
-
-def _earlier_rows(mart: Table, change: str) -> Table:
-    path = (mart.folder / f"_before/{change}").uri
-    return Table(mart.spark, path, schemas.struct(mart.schema, existed=schemas.BOOLEAN))
+    return with_changes(mart, changes, keys)

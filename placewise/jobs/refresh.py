@@ -19,7 +19,7 @@ from placewise.plans.social import both_ways
 from placewise.plans.user_mart import user_mart
 from placewise.plans.zone_mart import zone_mart
 from placewise.sources.events import read_events
-from placewise.sources.lake import friend_mart_table, geo_layer, user_mart_table, zone_mart_table
+from placewise.sources.lake import FRIEND_MART, LAYER, USER_MART, ZONE_MART, geo_layer, mart_tables
 from placewise.sources.scratch import scratch_scope
 from placewise.sources.tables import Table
 
@@ -47,24 +47,29 @@ def refresh_marts(
     events, zones = read_events(spark, events_path), load_zones(spark, cities_path, timezones_path)
     stored: dict[str, DataFrame] = {}
 
-    def publish(name: str, open_table: Callable[..., Table], build: Callable[[], DataFrame]) -> DataFrame:
-        table = open_table(spark, f"{output_path}/{name}")
-        stored[name] = _with_retries(name, lambda: _replace_once(table, run, build), retries, retry_delay_seconds)
+    def publish(name: str, table: Table, build: Callable[[], DataFrame]) -> DataFrame:
+        stored[name] = _with_retries(name, lambda: replace_once(table, run, build), retries, retry_delay_seconds)
         return stored[name]
 
-    layer = publish("geo_events", geo_layer, lambda: geo_events(events, zones))
-    messages = filter_event_type(layer, MESSAGE)
-    publish("user_mart", user_mart_table, lambda: user_mart(messages))
-    publish("zone_mart", zone_mart_table, lambda: zone_mart(layer))
-    publish(
-        "friend_recommendations",
-        friend_mart_table,
-        lambda: friend_mart(recommended_pairs(events, last_location(messages)), processed_at),
-    )
+    layer = publish(LAYER, geo_layer(spark, f"{output_path}/{LAYER}"), lambda: geo_events(events, zones))
+    builds = mart_builds(events, layer, processed_at)
+    for name, mart in mart_tables(spark, output_path).items():
+        publish(name, mart, builds[name])
     return _control_totals(stored)
 
 
-def _replace_once(table: Table, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+def mart_builds(events: DataFrame, layer: DataFrame, processed_at: datetime) -> dict[str, Callable[[], DataFrame]]:
+    """For each mart, a function that builds it from the log and its geocoded layer."""
+    messages = filter_event_type(layer, MESSAGE)
+    return {
+        USER_MART: lambda: user_mart(messages),
+        ZONE_MART: lambda: zone_mart(layer),
+        FRIEND_MART: lambda: friend_mart(recommended_pairs(events, last_location(messages)), processed_at),
+    }
+
+
+def replace_once(table: Table, run: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Replace a table, unless the run of that name has done so already."""
     if table.has(run):
         log.info("%s is already stored by %s", table.folder.uri, run)
         return table.read()
@@ -87,11 +92,11 @@ def _control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
         return rows.agg(F.lit(name), row_count, or_zero(total)).toDF("output_name", "row_count", "control_total")
 
     totals = {
-        "geo_events": F.count_distinct("user_id"),
-        "user_mart": F.sum("travel_count"),
-        "zone_mart": F.sum("week_message"),
+        LAYER: F.count_distinct("user_id"),
+        USER_MART: F.sum("travel_count"),
+        ZONE_MART: F.sum("week_message"),
     }
     lines = [line(name, stored[name], F.count("*"), total) for name, total in totals.items()]
-    sides = both_ways(stored["friend_recommendations"], "user_id", "partner_id")
-    lines.append(line("friend_recommendations", sides, F.expr("count(*) DIV 2"), F.count_distinct("user_id")))
+    sides = both_ways(stored[FRIEND_MART], "user_id", "partner_id")
+    lines.append(line(FRIEND_MART, sides, F.expr("count(*) DIV 2"), F.count_distinct("user_id")))
     return reduce(DataFrame.union, lines)

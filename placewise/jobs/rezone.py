@@ -1,10 +1,12 @@
 """Backfilling the geocoded layer after the city list has changed."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.jobs.cities import load_zones
-from placewise.jobs.deliveries import merge_changes, open_layer, recorded_merges
+from placewise.jobs.deliveries import Merge, merge_changes, open_layer, recorded_merges
 from placewise.operators.zones import Zones
 from placewise.plans.geocoding import rezone
 from placewise.sources import schemas
@@ -45,6 +47,11 @@ def rezone_geo_events(
     return report.read().drop("changed_dates")
 
 
+def is_step_of(backfill_name: str, merge: Merge) -> bool:
+    """Whether a merge is one of the steps of a rezoning."""
+    return bool(re.fullmatch(rf"rezone-{re.escape(backfill_name)}(-\d+-\d\d-\d\d){{2}}", merge.correction or ""))
+
+
 def _changed_placements(layer: DataFrame, zones: Zones) -> DataFrame:
     """Each row whose zone, city or time zone changes, as it will be and, with ``is_removed``, as it was."""
     placement = F.struct(*_PLACEMENT)

@@ -12,9 +12,9 @@ from placewise.functions.times import processing_time, to_local_time
 from placewise.operators.crowds import weighted_sites, weights_in_reach
 from placewise.operators.joins import lookup, with_suffix
 from placewise.operators.nearest import nearest_candidates
-from placewise.operators.proximity import pairs_within
+from placewise.operators.proximity import pairs_involving, pairs_within
 from placewise.operators.ranking import last_per_key, top_per_key
-from placewise.plans.social import PAIR, both_ways, contact_pairs, user_channels
+from placewise.plans.social import PAIR, both_ways, contact_pairs, tied_channels, tied_contacts, user_channels
 from placewise.plans.stays import with_sender
 from placewise.sources import schemas
 from placewise.sources.scratch import materialize
@@ -88,6 +88,17 @@ def recommended_pairs(
     return exclude_contacts(sharing, contact_pairs(events))
 
 
+def recommended_for(seekers: DataFrame, others: DataFrame, ties: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """The recommended pairs, with their zone, among two sets of positions. Two ``others`` are never compared."""
+    members = (
+        lookup(tied_channels(ties), users.select("user_id", "lat", "lon", "zone_id"), ["user_id"])
+        for users in (seekers, others)
+    )
+    points = (rows.withColumnRenamed("user_id", "user") for rows in members)
+    meetings = pairs_involving(*points, "user", radius_km, same=["channel_id", "zone_id"])
+    return exclude_contacts(meetings.groupBy(*PAIR).agg(F.min("zone_id").alias("zone_id")), tied_contacts(ties))
+
+
 def with_processing_time(rows: DataFrame, processed_at: datetime | None = None) -> DataFrame:
     """Add the run's time as ``processed_dttm``, and as ``local_time`` in ``city_timezone`` or else in UTC."""
     processed = F.lit(processing_time(processed_at))

@@ -64,11 +64,15 @@ def geocode_messages(events: DataFrame, zones: Zones) -> DataFrame:
     )
 
 
+def zoned_reactions_and_subscriptions(events: DataFrame, zones: Zones) -> DataFrame:
+    """Every located reaction and subscription as a row of the geocoded layer, repeats included."""
+    return zones.describe(zones.assign(project_activity(filter_located(events), kinds=(REACTION, SUBSCRIPTION))))
+
+
 def geo_events(events: DataFrame, zones: Zones) -> DataFrame:
     """The geocoded layer: each message once, and every located reaction and subscription."""
     messages = zoned_messages(events, zones).withColumn("event_type", F.lit(MESSAGE))
-    others = zones.describe(zones.assign(project_activity(filter_located(events), kinds=(REACTION, SUBSCRIPTION))))
-    return messages.select(*schemas.GEO_EVENTS.names).unionByName(others)
+    return messages.select(*schemas.GEO_EVENTS.names).unionByName(zoned_reactions_and_subscriptions(events, zones))
 
 
 def message_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:

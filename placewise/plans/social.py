@@ -58,6 +58,22 @@ def contact_pairs(events: DataFrame) -> DataFrame:
     )
 
 
+def social_ties(events: DataFrame) -> DataFrame:
+    """Each user's channels and contacts: a row has one of the two, and a contact stands under the lesser user."""
+    contacts = contact_pairs(events).select(*PAIR).toDF("user_id", "contact_id")
+    return user_channels(events).unionByName(contacts, allowMissingColumns=True)
+
+
+def tied_channels(ties: DataFrame) -> DataFrame:
+    """The users and channels among some ties."""
+    return ties.where("channel_id IS NOT NULL").select("user_id", "channel_id")
+
+
+def tied_contacts(ties: DataFrame) -> DataFrame:
+    """The contact pairs among some ties."""
+    return ties.where("contact_id IS NOT NULL").select("user_id", "contact_id").toDF(*PAIR)
+
+
 def friend_pairs(events: DataFrame) -> DataFrame:
     """The pairs in which both users wrote."""
     return contact_pairs(events).where("two_way").select(*PAIR)

@@ -1,18 +1,20 @@
 """The three marts: built in full, brought up to date, and as they were."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.jobs import deliveries, marts, refresh
+from placewise.jobs import cities, deliveries, friend_updates, landing, marts, refresh, restatement, retention
 from placewise.plans import user_mart as user_plan
 from placewise.plans import zone_mart as zone_plan
 from placewise.plans.events import MESSAGE, filter_event_type
 from placewise.plans.friend_history import History, recommendation_changes
 from placewise.plans.friends import RADIUS_KM
+from placewise.plans.retention import DORMANT_DAYS
 from placewise.plans.stays import LONG_STAY_DAYS
-from placewise.queries.source import PROCESSED_AT, Source
-from placewise.sources.lake import user_mart_table, zone_mart_table
+from placewise.queries.source import PROCESSED_AT, UPDATED_AT, Source
+from placewise.sources.lake import FRIEND_MART, friend_mart_table, user_mart_table, zone_mart_table
+from placewise.sources.scratch import scratch_folder
 
 
 def user_mart(spark: SparkSession, folder: str, more_than_days: int = LONG_STAY_DAYS) -> DataFrame:
@@ -40,8 +42,7 @@ def friend_recommendations(
 def refresh_marts(spark: SparkSession, folder: str, processed_at: datetime = PROCESSED_AT) -> DataFrame:
     """Row counts and control totals of one daily run, which stores the geocoded layer and all three marts."""
     source = Source(spark, folder)
-    paths = (source.date_folders, source.city_file, source.output("lake"))
-    return refresh.refresh_marts(spark, *paths, processed_at, source.timezones_path, retry_delay_seconds=1)
+    return _refresh(source, source.date_folders, source.output("lake"), processed_at)
 
 
 def upsert_user_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,45 @@ def update_zone_mart(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.update_zone_mart(spark, layer_path, mart_path)
 
 
+def update_friend_mart(spark: SparkSession, folder: str, processed_at: datetime = UPDATED_AT) -> DataFrame:
+    """The stored friend mart after the users changed by the deliveries were paired anew, with each row's change."""
+    source = Source(spark, folder)
+    (layer_path, layer), mart_path = source.store_geo_layer(), source.output("friend_mart")
+    build = refresh.mart_builds(source.events, layer, PROCESSED_AT)[FRIEND_MART]
+    friend_mart_table(spark, mart_path).replace(build())
+    source.merge_deliveries_into(layer_path)
+    paths = (source.events_path, layer_path, mart_path)
+    return friend_updates.update_friend_mart(spark, *paths, processed_at=processed_at)
+
+
+def restate_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the three stored marts that change when the revised city list is carried through to them."""
+    source = Source(spark, folder)
+    lake_path, cities_path = source.output("lake"), source.output("city_table")
+    cities.publish_cities(spark, source.city_file, cities_path, source.timezones_path)
+    _refresh(source, source.events_path, lake_path)
+    paths = (source.events_path, source.revision_path, cities_path, lake_path)
+    return restatement.restate_marts(spark, *paths, "city-revision", PROCESSED_AT, source.timezones_path)
+
+
+def erase_dormant_users(
+    spark: SparkSession, folder: str, run_date: date = PROCESSED_AT.date(), dormant_days: int = DORMANT_DAYS
+) -> DataFrame:
+    """Per date, what goes and stays when long-inactive users are erased from a stored copy of the log and its marts.
+
+    The copy is this query's own, so it also deletes the files that the erasure supersedes.
+    """
+    source, copy = Source(spark, folder), scratch_folder(spark, "retention")
+    log_path, lake_path = (copy / "events").uri, (copy / "lake").uri
+    landing.land_events(spark, source.events_path, log_path)
+    _refresh(source, log_path, lake_path)
+    paths = (log_path, source.city_file, lake_path)
+    report = retention.erase_dormant_users(spark, *paths, run_date, dormant_days, source.timezones_path, PROCESSED_AT)
+    for superseded in retention.superseded_copies(spark, log_path, lake_path):
+        copy.remove_part(superseded)
+    return report
+
+
 def friend_recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendations to announce or withdraw after the deliveries, with the reason."""
     source = Source(spark, folder)
@@ -72,3 +112,8 @@ def user_mart_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current city, home city and stay count as of every month's end, as stored."""
     source = Source(spark, folder)
     return marts.publish_user_snapshots(spark, source.events_path, source.city_file, source.output("snapshots"))
+
+
+def _refresh(source: Source, events_path: str, lake_path: str, processed_at: datetime = PROCESSED_AT) -> DataFrame:
+    paths = (events_path, source.city_file, lake_path)
+    return refresh.refresh_marts(source.spark, *paths, processed_at, source.timezones_path, retry_delay_seconds=1)

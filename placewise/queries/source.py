@@ -18,9 +18,10 @@ from placewise.sources.events import date_folders, read_deliveries, read_events
 from placewise.sources.lake import geo_layer
 from placewise.sources.scratch import scratch_folder
 
-# Defaults that make query results repeatable: the time of the nightly run after the log's last day,
-# and the day from which backtests and models must not look at the log.
+# Defaults that make query results repeatable: the times of the nightly runs after the log's last day and
+# after the last delivery, and the day from which backtests and models must not look at the log.
 PROCESSED_AT = datetime(2022, 12, 29, 2, tzinfo=UTC)
+UPDATED_AT = datetime(2023, 1, 6, 2, tzinfo=UTC)
 CUTOFF = date(2022, 10, 1)
 
 

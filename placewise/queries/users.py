@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.plans import mobility, stays, whereabouts
+from placewise.plans import commutes, mobility, stays, whereabouts
 from placewise.queries.source import Source
 
 
@@ -61,6 +61,11 @@ def usual_location(spark: SparkSession, folder: str) -> DataFrame:
     return whereabouts.usual_location(Source(spark, folder).messages)
 
 
+def user_commutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Where in their home city each user lives and spends working hours, and how far they commute."""
+    return commutes.user_commutes(Source(spark, folder).geo_events)
+
+
 def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """The users who were ever within 200 metres and 15 minutes of each other."""
     return whereabouts.user_encounters(Source(spark, folder).messages)

@@ -103,6 +103,12 @@ class TemporaryFolder(Location):
         """Remove the folder and its content now."""
         self._files.delete(self._path, True)
 
+    def remove_part(self, part: Location) -> None:
+        """Remove something that this application wrote inside the folder. Any path outside it is refused."""
+        if not part.uri.startswith(f"{self.uri}/"):
+            raise ValueError(f"{part.uri} does not lie in {self.uri}")
+        self._files.delete(part._path, True)
+
     def remove_on_exit(self) -> None:
         """Create the folder, to be removed when the application ends."""
         self.make_folder()

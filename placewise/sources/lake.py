@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 from placewise.sources import schemas
 from placewise.sources.tables import Table, by_column
 
+# The folders that the daily run writes under its output path.
+LAYER, USER_MART, ZONE_MART, FRIEND_MART = "geo_events", "user_mart", "zone_mart", "friend_recommendations"
+
 
 def raw_layer(spark: SparkSession, path: str) -> Table:
     """Events as they were logged, still nested, in one folder per date."""
@@ -34,3 +37,9 @@ def zone_mart_table(spark: SparkSession, path: str) -> Table:
 def friend_mart_table(spark: SparkSession, path: str) -> Table:
     """One row per recommended pair."""
     return Table(spark, path, schemas.FRIEND_MART)
+
+
+def mart_tables(spark: SparkSession, lake_path: str) -> dict[str, Table]:
+    """The three marts of the daily run, by the name of their folder."""
+    openers = {USER_MART: user_mart_table, ZONE_MART: zone_mart_table, FRIEND_MART: friend_mart_table}
+    return {name: open_table(spark, f"{lake_path}/{name}") for name, open_table in openers.items()}

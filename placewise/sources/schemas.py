@@ -50,6 +50,7 @@ GEO_EVENTS = struct(
     city_timezone=TEXT,
     date=DATE,
 )
+TIES = struct(user_id=TEXT, channel_id=TEXT, contact_id=TEXT)
 USER_MART = struct(
     user_id=TEXT,
     act_city=TEXT,

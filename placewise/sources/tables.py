@@ -131,6 +131,16 @@ class Table:
         records = [self.folder / f"{_CHANGES}/{change}" for change in (self.folder / _CHANGES).names()]
         return [record.name for record in records if not (record / _DONE).exists() and (record / _PLAN).exists()]
 
+    def leftovers(self) -> list[Location]:
+        """The folders of superseded or abandoned rows. Those that a stopped write still needs are left out."""
+        if not self.folder.exists():
+            return []
+        folders = [self._work / name for name in self._work.names() if not name.startswith("swap-")]
+        for change in sorted(set((self.folder / _CHANGES).names()).difference(self.unfinished())):
+            record = self.folder / f"{_CHANGES}/{change}"
+            folders += [record / name for name in record.names() if name.startswith((_PREVIOUS, _STAGED))]
+        return folders
+
     def reopen(self) -> "Table":
         """Make sure that the table exists, undo a stopped replacement, and complete any other stopped change."""
         self._undo_stopped_swap()
