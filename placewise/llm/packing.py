@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from placewise.llm.arrays import offsets_of, owners, ranges
 from placewise.llm.packing_plan import Pattern, plan_packing
 from placewise.llm.runtime import map_chunks, store, texts_by_id
-from placewise.llm.tokens import TOKENIZER_CHUNK_BYTES, id_bytes, token_ids
+from placewise.llm.tokens import id_bytes, token_ids
 from placewise.session import shuffle_partitions
 
 
@@ -30,7 +30,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int, capacity:
     """
     cut = partial(_cut_pieces, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
     schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
-    pieces = map_chunks(texts_by_id(documents), cut, schema, TOKENIZER_CHUNK_BYTES)
+    pieces = map_chunks(texts_by_id(documents), cut, schema)
     # Most pieces can have one length, so they are numbered within shares of it. The shares are fixed by storing them.
     share = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(documents.sparkSession)))
     pieces = store(pieces.withColumn("share", share))

@@ -84,6 +84,8 @@ def map_batches(
     def run(batches):
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # A worker outlives its task, and would otherwise carry this task's peak into the next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
