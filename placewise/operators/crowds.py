@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.geo import AXES, CHORD_MARGIN, bounding_box, chord_bounds, chord_of, haversine_km, unit_vector
 from placewise.operators.joins import lookup, with_suffix
-from placewise.session import shuffle_partitions
+from placewise.session import NO_BROADCASTS, settings, shuffle_partitions
 from placewise.sources.scratch import materialize, materialize_counted
 
 SITE = ("lat", "lon")
@@ -33,15 +33,17 @@ def weights_in_reach(sites: DataFrame, sources: DataFrame, group: str, radii_km:
     """Rows that add up, per site, ``radius_km`` and ``source_group``, to the ``source_weight`` within that radius.
 
     Both tables come from ``weighted_sites`` and should be stored. The result keeps the columns of ``sites``.
+    It joins tables that all grow with the sites, so it should be computed under ``NO_BROADCASTS``.
     """
     sources = sources.select(*SITE, *AXES, "weight", F.col(group).alias("group"))
-    return reduce(DataFrame.unionByName, _descend(sites, sources, radii_km))
+    with settings(sites.sparkSession, NO_BROADCASTS):
+        return reduce(DataFrame.unionByName, _descend(sites, sources, radii_km))
 
 
 def _descend(sites: DataFrame, sources: DataFrame, radii_km: Sequence[float]) -> Iterator[DataFrame]:
     side = chord_of(max(radii_km)) + 2 * CHORD_MARGIN
     result = [*sites.columns, "radius_km", "source_group", "source_weight"]
-    open_pairs = _neighbouring_cells(sources, side, radii_km)
+    open_pairs = _neighbouring_cells(sites, sources, side, radii_km)
     for level in range(1, _LEVELS + 1):
         sites = sites.withColumns({"_parent": _cell(side, level - 1), "_cell": _cell(side, level)})
         sources = sources.withColumns({"parent": _cell(side, level - 1, "group"), "cell": _cell(side, level, "group")})
@@ -68,14 +70,16 @@ def _cell(side: float, level: int, *more: str) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / side * _SPLIT**level) for axis in AXES), *more)
 
 
-def _neighbouring_cells(sources: DataFrame, side: float, radii_km: Sequence[float]) -> DataFrame:
-    """Each top cell of the sources, as ``parent``, with the 27 around it, as ``_parent``, for every radius."""
+def _neighbouring_cells(sites: DataFrame, sources: DataFrame, side: float, radii_km: Sequence[float]) -> DataFrame:
+    """For every radius, each top cell of sources, as ``parent``, with the cells of sites around it, as ``_parent``."""
     cells = sources.select(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES), "group").distinct()
     cells = cells.withColumn("parent", F.xxhash64(*AXES, "group"))
     for axis in AXES:
         cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     radii = [F.struct(F.lit(float(km)).alias("radius_km"), F.lit(chord_of(km)).alias("reach")) for km in radii_km]
-    return cells.select(F.xxhash64(*AXES).alias("_parent"), "parent", F.inline(F.array(*radii)))
+    around = cells.select(F.xxhash64(*AXES).alias("_parent"), "parent")
+    occupied = sites.select(_cell(side, 0).alias("_parent")).distinct()
+    return around.join(occupied, "_parent").select("_parent", "parent", F.inline(F.array(*radii)))
 
 
 def _children(open_pairs: DataFrame, sites: DataFrame, sources: DataFrame, is_last: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from placewise.operators.proximity import pairs_involving, pairs_within
 from placewise.operators.ranking import last_per_key, top_per_key
 from placewise.plans.social import PAIR, both_ways, contact_pairs, tied_channels, tied_contacts, user_channels
 from placewise.plans.stays import with_sender
+from placewise.session import NO_BROADCASTS, settings
 from placewise.sources import schemas
 from placewise.sources.scratch import materialize
 
@@ -43,7 +44,8 @@ def nearby_counts(locations: DataFrame, radii_km: Sequence[float] = (RADIUS_KM,)
     reached = weights_in_reach(sites, sites, "zone_id", radii_km).where("zone_id = source_group")
     ordered_pairs = reached.groupBy("zone_id", "radius_km").agg(F.expr("sum(weight * source_weight) AS with_self"))
     counts = lookup(ordered_pairs, users, ["zone_id"])
-    return counts.selectExpr("zone_id", "radius_km", "users", "(with_self - users) DIV 2 AS nearby")
+    with settings(locations.sparkSession, NO_BROADCASTS):
+        return materialize(counts.selectExpr("zone_id", "radius_km", "users", "(with_self - users) DIV 2 AS nearby"))
 
 
 def with_channel_overlap(locations: DataFrame, channel_sets: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
@@ -154,6 +156,11 @@ def recommendation_funnel(
 ) -> DataFrame:
     """Per zone and radius, the pairs left after each rule. Only those that share a channel are ever listed."""
     locations = materialize(locations)
+    with settings(locations.sparkSession, NO_BROADCASTS):
+        return materialize(_funnel(events, locations, radii_m))
+
+
+def _funnel(events: DataFrame, locations: DataFrame, radii_m: Sequence[int]) -> DataFrame:
     widest_km = max(radii_m) / 1000
     group = ["zone_id", "radius_m"]
 

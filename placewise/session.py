@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
 # multiplied by a later join, that leaves cores idle, so writes lower the limit while they run.
 KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
+# Spark judges a join's side by its compressed files and ignores the rows that an explode adds, so it can pull
+# gigabytes through one process to broadcast them. Steps in which both sides grow with the input run without that.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def build_session(name: str = "placewise", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing are left to ``spark-submit``."""

@@ -10,7 +10,7 @@ from placewise.plans.user_mart import user_mart
 from placewise.plans.zone_mart import weeks_and_months
 from placewise.queries.source import Source
 from placewise.session import settings
-from placewise.sources import schemas
+from placewise.sources import schemas, scratch
 from placewise.sources.lake import geo_layer
 from tests.builders import frame
 
@@ -82,3 +82,23 @@ def test_generated_code_stays_small_enough_to_compile(spark, source, explain):
     for rows in (counts, geocoding.two_nearest_cities(source.events.drop("event"), zones)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
+@pytest.fixture
+def broadcasts_of(spark, capsys, monkeypatch):
+    """The number of broadcasts planned for a result and for everything that is stored on the way to it."""
+
+    def count(build) -> int:
+        store = scratch._store
+        monkeypatch.setattr(scratch, "_store", lambda rows, *place: rows.select("*").explain() or store(rows, *place))
+        threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        build().explain()
+        assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+        return capsys.readouterr().out.count("BroadcastExchange")
+
+    return count
+
+
+def test_the_funnel_broadcasts_nothing_that_grows_with_the_users(source, broadcasts_of):
+    locations = scratch.materialize(source.locations)
+    assert broadcasts_of(lambda: friends.recommendation_funnel(source.events, locations)) == 0
