@@ -14,6 +14,7 @@ from placewise.functions.geo import AXES, CHORD_MARGIN, chord_of
 from placewise.operators.crowds import SITE, weighted_sites, weights_in_reach
 from placewise.operators.graph import connected_components
 from placewise.operators.joins import lookup
+from placewise.session import NO_BROADCASTS, settings
 from placewise.sources.scratch import materialize
 
 
@@ -24,6 +25,11 @@ def density_clusters(points: DataFrame, owner: str, radius_km: float, min_neighb
     owner. Any other point takes the smallest cluster among the core points close to it, or null.
     """
     points = materialize(points.select(owner, *SITE))
+    with settings(points.sparkSession, NO_BROADCASTS):
+        return materialize(_cluster(points, owner, radius_km, min_neighbours))
+
+
+def _cluster(points: DataFrame, owner: str, radius_km: float, min_neighbours: int) -> DataFrame:
     cell_side = (chord_of(radius_km) - CHORD_MARGIN) / math.sqrt(3)
     cell = F.xxhash64(*(F.floor(F.col(axis) / cell_side) for axis in AXES))
     sites = materialize(weighted_sites(points, F.min(owner).alias("first_owner")).withColumn("cell", cell))

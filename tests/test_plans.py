@@ -5,7 +5,7 @@ import re
 import pytest
 
 from placewise.operators.zones import MAX_COMPILED_CITIES, Zones
-from placewise.plans import friends, geocoding
+from placewise.plans import friends, geocoding, whereabouts
 from placewise.plans.user_mart import user_mart
 from placewise.plans.zone_mart import weeks_and_months
 from placewise.queries.source import Source
@@ -102,3 +102,8 @@ def broadcasts_of(spark, capsys, monkeypatch):
 def test_the_funnel_broadcasts_nothing_that_grows_with_the_users(source, broadcasts_of):
     locations = scratch.materialize(source.locations)
     assert broadcasts_of(lambda: friends.recommendation_funnel(source.events, locations)) == 0
+
+
+def test_hotspots_broadcast_nothing_that_grows_with_the_users(source, broadcasts_of):
+    locations = scratch.materialize(source.locations)
+    assert broadcasts_of(lambda: whereabouts.user_hotspots(locations)) == 0
