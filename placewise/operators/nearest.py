@@ -4,80 +4,114 @@ Both tables are summarised as bounding boxes on ever finer grids. At each level,
 keeps only the cells of targets that can still hold a nearest target of one of its points, and is
 *settled* once few targets are left. A remote point is thus never compared with a whole city, nor a
 crowd with itself. This is the dual-tree search of Gray and Moore (2000), one join per level.
+
+Only the boxes go through those joins. Each point is then shuffled once, to its settled cell, where
+a matrix product compares it with the targets that are left.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from placewise.functions.geo import AXES, arc_km, bounding_box, chord_bounds, haversine_km, unit_vector, whole_metres
+from pyspark.sql.types import StructType
+
+from placewise.functions.geo import (
+    AXES,
+    CHORD_MARGIN,
+    EARTH_RADIUS_KM,
+    arc_km,
+    bounding_box,
+    chord_bounds,
+    haversine_km,
+    unit_vector,
+)
 from placewise.operators.joins import lookup
 from placewise.operators.ranking import top_per_key
 from placewise.session import shuffle_partitions
-from placewise.sources.scratch import materialize, materialize_counted
+from placewise.sources.scratch import LoopState, materialize, materialize_counted
 
-# Each level divides every axis by eight, from cells of 400 km down to cells of a few micrometres.
+# Each level divides every axis by four, from cells of 400 km down to cells of a few micrometres.
 _TOP_CELLS_PER_UNIT = 16
-_SPLIT = 8
-_LEVELS = 13
+_SPLIT = 4
+_LEVELS = 19
 
-# A cell is settled when it has this many targets per wanted neighbour, or this many comparisons in all.
-_FEW_TARGETS = 32
-_FEW_COMPARISONS = 2048
+# A cell is settled when it has this many targets beyond the wanted number of neighbours.
+_FEW_TARGETS = 1024
+# The points of a settled cell are compared in shards of about this size.
+_SHARD_POINTS = 50_000
+_SHARD = ("cell", "shard")
 
-Measure = Callable[[Column], Column]
+_PRODUCTS_PER_BLOCK = 1 << 18
+# Far above the floating-point error in a dot product of unit vectors.
+_PRODUCT_MARGIN = 1e-14
 
 
-def nearest_candidates(points: DataFrame, targets: DataFrame, count: int, measure: Measure = whole_metres) -> DataFrame:
+def nearest_candidates(points: DataFrame, targets: DataFrame, count: int, steps_per_km: float = 1000) -> DataFrame:
     """Pair each point with a short list of targets that is certain to hold its ``count`` nearest.
 
     ``points`` has ``lat`` and ``lon``; ``targets`` has a unique ``target_id``, ``target_lat`` and
-    ``target_lon``. The result has the columns of both and ``distance``: kilometres passed through
-    ``measure``, which must not decrease. Nearest means the smallest distance, then the smallest id.
+    ``target_lon``. The result has the columns of both and ``distance``, rounded to whole steps, by
+    default metres. Nearest means the smallest distance, then the smallest id.
     """
-    stored_points = materialize(points.withColumns(unit_vector()))
-    contenders = top_per_key(targets, ["target_lat", "target_lon"], ["target_id"], count).drop("rank")
-    stored_targets = materialize(contenders.withColumns(unit_vector("target_lat", "target_lon")))
+    points, point_count = materialize_counted(points)
+    targets = materialize(top_per_key(targets, ["target_lat", "target_lon"], ["target_id"], count).drop("rank"))
+    divided, offers = zip(*_settle(points, point_count, targets, count, steps_per_km))
 
-    distance = measure(haversine_km("lat", "lon", "target_lat", "target_lon"))
-    pairs = reduce(DataFrame.union, _settle(stored_points, stored_targets, count, measure))
-    return pairs.select(*points.columns, *targets.columns, distance.alias("distance"))
+    shards = _with_shard(points, divided).groupBy(*_SHARD).cogroup(reduce(DataFrame.union, offers).groupBy(*_SHARD))
+    pairs = shards.applyInArrow(_shortlister(count, steps_per_km), StructType([*points.schema, *targets.schema]))
+    return pairs.withColumn("distance", _steps(haversine_km("lat", "lon", "target_lat", "target_lon"), steps_per_km))
 
 
-def _settle(points: DataFrame, targets: DataFrame, count: int, measure: Measure) -> Iterator[DataFrame]:
-    """For each level, the points that settle there beside their candidates. Only the others go on to the next."""
+def _settle(
+    points: DataFrame, point_count: int, targets: DataFrame, count: int, steps_per_km: float
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each level, the few cells that are divided into finer ones or shards, and the targets of the settled ones."""
     open_pairs = points.sparkSession.range(8 * 8).selectExpr("id DIV 8 AS parent", "id % 8 AS target_parent")
+    open_points = points = points.select("lat", "lon").withColumns(unit_vector())
     for level in range(_LEVELS):
-        target_cells = _summarize(targets, level, "target_", F.min("target_id").alias("first_id"))
-        # The next join multiplies these rows by up to a hundred, so they are spread out however few they are.
-        opened = lookup(open_pairs, target_cells, ["target_parent"])
+        placed = targets.withColumns(unit_vector("target_lat", "target_lon")).withColumn("target_cell", _cell(level))
+        target_cells = _summarize(placed, level, "target_", F.min("target_id").alias("first_id"))
+        # The next join multiplies these rows, so they are spread out however few they are.
+        opened = lookup(open_pairs, target_cells.hint("merge"), ["target_parent"])
         opened = opened.repartition(shuffle_partitions(points.sparkSession), "parent")
-        children = opened.join(_summarize(points, level, ""), "parent")
-        pruned = _prune(children, count, measure, is_last=level == _LEVELS - 1)
-        pairs, open_count = materialize_counted(pruned, ~F.col("is_settled"))
+        children = opened.hint("merge").join(_summarize(open_points, level, ""), "parent")
+        pairs = materialize(_prune(children, count, steps_per_km, is_last=level == _LEVELS - 1))
 
-        points, targets = points.withColumn("cell", _cell(level)), targets.withColumn("target_cell", _cell(level))
-        yield lookup(points, lookup(pairs.where("is_settled"), targets.drop(*AXES), ["target_cell"]), ["cell"])
-        if not open_count:
+        cells = pairs.where("is_open OR shards > 1").drop("target_cell").distinct()
+        divided = LoopState(cells, open_points=F.sum(F.when(F.col("is_open"), F.col("size"))))
+        offers = lookup(pairs.where("NOT is_open"), placed.hint("merge"), ["target_cell"])
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+        yield divided.rows, offers.select("cell", shard, *targets.columns)
+
+        if not (open_count := divided.totals["open_points"]):
             return
-        unsettled = pairs.where("NOT is_settled")
-        points = materialize(lookup(points, unsettled.select("cell"), ["cell"], "left_semi"))
-        targets = materialize(lookup(targets, unsettled.select("target_cell"), ["target_cell"], "left_semi"))
+        open_cells = divided.rows.where("is_open").select("cell")
+        open_points = lookup(points.withColumn("cell", _cell(level)), open_cells, ["cell"], "left_semi")
+        # Filtering the stored points again is cheaper than copying them, until most are settled.
+        if open_count <= point_count / 4:
+            open_points = points = materialize(open_points.select("lat", "lon")).withColumns(unit_vector())
+            point_count = open_count
+        unsettled = pairs.where("is_open")
+        wanted = lookup(placed, unsettled.select("target_cell").hint("merge"), ["target_cell"], "left_semi")
+        targets = materialize(wanted.select(*targets.columns))
         open_pairs = unsettled.selectExpr("cell AS parent", "target_cell AS target_parent")
 
 
-def _prune(pairs: DataFrame, count: int, measure: Measure, is_last: bool) -> DataFrame:
+def _prune(pairs: DataFrame, count: int, steps_per_km: float, is_last: bool) -> DataFrame:
     """Drop each target cell whose best member loses to ``count`` targets elsewhere, for every point of the cell.
 
     The second limit also compares ids, which thins out a crowd in which all distances measure the same.
+    The windows name the parent, so that the pairs are pruned where the join left them.
     """
-    near, far = (measure(arc_km(chord)) for chord in chord_bounds("", "target_"))
-    in_cell, nearer = "(PARTITION BY cell)", "(PARTITION BY cell ORDER BY far, first_id ROWS UNBOUNDED PRECEDING)"
-    few_enough = f"greatest({_FEW_TARGETS * count}, {_FEW_COMPARISONS} / size)"
+    near, far = (_steps(arc_km(chord), steps_per_km) for chord in chord_bounds("", "target_"))
+    in_cell = "(PARTITION BY parent, cell)"
+    nearer = "(PARTITION BY parent, cell ORDER BY far, first_id ROWS UNBOUNDED PRECEDING)"
     return (
-        pairs.select("cell", "size", "target_cell", "target_size", "first_id", near.alias("near"), far.alias("far"))
+        pairs.withColumns({"near": near, "far": far})
+        .select("parent", "cell", "size", "target_cell", "target_size", "first_id", "near", "far")
         .selectExpr("*", f"sum(target_size) OVER {nearer} AS targets_so_far", f"count(*) OVER {nearer} AS cells_so_far")
         .selectExpr(
             "*",
@@ -85,11 +119,70 @@ def _prune(pairs: DataFrame, count: int, measure: Measure, is_last: bool) -> Dat
             f"min(if(cells_so_far = {count}, (far, first_id), NULL)) OVER {in_cell} AS rank_limit",
         )
         .where("(near > far_limit OR (near AS far, first_id) > rank_limit) IS NOT TRUE")
-        .selectExpr("*", f"sum(target_size) OVER {in_cell} AS targets_left")
-        .selectExpr("cell", "target_cell", f"{is_last} OR targets_left <= {few_enough} AS is_settled")
+        .selectExpr(
+            "cell",
+            "size",
+            "target_cell",
+            f"ceil(size / {_SHARD_POINTS}) AS shards",
+            f"NOT {is_last} AND sum(target_size) OVER {in_cell} > {_FEW_TARGETS + count} AS is_open",
+        )
     )
 
 
+def _with_shard(points: DataFrame, divided: Sequence[DataFrame]) -> DataFrame:
+    """Lead each point through the divided cells of every level to its settled ``cell`` and its ``shard`` there."""
+    led = points.withColumns(unit_vector()).withColumns({"cell": _cell(0), "shard": F.lit(0).cast("long")})
+    for level, cells in enumerate(divided):
+        cell = F.when(F.col("is_open"), _cell(level + 1)).otherwise(F.col("cell"))
+        shard = F.when(~F.col("is_open"), F.pmod(F.xxhash64(*points.columns), "shards")).otherwise(F.col("shard"))
+        marked = lookup(led, cells.drop("size"), ["cell"], "left")
+        led = marked.withColumns({"cell": cell, "shard": shard}).drop("is_open", "shards")
+    return led.select(*_SHARD, *points.columns)
+
+
+def _shortlister(count: int, steps_per_km: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that pairs a shard's points with their nearest targets, and with any that rounding could favour."""
+    steps_per_radian = EARTH_RADIUS_KM * steps_per_km
+
+    def vectors(lat: pa.ChunkedArray, lon: pa.ChunkedArray) -> np.ndarray:
+        north, east = np.radians(lat), np.radians(lon)
+        parts = [np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)]
+        return np.nan_to_num(np.column_stack(parts))
+
+    def contenders(here: np.ndarray, margins: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores, rank = here @ there.T, min(count, len(there))
+        bar = scores.max(axis=1) if rank == 1 else np.partition(scores, -rank)[:, -rank]
+        reach = np.sqrt(np.maximum(2 - 2 * bar, 0) + _PRODUCT_MARGIN) + 1 / steps_per_radian + 2 * margins
+        row, index = np.divmod(np.flatnonzero(scores >= (1 - reach**2 / 2 - _PRODUCT_MARGIN)[:, None]), len(there))
+        chords = np.linalg.norm(here[row] - there[index], axis=1) + np.outer([-1, 1], margins[row])
+        near, far = np.floor(2 * np.arcsin(np.clip(chords / 2, 0, 1)) * steps_per_radian + 0.5)
+        limit = np.lexsort((index, far, row))[np.searchsorted(row, row) + rank - 1]
+        kept = (near < far[limit]) | ((near == far[limit]) & (index <= index[limit]))
+        return row[kept], index[kept]
+
+    def shortlist(points: pa.Table, targets: pa.Table) -> pa.Table:
+        points, targets = points.drop_columns(_SHARD), targets.drop_columns(_SHARD).sort_by("target_id")
+        rows, indices = [np.empty(0, int)], [np.empty(0, int)]
+        if len(points) and len(targets):
+            here, there = vectors(points["lat"], points["lon"]), vectors(targets["target_lat"], targets["target_lon"])
+            # Degrees far out of range lose precision on their way to a vector.
+            margins = np.fmin(CHORD_MARGIN + np.spacing(np.maximum(np.abs(points["lat"]), np.abs(points["lon"]))), 2)
+            block_rows = max(_PRODUCTS_PER_BLOCK // len(there), 1)
+            for start in range(0, len(here), block_rows):
+                block = slice(start, start + block_rows)
+                row, index = contenders(here[block], margins[block], there)
+                rows.append(row + start)
+                indices.append(index)
+        columns = points.take(np.concatenate(rows)).columns + targets.take(np.concatenate(indices)).columns
+        return pa.table(columns, names=points.column_names + targets.column_names)
+
+    return shortlist
+
+
+def _steps(distance_km: Column, steps_per_km: float) -> Column:
+    return F.floor(distance_km * steps_per_km + 0.5)
+
+
 def _summarize(rows: DataFrame, level: int, prefix: str, *more: Column) -> DataFrame:
     cells = rows.groupBy(_cell(level - 1).alias(f"{prefix}parent"), _cell(level).alias(f"{prefix}cell"))
     return cells.agg(F.count("*").alias(f"{prefix}size"), *bounding_box(prefix), *more)

@@ -179,7 +179,9 @@ def _shortlist_by_matrix(points: DataFrame, centres: np.ndarray, count: int) ->
 def _nearest_by_join(points: DataFrame, cities: DataFrame, names: Sequence[str]) -> DataFrame:
     targets = cities.select("id", "lat", "lng").toDF("target_id", "target_lat", "target_lon")
     positions = points.select("lat", "lon").distinct()
-    candidates = nearest_candidates(positions, targets, len(names), lambda km: F.rint(km * _MICROMETRES_PER_KM))
+    distance = F.rint(haversine_km("lat", "lon", "target_lat", "target_lon") * _MICROMETRES_PER_KM)
+    shortlisted = nearest_candidates(positions, targets, len(names), _MICROMETRES_PER_KM)
+    candidates = shortlisted.withColumn("distance", distance)
     ranked = top_per_key(candidates, ["lat", "lon"], ["distance", "target_id"], len(names))
     by_position = ranked.groupBy("lat", "lon").agg(
         *(F.max(F.when(F.col("rank") == rank, F.col("target_id"))).alias(name) for rank, name in enumerate(names, 1))

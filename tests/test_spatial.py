@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 import pytest
 
-from placewise.operators import crowds, median
+from placewise.operators import crowds, median, nearest
 from placewise.operators.density import density_clusters
 from placewise.operators.median import geometric_medians
 from placewise.operators.proximity import pairs_involving, pairs_within, pairs_within_time
@@ -74,6 +74,25 @@ def test_nearest_users(spark, positions):
     assert_same_rows(nearest_users(points_of(spark, positions)), expected)
 
 
+def test_nearest_users_over_several_levels_and_shards(spark, positions, monkeypatch):
+    monkeypatch.setattr(nearest, "_FEW_TARGETS", 70)
+    monkeypatch.setattr(nearest, "_SHARD_POINTS", 16)
+    monkeypatch.setattr(nearest, "_PRODUCTS_PER_BLOCK", 200)
+    test_nearest_users(spark, positions)
+
+
+def test_a_point_is_paired_only_with_the_target_that_wins(spark, positions):
+    spots = {int(user): spot for user, spot in positions.items() if int(user) % 3 == 0}
+    schema = "target_id long, target_lat double, target_lon double"
+    targets = frame(spark, [(target, *at) for target, at in spots.items()], schema)
+    expected = [
+        (user, *min((round(1000 * great_circle_km(spot, at)), target) for target, at in spots.items()))
+        for user, spot in positions.items()
+    ]
+    found = nearest.nearest_candidates(points_of(spark, positions), targets, 1)
+    assert_same_rows(found.select("user_id", "distance", "target_id"), expected)
+
+
 @pytest.mark.parametrize("limits", [(64, 100), (0, 100), (0, 0)], ids=["compiled", "matrix", "join"])
 def test_every_way_to_find_zones_agrees(spark, positions, limits):
     centres = {9: (10.0, 19.0), 8: (10.0, 21.0), 7: (-33.9, 151.21), 6: (-33.9, 151.19), 5: (-33.9, 151.21)}
