@@ -18,12 +18,22 @@ from placewise.jobs.refresh import mart_builds, replace_once
 from placewise.operators.joins import join_attributes, lookup
 from placewise.operators.zones import Zones
 from placewise.plans.events import MESSAGE, filter_event_type, project_messages
+from placewise.plans.friends import friend_mart
 from placewise.plans.geocoding import zoned_messages, zoned_reactions_and_subscriptions
-from placewise.plans.retention import DORMANT_DAYS, dormant_owners, losses_by_date, not_owned_by, owned_by
+from placewise.plans.retention import (
+    DORMANT_DAYS,
+    dormant_owners,
+    friend_pairs_after,
+    losses_by_date,
+    not_owned_by,
+    owned_by,
+    user_mart_after,
+)
+from placewise.plans.social import subscriptions
 from placewise.sources import schemas
 from placewise.sources.events import date_folders, read_events
 from placewise.sources.files import Location, locate
-from placewise.sources.lake import LAYER, geo_layer, mart_tables, raw_layer
+from placewise.sources.lake import FRIEND_MART, LAYER, USER_MART, geo_layer, mart_tables, raw_layer
 from placewise.sources.schemas import BOOLEAN, DATE, LONG, TEXT
 from placewise.sources.scratch import materialize, scratch_scope
 from placewise.sources.tables import Table, by_column, project_to
@@ -33,21 +43,30 @@ log = logging.getLogger(__name__)
 _ERASURES, _STORED = "_erasures", "stored"
 _LOSSES = schemas.struct(date=DATE, erased_rows=LONG, erased_users=LONG, loses_activity=BOOLEAN)
 
+# Up to this many users or ids are sent to every task, so that date folders are filtered where they lie.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 class _Erasure:
-    """The record of one erasure: its ``users``, the ``message_ids`` of their located messages, and daily ``losses``."""
+    """The record of one erasure: its ``users``, the ``message_ids`` of their located messages, and daily ``losses``.
+
+    The ``subscribers`` stay, but are named in a subscription that an erased user owns.
+    """
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.name, self.done = folder.name, folder / "done"
         self.users = Table(spark, (folder / "users").uri, schemas.struct(user_id=TEXT))
         self.message_ids = Table(spark, (folder / "message_ids").uri, schemas.struct(message_id=LONG))
+        self.subscribers = Table(spark, (folder / "subscribers").uri, schemas.struct(user_id=TEXT))
         self.losses = Table(spark, (folder / "losses").uri, _LOSSES)
 
     def plan(self, events: DataFrame, run_date: date, dormant_days: int) -> None:
-        """Store whichever of the three is not stored yet."""
+        """Store whichever of the four is not stored yet."""
         self.users.append(_STORED, dormant_owners(events, run_date, dormant_days))
         erased = owned_by(events, self.users.read())
         self.message_ids.append(_STORED, project_messages(erased).select("message_id").distinct())
+        named = subscriptions(erased, "_owner").where("user_id <> _owner").select("user_id").distinct()
+        self.subscribers.append(_STORED, lookup(named, self.users.read(), ["user_id"], "left_anti"))
         self.losses.append(_STORED, losses_by_date(events, self.users.read()))
 
 
@@ -79,12 +98,12 @@ def erase_dormant_users(
 
     erasure.plan(read_events(spark, events_path), run_date, dormant_days)
     if dates := raw.partitions_of(erasure.losses.read().where("erased_rows > 0")):
-        raw.rewrite(erasure.name, not_owned_by(raw.read(dates), erasure.users.read()), dates)
+        _erase_from_log(raw, dates, erasure)
         remaining = read_events(spark, events_path)
-        _align_layer(layer, remaining, zones, erasure)
-        builds = mart_builds(remaining, layer.read(), processing_time(processed_at))
-        for name, mart in mart_tables(spark, lake_path).items():
-            replace_once(mart, erasure.name, builds[name])
+        with scratch_scope(spark):
+            contested = materialize(_contested_ids(layer, remaining, erasure))
+            _align_layer(layer, remaining, zones, erasure, contested)
+            _align_marts(mart_tables(spark, lake_path), layer, remaining, erasure, contested, processed_at)
     erasure.done.make_folder()
 
     for folder in superseded_copies(spark, events_path, lake_path):
@@ -100,7 +119,7 @@ def superseded_copies(spark: SparkSession, events_path: str, lake_path: str) ->
     marts = mart_tables(spark, lake_path).values()
     tables = [raw_layer(spark, events_path), geo_layer(spark, f"{lake_path}/{LAYER}"), *marts]
     finished = [erasure for erasure in _erasures(spark, lake_path) if erasure.done.exists()]
-    lists = [table.folder for erasure in finished for table in (erasure.users, erasure.message_ids)]
+    lists = [table.folder for done in finished for table in (done.users, done.message_ids, done.subscribers)]
     return [*(folder for table in tables for folder in table.leftovers()), *filter(Location.exists, lists)]
 
 
@@ -126,19 +145,69 @@ def _open_erasure(spark: SparkSession, lake_path: str) -> _Erasure:
     return next(stopped, None) or _Erasure(spark, locate(spark, lake_path) / f"{_ERASURES}/{name}")
 
 
-def _align_layer(layer: Table, remaining: DataFrame, zones: Zones, erasure: _Erasure) -> None:
-    """Only the ids of erased messages are contested again; the winner may lie on another date."""
+def _erase_from_log(raw: Table, dates: list[str], erasure: _Erasure) -> None:
+    users, are_few = _broadcast_if_few(erasure.users.read())
+    raw.rewrite(erasure.name, not_owned_by(raw.read(dates), users), dates, is_grouped=are_few)
+
+
+def _broadcast_if_few(keys: DataFrame) -> tuple[DataFrame, bool]:
+    are_few = keys.count() <= _MAX_BROADCAST_KEYS
+    return F.broadcast(keys) if are_few else keys, are_few
+
+
+def _contested_ids(layer: Table, remaining: DataFrame, erasure: _Erasure) -> DataFrame:
+    """The erased message ids that do not simply go with their sender: another copy remains, or no sender is named."""
+    unsigned = filter_event_type(layer.read(), MESSAGE).where("user_id IS NULL").select("message_id")
+    ids = project_messages(remaining).select("message_id").union(unsigned)
+    return lookup(erasure.message_ids.read(), ids.hint("merge"), ["message_id"], "left_semi")
+
+
+def _align_layer(layer: Table, remaining: DataFrame, zones: Zones, erasure: _Erasure, contested: DataFrame) -> None:
+    """Only for the ``contested`` ids is a copy chosen again; the winner may lie on another date."""
     if layer.has(erasure.name):
         return
-    with scratch_scope(layer.spark):
-        ids = erasure.message_ids.read()
-        copies = lookup(remaining.withColumn("_id", F.col("event.message_id")), ids.toDF("_id"), ["_id"], "left_semi")
-        winners = zoned_messages(copies, zones).withColumn("event_type", F.lit(MESSAGE))
-        winners = materialize(project_to(winners, layer.schema))
-        holders = materialize(lookup(filter_event_type(layer.read(), MESSAGE), ids, ["message_id"], "left_semi"))
-        swapped = holders.subtract(winners).union(winners.subtract(holders)).select("date")
-        dates = layer.partitions_of(swapped.union(erasure.losses.read().where("loses_activity").select("date")))
-
-        uncontested = lookup(filter_event_type(layer.read(), MESSAGE), ids, ["message_id"], "left_anti")
-        rows = uncontested.union(winners).unionByName(zoned_reactions_and_subscriptions(remaining, zones))
-        layer.rewrite(erasure.name, rows.where(F.col("date").cast("string").isin(dates)), dates)
+    messages = filter_event_type(layer.read(), MESSAGE)
+    (users, few_users), (contested, few_ids) = map(_broadcast_if_few, (erasure.users.read(), contested))
+    copies = lookup(remaining.withColumn("_id", F.col("event.message_id")), contested.toDF("_id"), ["_id"], "left_semi")
+    winners = zoned_messages(copies, zones).withColumn("event_type", F.lit(MESSAGE))
+    winners = materialize(project_to(winners, layer.schema))
+    holders = materialize(lookup(messages, contested, ["message_id"], "left_semi"))
+    swapped = holders.subtract(winners).union(winners.subtract(holders)).select("date")
+    erased = lookup(messages.select("user_id", "date"), users, ["user_id"], "left_semi").select("date")
+    thinned = erasure.losses.read().where("loses_activity").select("date")
+    dates = layer.partitions_of(swapped.union(erased).union(thinned))
+
+    uncontested = lookup(lookup(messages, users, ["user_id"], "left_anti"), contested, ["message_id"], "left_anti")
+    rows = uncontested.union(winners.hint("rebalance", "date"))
+    rows = rows.unionByName(zoned_reactions_and_subscriptions(remaining, zones))
+    is_grouped = few_users and few_ids and zones.are_inline
+    layer.rewrite(erasure.name, rows.where(F.col("date").cast("string").isin(dates)), dates, is_grouped)
+
+
+def _align_marts(
+    marts: dict[str, Table],
+    layer: Table,
+    remaining: DataFrame,
+    erasure: _Erasure,
+    contested: DataFrame,
+    processed_at: datetime | None,
+) -> None:
+    """Of those who stay, only the senders of contested messages, the subscribers and the null user can change.
+
+    The zone mart is rebuilt, as is a mart that does not stem from the same run as the layer.
+    """
+    rows, erased, processed_at = layer.read(), erasure.users.read(), processing_time(processed_at)
+    messages = filter_event_type(rows, MESSAGE)
+    senders = lookup(messages, contested, ["message_id"], "left_semi").select("user_id")
+    null_user = layer.spark.range(1).selectExpr("string(NULL) AS user_id")
+    affected = materialize(senders.union(erasure.subscribers.read()).union(null_user).distinct())
+    rebuilds = mart_builds(remaining, rows, processed_at)
+    updates = rebuilds | {
+        USER_MART: lambda: user_mart_after(marts[USER_MART].read(), messages, erased, affected),
+        FRIEND_MART: lambda: friend_mart(
+            friend_pairs_after(marts[FRIEND_MART].read(), remaining, messages, erased, affected), processed_at
+        ),
+    }
+    for name, mart in marts.items():
+        builds = updates if any(map(mart.has, layer.changes())) else rebuilds
+        replace_once(mart, erasure.name, builds[name])

@@ -17,19 +17,23 @@ from placewise.operators.joins import lookup, tiled_join, with_suffix
 from placewise.sources.scratch import materialize
 
 # The side of a cube, in reaches. Wider cubes mean fewer visits per point but more pairs to reject.
-# With time as a fourth axis, cubes are nearly empty and the visits cost most.
+# With time as a fourth axis, or a key that few neighbours share, cubes are nearly empty and the visits cost most.
 _SPACE_CUBE_WIDTH = 2
-_SPACE_TIME_CUBE_WIDTH = 6
+_SPARSE_CUBE_WIDTH = 6
 
 
-def pairs_within(points: DataFrame, owner: str, radius_km: float, same: Sequence[str] = ()) -> DataFrame:
+def pairs_within(
+    points: DataFrame, owner: str, radius_km: float, same: Sequence[str] = (), is_sparse: bool = False
+) -> DataFrame:
     """Every pair of points of different owners at most ``radius_km`` apart that agree in the columns ``same``.
 
     ``points`` has ``lat`` and ``lon``, and few rows per ``owner`` and value of ``same``. The result
     has ``same``, ``distance_km``, and every other column as ``<name>_left`` and ``<name>_right``,
-    with the smaller owner on the left.
+    with the smaller owner on the left. ``is_sparse`` says that few neighbours agree in ``same``,
+    which changes the plan but not the result.
     """
-    visits = _visits(materialize(points), _space_reaches(radius_km), _SPACE_CUBE_WIDTH)
+    width = _SPARSE_CUBE_WIDTH if is_sparse else _SPACE_CUBE_WIDTH
+    visits = _visits(materialize(points), _space_reaches(radius_km), width)
     keys = [*same, "_cube"]
     meetings = tiled_join(with_suffix(visits, "_a", keys), with_suffix(visits.where("_at_home"), "_b", keys), keys)
     carried = [name for name in points.columns if name not in same]
@@ -68,7 +72,7 @@ def pairs_within_time(points: DataFrame, owner: str, radius_km: float, time: str
     micros = round(seconds * MICROS_PER_SECOND)
     reaches = {**_space_reaches(radius_km), "_micros": micros + MICROS_PER_SECOND}
     timed = materialize(points).withColumn("_micros", F.unix_micros(time))
-    visits = materialize(_visits_with_company(_visits(timed, reaches, _SPACE_TIME_CUBE_WIDTH), owner))
+    visits = materialize(_visits_with_company(_visits(timed, reaches, _SPARSE_CUBE_WIDTH), owner))
 
     # A cube's busiest owner only meets the others, so their own points are never compared with each other.
     keys = ["_cube", "_is_busiest"]

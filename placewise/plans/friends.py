@@ -65,7 +65,8 @@ def pairs_sharing_channel(
     ``zone_id`` and ``city_timezone`` are those of the left user.
     """
     members = lookup(channels, locations.select("user_id", "lat", "lon", "zone_id", "city_timezone"), ["user_id"])
-    meetings = pairs_within(members.withColumnRenamed("user_id", "user"), "user", radius_km, same=["channel_id"])
+    points = members.withColumnRenamed("user_id", "user")
+    meetings = pairs_within(points, "user", radius_km, same=["channel_id"], is_sparse=True)
     if same_zone:
         meetings = meetings.where(F.col("zone_id_left") == F.col("zone_id_right"))
     # Shuffled by the pair alone, the result can be joined with other pairs where it lies.

@@ -1,4 +1,4 @@
-"""Whose location histories are past their retention, and what their erasure means for the geocoded layer."""
+"""Whose location histories are past their retention, and what their erasure means for the layer and marts."""
 
 from datetime import date
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from placewise.functions.geo import is_located
 from placewise.operators.joins import lookup
+from placewise.operators.proximity import points_around
 from placewise.plans.events import REACTION, SUBSCRIPTION, is_kind
+from placewise.plans.friends import RADIUS_KM, last_location, recommended_for
+from placewise.plans.social import PAIR, social_ties
+from placewise.plans.user_mart import user_mart
+from placewise.sources.scratch import materialize
 
 DORMANT_DAYS = 180
 
@@ -47,3 +52,26 @@ def losses_by_date(events: DataFrame, users: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("erased_users"),
         (F.count_if(is_erased & is_located() & is_kind(REACTION, SUBSCRIPTION)) > 0).alias("loses_activity"),
     )
+
+
+def user_mart_after(stored: DataFrame, messages: DataFrame, erased: DataFrame, affected: DataFrame) -> DataFrame:
+    """The stored user mart without the ``erased`` users, and with the ``affected`` ones computed again."""
+    kept = lookup(stored, erased.union(affected), ["user_id"], "left_anti")
+    return kept.unionByName(user_mart(lookup(messages, affected, ["user_id"], "left_semi")))
+
+
+def friend_pairs_after(
+    stored: DataFrame, events: DataFrame, messages: DataFrame, erased: DataFrame, affected: DataFrame
+) -> DataFrame:
+    """The same for the stored friend mart's pairs, each with its zone and time zone."""
+    positions = materialize(last_location(messages).select("user_id", "lat", "lon", "zone_id", "city_timezone"))
+    seekers = materialize(lookup(positions, affected, ["user_id"], "left_semi"))
+    neighbours = materialize(lookup(points_around(seekers, positions, RADIUS_KM), affected, ["user_id"], "left_anti"))
+    nearby = seekers.select("user_id").union(neighbours.select("user_id"))
+    ties = materialize(lookup(social_ties(events), nearby, ["user_id"], "left_semi"))
+
+    kept = stored.select(*PAIR, "zone_id")
+    for side in PAIR:
+        kept = lookup(kept, erased.union(affected).toDF(side), [side], "left_anti")
+    timezones = materialize(positions.groupBy("zone_id").agg(F.max("city_timezone").alias("city_timezone")))
+    return lookup(kept.unionByName(recommended_for(seekers, neighbours, ties)), timezones, ["zone_id"], "left")

@@ -29,6 +29,9 @@ _CHANGES, _PLAN, _DONE, _PREVIOUS, _STAGED = "_changes", "plan.json", "done", "p
 _BLOOM_FILTER = ("enabled", "true"), ("fpp", "0.00001"), ("candidates.number", "10")
 _SIZE_BLOOM_FILTERS_TO_FIT = {"parquet.bloom.filter.adaptive.enabled": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# A task sorts its rows by folder before it writes them, which should fit in memory.
+_SMALL_READS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 @dataclass(frozen=True)
@@ -126,9 +129,13 @@ class Table:
             return True
         return False
 
+    def changes(self) -> list[str]:
+        """The changes that were begun since the table was last replaced, and those that it started with."""
+        return (self.folder / _CHANGES).names()
+
     def unfinished(self) -> list[str]:
         """The changes that were stopped while moving files."""
-        records = [self.folder / f"{_CHANGES}/{change}" for change in (self.folder / _CHANGES).names()]
+        records = [self.folder / f"{_CHANGES}/{change}" for change in self.changes()]
         return [record.name for record in records if not (record / _DONE).exists() and (record / _PLAN).exists()]
 
     def leftovers(self) -> list[Location]:
@@ -136,7 +143,7 @@ class Table:
         if not self.folder.exists():
             return []
         folders = [self._work / name for name in self._work.names() if not name.startswith("swap-")]
-        for change in sorted(set((self.folder / _CHANGES).names()).difference(self.unfinished())):
+        for change in sorted(set(self.changes()).difference(self.unfinished())):
             record = self.folder / f"{_CHANGES}/{change}"
             folders += [record / name for name in record.names() if name.startswith((_PREVIOUS, _STAGED))]
         return folders
@@ -186,14 +193,17 @@ class Table:
         if not self.has(change):
             self._commit(change, rows, superseded=[])
 
-    def rewrite(self, change: str, rows: DataFrame, partitions: Sequence[str] | None) -> None:
-        """Empty the given partitions, or all with None, and add ``rows``. Other files are not touched."""
+    def rewrite(self, change: str, rows: DataFrame, partitions: Sequence[str] | None, is_grouped: bool = False) -> None:
+        """Empty the given partitions, or all with None, and add ``rows``. Other files are not touched.
+
+        ``is_grouped`` says that the rows come from this table's folders without a shuffle, and so need none now.
+        """
         if self.has(change):
             return
         superseded = self.folder.names()
         if partitions is not None:
             superseded = sorted({f"{self.layout.name}={value}" for value in partitions}.intersection(superseded))
-        self._commit(change, rows, superseded)
+        self._commit(change, rows, superseded, is_grouped)
 
     def update(self, change: str, added: DataFrame, removed: DataFrame) -> None:
         """Delete the rows that match a row of ``removed`` in all its columns, then add ``added``.
@@ -248,22 +258,25 @@ class Table:
         nulls = self.spark.range(1).withColumns(dict.fromkeys(self.schema.names, F.lit(None)))
         return project_to(nulls, self.schema).limit(0)
 
-    def _write(self, rows: DataFrame, target: Location) -> None:
+    def _write(self, rows: DataFrame, target: Location, is_grouped: bool = False) -> None:
         rows, folders = project_to(rows, self.schema), []
         if self.layout:
-            # Unlike a repartition, a rebalance splits a large partition over several tasks.
-            rows = rows.withColumn(self.layout.name, self.layout.value()).hint("rebalance", self.layout.name)
+            rows = rows.withColumn(self.layout.name, self.layout.value())
             folders.append(self.layout.name)
+            if not is_grouped:
+                # Unlike a repartition, a rebalance splits a large partition over several tasks.
+                rows = rows.hint("rebalance", self.layout.name)
         if self.keys:
             rows = rows.sortWithinPartitions(*folders, self.keys[0])
         filters = {f"parquet.bloom.filter.{name}#{key}": value for key in self.keys for name, value in _BLOOM_FILTER}
-        with settings(rows.sparkSession, KEEP_SMALL_WRITES_PARALLEL):
-            rows.write.options(**filters, **_SIZE_BLOOM_FILTERS_TO_FIT).partitionBy(folders).parquet(target.uri)
+        writer = rows.write.options(**filters, **_SIZE_BLOOM_FILTERS_TO_FIT, **_COMPRESSION)
+        with settings(rows.sparkSession, KEEP_SMALL_WRITES_PARALLEL | (_SMALL_READS if is_grouped else {})):
+            writer.partitionBy(folders).parquet(target.uri)
 
-    def _commit(self, change: str, rows: DataFrame, superseded: list[str]) -> None:
+    def _commit(self, change: str, rows: DataFrame, superseded: list[str], is_grouped: bool = False) -> None:
         record = self.folder / f"{_CHANGES}/{change}"
         staged = record / f"staged-{uuid4().hex}"
-        self._write(rows, staged)
+        self._write(rows, staged, is_grouped)
         (record / _PLAN).write_json({"staged": staged.name, "superseded": superseded})
         self._carry_out(record)
 

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.jobs import cities, deliveries, friend_updates, marts, refresh, restatement, retention
+from placewise.plans import retention as retention_plans
 from placewise.plans.geocoding import geo_events
 from placewise.plans.social import PAIR
 from placewise.queries.source import PROCESSED_AT, UPDATED_AT, Source
 from placewise.sources import schemas
 from placewise.sources.events import read_events
 from placewise.sources.files import locate
-from placewise.sources.lake import LAYER, USER_MART, geo_layer, mart_tables
+from placewise.sources.lake import FRIEND_MART, LAYER, USER_MART, geo_layer, mart_tables
 from placewise.sources.scratch import scratch_folder
 from tests.builders import (
     ADELAIDE,
@@ -166,6 +167,39 @@ def test_a_stopped_erasure_ends_at_a_rebuild_and_names_every_copy(spark, tmp_pat
     assert rows_of(erase().agg(F.sum("erased_rows"), F.sum("kept_rows"))) == [(0, 4)]
 
 
+@pytest.mark.parametrize("max_broadcast", [100, 0], ids=["in place", "shuffled"])
+def test_an_erasure_computes_only_the_users_it_affects(spark, tmp_path, monkeypatch, max_broadcast):
+    log = residents(SYDNEY, 1, 2) + residents(BONDI, 3) + residents(PERTH, 4, 5, 6)
+    log += [
+        # The copy of user 4 wins in place of this one, which moves them from Perth to Bondi.
+        message(10, 77, OLD, SYDNEY),
+        message(10, 4, NEW, BONDI),
+        subscription("77", 7, OLD),
+        # User 77 also owns the only subscription of user 8, and a message without a sender.
+        message(8, 8, RECENT, SYDNEY),
+        event("subscription", OLD, PERTH, message_from=77, user="8", subscription_channel=7),
+        event("message", OLD, PERTH, message_id=11, user="77"),
+    ]
+    source, raw, lake = Source(spark, write_source(tmp_path, log)), str(tmp_path / "log"), str(tmp_path / "lake")
+    source.events.write.partitionBy("date").parquet(raw)
+    refresh.refresh_marts(spark, raw, source.city_file, lake, UPDATED_AT, source.timezones_path, retries=0)
+    computed, user_mart = set(), retention_plans.user_mart
+
+    def watched(messages):
+        computed.update(rows_of(messages.select("user_id")))
+        return user_mart(messages)
+
+    monkeypatch.setattr(retention_plans, "user_mart", watched)
+    monkeypatch.setattr(retention, "_MAX_BROADCAST_KEYS", max_broadcast)
+    options = {"timezones_path": source.timezones_path, "processed_at": PROCESSED_AT}
+    retention.erase_dormant_users(spark, raw, source.city_file, lake, date(2022, 12, 29), **options)
+    assert computed == {("4",), ("8",)}
+    remaining, layer = read_events(spark, raw), geo_layer(spark, f"{lake}/{LAYER}").read()
+    assert_same_rows(layer, geo_events(remaining, source.zones))
+    assert_marts_follow(spark, lake, remaining, layer)
+    assert_same_rows(mart_tables(spark, lake)[FRIEND_MART].read().select(*PAIR), [("1", "2"), ("3", "4"), ("5", "6")])
+
+
 def test_an_erasure_refuses_a_log_without_date_folders(spark, tmp_path):
     source = Source(spark, write_source(tmp_path, residents(SYDNEY, 1)))
     source.events.write.parquet(str(tmp_path / "log"))
