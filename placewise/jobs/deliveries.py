@@ -117,18 +117,23 @@ def merge_changes(
     files: Sequence[DeliveredFile] = (),
     ties: DataFrame | None = None,
     correction: str | None = None,
+    apply: Callable[[str], None] | None = None,
 ) -> None:
     """Record the rows that the layer gains and, where ``is_removed``, loses, and apply them to it.
 
     The rows, and the ``ties`` in delivered files, are written first; the merge exists once the file that names its
-    origin does.
+    origin does. A caller who can make the same change without matching rows passes ``apply``, which gets the merge's
+    name. If that is stopped, the merge is finished from its record.
     """
     merge = Merge(f"merge-{len(recorded_merges(layer)):08d}-{uuid4().hex[:8]}", list(files), correction)
     changes.write.parquet((layer.folder / f"{_MERGES}/{merge.name}").uri)
     if ties is not None:
         ties.write.parquet((layer.folder / f"{_MERGES}/{merge.name}-ties").uri)
     (layer.folder / f"{_MERGES}/{merge.name}.json").write_json({"files": merge.files, "correction": correction})
-    _apply(layer, merge)
+    if apply:
+        apply(merge.name)
+    else:
+        _apply(layer, merge)
 
 
 def upsert_user_mart(

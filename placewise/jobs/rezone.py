@@ -1,6 +1,7 @@
 """Backfilling the geocoded layer after the city list has changed."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def rezone_geo_events(
     for start in range(0, len(dates), dates_per_step):
         step = dates[start : start + dates_per_step]
         if (name := f"rezone-{backfill_name}-{step[0]}-{step[-1]}") not in finished:
-            merge_changes(layer, _changed_placements(layer.read(step), zones), correction=name)
+            rows = layer.read(step)
+            rewrite = partial(layer.rewrite, rows=rezone(rows, zones), partitions=step, is_grouped=zones.are_inline)
+            merge_changes(layer, _changed_placements(rows, zones), correction=name, apply=rewrite)
     return report.read().drop("changed_dates")
 
 
@@ -62,15 +65,24 @@ def _changed_placements(layer: DataFrame, zones: Zones) -> DataFrame:
 
 
 def _zone_moves(layer: DataFrame, zones: Zones) -> DataFrame:
-    placement = F.struct(*_PLACEMENT)
+    """Events are first summed up by user and, beside that, by date. Unlike a set of dates, that needs no sort."""
+    placement, move = F.struct(*_PLACEMENT), ["old_zone_id", "zone_id"]
+    is_day = F.col("is_day")
     return (
         rezone(layer.withColumn("old_placement", placement), zones)
-        .groupBy("old_zone_id", F.col("zone_id").alias("new_zone_id"))
+        .select(*move, "user_id", "date", (F.col("old_placement") != placement).alias("is_changed"))
+        .groupingSets([[*move, "user_id"], [*move, "date"]], *move, "user_id", "date")
         .agg(
+            (F.grouping("date") == 0).alias("is_day"),
             F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
+            F.max("is_changed").alias("is_changed"),
+        )
+        .groupBy("old_zone_id", F.col("zone_id").alias("new_zone_id"))
+        .agg(
+            F.sum(F.when(is_day, F.col("events"))).alias("events"),
+            F.count("user_id").alias("users"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.collect_set(F.when(F.col("old_placement") != placement, F.col("date"))).alias("changed_dates"),
+            F.collect_set(F.when(F.col("is_changed"), F.col("date"))).alias("changed_dates"),
         )
     )

@@ -67,6 +67,11 @@ class Zones:
         columns = {name: [city[name] for city in self._listed] for name in self._table.columns}
         return self._table.sparkSession.createDataFrame(pa.table(columns), self._table.schema)
 
+    @property
+    def are_inline(self) -> bool:
+        """Whether rows get their zones by column expressions alone, and so stay in their partitions."""
+        return self._is_compiled
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``zone_id`` to rows with a finite ``lat`` and ``lon``. Without any city there are no rows."""
         return self._nearest(points, ["zone_id"])

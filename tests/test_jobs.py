@@ -14,6 +14,7 @@ from placewise.queries.source import Source
 from placewise.session import settings
 from placewise.sources import schemas
 from placewise.sources.lake import geo_layer
+from placewise.sources.tables import Table
 from tests.builders import ADELAIDE, PERTH, SYDNEY, delivered, message, reaction, write_source, write_table
 from tests.comparison import assert_meets_specification, assert_same_rows, rows_of
 from tests.crashes import crash_at_move
@@ -157,6 +158,28 @@ def test_a_stopped_backfill_resumes(spark, source, layer, tmp_path):
     assert finished == files_in(layer, "date=2022-01-*")
 
 
+def test_a_backfill_matches_rows_only_to_finish_a_stopped_step(spark, source, layer, tmp_path, monkeypatch):
+    table = str(tmp_path / "city_table")
+    cities.publish_cities(spark, source.city_file, table)
+    revised = cities.merge_city_revision(spark, source.revision_path, table, str(tmp_path / "rejected"))
+    matched, update = [], Table.update
+
+    def watched(stored, change, **rows):
+        matched.append(change)
+        update(stored, change, **rows)
+
+    monkeypatch.setattr(Table, "update", watched)
+    with crash_at_move(1, into="layer/_changes/merge-"):
+        rezone.rezone_geo_events(spark, table, str(layer), "bondi", dates_per_step=1)
+    assert not matched
+
+    rezone.rezone_geo_events(spark, table, str(layer), "bondi", dates_per_step=1)
+    stopped, *later = deliveries.recorded_merges(geo_layer(spark, str(layer)))
+    assert later and matched == [stopped.name]
+    expected = geocoding.rezone(source.geo_events, Zones(revised)).select(*schemas.GEO_EVENTS.names)
+    assert_same_rows(geo_layer(spark, str(layer)).read(), expected)
+
+
 def test_a_city_revision_can_be_applied_twice(spark, odd_source, tmp_path):
     source, table, rejected = Source(spark, odd_source), str(tmp_path / "cities"), str(tmp_path / "rejected")
     cities.publish_cities(spark, source.city_file, table)
