@@ -13,8 +13,8 @@ from placewise.llm.lm_scoring import score_documents
 from placewise.llm.near_duplicates import near_duplicate_groups
 from placewise.llm.packing import pack_documents
 from placewise.llm.quality import assess_quality, fit_quality_model, trusted_documents
-from placewise.llm.repeats import remove_repeats
-from placewise.llm.runtime import store
+from placewise.llm.repeats import remove_repeats, repeated_words
+from placewise.llm.runtime import document_key, store
 from placewise.llm.token_files import read_token_files, write_token_files
 from placewise.llm.tokens import tokenizer_file
 from placewise.sources.scratch import scratch_folder
@@ -53,14 +53,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
-    return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words in repeats of over 50 words, including those too short in bytes to be cut.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", document_key().alias("document"))
+    in_words = repeated_words(documents).select("document", "n_repeated_words")
+    removed = remove_repeats(documents).select(
+        "row.document",
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return removed.join(in_words, "document", "left").drop("document").fillna(0, "n_repeated_words")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

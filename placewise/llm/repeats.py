@@ -5,6 +5,8 @@ Every window of ``min_bytes`` bytes has an *anchor*, a position chosen by its co
 one anchor make a *segment*, and the bytes at the anchor name its bucket. Equal windows therefore meet in one bucket,
 at the same distance from the anchor. Only hashes travel at first; text is fetched for one copy of each segment whose
 bucket has company. Copies are recognized by two 64-bit hashes, and everything else is compared byte by byte.
+
+Repeats of a number of words are found the same way, in texts whose words are replaced by codes of one width.
 """
 
 from collections import defaultdict
@@ -26,12 +28,14 @@ from placewise.llm.suffix_array import TEXT_START, EnhancedSuffixArray, Suffix,
 from placewise.llm.texts import Texts
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 BUCKET_SEGMENTS = 20_000
 
 # Longer than a line of boilerplate, so that one alone brings no segments together.
 _ANCHOR_BYTES = 80
 _ANCHOR_CHUNK_BYTES = 1 << 18
 _SPLIT_PARTS = 4
+_WORD_BYTES = 8
 _SEGMENT = ["bucket", "digest"]
 _SPANS = "array<struct<start: int, stop: int>>"
 _DOCUMENT = "document struct<doc_id: long, text_hash: long>"
@@ -96,17 +100,58 @@ def maximal_repeats(
     return places.join(store(groups), _SEGMENT).select("repeat_id", "length", "doc_id", "start")
 
 
+def repeated_words(
+    documents: DataFrame, min_words: int = MIN_WORDS, bucket_segments: int = BUCKET_SEGMENTS
+) -> DataFrame:
+    """Find the words of ``text`` that lie in a repeat of at least ``min_words`` words, however few bytes it has.
+
+    Gives one row per document that has any: ``document`` (its ``document_key``), ``spans`` (the runs as word offsets,
+    ``stop`` excluded) and ``n_repeated_words``. Words are split at ASCII white space, whose kind and amount do not
+    matter, and are recognized by 64-bit hashes.
+
+    Input is treated as in ``remove_repeats``. A repeated row is listed once.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    min_bytes = min_words * _WORD_BYTES
+
+    def find(_) -> DataFrame:
+        covered = _spans_by_document(_locate(documents, min_bytes, bucket_segments, _word_codes), min_bytes)
+        return map_rows(covered, _whole_words, f"{_DOCUMENT}, spans {_SPANS}, n_repeated_words long")
+
+    return store_stage(documents.sparkSession, find)
+
+
+def _word_codes(texts: Texts) -> Texts:
+    words = texts.words()
+    return Texts(words.hashes.astype("<u8").tobytes(), words.offsets * _WORD_BYTES)
+
+
+def _whole_words(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """Spans of codes as spans of words. By chance a repeat can reach into part of a code, which does not count."""
+    for row in rows:
+        merged = _merge((span["start"], span["stop"]) for span in row.spans)
+        spans = [(-(-start // _WORD_BYTES), stop // _WORD_BYTES) for start, stop in merged]
+        yield row.document, spans, sum(stop - start for start, stop in spans)
+
+
 def _keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(document_key().alias("document"), utf8("text").alias("text"), *more)
 
 
-def _locate(documents: DataFrame, min_bytes: int, bucket_segments: int) -> DataFrame:
-    """Each segment with repeats: a ``document``, its ``starts`` there, and from those ``covered`` and ``openings``."""
+def _locate(
+    documents: DataFrame, min_bytes: int, bucket_segments: int, encode: Callable[[Texts], Texts] = lambda texts: texts
+) -> DataFrame:
+    """Each segment with repeats: a ``document``, its ``starts`` there, and from those ``covered`` and ``openings``.
+
+    Lengths and offsets count the bytes that ``encode`` makes of a text.
+    """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = _keyed_texts(documents)
     schema = f"{_DOCUMENT}, bucket long, digest long, starts array<int>, length int, lead int"
-    places = store(map_chunks(texts, partial(_segments, min_bytes=min_bytes), schema, _ANCHOR_CHUNK_BYTES))
+    segments_of = partial(_segments, min_bytes=min_bytes, encode=encode)
+    places = store(map_chunks(texts, segments_of, schema, _ANCHOR_CHUNK_BYTES))
     copies = F.sum(F.size("starts")).alias("copies")
     shared = store(places.groupBy("bucket").agg(copies).where("copies > 1").select("bucket"))
     places = store(places.join(shared, "bucket", "left_semi"))
@@ -116,7 +161,7 @@ def _locate(documents: DataFrame, min_bytes: int, bucket_segments: int) -> DataF
     request = F.struct(*_SEGMENT, "copies", "start", "length", "lead")
     wanted = store(distinct.groupBy("document").agg(F.collect_list(request).alias("wanted")))
     schema = "bucket long, digest long, copies long, lead int, before int, content binary"
-    segments = map_rows(texts.join(wanted, "document"), _fetch, schema)
+    segments = map_rows(texts.join(wanted, "document"), partial(_fetch, encode=encode), schema)
 
     found = store(_scan(store(segments), min_bytes, bucket_segments, windows=min_bytes))
     return places.join(found, _SEGMENT).select("document", "starts", "covered", "openings")
@@ -181,9 +226,9 @@ def _spans_by_document(located: DataFrame, min_bytes: int) -> DataFrame:
     return spans.groupBy("document").agg(F.collect_set("span").alias("spans"))
 
 
-def _segments(rows: pa.RecordBatch, min_bytes: int) -> dict:
+def _segments(rows: pa.RecordBatch, min_bytes: int, encode: Callable[[Texts], Texts]) -> dict:
     """The segments of some texts. Copies within a text, of which a periodic one has many, share a row."""
-    texts, anchor_bytes = Texts.of(rows["text"]), min(_ANCHOR_BYTES, (min_bytes + 2) // 3)
+    texts, anchor_bytes = encode(Texts.of(rows["text"])), min(_ANCHOR_BYTES, (min_bytes + 2) // 3)
     anchors = _anchors(texts.data, anchor_bytes, choices=min_bytes - anchor_bytes + 1)
     cuts = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, texts.offsets)
     row = np.searchsorted(texts.offsets, cuts[:-1], "right") - 1
@@ -223,11 +268,12 @@ def _anchors(data: np.ndarray, anchor_bytes: int, choices: int) -> np.ndarray:
     return keys.view("<u4")[::2]
 
 
-def _fetch(rows: Iterable[tuple]) -> Iterator[tuple]:
+def _fetch(rows: Iterable[tuple], encode: Callable[[Texts], Texts]) -> Iterator[tuple]:
     for row in rows:
+        text = encode(Texts(row.text, np.array([0, len(row.text)]))).content
         for bucket, digest, copies, start, length, lead in (wanted.values() for wanted in row.wanted):
-            before = row.text[start - 1] if start else TEXT_START
-            yield bucket, digest, copies, lead, before, row.text[start : start + length]
+            before = text[start - 1] if start else TEXT_START
+            yield bucket, digest, copies, lead, before, text[start : start + length]
 
 
 def _scan_bucket(segments: list[tuple], min_bytes: int) -> Iterator[tuple]:

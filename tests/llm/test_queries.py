@@ -12,8 +12,8 @@ import pytest
 
 from placewise.llm import queries
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.llm.corpus import bag, fetch
-from tests.llm.test_repeats import removed_by_brute_force
+from tests.llm.corpus import bag, fetch, frame
+from tests.llm.test_repeats import removed_by_brute_force, word_runs_by_brute_force
 from tests.llm.test_tokens import ids_of
 
 
@@ -33,9 +33,18 @@ def test_against_sql(spark, tables, name):
 def test_repeated_passages(spark, tables, rows):
     removed = removed_by_brute_force(rows, 400)
     expected = [(doc_id, n, n - len(kept), spans, sha256(kept).hexdigest()) for doc_id, n, spans, kept in removed]
+    expected = [(*row, n_words) for row, (_, n_words) in zip(expected, word_runs_by_brute_force(rows, 51))]
     assert bag(queries.repeated_passages(spark, tables("0.001"))) == Counter(expected)
 
 
+def test_a_repeat_of_many_short_words_is_counted_but_not_cut(spark, tmp_path):
+    passage = " ".join(map(str, range(51)))
+    counts = [(1, f"before {passage}", 51), (1, passage[2:], 0), (None, passage, 51), (None, passage, 51), (2, "", 0)]
+    frame(spark, [row[:2] for row in counts]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), n) for doc_id, text, n in counts]
+    assert bag(queries.repeated_passages(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_stored_tokens(spark, tables, rows):
     ids = [np.array(ids_of(text), "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)

@@ -1,13 +1,14 @@
 """Repeated passages against a search of every window."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from placewise.llm.repeats import maximal_repeats, remove_repeats
+from placewise.llm.repeats import maximal_repeats, remove_repeats, repeated_words
 from placewise.llm.suffix_array import TEXT_START, EnhancedSuffixArray, Suffix
-from tests.llm.corpus import fetch, frame, odd_rows, prose
+from tests.llm.corpus import fetch, frame, odd_rows, prose, split
 
 
 def removed_by_brute_force(rows, size):
@@ -28,6 +29,24 @@ def assert_removal_is_exact(spark, rows, size, **options):
     assert counted == Counter(removed_by_brute_force(rows, size))
 
 
+def word_runs_by_brute_force(rows, size):
+    texts = [tuple(split(text)) for _, text in rows]
+    windows = Counter(text[start : start + size] for text in texts for start in range(len(text) - size + 1))
+    for text in texts:
+        covered = bytearray(len(text))
+        for start in range(len(text) - size + 1):
+            if windows[text[start : start + size]] > 1:
+                covered[start : start + size] = b"\1" * size
+        yield tuple(run.span() for run in re.finditer(b"\1+", covered)), sum(covered)
+
+
+def assert_word_runs_are_exact(spark, rows, size, **options):
+    found = fetch(repeated_words(frame(spark, rows), size, **options), "document.doc_id", "spans", "n_repeated_words")
+    counted = Counter((doc_id, tuple(tuple(span.values()) for span in spans), n) for doc_id, spans, n in found)
+    expected = dict(zip(rows, word_runs_by_brute_force(rows, size)))
+    assert counted == Counter((doc_id, spans, n) for (doc_id, _), (spans, n) in expected.items() if n)
+
+
 def tangled_rows(count):
     """Texts of two letters that are pieced together from each other, so that repeats nest and overlap."""
     draw, texts = random.Random(1), ["ab" * 30, "a" * 50]
@@ -90,5 +109,26 @@ def test_maximal_repeats_come_whole_with_all_occurrences(spark, bucket_segments)
     assert max(length for length, _ in expected) > 4 * 12
 
 
+def test_word_repeats_at_the_threshold_and_on_odd_rows(spark):
+    exact, short, passage = prose(1, 51), prose(2, 50), prose(3, 200)
+    rows = [
+        # So many different neighbours that the codes of some begin or end alike.
+        *((at, f"a{at} {exact} b{at} {short} c{at}") for at in range(100, 200)),
+        *((1, exact.replace(" ", "\n\t ")), (2, f"{passage} once more {passage}"), (3, "q " * 51), (4, "r " * 52)),
+        *((5, " ".join(split(exact)[:25])), (6, " ".join(split(exact)[25:])), (7, "la li " * 400)),
+    ]
+    assert_word_runs_are_exact(spark, rows + odd_rows(), 51)
+
+
+def test_word_repeats_in_crowded_buckets(spark):
+    rows = [(doc_id, " ".join(text)) for doc_id, text in tangled_rows(60)]
+    assert_word_runs_are_exact(spark, rows, 14, bucket_segments=20)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " \n"), (2, " \n")]])
+def test_no_words(spark, rows):
+    assert fetch(repeated_words(frame(spark, rows))) == []
+
+
 def test_no_documents(spark):
     assert fetch(remove_repeats(frame(spark, []))) == []
